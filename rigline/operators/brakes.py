@@ -8,27 +8,27 @@ pandas functions; everything else is native Spark.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rigline.functions import frames as fr
+from rigline.functions import kernels
 from rigline.functions.time import epoch_to_ts
 from rigline.operators import dimensions as dim
 from rigline.operators.sequence import overlapping_chunks, sequence_numbers
 from rigline.sources import broker
 
-WINDOW = 200
+cloudpickle.register_pickle_by_value(sys.modules[kernels.__name__])
+
+WINDOW = kernels.BRAKE_WINDOW
 CHUNK = 4096
 MAX_DURATION_S = 25
 MIN_BEGIN_SPEED = 10
 MAX_LOAD_KG = 40000
-# Reference point of the score: 6.5 bar and the vehicle's maximum load.
-REFERENCE_PRESSURE = 6.5
-HUBER_T = 1.345
-MAD_NORMALISER = 0.6745
 
 
 def decode_brake_frames(messages: DataFrame) -> DataFrame:
@@ -190,116 +190,6 @@ def brake_features(eligible: DataFrame, window: int = WINDOW, chunk: int = CHUNK
     return df.withColumn("pressure_adj", adj)
 
 
-SCORE_SCHEMA = (
-    "vehicle bigint, window_start_ts timestamp, window_end_ts timestamp, newest_event_id bigint, "
-    "n_events int, bpv double, inc double, confidence double, bpv_low double, bpv_high double, mean_load_t double"
-)
-
-
-def huber_irls(X: np.ndarray, y: np.ndarray, t: float = HUBER_T, max_iter: int = 50, tol: float = 1e-8):
-    """Huber M-estimates for a stack of regressions without intercept.
-
-    X: (W, n, p), y: (W, n).  Least-squares start, scale = median|r|/0.6745
-    re-estimated each step, stop when the deviance changes < tol or after
-    ``max_iter`` steps.  Returns (theta (W, p), cov (W, p, p), ok (W,)); ``ok``
-    is false for singular designs or zero scale.
-    """
-    W, n, p = X.shape
-    xtx = np.einsum("wni,wnj->wij", X, X)
-    det = np.linalg.det(xtx)
-    norm = np.prod(np.einsum("wii->wi", xtx), axis=1)
-    ok = np.abs(det) > 1e-12 * np.where(norm > 0, norm, 1.0)
-    safe = np.where(ok[:, None, None], xtx, np.eye(p)[None])
-
-    def wls(weights):
-        xw = X * weights[..., None]
-        a = np.einsum("wni,wnj->wij", xw, X)
-        b = np.einsum("wni,wn->wi", xw, y)
-        a = np.where(ok[:, None, None], a, np.eye(p)[None])
-        det_a = np.linalg.det(a)
-        a = np.where((np.abs(det_a) > 0)[:, None, None], a, np.eye(p)[None])
-        return np.linalg.solve(a, b[..., None])[..., 0]
-
-    def rho(z):
-        az = np.abs(z)
-        return np.where(az <= t, 0.5 * z * z, t * az - 0.5 * t * t)
-
-    theta = wls(np.ones((W, n)))
-    resid = y - np.einsum("wni,wi->wn", X, theta)
-    scale = np.median(np.abs(resid), axis=1) / MAD_NORMALISER
-    active = ok & (scale > 0)
-    dev = np.where(active, rho(resid / np.where(scale > 0, scale, 1)[:, None]).sum(axis=1), np.inf)
-    for _ in range(max_iter - 1):
-        if not active.any():
-            break
-        z = resid / np.where(scale > 0, scale, 1)[:, None]
-        az = np.abs(z)
-        weights = np.where(az <= t, 1.0, t / np.where(az > 0, az, 1.0))
-        new_theta = wls(weights)
-        theta = np.where(active[:, None], new_theta, theta)
-        resid = y - np.einsum("wni,wi->wn", X, theta)
-        new_scale = np.median(np.abs(resid), axis=1) / MAD_NORMALISER
-        scale = np.where(active, new_scale, scale)
-        zero = active & (scale <= 0)
-        ok = ok & ~zero
-        new_dev = rho(resid / np.where(scale > 0, scale, 1)[:, None]).sum(axis=1)
-        converged = np.abs(new_dev - dev) < tol
-        dev = np.where(active, new_dev, dev)
-        active = active & ~converged & ~zero
-    s = np.where(scale > 0, scale, 1.0)
-    z = resid / s[:, None]
-    psi = np.clip(z, -t, t)
-    dpsi = (np.abs(z) <= t).astype(float)
-    m = dpsi.mean(axis=1)
-    var = dpsi.var(axis=1)
-    m_safe = np.where(m > 0, m, np.nan)
-    k = 1 + (p / n) * var / m_safe**2
-    factor = k**2 * (np.sum(psi**2, axis=1) / (n - p)) * s**2 / m_safe**2
-    cov = factor[:, None, None] * np.linalg.inv(safe)
-    ok = ok & (scale > 0) & np.isfinite(factor)
-    return theta, cov, ok
-
-
-def score_windows(pdf: pd.DataFrame, window: int = WINDOW) -> pd.DataFrame:
-    """Scores of every full window ending at an own row of one (vehicle, chunk)."""
-    pdf = pdf.sort_values("seq", kind="mergesort").reset_index(drop=True)
-    n = len(pdf)
-    if n < window:
-        return pd.DataFrame(columns=[c.split()[0] for c in SCORE_SCHEMA.split(", ")])
-    ends = np.arange(window - 1, n)
-    ends = ends[pdf["own"].to_numpy()[ends]]
-    if len(ends) == 0:
-        return pd.DataFrame(columns=[c.split()[0] for c in SCORE_SCHEMA.split(", ")])
-    idx = ends[:, None] - np.arange(window - 1, -1, -1)[None, :]
-    pressure = pdf["brake_average"].to_numpy(float)[idx]
-    pressure[:, -1] = pdf["pressure_adj"].to_numpy(float)[ends]
-    load = pdf["load_t"].to_numpy(float)[idx]
-    y = pdf["y"].to_numpy(float)[idx]
-    X = np.stack([pressure, load], axis=2)
-    theta, cov, ok = huber_irls(X, y)
-    x = np.stack([np.full(len(ends), REFERENCE_PRESSURE), pdf["max_load_kg"].to_numpy(float)[ends] / 1000], axis=1)
-    bpv = np.einsum("wi,wi->w", x, theta)
-    inc = 2 * np.sqrt(np.einsum("wi,wij,wj->w", x, cov, x))
-    bpv = np.where(ok, bpv, np.nan)
-    inc = np.where(ok, inc, np.nan)
-    ts = pdf["message_time"]
-    return pd.DataFrame(
-        {
-            "vehicle": pdf["vehicle"].to_numpy()[ends],
-            "window_start_ts": ts.to_numpy()[idx[:, 0]],
-            "window_end_ts": ts.to_numpy()[ends],
-            "newest_event_id": pdf["event_id"].to_numpy()[ends],
-            "n_events": np.full(len(ends), window, dtype="int32"),
-            "bpv": bpv,
-            "inc": inc,
-            "confidence": 100 - inc,
-            "bpv_low": bpv - inc,
-            "bpv_high": bpv + inc,
-            "mean_load_t": load.mean(axis=1),
-        }
-    )
-
-
 def brake_performance(features: DataFrame, window: int = WINDOW, chunk: int = CHUNK) -> DataFrame:
     """One score per full window of ``window`` consecutive eligible events per vehicle.
 
@@ -308,7 +198,7 @@ def brake_performance(features: DataFrame, window: int = WINDOW, chunk: int = CH
     """
     cols = ["vehicle", "seq", "event_id", "message_time", "brake_average", "pressure_adj", "load_t", "y", "max_load_kg"]
     ch = overlapping_chunks(features.select(*cols), size=chunk, overlap=window - 1)
-    out = ch.groupBy("vehicle", "chunk").applyInPandas(lambda pdf: score_windows(pdf, window), SCORE_SCHEMA)
+    out = ch.groupBy("vehicle", "chunk").applyInPandas(kernels.window_scorer(window), kernels.SCORE_SCHEMA)
     return out.withColumn("bpv", F.nanvl("bpv", F.lit(None))).withColumn("inc", F.nanvl("inc", F.lit(None))).withColumn(
         "confidence", F.nanvl("confidence", F.lit(None))
     ).withColumn("bpv_low", F.nanvl("bpv_low", F.lit(None))).withColumn("bpv_high", F.nanvl("bpv_high", F.lit(None)))
