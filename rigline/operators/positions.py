@@ -17,25 +17,33 @@ def with_position_ts(df: DataFrame) -> DataFrame:
     return df.withColumn("position_ts", epoch_to_ts(F.col("position_time")))
 
 
-def first_arrival(positions: DataFrame, keys=KEY, with_copies: bool = False) -> DataFrame:
-    """One row per key: the earliest-received message (ties: any), all its columns.
+def first_arrival(positions: DataFrame, keys=KEY, with_copies: bool = False, prefer=None) -> DataFrame:
+    """One row per key: the earliest-received message, all its columns.
 
-    A keyed aggregate rather than a window, so a chatty vehicle's rows still
+    ``prefer`` breaks ties on received_at: rows where it is smaller win (e.g.
+    0 for a copy carrying the payload a job reads, 1 for one without).  A
+    keyed aggregate rather than a window, so a chatty vehicle's rows still
     spread across tasks (the key includes the position time) and partial
     aggregation runs before the shuffle.
     """
-    return _pick(positions, keys, F.min_by, with_copies)
+    order = F.struct(F.col("received_at"), prefer if prefer is not None else F.lit(0))
+    return _pick(positions, keys, F.min_by, with_copies, order)
 
 
 def latest_arrival(positions: DataFrame, keys=KEY) -> DataFrame:
     """One row per key: the latest-received message (ties: any)."""
-    return _pick(positions, keys, F.max_by, False)
+    return _pick(positions, keys, F.max_by, False, F.col("received_at"))
 
 
-def _pick(positions: DataFrame, keys, chooser, with_copies: bool) -> DataFrame:
+def has_payload(name: str):
+    """0 when the payload list is non-empty, 1 otherwise (for tie-breaking)."""
+    return F.when(F.size(F.col(name)) > 0, F.lit(0)).otherwise(F.lit(1))
+
+
+def _pick(positions: DataFrame, keys, chooser, with_copies: bool, order) -> DataFrame:
     keys = list(keys)
     rest = [c for c in positions.columns if c not in keys]
-    aggs = [chooser(F.struct(*rest), F.col("received_at")).alias("_row")]
+    aggs = [chooser(F.struct(*rest), order).alias("_row")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     out = positions.groupBy(*keys).agg(*aggs).select(*keys, "_row.*", *(["copies"] if with_copies else []))
@@ -211,7 +219,8 @@ def retain_recent(positions: DataFrame, as_of, days: int = 20) -> DataFrame:
 
 def ebs_counter_states(positions: DataFrame) -> DataFrame:
     """Per first-arrived position: each of the 18 EBS counters as activations and state."""
-    p = first_arrival(positions.select("vehicle", "position_time", "received_at", "ebs"))
+    prefer = F.struct(has_payload("ebs"), F.col("ebs"))
+    p = first_arrival(positions.select("vehicle", "position_time", "received_at", "ebs"), prefer=prefer)
     e = F.get(F.col("ebs"), 0)
     p = p.filter(e.isNotNull()).select("vehicle", "position_time", e["content"].alias("c"))
     pairs = F.array(*[F.struct(F.lit(n).alias("counter"), F.col("c")[f"{n}_counter"].alias("n")) for n in EBS_COUNTERS])

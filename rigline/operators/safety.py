@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rigline.functions.time import epoch_to_ts
 from rigline.operators import dimensions as dim
-from rigline.operators.positions import first_active_slot_id, first_arrival
+from rigline.operators.positions import first_active_slot_id, first_arrival, has_payload
 
 LATERAL = 1
 HARSH_BRAKING = 2
@@ -28,7 +28,7 @@ def infractions(positions: DataFrame, entitlements: DataFrame, policies: DataFra
     limits = dim.least_speed_limit(policies)
     p = positions.select("vehicle", "customer", "position_time", "received_at", "speed", "ebs", "wsn")
     p = p.join(safe, "vehicle", "left_semi").join(limits, "vehicle")
-    p = first_arrival(p)
+    p = first_arrival(p, prefer=F.struct(has_payload("ebs"), F.col("ebs")))
     e = F.get(F.col("ebs"), 0)["content"]
     types = F.filter(
         F.array(

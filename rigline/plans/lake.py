@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.operators import positions as pos
+from rigline.schemas import EBS_COUNTERS
 from rigline.sources.tables import Tables
 
 
@@ -71,3 +72,115 @@ def firmware_release(spark: SparkSession, base: str) -> DataFrame:
 
 def tyre_location_codes(spark: SparkSession, base: str) -> DataFrame:
     return pos.tyre_location_codes(Tables(spark, base).positions)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each job returns; the tests compare the jobs with these.
+
+POSITION_TS_SQL = "make_timestamp(CAST(trunc(position_time * 1000000) AS BIGINT))"
+
+ACTIVE_ASSETS_SQL = """
+SELECT DISTINCT customer, v.id AS asset_id, v.tag AS tag
+FROM (SELECT customer, unnest(w.content.vid) AS v
+      FROM (SELECT customer, unnest(wsn) AS w FROM positions
+            WHERE position_time >= epoch(TIMESTAMPTZ '2024-03-17 00:00:00+00')))
+WHERE v.status = 'active' AND v.id <> 0
+"""
+
+BACKFILL_FIRMWARE_SQL = """
+SELECT v.vehicle, f.firmware
+FROM (SELECT DISTINCT vehicle FROM positions) v
+LEFT JOIN (
+  SELECT vehicle, software_version AS firmware FROM positions
+  WHERE regexp_full_match(software_version, '[0-9]+') AND TRY_CAST(software_version AS HUGEINT) > 0
+  QUALIFY row_number() OVER (PARTITION BY vehicle ORDER BY position_time DESC, received_at DESC) = 1
+) f USING (vehicle)
+"""
+
+BATTERY_PERCENT_SQL = """
+SELECT level,
+  CASE WHEN level = 0 THEN -1 WHEN level > 5 THEN NULL ELSE (level - 1) * 25 END AS batch,
+  CASE WHEN level = 0 THEN -1 WHEN level > 5 THEN 100 ELSE (level - 1) * 25 END AS stream,
+  CASE WHEN level IS NULL THEN NULL WHEN level = 0 THEN 0 WHEN level > 5 THEN NULL ELSE greatest((level - 1) * 25, 0) END
+    AS status,
+  level * 20 AS monitoring
+FROM (SELECT DISTINCT diag.content.battery_charge_level AS level FROM positions)
+"""
+
+FIRMWARE_RELEASE_SQL = """
+SELECT software_version,
+  CASE WHEN v > 0 THEN substr(h, 1, length(h) - 2) || '/' || substr(h, length(h) - 1, 1) || '.' || substr(h, length(h), 1) END
+    AS release
+FROM (
+  SELECT software_version, v, lpad(lower(hex(v)), 2, '0') AS h
+  FROM (SELECT software_version,
+          CASE WHEN regexp_full_match(software_version, '[0-9]{1,18}') THEN CAST(software_version AS BIGINT) END AS v
+        FROM (SELECT DISTINCT software_version FROM positions WHERE software_version IS NOT NULL)))
+"""
+
+TYRE_LOCATION_CODES_SQL = """
+SELECT DISTINCT device_position, sensor_index,
+  CASE WHEN device_position BETWEEN 1 AND 3 AND sensor_index BETWEEN 0 AND 11
+    THEN '0x' || lpad(upper(hex((device_position - 1) * 64 + (sensor_index // 4) * 16 + sensor_index % 4)), 2, '0')
+  END AS tyre_location
+FROM (SELECT device_position, s.index AS sensor_index
+      FROM (SELECT t.content.device_position AS device_position, unnest(t.content.sensors) AS s
+            FROM (SELECT unnest(tpm) AS t FROM positions)))
+"""
+
+FIRST_ARRIVAL_POSITIONS_SQL = """
+SELECT vehicle, position_time, min(received_at) AS received_at, count(*) AS copies
+FROM positions GROUP BY vehicle, position_time
+"""
+
+RETAIN_RECENT_SQL = """
+SELECT vehicle, position_time, received_at FROM positions
+WHERE received_at >= TIMESTAMPTZ '2024-03-11 00:00:00+00'
+"""
+
+POSITION_LABELS_SQL = """
+SELECT cause, motion,
+  CASE motion WHEN 2 THEN 'POWERED' WHEN 3 THEN 'BATTERY' WHEN 4 THEN 'MULTIMODAL' ELSE 'UNDEFINED' END AS trip_mode,
+  CASE WHEN cause IN (1, 10) THEN 'TIMER' WHEN cause = 2 THEN 'IGNITION_ON' WHEN cause = 3 THEN 'IGNITION_OFF'
+       WHEN cause = 4 THEN 'VEHICLE_MOTION_START' WHEN cause = 5 THEN 'VEHICLE_MOTION_END' WHEN cause = 6 THEN 'GPS_FIX'
+       WHEN cause IN (9, 11) THEN 'TELL_TALE' END AS trigger,
+  CASE WHEN motion IN (2, 3) THEN 'STANDARD' WHEN motion = 4 THEN 'COMBINED' WHEN motion IN (0, 1, 5, 6) THEN 'OMITTED' END
+    AS transport,
+  CASE cause WHEN 0 THEN 'UNDEFINED' WHEN 1 THEN 'SCHEDULED' WHEN 2 THEN 'POWER ON' WHEN 3 THEN 'POWER OFF'
+       WHEN 4 THEN 'MOTION' WHEN 5 THEN 'UNMOTION' WHEN 6 THEN 'GNSS FIX' WHEN 7 THEN 'REQUEST' WHEN 8 THEN 'TPM'
+       WHEN 9 THEN 'DOOR' WHEN 10 THEN 'MOVING' WHEN 11 THEN 'SAFETY' WHEN 12 THEN 'N/A' WHEN 13 THEN 'N/A' END AS cause_label,
+  CASE motion WHEN 1 THEN 'STATIC' WHEN 2 THEN 'TRIP' WHEN 3 THEN 'UNPOWERED' WHEN 4 THEN 'MODAL'
+       WHEN 5 THEN 'ABNORMAL' WHEN 6 THEN 'N/A' END AS motion_label
+FROM (SELECT DISTINCT diag.header.payload_cause AS cause, diag.content.vehicle_motion AS motion
+      FROM positions WHERE diag IS NOT NULL)
+"""
+
+EBS_COUNTER_STATES_SQL = (
+    """
+WITH p AS (
+  SELECT vehicle, position_time, ebs[1].content AS c FROM positions
+  QUALIFY row_number() OVER (
+    PARTITION BY vehicle, position_time
+    ORDER BY received_at, CASE WHEN len(ebs) > 0 THEN 0 ELSE 1 END, ebs NULLS FIRST) = 1
+)
+SELECT vehicle, position_time, k.counter AS counter, k.n // 2 AS activations, CAST(k.n % 2 AS INTEGER) AS state
+FROM (SELECT vehicle, position_time, unnest(["""
+    + ", ".join(f"{{'counter': '{n}', 'n': c.{n}_counter}}" for n in EBS_COUNTERS)
+    + """]) AS k FROM p WHERE c IS NOT NULL)
+"""
+)
+
+LOAD_POSITION_LAKE_SQL = f"""
+WITH live AS (
+  SELECT vehicle, zone FROM vehicle_zones WHERE deleted_at IS NULL
+  QUALIFY row_number() OVER (PARTITION BY vehicle ORDER BY assigned_at DESC, assignment_id DESC) = 1
+), z AS (
+  SELECT vehicle, CASE WHEN zone IN (SELECT name FROM pg_timezone_names()) THEN zone END AS tz FROM live
+)
+SELECT p.vehicle, p.position_time, p.received_at, {POSITION_TS_SQL} AS position_ts,
+  timezone(coalesce(z.tz, 'UTC'), {POSITION_TS_SQL} AT TIME ZONE 'UTC') AS local_ts,
+  CAST(timezone(coalesce(z.tz, 'UTC'), {POSITION_TS_SQL} AT TIME ZONE 'UTC') AS DATE) AS local_date,
+  coalesce(z.tz, 'without-gmt') AS zone,
+  replace(coalesce(z.tz, 'without-gmt'), '/', '-') AS zone_label
+FROM positions p LEFT JOIN z USING (vehicle)
+"""
