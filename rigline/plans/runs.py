@@ -42,3 +42,35 @@ def report_high_water_mark(
     a = partner_alerts(Tables(spark, base).alerts, partner_id, start, end)
     out = runs.high_water_mark(a, "raised_at", start, {"partner_id": partner_id})
     return out.withColumn("partner_id", F.col("partner_id").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+
+KEEP_LATEST_RUNS_SQL = """
+SELECT run_id, job, parameters, run_start FROM run_ledger
+QUALIFY rank() OVER (PARTITION BY job, parameters ORDER BY run_start DESC) <= 30
+"""
+
+NEXT_WINDOW_START_SQL = """
+SELECT job, parameters, max(window_end) AS next_start FROM run_ledger GROUP BY job, parameters
+"""
+
+_ALERT_SHAPE = (
+    '{"ROName": "VARCHAR", "EvtDateTime": "VARCHAR", "vehicleExternalIdList": [{"id": "VARCHAR", "name": "VARCHAR"}], '
+    '"DriverId": "VARCHAR", "GPSLatitude": "DOUBLE", "GPSLongitude": "DOUBLE", "AlertUserLabel": "VARCHAR", '
+    '"AlertType": "VARCHAR", "NotificationList": [{"channel": "VARCHAR", "target": "VARCHAR"}], "AlertLevel": "BIGINT", '
+    '"ThresholdLabel": "VARCHAR", "ThresholdValue": "DOUBLE", "ThresholdUnit": "VARCHAR", "ThresholdOperator": "VARCHAR", '
+    '"RaisedValueList": ["DOUBLE"], "WSNVIDList": ["VARCHAR"]}'
+)
+
+ALERTS_REPORT_SQL = f"""
+SELECT alert_id, j.* FROM (
+  SELECT alert_id, json_transform(alert_json, '{_ALERT_SHAPE}') AS j FROM alerts
+  WHERE partner_id = 11 AND raised_at > TIMESTAMPTZ '2024-03-10 00:00:00+00' AND raised_at <= TIMESTAMPTZ '2024-03-11 00:00:00+00')
+"""
+
+REPORT_HIGH_WATER_MARK_SQL = """
+SELECT CAST(11 AS BIGINT) AS partner_id, coalesce(max(raised_at), TIMESTAMPTZ '2024-03-10 00:00:00+00') AS high_water_mark
+FROM alerts
+WHERE partner_id = 11 AND raised_at > TIMESTAMPTZ '2024-03-10 00:00:00+00' AND raised_at <= TIMESTAMPTZ '2024-03-11 00:00:00+00'
+"""
