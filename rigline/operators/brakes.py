@@ -211,7 +211,8 @@ def mark_consumed(events: DataFrame, eligible: DataFrame, window: int = WINDOW)
         "event_id", F.lit(1).alias("_open")
     )
     j = events.join(opens, "event_id", "left")
-    return j.withColumn("flag_calc", F.when(F.col("_open") == 1, F.lit(1)).otherwise(F.col("flag_calc"))).drop("_open")
+    consumed = (F.col("flag_calc") == 1) | (F.col("_open") == 1)
+    return j.withColumn("flag_calc", F.when(consumed, F.lit(1)).otherwise(F.lit(0))).drop("_open")
 
 
 def merge_scores(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def cumulative_odometer(positions: DataFrame, state: DataFrame | None = None) ->
     ``state`` (vehicle, total, last_reading, ...) seeds each vehicle's first
     previous reading and starting total; without it both are 0.
     """
-    p = latest_arrival(positions.select("vehicle", "position_time", "received_at", "odometer"))
+    p = latest_arrival(
+        positions.select("vehicle", "position_time", "received_at", "odometer"), tiebreak=F.col("odometer")
+    )
     p = p.select(
         "vehicle",
         "position_time",

@@ -30,9 +30,10 @@ def first_arrival(positions: DataFrame, keys=KEY, with_copies: bool = False, pre
     return _pick(positions, keys, F.min_by, with_copies, order)
 
 
-def latest_arrival(positions: DataFrame, keys=KEY) -> DataFrame:
-    """One row per key: the latest-received message (ties: any)."""
-    return _pick(positions, keys, F.max_by, False, F.col("received_at"))
+def latest_arrival(positions: DataFrame, keys=KEY, tiebreak=None) -> DataFrame:
+    """One row per key: the latest-received message; ``tiebreak`` (larger wins) settles equal arrival times."""
+    order = F.struct(F.col("received_at"), tiebreak if tiebreak is not None else F.lit(0))
+    return _pick(positions, keys, F.max_by, False, order)
 
 
 def has_payload(name: str):

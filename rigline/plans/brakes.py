@@ -88,3 +88,68 @@ def frames_to_brake_scores(spark: SparkSession, base: str) -> DataFrame:
     events = brakes.invalidate_on_load_change(events_from_frames(t.broker_messages), t.vehicle_versions)
     eligible = brakes.eligible_brake_events(events, t.entitlements, t.vehicle_versions)
     return brakes.brake_performance(brakes.brake_features(eligible))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+
+_NEWEST_VERSION = """
+SELECT * FROM vehicle_versions
+QUALIFY row_number() OVER (PARTITION BY vehicle ORDER BY version DESC, version_id DESC) = 1
+"""
+
+_ELIGIBLE = f"""
+SELECT e.*, nv.max_load_kg,
+  CAST(row_number() OVER (PARTITION BY e.vehicle ORDER BY e.message_time, e.event_id) AS INTEGER) AS seq
+FROM brake_events e JOIN ({_NEWEST_VERSION}) nv USING (vehicle)
+WHERE e.vehicle IN (SELECT vehicle FROM entitlements WHERE feature = 'BRAKE_PERFORMANCE')
+  AND nv.max_load_kg > 0
+  AND e.duration < 25 AND e.speed_begin > 10 AND e.ebs_load > 0 AND e.ebs_load < 40000
+  AND e.abs_active_towing_counter = 0 AND e.speed_variation <> 0 AND e.flag_change_load = 0 AND e.flag_calc = 0
+  AND (coalesce(nv.low_load, '0') <> '1' OR e.ebs_load >= nv.max_load_kg / 2)
+"""
+
+ELIGIBLE_BRAKE_EVENTS_SQL = f"SELECT event_id, vehicle, message_time, seq FROM ({_ELIGIBLE})"
+
+BRAKE_FEATURES_SQL = f"""
+WITH e AS ({_ELIGIBLE}), f AS (
+  SELECT *, 1 + coalesce(diff_towing_towed_pct, 0) / 100 AS c, speed_average * duration / 3.6 AS distance,
+    retarder / duration AS retarder_share
+  FROM e
+), g AS (
+  SELECT *, speed_begin * c AS speed_begin_corr, speed_end * c AS speed_end_corr,
+    ((speed_end * c - speed_begin * c) / 3.6) / duration / 9.81 AS deceleration,
+    CASE WHEN distance <> 0 THEN altitude_variation / distance END AS slope,
+    CASE WHEN count(*) OVER w = 200 THEN avg(retarder_share) OVER w END AS retarder_mean
+  FROM f
+  WINDOW w AS (PARTITION BY vehicle ORDER BY seq ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
+)
+SELECT event_id, vehicle, seq, speed_begin_corr, speed_end_corr, deceleration, distance, slope,
+  -deceleration - slope AS y, retarder_share, retarder_mean,
+  CASE WHEN retarder_mean < 0.3 THEN 0.3 + (brake_average - 0.3) * (1 - 0.23 * (1 - 3.3 * retarder_mean))
+       ELSE brake_average END AS pressure_adj,
+  ebs_load / 1000 AS load_t
+FROM g
+"""
+
+MARK_CONSUMED_EVENTS_SQL = f"""
+WITH e AS ({_ELIGIBLE}), opens AS (
+  SELECT event_id FROM e QUALIFY seq <= (max(seq) OVER (PARTITION BY vehicle)) - 199
+)
+SELECT b.event_id, CASE WHEN b.flag_calc = 1 OR b.event_id IN (SELECT event_id FROM opens) THEN 1 ELSE 0 END AS flag_calc
+FROM brake_events b
+"""
+
+INVALIDATE_ON_LOAD_CHANGE_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle ORDER BY version DESC, version_id DESC) AS rn FROM vehicle_versions
+), ch AS (
+  SELECT n.vehicle, n.valid_from FROM r n JOIN r pv ON pv.vehicle = n.vehicle AND pv.rn = 2
+  WHERE n.rn = 1 AND (
+    (n.max_load_kg IS NOT NULL AND pv.max_load_kg IS NOT NULL AND n.max_load_kg <> pv.max_load_kg)
+    OR coalesce(n.low_load, '0') <> coalesce(pv.low_load, '0'))
+)
+SELECT e.event_id,
+  CASE WHEN e.flag_change_load = 1 OR (ch.vehicle IS NOT NULL AND e.message_time <= ch.valid_from) THEN 1
+       ELSE e.flag_change_load END AS flag_change_load
+FROM brake_events e LEFT JOIN ch USING (vehicle)
+"""

@@ -15,3 +15,26 @@ def cumulative_odometer(spark: SparkSession, base: str) -> DataFrame:
 def odometer_state(spark: SparkSession, base: str) -> DataFrame:
     per_position = odo.cumulative_odometer(Tables(spark, base).positions)
     return odo.odometer_state(per_position)
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+
+CUMULATIVE_ODOMETER_SQL = """
+WITH p AS (
+  SELECT vehicle, position_time, coalesce(odometer, 0) AS odometer FROM positions
+  QUALIFY row_number() OVER (PARTITION BY vehicle, position_time ORDER BY received_at DESC, odometer DESC) = 1
+), s AS (
+  SELECT *, coalesce(lag(odometer) OVER (PARTITION BY vehicle ORDER BY position_time), 0) AS prev FROM p
+), t AS (
+  SELECT *, CASE WHEN odometer >= prev THEN odometer - prev ELSE odometer END AS step FROM s
+)
+SELECT vehicle, make_timestamp(CAST(trunc(position_time * 1000000) AS BIGINT)) AS position_ts, odometer, step,
+  CAST(sum(step) OVER (PARTITION BY vehicle ORDER BY position_time ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM t
+"""
+
+ODOMETER_STATE_SQL = f"""
+SELECT vehicle, arg_max(total, position_ts) AS total, arg_max(odometer, position_ts) AS last_reading,
+  min(position_ts) AS started_at, max(position_ts) AS last_position_ts
+FROM ({CUMULATIVE_ODOMETER_SQL}) GROUP BY vehicle
+"""

@@ -45,3 +45,54 @@ def late_day_infraction_rerun(
     rows = t.positions.join(keys, ["vehicle", "position_time", "received_at"], "left_semi")
     found = safety.infractions(rows, t.entitlements, t.speed_policies)
     return safety.new_only(found, stored)
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+
+DAILY_INFRACTIONS_SQL = """
+WITH lim AS (
+  SELECT vehicle, min(speed_limit) AS speed_limit FROM speed_policies
+  WHERE deleted_at IS NULL AND restriction_type = 1 AND speed_limit IS NOT NULL GROUP BY vehicle
+), p AS (
+  SELECT p.*, lim.speed_limit FROM positions p JOIN lim USING (vehicle)
+  WHERE p.vehicle IN (SELECT vehicle FROM entitlements WHERE feature = 'SAFETY_INDICATORS')
+  QUALIFY row_number() OVER (
+    PARTITION BY p.vehicle, p.position_time
+    ORDER BY p.received_at, CASE WHEN len(p.ebs) > 0 THEN 0 ELSE 1 END, p.ebs NULLS FIRST) = 1
+), x AS (
+  SELECT *, ebs[1].content AS e, make_timestamp(CAST(trunc(position_time * 1000000) AS BIGINT)) AS ts,
+    unnest(list_filter([
+      CASE WHEN ebs[1].content.vdc_active_towed_counter > 0 THEN 1 END,
+      CASE WHEN ebs[1].content.abs_active_towed_counter >= 2 THEN 2 END,
+      CASE WHEN speed > speed_limit THEN 3 END], lambda v: v IS NOT NULL)) AS infraction_type
+  FROM p
+)
+SELECT vehicle, customer, ts AS position_ts, infraction_type, speed, speed_limit,
+  coalesce(list_filter(list_sort(wsn[1].content.vid), lambda v: v.status = 'active' AND v.id <> 0)[1].id, 0) AS truck_id,
+  CASE WHEN infraction_type = 1 THEN e.lateral_acc_min ELSE 0 END AS lateral_min,
+  CASE WHEN infraction_type = 1 THEN e.lateral_acc_max ELSE 0 END AS lateral_max,
+  CAST(ts AS DATE) AS utc_date
+FROM x
+"""
+
+INFRACTION_DAILY_COUNTS_SQL = f"""
+SELECT customer, vehicle, utc_date, infraction_type, count(*) AS infractions
+FROM ({DAILY_INFRACTIONS_SQL}) GROUP BY ALL
+"""
+
+RESTAGE_LATE_DAYS_SQL = """
+WITH live AS (
+  SELECT vehicle, zone FROM vehicle_zones WHERE deleted_at IS NULL
+  QUALIFY row_number() OVER (PARTITION BY vehicle ORDER BY assigned_at DESC, assignment_id DESC) = 1
+), p AS (
+  SELECT p.vehicle, p.position_time, p.received_at,
+    CAST(timezone(live.zone, make_timestamp(CAST(trunc(p.position_time * 1000000) AS BIGINT)) AT TIME ZONE 'UTC') AS DATE)
+      AS local_date,
+    p.received_at > TIMESTAMPTZ '2024-03-10 00:00:00+00' AND p.received_at <= TIMESTAMPTZ '2024-03-11 00:00:00+00' AS is_new
+  FROM positions p JOIN live USING (vehicle)
+  WHERE live.zone IN ('America/Sao_Paulo')
+    AND p.received_at > TIMESTAMPTZ '2024-03-05 00:00:00+00' AND p.received_at <= TIMESTAMPTZ '2024-03-11 00:00:00+00'
+)
+SELECT DISTINCT * FROM p
+WHERE (vehicle, local_date) IN (SELECT (vehicle, local_date) FROM p WHERE is_new)
+"""

@@ -34,3 +34,86 @@ def tyre_snapshot_messages(spark: SparkSession, base: str) -> DataFrame:
 def sensor_health(spark: SparkSession, base: str) -> DataFrame:
     full = broker.full_positions(Tables(spark, base).broker_messages)
     return tyres.sensor_health(full).drop("location_at")
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+
+_LOCATION = (
+    "CASE WHEN device_position BETWEEN 1 AND 3 AND sensor_index BETWEEN 0 AND 11 THEN "
+    "'0x' || lpad(upper(hex((device_position - 1) * 64 + (sensor_index // 4) * 16 + sensor_index % 4)), 2, '0') END"
+)
+
+_VALID = "s.status = 'activated' AND s.com = 2 AND s.identifier > 0 AND s.identifier < 4294967293"
+
+DAILY_TYRE_READINGS_SQL = f"""
+WITH r AS (
+  SELECT vehicle, customer, position_time, received_at, odometer, t.content.device_position AS device_position,
+         unnest(t.content.sensors) AS s
+  FROM (SELECT *, unnest(tpm) AS t FROM positions
+        WHERE vehicle IN (SELECT vehicle FROM entitlements WHERE starts_with(feature, 'TPMS_MONITOR')))
+  WHERE t.content.device_serial > 0
+)
+SELECT DISTINCT vehicle, customer, make_timestamp(CAST(trunc(position_time * 1000000) AS BIGINT)) AS position_ts,
+  received_at, device_position, s.index AS sensor_index, s.identifier AS sensor_id,
+  {_LOCATION.replace('sensor_index', 's.index')} AS tyre_location, s.pressure AS pressure, s.temperature AS temperature,
+  odometer
+FROM r WHERE {_VALID}
+"""
+
+TYRE_DAILY_SQL = f"""
+WITH live AS (
+  SELECT vehicle, zone FROM vehicle_zones WHERE deleted_at IS NULL
+  QUALIFY row_number() OVER (PARTITION BY vehicle ORDER BY assigned_at DESC, assignment_id DESC) = 1
+), z AS (
+  SELECT vehicle, CASE WHEN zone IN (SELECT name FROM pg_timezone_names()) THEN zone END AS tz FROM live
+), r AS ({DAILY_TYRE_READINGS_SQL})
+SELECT CAST(timezone(coalesce(z.tz, 'UTC'), r.position_ts AT TIME ZONE 'UTC') AS DATE) AS local_date,
+  r.vehicle, r.customer,
+  coalesce(min(nullif(pressure, 0)), 0) AS min_pressure,
+  coalesce(max(nullif(temperature, 0)), 0) AS max_temperature,
+  (max(odometer) - min(odometer)) / 10.0 AS km
+FROM r LEFT JOIN z USING (vehicle)
+GROUP BY ALL
+"""
+
+_FULL_SQL = """
+WITH m AS (
+  SELECT message_id, broker_time,
+    CASE WHEN json_valid(value) AND json_type(value, '$.summaryDevice.jsonData') = 'OBJECT'
+      THEN json_extract(value, '$.summaryDevice.jsonData') END AS j
+  FROM broker_messages WHERE topic = 'positions'
+), full_messages AS (
+  SELECT message_id, broker_time,
+    TRY_CAST(json_extract(j, '$.veiculo') AS BIGINT) AS vehicle,
+    TRY_CAST(json_extract(j, '$.cliente') AS BIGINT) AS customer,
+    TRY_CAST(json_extract(j, '$.data_posicao') AS DOUBLE) AS position_time,
+    TRY_CAST(json_extract(j, '$.latitude') AS DOUBLE) AS latitude,
+    TRY_CAST(json_extract(j, '$.longitude') AS DOUBLE) AS longitude,
+    json_transform(json_extract(j, '$.payload_tpm'),
+      '[{"content": {"device_serial": "BIGINT", "device_position": "INTEGER", "sensors": [{"index": "INTEGER",
+        "identifier": "BIGINT", "status": "VARCHAR", "com": "INTEGER", "pressure": "BIGINT", "temperature": "DOUBLE",
+        "alert_battery": "BOOLEAN"}]}}]') AS tpm
+  FROM m
+  WHERE j IS NOT NULL AND TRY_CAST(json_extract(j, '$.protocolo') AS INTEGER) IN (83, 131)
+    AND json_type(j, '$.pyaload_diag') = 'OBJECT'
+    AND TRY_CAST(json_extract(j, '$.data_posicao') AS DOUBLE) <= epoch(broker_time) + 300
+)
+"""
+
+STREAM_TYRE_READINGS_SQL = (
+    _FULL_SQL
+    + f""", r AS (
+  SELECT message_id, broker_time, vehicle, customer, position_time, t.p AS p, t.c.device_position AS device_position,
+         unnest(t.c.sensors) AS s
+  FROM (SELECT *, unnest(list_transform(tpm, lambda x, i: {{'c': x.content, 'p': i}})) AS t FROM full_messages)
+  WHERE t.c.device_serial > 0
+)
+SELECT vehicle, make_timestamp(CAST(trunc(position_time * 1000000) AS BIGINT)) AS position_ts, device_position,
+  s.index AS sensor_index, customer, s.identifier AS sensor_id,
+  {_LOCATION.replace('sensor_index', 's.index')} AS tyre_location,
+  s.pressure AS pressure, CAST(trunc(s.temperature) AS BIGINT) AS temperature
+FROM r WHERE {_VALID}
+QUALIFY row_number() OVER (PARTITION BY vehicle, position_time, device_position, s.index
+                           ORDER BY broker_time, message_id, p) = 1
+"""
+)
