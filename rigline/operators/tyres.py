@@ -137,36 +137,47 @@ def first_reading(readings: DataFrame) -> DataFrame:
     )
 
 
-def sensor_health(full: DataFrame) -> DataFrame:
-    """Per (customer, vehicle, sensor): first seen, vehicle last seen, first battery alert, location.
+def sensor_parts(full: DataFrame) -> DataFrame:
+    """Per (customer, vehicle, sensor) the mergeable parts of its health.
 
-    All parts are mergeable aggregates (min, max, max_by), so a stored state
-    and a new batch combine by the same aggregation.
+    first_seen and first_battery_alert are minima; the location is the code
+    of the latest reading (ties: highest receiver position, then index),
+    kept with its ordering key ``location_at`` so parts merge by max_by.
     """
     r = sensor_rows(full, keep=("vehicle", "customer", "position_ts"))
-    per_sensor = r.groupBy("customer", "vehicle", "sensor_id").agg(
+    at = F.struct("position_ts", "device_position", "sensor_index")
+    return r.groupBy("customer", "vehicle", "sensor_id").agg(
         F.min("position_ts").alias("first_seen"),
         F.min(F.when(F.col("alert_battery"), F.col("position_ts"))).alias("first_battery_alert"),
-        F.max_by(
-            codes.tyre_location(F.col("device_position"), F.col("sensor_index")),
-            F.struct("position_ts", "device_position", "sensor_index"),
-        ).alias("tyre_location"),
-        F.max(F.struct("position_ts", "device_position", "sensor_index")).alias("location_at"),
-    )
-    vehicle_seen = full.groupBy("vehicle").agg(F.max("position_ts").alias("last_seen"))
-    return per_sensor.join(vehicle_seen, "vehicle").select(
-        "customer", "vehicle", "sensor_id", "first_seen", "last_seen", "first_battery_alert", "tyre_location", "location_at"
+        F.max_by(codes.tyre_location(F.col("device_position"), F.col("sensor_index")), at).alias("tyre_location"),
+        F.max(at).alias("location_at"),
     )
 
 
-def merge_sensor_health(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine a stored sensor-health state with a new batch's (same columns)."""
-    both = state.unionByName(batch)
-    per_sensor = both.groupBy("customer", "vehicle", "sensor_id").agg(
+def vehicle_seen(full: DataFrame) -> DataFrame:
+    """Latest event time of any accepted full message per vehicle, with or without tyre data."""
+    return full.groupBy("vehicle").agg(F.max("position_ts").alias("last_seen"))
+
+
+def merge_sensor_parts(state: DataFrame, batch: DataFrame) -> DataFrame:
+    return state.unionByName(batch).groupBy("customer", "vehicle", "sensor_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.min("first_battery_alert").alias("first_battery_alert"),
         F.max_by("tyre_location", "location_at").alias("tyre_location"),
         F.max("location_at").alias("location_at"),
     )
-    seen = both.groupBy("vehicle").agg(F.max("last_seen").alias("last_seen"))
-    return per_sensor.join(seen, "vehicle").select(*state.columns)
+
+
+def merge_vehicle_seen(state: DataFrame, batch: DataFrame) -> DataFrame:
+    return state.unionByName(batch).groupBy("vehicle").agg(F.max("last_seen").alias("last_seen"))
+
+
+def sensor_health_view(parts: DataFrame, seen: DataFrame) -> DataFrame:
+    return parts.join(seen, "vehicle").select(
+        "customer", "vehicle", "sensor_id", "first_seen", "last_seen", "first_battery_alert", "tyre_location"
+    )
+
+
+def sensor_health(full: DataFrame) -> DataFrame:
+    """Per (customer, vehicle, sensor): first seen, vehicle last seen, first battery alert, location."""
+    return sensor_health_view(sensor_parts(full), vehicle_seen(full))

@@ -33,7 +33,7 @@ def tyre_snapshot_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_health(spark: SparkSession, base: str) -> DataFrame:
     full = broker.full_positions(Tables(spark, base).broker_messages)
-    return tyres.sensor_health(full).drop("location_at")
+    return tyres.sensor_health(full)
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns.

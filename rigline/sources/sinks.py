@@ -7,6 +7,7 @@ read, so a failed or repeated run leaves a readable state behind.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +35,20 @@ def append_new(spark: SparkSession, batch: DataFrame, target: str, keys: list[st
     return new
 
 
+def _read_versions(spark: SparkSession, base: str, fmt: str) -> DataFrame | None:
+    if not path_exists(spark, base):
+        return None
+    try:
+        return spark.read.format(fmt).load(base)
+    except AnalysisException:
+        return None
+
+
 def latest_snapshot(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
     """Rows of the newest snapshot version under ``base``, or None when there is none."""
-    if not path_exists(spark, base):
+    all_versions = _read_versions(spark, base, fmt)
+    if all_versions is None:
         return None
-    all_versions = spark.read.format(fmt).load(base)
     newest = all_versions.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
     if newest is None:
         return None
@@ -50,13 +60,11 @@ def write_snapshot(spark: SparkSession, state: DataFrame, base: str, fmt: str =
 
     Earlier versions stay untouched, so ``state`` may be derived from them.
     """
-    current = 0
-    if path_exists(spark, base):
-        current = spark.read.format(fmt).load(base).agg(F.max(SNAPSHOT_COLUMN)).first()[0] or 0
+    versions = _read_versions(spark, base, fmt)
+    current = 0 if versions is None else (versions.agg(F.max(SNAPSHOT_COLUMN)).first()[0] or 0)
     version = int(current) + 1
-    state.withColumn(SNAPSHOT_COLUMN, F.lit(version)).write.format(fmt).mode("append").partitionBy(
-        SNAPSHOT_COLUMN
-    ).save(base)
+    target = f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={version}"
+    state.write.format(fmt).mode("errorifexists").save(target)
     return version
 
 
