@@ -6,7 +6,6 @@ executors need no copy of the package to run it.
 
 from __future__ import annotations
 
-import warnings
 
 import numpy as np
 import pandas as pd
@@ -56,132 +55,165 @@ def _km(odometer, next_odometer) -> float:
 
 
 def _value(x):
-    return None if x is None or (isinstance(x, float) and np.isnan(x)) else x
+    return None if x is None or x != x else x
 
 
-def segment_day(rows: pd.DataFrame, carry: int) -> pd.DataFrame:
-    """Label one vehicle-day of positions (sorted by time) with stop/move episodes and trips.
+def _segment(cols: dict, lo: int, hi: int, carry: int, out: dict) -> None:
+    """Label rows lo..hi-1 (one vehicle-day, sorted by time); append results to ``out`` lists.
 
     ``carry`` = 1 means the stored state says the vehicle was moving at its
-    previous position (``prev_time``/``prev_odometer`` columns); the first row
-    then continues the trip if the gap is under the power-source limit.
-    Times are epoch seconds; the odometer is the cumulative one (100 m).
+    previous position (``prev_time``/``prev_odometer``); the first row then
+    continues the trip if the gap is under the power-source limit.
     """
-    n = len(rows)
-    t = rows["position_time"].to_numpy(float)
-    cause = rows["cause"].to_numpy(object)
-    motion = rows["motion"].to_numpy(object)
-    power = rows["power_source"].to_numpy(object)
-    can = rows["can_activity"].to_numpy(object)
-    gnss = rows["gnss_distance"].to_numpy(object)
-    lat = rows["latitude"].to_numpy(object)
-    lon = rows["longitude"].to_numpy(object)
-    odo = rows["odometer"].to_numpy(object)
-    prev_time = _value(rows["prev_time"].iloc[0]) if n else None
-    prev_odo = _value(rows["prev_odometer"].iloc[0]) if n else None
-
-    out = {k: [None] * n for k in TRIP_OUTPUT}
+    t = cols["position_time"]
+    cause, motion, power, can = cols["cause"], cols["motion"], cols["power_source"], cols["can_activity"]
+    gnss, lat, lon, odo = cols["gnss_distance"], cols["latitude"], cols["longitude"], cols["odometer"]
+    prev_time = _value(cols["prev_time"][lo])
+    prev_odo = _value(cols["prev_odometer"][lo])
+    n = hi - lo
+    stop_move = [0] * n
+    episode_of = [0] * n
+    trip_of = [None] * n
+    power_of = [None] * n
+    km_of = [0.0] * n
     in_trip = False
     moving = 0
     episode = 1
-    unmotion = False
     unmotion_since = None
-    trip = {}
+    trip = None
+    trips = []
     known_lat = known_lon = None
 
     def close(i, why):
-        nonlocal in_trip
-        in_trip = False
         trip["end"] = t[i]
         trip["end_cause"] = why
-        trip["end_lat"] = lat[i] if _value(lat[i]) not in (None, 0) else known_lat
-        trip["end_lon"] = lon[i] if _value(lon[i]) not in (None, 0) else known_lon
+        la, lo_ = _value(lat[i]), _value(lon[i])
+        trip["end_lat"] = la if la not in (None, 0) else known_lat
+        trip["end_lon"] = lo_ if lo_ not in (None, 0) else known_lon
+        return False
 
-    trips = []
-    for i in range(n):
+    for k in range(n):
+        i = lo + k
         c = _value(cause[i])
         carry_km = 0.0
-        if i == 0 and carry == 1 and prev_time is not None:
-            if (t[0] - prev_time) / 60.0 < _gap_limit(_value(power[0])):
+        if k == 0 and carry == 1 and prev_time is not None:
+            if (t[i] - prev_time) / 60.0 < _gap_limit(_value(power[i])):
                 c = CAUSE_MOTION
-                carry_km = _km(prev_odo, _value(odo[0])) if prev_odo is not None else 0.0
+                carry_km = _km(prev_odo, _value(odo[i])) if prev_odo is not None else 0.0
         if not in_trip and c == CAUSE_MOTION:
             in_trip = True
             moving = 1
-            unmotion = False
             unmotion_since = None
             trip = {
                 "begin": t[i], "power": _value(power[i]), "can": _value(can[i]), "motion": _value(motion[i]),
-                "begin_lat": _value(lat[i]), "begin_lon": _value(lon[i]), "rows": [],
+                "begin_lat": _value(lat[i]), "begin_lon": _value(lon[i]),
             }
             trips.append(trip)
-            if i > 0:
+            if k > 0:
                 episode += 1
         if in_trip:
-            has_next = i + 1 < n
-            # Rule: unmotion timer.
-            if c == CAUSE_UNMOTION and not unmotion:
-                unmotion, unmotion_since = True, t[i]
-            elif unmotion and c == CAUSE_MOTION:
-                unmotion, unmotion_since = False, None
-            elif unmotion and (t[i] - unmotion_since) / 60.0 >= UNMOTION_END_MIN:
-                unmotion, unmotion_since = False, None
-                close(i, END_UNMOTION)
+            has_next = k + 1 < n
+            if c == CAUSE_UNMOTION and unmotion_since is None:
+                unmotion_since = t[i]
+            elif unmotion_since is not None and c == CAUSE_MOTION:
+                unmotion_since = None
+            elif unmotion_since is not None and (t[i] - unmotion_since) / 60.0 >= UNMOTION_END_MIN:
+                unmotion_since = None
+                in_trip = close(i, END_UNMOTION)
             if in_trip and has_next:
                 g, ng = _value(gnss[i]), _value(gnss[i + 1])
                 if g is not None and ng is not None and g > 0 and ng < g:
-                    close(i, END_GNSS)
+                    in_trip = close(i, END_GNSS)
             if in_trip:
                 if not has_next:
-                    close(i, END_LOSS)
+                    in_trip = close(i, END_LOSS)
                 elif (t[i + 1] - t[i]) / 60.0 >= _gap_limit(trip["power"]):
-                    close(i, END_LACK)
+                    in_trip = close(i, END_LACK)
             if in_trip and trip["motion"] in (3, 5) and _value(motion[i]) == 4:
-                close(i, END_MODE)
+                in_trip = close(i, END_MODE)
             if in_trip and c == CAUSE_SAFETY:
-                close(i, END_SAFETY)
+                in_trip = close(i, END_SAFETY)
             if in_trip and _power_bus_ends(_value(can[i]), _value(power[i]), trip["can"], trip["power"]):
-                close(i, END_POWER)
-            trip["rows"].append(i)
-        next_odo = _value(odo[i + 1]) if i + 1 < n else None
-        out["km"][i] = _km(_value(odo[i]), next_odo) + carry_km
-        out["stop_move"][i] = moving
-        out["episode"][i] = episode
-        out["is_last"][i] = i == n - 1
-        out["trip_power_source"][i] = trip["power"] if (moving and in_trip) else _value(power[i])
+                in_trip = close(i, END_POWER)
+            trip_of[k] = len(trips) - 1
+        next_odo = _value(odo[i + 1]) if k + 1 < n else None
+        km_of[k] = _km(_value(odo[i]), next_odo) + carry_km
+        stop_move[k] = moving
+        episode_of[k] = episode
+        power_of[k] = trip["power"] if (moving and in_trip) else _value(power[i])
         if not in_trip:
             if moving:
                 episode += 1
             moving = 0
-            unmotion, unmotion_since = False, None
+            unmotion_since = None
             known_lat = known_lon = None
-        if _value(lat[i]) not in (None, 0):
-            known_lat = lat[i]
-        if _value(lon[i]) not in (None, 0):
-            known_lon = lon[i]
-    for tr in trips:
-        for i in tr["rows"]:
-            out["trip_begin"][i] = tr["begin"]
-            out["trip_end"][i] = tr.get("end")
-            out["end_cause"][i] = tr.get("end_cause")
-            out["begin_latitude"][i] = tr["begin_lat"]
-            out["begin_longitude"][i] = tr["begin_lon"]
-            out["end_latitude"][i] = tr.get("end_lat")
-            out["end_longitude"][i] = tr.get("end_lon")
-            out["trip_motion"][i] = tr["motion"]
-    out["carry"] = [carry] * n
-    res = rows.reset_index(drop=True).copy()
+        la, lo_ = _value(lat[i]), _value(lon[i])
+        if la not in (None, 0):
+            known_lat = la
+        if lo_ not in (None, 0):
+            known_lon = lo_
+    for k in range(n):
+        tr = trips[trip_of[k]] if trip_of[k] is not None else None
+        out["row"].append(lo + k)
+        out["carry"].append(carry)
+        out["stop_move"].append(stop_move[k])
+        out["episode"].append(episode_of[k])
+        out["trip_power_source"].append(power_of[k])
+        out["km"].append(km_of[k])
+        out["is_last"].append(k == n - 1)
+        out["trip_begin"].append(tr["begin"] if tr else None)
+        out["trip_end"].append(tr.get("end") if tr else None)
+        out["end_cause"].append(tr.get("end_cause") if tr else None)
+        out["begin_latitude"].append(tr["begin_lat"] if tr else None)
+        out["begin_longitude"].append(tr["begin_lon"] if tr else None)
+        out["end_latitude"].append(tr.get("end_lat") if tr else None)
+        out["end_longitude"].append(tr.get("end_lon") if tr else None)
+        out["trip_motion"].append(tr["motion"] if tr else None)
+
+
+SEGMENT_INPUT = [
+    "vehicle", "customer", "day", "position_time", "cause", "motion", "power_source", "can_activity", "gnss_distance",
+    "latitude", "longitude", "odometer", "prev_time", "prev_odometer",
+]
+
+
+def segment_rows(rows: pd.DataFrame) -> pd.DataFrame:
+    """Both carry-in variants of every vehicle-day in ``rows`` (sorted by vehicle, day, time)."""
+    cols = {c: rows[c].tolist() for c in SEGMENT_INPUT}
+    out = {k: [] for k in ["row", *TRIP_OUTPUT]}
+    vehicle, day = cols["vehicle"], cols["day"]
+    n = len(rows)
+    lo = 0
+    while lo < n:
+        hi = lo + 1
+        while hi < n and vehicle[hi] == vehicle[lo] and day[hi] == day[lo]:
+            hi += 1
+        _segment(cols, lo, hi, 0, out)
+        _segment(cols, lo, hi, 1, out)
+        lo = hi
+    idx = out.pop("row")
+    res = rows.iloc[idx].reset_index(drop=True)
     for k in TRIP_OUTPUT:
-        res[k] = out[k]
+        res[k] = pd.Series(out[k], dtype=object) if k not in ("km", "is_last") else out[k]
     return res
 
 
-def segment_day_both(rows: pd.DataFrame) -> pd.DataFrame:
-    """Both carry-in variants of one vehicle-day; the right one is chosen later."""
-    rows = rows.sort_values("position_time", kind="mergesort")
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore", FutureWarning)
-        return pd.concat([segment_day(rows, 0), segment_day(rows, 1)], ignore_index=True)
+def segment_partition(batches):
+    """mapInPandas body: batches of rows sorted by (vehicle, day, time); a vehicle-day may span batches."""
+    pending = None
+    for pdf in batches:
+        if pending is not None and len(pending):
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        if not len(pdf):
+            continue
+        last = (pdf["vehicle"].iloc[-1], pdf["day"].iloc[-1])
+        tail = (pdf["vehicle"] == last[0]) & (pdf["day"] == last[1])
+        pending = pdf[tail]
+        ready = pdf[~tail]
+        if len(ready):
+            yield segment_rows(ready)
+    if pending is not None and len(pending):
+        yield segment_rows(pending)
 
 
 # Brake performance model: Huber regression of y on (pressure, load in t),

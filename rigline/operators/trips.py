@@ -3,8 +3,9 @@
 Positions of a vehicle are cut into stop and move episodes by a sequential
 rule set (trip start on a motion cause; end on unmotion timeout, GNSS reset,
 lack of messages, transport-mode change, safety message or power/bus change).
-The rules run per (vehicle, UTC day) in a pandas kernel, so a group is one
-vehicle-day whatever the vehicle's history.  The only state crossing days is
+The rules run per (vehicle, UTC day): rows are hash-partitioned on that key,
+sorted, and streamed through a pandas kernel batch by batch, so memory holds
+one Arrow batch plus at most one vehicle-day whatever the vehicle's history.  The only state crossing days is
 "was the vehicle moving at its last position": each day is segmented for
 both answers and a small per-vehicle scan over days picks the right one.
 """
@@ -42,20 +43,24 @@ _KERNEL_SCHEMA = (
 def trip_input(positions: DataFrame, per_position_odometer: DataFrame) -> DataFrame:
     """Latest-received copy of each position with the diag fields the rules read and
     the cumulative odometer; adds the previous day's last time and odometer."""
-    p = latest_arrival(positions.select("vehicle", "customer", "position_time", "received_at", "latitude", "longitude", "diag"))
     d = F.col("diag")
-    p = p.select(
+    slim = positions.select(
         "vehicle",
         "customer",
         "position_time",
-        epoch_to_ts(F.col("position_time")).alias("position_ts"),
+        "received_at",
+        "latitude",
+        "longitude",
         d["header"]["payload_cause"].alias("cause"),
         d["content"]["vehicle_motion"].alias("motion"),
         F.when(d["content"]["power_source"], F.lit(1)).otherwise(F.lit(0)).alias("power_source"),
         d["content"]["can_activity"].alias("can_activity"),
         d["content"]["gnss_distance"].alias("gnss_distance"),
-        "latitude",
-        "longitude",
+    )
+    p = latest_arrival(slim).withColumn("position_ts", epoch_to_ts(F.col("position_time")))
+    p = p.select(
+        "vehicle", "customer", "position_time", "position_ts", "cause", "motion", "power_source", "can_activity",
+        "gnss_distance", "latitude", "longitude",
     ).withColumn("day", F.to_date("position_ts"))
     p = p.join(per_position_odometer.select("vehicle", "position_ts", F.col("total").alias("odometer")), ["vehicle", "position_ts"])
     days = p.groupBy("vehicle", "day").agg(
@@ -112,8 +117,12 @@ def segment_trips(positions: DataFrame, per_position_odometer: DataFrame | None
         rows = rows.join(s, "vehicle", "left").withColumn("prev_time", F.coalesce("prev_time", "_st")).withColumn(
             "prev_odometer", F.coalesce("prev_odometer", "_so")
         ).drop("_st", "_so")
-    kernel_in = rows.select(*[c.split()[0] for c in _INPUT_SCHEMA.split(", ")])
-    labelled = kernel_in.groupBy("vehicle", "day").applyInPandas(kernels.segment_day_both, _KERNEL_SCHEMA)
+    kernel_in = (
+        rows.select(*kernels.SEGMENT_INPUT)
+        .repartition("vehicle", "day")
+        .sortWithinPartitions("vehicle", "day", "position_time")
+    )
+    labelled = kernel_in.mapInPandas(kernels.segment_partition, _KERNEL_SCHEMA)
     chosen = _chosen_carries(labelled, state)
     out = labelled.join(chosen, ["vehicle", "day", "carry"], "left_semi")
     mode = codes.lookup(codes.TRIP_MODES, F.col("trip_motion"), "UNDEFINED")

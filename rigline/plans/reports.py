@@ -11,6 +11,7 @@ from rigline.operators import reports as rep
 from rigline.operators import trip_stats as ts
 from rigline.operators import trips
 from rigline.plans.runs import partner_alerts
+from rigline.session import materialize
 from rigline.sources import broker, sinks
 from rigline.sources.tables import Tables
 
@@ -41,7 +42,7 @@ def monitoring_report(spark: SparkSession, base: str, start: str = REPORT_WINDOW
 
 
 def _trip_tables(positions: DataFrame):
-    episodes = trips.segment_trips(positions)
+    episodes = materialize(trips.segment_trips(positions))
     summary = trips.trip_summary(episodes, positions)
     tp = ts.trip_positions(episodes, positions)
     return (

@@ -43,3 +43,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def materialize(df):
+    """Cut lineage of a result read several times: a reliable checkpoint in the shared folder.
+
+    Without a configured checkpoint folder the DataFrame is returned as is
+    (and recomputed by each reader).
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    return df
