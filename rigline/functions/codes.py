@@ -59,6 +59,16 @@ TRIGGERS = {
 TRANSPORTS = {2: "STANDARD", 3: "STANDARD", 4: "COMBINED", 0: "OMITTED", 1: "OMITTED", 5: "OMITTED", 6: "OMITTED"}
 
 
+def at_least_two_digits(text: Column) -> Column:
+    """Left-pad to two characters without cutting longer text (``lpad`` would cut it)."""
+    return F.when(F.length(text) < 2, F.lpad(text, 2, "0")).otherwise(text)
+
+
+def lower_hex(value: Column) -> Column:
+    """Lower-case hexadecimal with at least two digits, as used for firmware and sensor ids."""
+    return at_least_two_digits(F.lower(F.hex(value)))
+
+
 def lookup(mapping: dict, key: Column, default=None) -> Column:
     """Literal map lookup that yields ``default`` for missing or null keys."""
     m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
@@ -107,7 +117,7 @@ def firmware_release(version: Column) -> Column:
     digits written '/Y.Z'; null for non-integers and values <= 0.
     """
     v = F.when(version.rlike("^[0-9]{1,18}$"), version.cast("bigint"))
-    h = F.lpad(F.lower(F.hex(v)), 2, "0")
+    h = lower_hex(v)
     parts = "^(.*)(.)(.)$"
     text = F.concat(
         F.regexp_extract(h, parts, 1), F.lit("/"), F.regexp_extract(h, parts, 2), F.lit("."), F.regexp_extract(h, parts, 3)

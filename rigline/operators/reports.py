@@ -119,7 +119,7 @@ def tyre_list(tpm: Column) -> Column:
         valid,
         lambda s: F.struct(
             codes.tyre_location(first["device_position"], s["index"]).alias("TyreLocation"),
-            F.lpad(F.lower(F.hex(s["identifier"])), 2, "0").alias("TyreSensorId"),
+            codes.lower_hex(s["identifier"]).alias("TyreSensorId"),
             s["pressure"].alias("TyrePressure"),
             s["temperature"].alias("TyreTemperature"),
             s["alert_pressure"].alias("TyrePressureAlert"),
@@ -189,7 +189,7 @@ def monitoring_documents(positions: DataFrame, directory: DataFrame, last_seen:
         codes.lookup(codes.TRANSPORTS, d["content"]["vehicle_motion"]).alias("VTransportMode"),
         tyre_list(F.col("tpm")).alias("TPMSList"),
         F.struct(
-            F.lower(F.hex(t["device_serial"])).alias("TPMSRcuId"),
+            codes.lower_hex(t["device_serial"]).alias("TPMSRcuId"),
             t["device_position"].alias("TPMSRcuPosition"),
         ).alias("TPMSRcu"),
         t["system_pairing"].alias("TPMSPairing"),

@@ -112,7 +112,7 @@ SELECT software_version,
   CASE WHEN v > 0 THEN substr(h, 1, length(h) - 2) || '/' || substr(h, length(h) - 1, 1) || '.' || substr(h, length(h), 1) END
     AS release
 FROM (
-  SELECT software_version, v, lpad(lower(hex(v)), 2, '0') AS h
+  SELECT software_version, v, CASE WHEN length(hex(v)) < 2 THEN lpad(lower(hex(v)), 2, '0') ELSE lower(hex(v)) END AS h
   FROM (SELECT software_version,
           CASE WHEN regexp_full_match(software_version, '[0-9]{1,18}') THEN CAST(software_version AS BIGINT) END AS v
         FROM (SELECT DISTINCT software_version FROM positions WHERE software_version IS NOT NULL)))
