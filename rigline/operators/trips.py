@@ -57,7 +57,9 @@ def trip_input(positions: DataFrame, per_position_odometer: DataFrame) -> DataFr
         d["content"]["can_activity"].alias("can_activity"),
         d["content"]["gnss_distance"].alias("gnss_distance"),
     )
-    p = latest_arrival(slim).withColumn("position_ts", epoch_to_ts(F.col("position_time")))
+    # Copies tied on arrival time can differ; the struct of their values breaks the tie deterministically.
+    content = F.struct(*[c for c in slim.columns if c not in ("vehicle", "position_time", "received_at")])
+    p = latest_arrival(slim, tiebreak=content).withColumn("position_ts", epoch_to_ts(F.col("position_time")))
     p = p.select(
         "vehicle", "customer", "position_time", "position_ts", "cause", "motion", "power_source", "can_activity",
         "gnss_distance", "latitude", "longitude",
