@@ -63,7 +63,7 @@ _J = "'$.summaryDevice.jsonData'"
 ROUTE_POSITION_MESSAGES_SQL = """
 WITH m AS (
   SELECT message_id, broker_time, value,
-    CASE WHEN json_valid(value) THEN json_type(value, '$.summaryDevice.jsonData') = 'OBJECT' ELSE false END AS ok
+    CASE WHEN json_valid(value) THEN coalesce(json_type(value, '$.summaryDevice.jsonData') = 'OBJECT', false) ELSE false END AS ok
   FROM broker_messages WHERE topic = 'positions'
 ), p AS (
   SELECT message_id, broker_time, ok,
@@ -83,8 +83,8 @@ FROM p
 
 HEARTBEATS_SQL = """
 SELECT message_id, broker_time,
-  json_extract_string(value, '$.ROName') AS ro_name,
-  TRY_CAST(json_extract_string(value, '$.EvtDateTime') AS TIMESTAMPTZ) AS event_time
+  CASE WHEN json_valid(value) THEN json_extract_string(value, '$.ROName') END AS ro_name,
+  TRY_CAST(CASE WHEN json_valid(value) THEN json_extract_string(value, '$.EvtDateTime') END AS TIMESTAMPTZ) AS event_time
 FROM broker_messages
 WHERE topic = 'device-heartbeats'
   AND (CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' AND json_type(value, '$.ROName') = 'VARCHAR'
