@@ -153,3 +153,45 @@ SELECT e.event_id,
        ELSE e.flag_change_load END AS flag_change_load
 FROM brake_events e LEFT JOIN ch USING (vehicle)
 """
+
+DECODE_BRAKE_FRAMES_SQL = """
+WITH f AS (
+  SELECT message_id, json_extract_string(value, '$.Payload') AS payload,
+    json_extract_string(value, '$.SoftwareVersion') AS software_version,
+    json_extract_string(value, '$.UnitIdentifier') AS unit_hex, json_extract_string(value, '$.SessionKey') AS session_hex
+  FROM broker_messages
+  WHERE topic = 'brake-frames' AND (CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END)
+), b AS (
+  SELECT *, TRY(decode(unhex(substr(payload, 31, 68)))) AS body FROM f
+  WHERE starts_with(payload, '01FD')
+    AND software_version IN ('41603828', '41314328', '41603833', '41314333', '41603844')
+    AND regexp_full_match(payload, '([0-9A-Fa-f]{2})+') AND length(payload) >= 98
+), g AS (
+  SELECT *, regexp_extract(body,
+    '^([0-9A-Fa-f]{2})/([0-9A-Fa-f]{8})-([0-9A-Fa-f]{4})/([0-9A-Fa-f]{2})/([+-])([0-9A-Fa-f]{2})/([0-9A-Fa-f]{2})-([0-9A-Fa-f]{2})/([0-9A-Fa-f]{4})$',
+    ['rr', 't', 'd', 'a', 'sign', 'h', 'bb', 'ee', 'p']) AS x
+  FROM b WHERE regexp_full_match(body,
+    '([0-9A-Fa-f]{2})/([0-9A-Fa-f]{8})-([0-9A-Fa-f]{4})/([0-9A-Fa-f]{2})/([+-])([0-9A-Fa-f]{2})/([0-9A-Fa-f]{2})-([0-9A-Fa-f]{2})/([0-9A-Fa-f]{4})')
+)
+SELECT message_id,
+  CAST('0x' || unit_hex AS BIGINT) AS unit_identifier,
+  CAST('0x' || session_hex AS BIGINT) AS session_key,
+  software_version,
+  CAST(CAST('0x' || substr(payload, 1, 2) AS BIGINT) AS INTEGER) AS hdr_payload_version,
+  CAST(CAST('0x' || substr(payload, 3, 2) AS BIGINT) AS INTEGER) AS hdr_payload_type,
+  CAST(CAST('0x' || substr(payload, 5, 2) AS BIGINT) AS INTEGER) AS hdr_payload_cause,
+  CAST(CAST('0x' || substr(payload, 7, 2) AS BIGINT) AS INTEGER) AS hdr_generation_number,
+  CAST(CAST('0x' || substr(payload, 9, 2) AS BIGINT) AS INTEGER) AS hdr_payload_number,
+  make_timestamp(CAST('0x' || substr(payload, 17, 2) || substr(payload, 15, 2) || substr(payload, 13, 2)
+    || substr(payload, 11, 2) AS BIGINT) * 1000000) AS message_time,
+  make_timestamp(CAST('0x' || x.t AS BIGINT) * 1000000) AS brake_begin,
+  CAST('0x' || x.rr AS BIGINT) * CAST(0.1 AS DOUBLE) AS retarder,
+  CAST('0x' || x.d AS BIGINT) * CAST(0.001 AS DOUBLE) AS duration,
+  CAST(CAST('0x' || x.a AS BIGINT) AS INTEGER) AS speed_average,
+  CAST((CASE WHEN x.sign = '-' THEN -1 ELSE 1 END) * CAST('0x' || x.h AS BIGINT) AS INTEGER) AS altitude_variation,
+  CAST(CAST('0x' || x.bb AS BIGINT) AS INTEGER) AS speed_begin,
+  CAST(CAST('0x' || x.ee AS BIGINT) AS INTEGER) AS speed_end,
+  CAST('0x' || x.p AS BIGINT) * CAST(0.01 AS DOUBLE) AS brake_average,
+  (CAST('0x' || x.ee AS BIGINT) - CAST('0x' || x.bb AS BIGINT)) / 3.6 AS speed_variation
+FROM g WHERE CAST('0x' || x.t AS BIGINT) <> 0
+"""

@@ -23,8 +23,8 @@ def load_position_lake(spark: SparkSession, base: str) -> DataFrame:
 def first_arrival_positions(spark: SparkSession, base: str) -> DataFrame:
     """One row per (vehicle, position_time): the first-arrived message and the copy count."""
     t = Tables(spark, base)
-    kept = pos.first_arrival(t.positions, with_copies=True)
-    return kept.select("vehicle", "position_time", "received_at", "copies")
+    slim = t.positions.select("vehicle", "position_time", "received_at")
+    return pos.first_arrival(slim, with_copies=True)
 
 
 def retain_recent(spark: SparkSession, base: str, as_of: str = "2024-03-18 00:00:00", days: int = 7) -> DataFrame:
@@ -184,3 +184,46 @@ SELECT p.vehicle, p.position_time, p.received_at, {POSITION_TS_SQL} AS position_
   replace(coalesce(z.tz, 'without-gmt'), '/', '-') AS zone_label
 FROM positions p LEFT JOIN z USING (vehicle)
 """
+
+POSITION_DETAILS_SQL = f"""
+SELECT DISTINCT vehicle, {POSITION_TS_SQL} AS position_ts, speed, ignition, battery_ext, latitude, longitude, odometer,
+  hour_meter,
+  CASE WHEN battery_ext = 1 THEN diag.content.vehicle_voltage WHEN battery_ext = 0 THEN diag.content.battery_voltage END
+    AS supply_voltage,
+  battery_int,
+  CASE WHEN diag.content.battery_charge_level = 0 THEN -1 WHEN diag.content.battery_charge_level > 5 THEN NULL
+       ELSE (diag.content.battery_charge_level - 1) * 25 END AS battery_percent,
+  e.content.axle_load_sum_mean AS load,
+  diag.header.message_arrival_date.date_time AS arrival,
+  diag.content.gnss_heading AS heading,
+  diag.content.gnss_altitude AS altitude,
+  diag.header.payload_cause AS cause
+FROM (SELECT *, unnest(CASE WHEN len(ebs) > 0 THEN ebs ELSE [NULL] END) AS e FROM positions)
+"""
+
+WSN_SENSOR_LISTS_SQL = f"""
+SELECT DISTINCT vehicle, {POSITION_TS_SQL} AS position_ts, payload_ordinal,
+  coalesce(list_transform(list_sort(list_filter(w.content.dos, lambda d: d.status IS NOT NULL AND d.status <> 0)),
+    lambda d: {{'index': d.index, 'state': CASE WHEN d.status = 1 THEN 'OPEN' ELSE 'CLOSED' END}}),
+    CAST([] AS STRUCT("index" INTEGER, state VARCHAR)[])) AS doors,
+  coalesce(list_transform(list_sort(list_filter(w.content.tes, lambda x: x.temperature > -50)),
+    lambda x: {{'index': x.index, 'temperature': x.temperature}}),
+    CAST([] AS STRUCT("index" INTEGER, temperature DOUBLE)[])) AS temperatures,
+  coalesce(list_transform(list_sort(list_filter(w.content.vid, lambda x: x.status = 'active' AND x.id <> 0)),
+    lambda x: {{'index': x.index, 'id': x.id, 'tag': x.tag}}),
+    CAST([] AS STRUCT("index" INTEGER, id BIGINT, tag VARCHAR)[])) AS assets
+FROM (SELECT vehicle, position_time, unnest(wsn) AS w, generate_subscripts(wsn, 1) AS payload_ordinal FROM positions)
+"""
+
+COUPLED_TRUCK_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT ON (vehicle, position_time, received_at) vehicle, position_time, received_at, wsn[1].content.vid AS vid
+  FROM positions
+)
+SELECT vehicle, {POSITION_TS_SQL} AS position_ts, received_at,
+  CASE WHEN vehicle IN (SELECT vehicle FROM entitlements WHERE feature = 'TRUCK_TAG_SLOT0')
+       THEN coalesce(list_filter(vid, lambda v: v.index = 0 AND v.status = 'active' AND v.id <> 0)[1].id, 0)
+       ELSE coalesce(list_filter(list_sort(vid), lambda v: v.status = 'active' AND v.id <> 0)[1].id, 0) END AS truck_id,
+  coalesce(list_transform(list_sort(vid), lambda v: v.id), CAST([] AS BIGINT[])) AS slot_ids
+FROM p
+"""

@@ -117,3 +117,23 @@ QUALIFY row_number() OVER (PARTITION BY vehicle, position_time, device_position,
                            ORDER BY broker_time, message_id, p) = 1
 """
 )
+
+SENSOR_HEALTH_SQL = (
+    _FULL_SQL
+    + f""", r AS (
+  SELECT vehicle, customer, make_timestamp(CAST(trunc(position_time * 1000000) AS BIGINT)) AS position_ts,
+    t.c.device_position AS device_position, unnest(t.c.sensors) AS s
+  FROM (SELECT *, unnest(list_transform(tpm, lambda x: {{'c': x.content}})) AS t FROM full_messages)
+  WHERE t.c.device_serial > 0
+), v AS (
+  SELECT vehicle, max(make_timestamp(CAST(trunc(position_time * 1000000) AS BIGINT))) AS last_seen
+  FROM full_messages GROUP BY vehicle
+)
+SELECT customer, vehicle, s.identifier AS sensor_id, min(position_ts) AS first_seen, any_value(v.last_seen) AS last_seen,
+  min(CASE WHEN s.alert_battery THEN position_ts END) AS first_battery_alert,
+  arg_max_null({_LOCATION.replace('sensor_index', 's.index')}, (position_ts, device_position, s.index)) AS tyre_location
+FROM r JOIN v USING (vehicle)
+WHERE {_VALID}
+GROUP BY customer, vehicle, s.identifier
+"""
+)
