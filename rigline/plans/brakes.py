@@ -195,3 +195,40 @@ SELECT message_id,
   (CAST('0x' || x.ee AS BIGINT) - CAST('0x' || x.bb AS BIGINT)) / 3.6 AS speed_variation
 FROM g WHERE CAST('0x' || x.t AS BIGINT) <> 0
 """
+
+ENRICH_BRAKE_EVENTS_SQL = f"""
+WITH ev AS (SELECT message_id, unit_identifier, session_key, message_time FROM ({DECODE_BRAKE_FRAMES_SQL})),
+m AS (
+  SELECT message_id, broker_time,
+    CASE WHEN json_valid(value) AND coalesce(json_type(value, '$.summaryDevice.jsonData') = 'OBJECT', false)
+      THEN json_extract(value, '$.summaryDevice.jsonData') END AS j
+  FROM broker_messages WHERE topic = 'positions'
+), full_messages AS (
+  SELECT message_id, broker_time,
+    TRY_CAST(json_extract(j, '$.veiculo') AS BIGINT) AS vehicle,
+    TRY_CAST(json_extract(j, '$.cliente') AS BIGINT) AS customer,
+    TRY_CAST(json_extract(j, '$.data_posicao') AS DOUBLE) AS t,
+    json_transform(json_extract(j, '$.payload_ebs[0]'),
+      '{{"header": {{"owner_id": "BIGINT", "session_number": "BIGINT"}}, "content": {{"axle_load_sum_mean": "DOUBLE",
+        "abs_active_towing_counter": "BIGINT", "abs_active_towed_counter": "BIGINT",
+        "wheel_based_speed_towing_mean": "DOUBLE", "wheel_based_speed_towed_mean": "DOUBLE"}}}}') AS e
+  FROM m
+  WHERE j IS NOT NULL AND TRY_CAST(json_extract(j, '$.protocolo') AS INTEGER) IN (83, 131)
+    AND json_type(j, '$.pyaload_diag') = 'OBJECT'
+    AND TRY_CAST(json_extract(j, '$.data_posicao') AS DOUBLE) <= epoch(broker_time) + 300
+), facts AS (
+  SELECT e.header.owner_id AS unit, e.header.session_number AS sess, CAST(floor(t) AS BIGINT) AS sec, vehicle, customer, e
+  FROM full_messages WHERE e IS NOT NULL AND e.content.axle_load_sum_mean > 0
+  QUALIFY row_number() OVER (PARTITION BY unit, sess, sec ORDER BY broker_time DESC, message_id DESC) = 1
+)
+SELECT ev.message_id, f.vehicle, f.customer,
+  f.e.content.abs_active_towing_counter AS abs_active_towing_counter,
+  f.e.content.abs_active_towed_counter AS abs_active_towed_counter,
+  f.e.content.axle_load_sum_mean AS ebs_load,
+  CASE WHEN f.e IS NULL THEN NULL
+       WHEN f.e.content.wheel_based_speed_towing_mean = 0 OR f.e.content.wheel_based_speed_towed_mean = 0 THEN 0.0
+       ELSE (f.e.content.wheel_based_speed_towing_mean / f.e.content.wheel_based_speed_towed_mean - 1) * 100 END
+    AS diff_towing_towed_pct
+FROM ev LEFT JOIN facts f
+  ON f.unit = ev.unit_identifier AND f.sess = ev.session_key AND f.sec = CAST(epoch(ev.message_time) AS BIGINT)
+"""

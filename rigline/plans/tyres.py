@@ -137,3 +137,23 @@ WHERE {_VALID}
 GROUP BY customer, vehicle, s.identifier
 """
 )
+
+TYRE_SNAPSHOT_MESSAGES_SQL = (
+    _FULL_SQL
+    + f""", p AS (
+  SELECT message_id, vehicle, position_time, latitude, longitude, t.p AS payload_ordinal,
+    list_filter(t.c.sensors, lambda s: {_VALID}) AS valid
+  FROM (SELECT *, unnest(list_transform(tpm, lambda x, i: {{'c': x.content, 'p': i}})) AS t FROM full_messages)
+)
+SELECT message_id, CAST(payload_ordinal AS INTEGER) AS payload_ordinal, vehicle,
+  make_timestamp(CAST(trunc(position_time * 1000000) AS BIGINT)) AS position_ts, latitude, longitude,
+  coalesce(list_transform(
+    list_sort(list_transform(valid, lambda s: {{'k': -s.temperature, 'i': s.index, 'id': s.identifier,
+                                               'p': s.pressure, 't': s.temperature}})),
+    lambda s: {{'index': s.i, 'identifier': s.id, 'pressure': s.p, 'temperature': s.t}}),
+    CAST([] AS STRUCT("index" INTEGER, identifier BIGINT, pressure BIGINT, temperature DOUBLE)[])) AS sensors,
+  list_max(list_transform(valid, lambda s: s.temperature)) AS max_temperature,
+  list_min(list_transform(valid, lambda s: s.pressure)) AS min_pressure
+FROM p
+"""
+)

@@ -9,6 +9,8 @@ CASES = [
     (lake.coupled_truck, lake.COUPLED_TRUCK_SQL),
     (tyres.sensor_health, tyres.SENSOR_HEALTH_SQL),
     (brakes.decode_brake_frames, brakes.DECODE_BRAKE_FRAMES_SQL),
+    (brakes.enrich_brake_events, brakes.ENRICH_BRAKE_EVENTS_SQL),
+    (tyres.tyre_snapshot_messages, tyres.TYRE_SNAPSHOT_MESSAGES_SQL),
 ]
 
 
@@ -23,3 +25,8 @@ def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+def test_enrichment_matches_most_frames(spark, sf01):
+    out = brakes.enrich_brake_events(spark, sf01)
+    assert out.filter("ebs_load IS NOT NULL").count() > out.count() / 2
