@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.operators import positions as pos
+from rigline.sources import sinks
 from rigline.schemas import EBS_COUNTERS
 from rigline.sources.tables import Tables
 
@@ -20,6 +21,23 @@ def load_position_lake(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def run_load_position_lake(spark: SparkSession, base: str, lake_path: str) -> None:
+    """Land all input columns plus the derived time and zone columns in the lake."""
+    t = Tables(spark, base)
+    sinks.write_lake(pos.land_positions(spark, t.positions, t.vehicle_zones), lake_path)
+
+
+def run_first_arrival_positions(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Insert the first-arrived message of every (vehicle, position_time) not yet stored, all columns."""
+    kept = pos.first_arrival(Tables(spark, base).positions)
+    return sinks.append_new(spark, kept, target, list(pos.KEY), prune_on="position_time")
+
+
+def run_retain_recent(spark: SparkSession, base: str, snapshot: str, as_of: str, days: int = 20) -> int:
+    """Write the trimmed position snapshot as a new version (the one read stays intact)."""
+    return sinks.write_snapshot(spark, pos.retain_recent(Tables(spark, base).positions, as_of, days), snapshot)
+
+
 def first_arrival_positions(spark: SparkSession, base: str) -> DataFrame:
     """One row per (vehicle, position_time): the first-arrived message and the copy count."""
     t = Tables(spark, base)

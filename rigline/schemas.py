@@ -136,6 +136,8 @@ JSON_DATA = (
 )
 
 POSITION_ENVELOPE = f"struct<summaryDevice: struct<jsonData: {JSON_DATA}>>"
+# The same envelope as a column list, the form file readers take.
+POSITION_ENVELOPE_COLUMNS = f"summaryDevice struct<jsonData: {JSON_DATA}>"
 
 # Nested schema of the position lake / landed positions table.
 POSITION_SCHEMA = (

@@ -21,16 +21,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def append_new(spark: SparkSession, batch: DataFrame, target: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
+def append_new(
+    spark: SparkSession, batch: DataFrame, target: str, keys: list[str], fmt: str = "parquet", prune_on: str | None = None
+) -> DataFrame:
     """Append rows of ``batch`` whose key is not yet in ``target``; the first row per key wins.
 
     ``batch`` must already hold one row per key (see ``first_arrival``).
-    Returns the rows appended.  Replaying a batch appends nothing.
+    Returns the rows appended.  Replaying a batch appends nothing.  With
+    ``prune_on`` (a key column the target is partitioned or sorted by) only the
+    stored rows inside the batch's range of that column are read for the
+    anti-join, so the check does not grow with the whole target.
     """
     new = batch
     if path_exists(spark, target):
-        stored = spark.read.format(fmt).load(target).select(*keys)
-        new = batch.join(stored, keys, "left_anti")
+        stored = spark.read.format(fmt).load(target)
+        if prune_on is not None:
+            lo, hi = batch.agg(F.min(prune_on), F.max(prune_on)).first()
+            if lo is None:
+                return batch
+            stored = stored.filter(F.col(prune_on).between(F.lit(lo), F.lit(hi)))
+        new = batch.join(stored.select(*keys), keys, "left_anti")
     new.write.format(fmt).mode("append").save(target)
     return new
 
