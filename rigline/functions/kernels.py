@@ -54,6 +54,10 @@ def _km(odometer, next_odometer) -> float:
     return round((next_odometer - odometer) / 10.0, 1)
 
 
+# Carry tag of a vehicle-day whose result does not depend on the stored state.
+ANY_CARRY = -1
+
+
 def _value(x):
     return None if x is None or x != x else x
 
@@ -188,8 +192,12 @@ def segment_rows(rows: pd.DataFrame) -> pd.DataFrame:
         hi = lo + 1
         while hi < n and vehicle[hi] == vehicle[lo] and day[hi] == day[lo]:
             hi += 1
-        _segment(cols, lo, hi, 0, out)
-        _segment(cols, lo, hi, 1, out)
+        prev_time = _value(cols["prev_time"][lo])
+        if prev_time is None or (cols["position_time"][lo] - prev_time) / 60.0 >= MAIN_POWER_GAP_MIN:
+            _segment(cols, lo, hi, ANY_CARRY, out)  # the stored state cannot change this day
+        else:
+            _segment(cols, lo, hi, 0, out)
+            _segment(cols, lo, hi, 1, out)
         lo = hi
     idx = out.pop("row")
     res = rows.iloc[idx].reset_index(drop=True)

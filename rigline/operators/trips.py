@@ -22,6 +22,7 @@ from rigline.functions import codes, kernels
 from rigline.functions.time import epoch_to_ts
 from rigline.operators import odometer as odo
 from rigline.operators.positions import latest_arrival
+from rigline.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[kernels.__name__])
 
@@ -78,8 +79,8 @@ def trip_input(positions: DataFrame, per_position_odometer: DataFrame) -> DataFr
 def _chosen_carries(labelled: DataFrame, state: DataFrame | None) -> DataFrame:
     """(vehicle, day, carry): which carry-in variant each vehicle-day really had."""
     ends = labelled.filter("is_last").groupBy("vehicle", "day").agg(
-        F.max(F.when(F.col("carry") == 0, F.col("stop_move"))).alias("end0"),
-        F.max(F.when(F.col("carry") == 1, F.col("stop_move"))).alias("end1"),
+        F.max(F.when(F.col("carry").isin(0, kernels.ANY_CARRY), F.col("stop_move"))).alias("end0"),
+        F.max(F.when(F.col("carry").isin(1, kernels.ANY_CARRY), F.col("stop_move"))).alias("end1"),
     )
     per_vehicle = ends.groupBy("vehicle").agg(F.array_sort(F.collect_list(F.struct("day", "end0", "end1"))).alias("days"))
     if state is not None:
@@ -98,7 +99,8 @@ def _chosen_carries(labelled: DataFrame, state: DataFrame | None) -> DataFrame:
             F.array_append(acc["out"], F.struct(d["day"].alias("day"), acc["s"].cast("int").alias("carry"))).alias("out"),
         ),
     )
-    return per_vehicle.select("vehicle", F.explode(scan["out"]).alias("c")).select("vehicle", "c.day", "c.carry")
+    chosen = per_vehicle.select("vehicle", F.explode(scan["out"]).alias("c")).select("vehicle", "c.day", "c.carry")
+    return chosen.withColumn("carry", F.explode(F.array(F.col("carry"), F.lit(kernels.ANY_CARRY))))
 
 
 def segment_trips(positions: DataFrame, per_position_odometer: DataFrame | None = None, state: DataFrame | None = None) -> DataFrame:
@@ -124,7 +126,9 @@ def segment_trips(positions: DataFrame, per_position_odometer: DataFrame | None
         .repartition("vehicle", "day")
         .sortWithinPartitions("vehicle", "day", "position_time")
     )
-    labelled = kernel_in.mapInPandas(kernels.segment_partition, _KERNEL_SCHEMA)
+    # Both carry variants are read twice (to resolve the carry chain, then to
+    # keep the chosen variant); checkpointing runs the kernel once.
+    labelled = materialize(kernel_in.mapInPandas(kernels.segment_partition, _KERNEL_SCHEMA))
     chosen = _chosen_carries(labelled, state)
     out = labelled.join(chosen, ["vehicle", "day", "carry"], "left_semi")
     mode = codes.lookup(codes.TRIP_MODES, F.col("trip_motion"), "UNDEFINED")

@@ -82,7 +82,7 @@ def day(rows, prev_time=None, prev_odometer=None):
 
 def labels(pdf, carry=0):
     out = kernels.segment_rows(pdf)
-    out = out[out["carry"] == carry].reset_index(drop=True)
+    out = out[out["carry"].isin([carry, kernels.ANY_CARRY])].reset_index(drop=True)
     return out
 
 
@@ -169,6 +169,7 @@ def test_partition_stream_handles_groups_split_across_batches():
     whole = kernels.segment_rows(pdf)
     parts = pd.concat(list(kernels.segment_partition(iter([pdf.iloc[:2], pdf.iloc[2:5], pdf.iloc[5:]]))), ignore_index=True)
     cols = ["position_time", "carry", "stop_move", "episode", "end_cause"]
+    assert set(whole["carry"]) == {kernels.ANY_CARRY}
     key = ["carry", "position_time"]
     pd.testing.assert_frame_equal(
         whole[cols].sort_values(key).reset_index(drop=True), parts[cols].sort_values(key).reset_index(drop=True)
