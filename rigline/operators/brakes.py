@@ -143,6 +143,14 @@ def invalidate_on_load_change(events: DataFrame, versions: DataFrame) -> DataFra
     ).drop("change_from")
 
 
+def invalidate_scores(scores: DataFrame, versions: DataFrame) -> DataFrame:
+    """Flag stored scores whose window ends at or before a load-changing version's start."""
+    ch = load_changes(versions)
+    j = scores.join(ch, "vehicle", "left")
+    hit = F.col("change_from").isNotNull() & (F.col("window_end_ts") <= F.col("change_from"))
+    return j.withColumn("flag_change_load", F.when(hit, F.lit(1)).otherwise(F.lit(0))).drop("change_from")
+
+
 def eligible_brake_events(events: DataFrame, entitlements: DataFrame, versions: DataFrame) -> DataFrame:
     """Events fit for scoring, numbered ``seq`` per vehicle by (message_time, event_id).
 

@@ -192,6 +192,12 @@ def heartbeat_last_seen(hb: DataFrame) -> DataFrame:
     )
 
 
+def merge_last_seen(state: DataFrame, batch_heartbeats: DataFrame) -> DataFrame:
+    """Newest event time per device over a stored (ro_name, last_seen) state and new heartbeats."""
+    new = batch_heartbeats.filter(F.col("event_time").isNotNull()).select("ro_name", F.col("event_time").alias("last_seen"))
+    return state.select("ro_name", "last_seen").unionByName(new).groupBy("ro_name").agg(F.max("last_seen").alias("last_seen"))
+
+
 def partner_device_last_seen(equipment: DataFrame, last_seen: DataFrame, domains=(1, 2)) -> DataFrame:
     devices = installed_equipment(equipment, domains).select(
         "equipment_id", "vehicle", ro_name(F.col("model"), F.col("serial")).alias("ro_name")

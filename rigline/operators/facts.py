@@ -97,3 +97,40 @@ def position_facts(full: DataFrame) -> DataFrame:
         (F.coalesce(e["vdc_active_towed_counter"], F.lit(0)) > 0).alias("lateral_infraction"),
         (F.coalesce(e["abs_active_towed_counter"], F.lit(0)) >= 2).alias("harsh_braking_infraction"),
     )
+
+
+# Motion thresholds reported for basic devices, which do not send them.
+BASIC_THRESHOLD_MOTION = 8
+BASIC_THRESHOLD_UNMOTION = 0
+
+
+def basic_position_facts(basic: DataFrame) -> DataFrame:
+    """Flat fact of a basic (TTU) device message, in the same table as the full facts."""
+    return basic.select(
+        "message_id",
+        "vehicle",
+        "customer",
+        "position_ts",
+        "received_at",
+        "protocol",
+        "device_class",
+        "latitude",
+        "longitude",
+        "speed",
+        "heading",
+        "odometer",
+        "hour_meter",
+        "battery_ext",
+        "battery_int",
+        "ignition",
+        "gps_valid",
+        "from_memory",
+        F.when(F.col("battery_ext") == 1, F.lit("MAIN")).otherwise(F.lit("BATTERY")).alias("power_label"),
+        F.lit(BASIC_THRESHOLD_MOTION).alias("threshold_motion"),
+        F.lit(BASIC_THRESHOLD_UNMOTION).alias("threshold_unmotion"),
+    )
+
+
+def all_position_facts(full: DataFrame, basic: DataFrame) -> DataFrame:
+    """Full and basic facts in one table; columns a kind lacks are null."""
+    return position_facts(full).unionByName(basic_position_facts(basic), allowMissingColumns=True)

@@ -66,6 +66,11 @@ def as_position_rows(parsed: DataFrame) -> DataFrame:
     return parsed.select(*cols).withColumn("position_ts", epoch_to_ts(F.col("position_time")))
 
 
+def basic_positions(messages: DataFrame) -> DataFrame:
+    """Basic-device (TTU) position messages in the lake's nested shape."""
+    return as_position_rows(routed_positions(messages).filter(F.col("route") == "basic"))
+
+
 def full_positions(messages: DataFrame) -> DataFrame:
     """Accepted full-device (CRCU) position messages in the lake's nested shape."""
     return as_position_rows(routed_positions(messages).filter(F.col("route") == "full"))

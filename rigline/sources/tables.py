@@ -21,3 +21,11 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def read_dimension(spark: SparkSession, url: str, query: str, properties: dict | None = None) -> DataFrame:
+    """A dimension from a database through Spark's JDBC source; the query runs in the database."""
+    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()

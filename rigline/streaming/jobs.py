@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.operators import brakes, tyres
-from rigline.operators.facts import position_facts
+from rigline.operators import dimensions as dim
+from rigline.operators.facts import all_position_facts, position_facts
 from rigline.sources import broker, sinks
 from rigline.streaming.sources import broker_file_stream, run_folder
 
@@ -97,6 +98,41 @@ def start_tyre_snapshots(spark: SparkSession, stream: DataFrame, out: str, check
     return _trigger(w, available_now, None).start()
 
 
+def position_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
+    """One micro-batch of the position consumer: route, count invalid messages, then
+    insert facts (full and basic devices) and tyre readings, each once per key."""
+    routed = broker.routed_positions(batch)
+    routed.groupBy("route").count().withColumn("batch_time", F.current_timestamp()).write.mode("append").parquet(
+        f"{store}/route_counts"
+    )
+    facts = all_position_facts(broker.full_positions(batch), broker.basic_positions(batch))
+    sinks.append_new(spark, facts, f"{store}/facts", ["message_id"])
+    readings = tyres.first_reading(tyres.stream_readings(broker.full_positions(batch))).drop("arrival")
+    sinks.append_new(spark, readings, f"{store}/tyre_readings", tyres.READING_KEY, prune_on="position_ts")
+
+
+def start_positions(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, available_now: bool = False):
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, _id: position_batch(spark, df, store)
+    )
+    return _trigger(w, available_now, None).start()
+
+
+def last_seen_batch(spark: SparkSession, batch: DataFrame, state_base: str) -> None:
+    """Merge the batch's heartbeats into a new version of the last-seen snapshot."""
+    hb = broker.heartbeats(batch)
+    stored = sinks.latest_snapshot(spark, state_base)
+    state = dim.heartbeat_last_seen(hb) if stored is None else dim.merge_last_seen(stored, hb)
+    sinks.write_snapshot(spark, state, state_base)
+
+
+def start_last_seen(spark: SparkSession, stream: DataFrame, state_base: str, checkpoint: str, available_now: bool = False):
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, _id: last_seen_batch(spark, df, state_base)
+    )
+    return _trigger(w, available_now, HEARTBEAT_TRIGGER).start()
+
+
 def position_fact_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     facts = position_facts(broker.full_positions(batch))
     sinks.append_new(spark, facts, target, ["message_id"])
