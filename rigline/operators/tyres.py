@@ -159,8 +159,10 @@ def vehicle_seen(full: DataFrame) -> DataFrame:
     return full.groupBy("vehicle").agg(F.max("position_ts").alias("last_seen"))
 
 
-def merge_sensor_parts(state: DataFrame, batch: DataFrame) -> DataFrame:
-    return state.unionByName(batch).groupBy("customer", "vehicle", "sensor_id").agg(
+def merge_sensor_parts(state: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+    """Combine sensor parts (any number of rows per sensor) into one row per sensor."""
+    rows = state if batch is None else state.unionByName(batch)
+    return rows.groupBy("customer", "vehicle", "sensor_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.min("first_battery_alert").alias("first_battery_alert"),
         F.max_by("tyre_location", "location_at").alias("tyre_location"),
@@ -168,8 +170,9 @@ def merge_sensor_parts(state: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_vehicle_seen(state: DataFrame, batch: DataFrame) -> DataFrame:
-    return state.unionByName(batch).groupBy("vehicle").agg(F.max("last_seen").alias("last_seen"))
+def merge_vehicle_seen(state: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+    rows = state if batch is None else state.unionByName(batch)
+    return rows.groupBy("vehicle").agg(F.max("last_seen").alias("last_seen"))
 
 
 def sensor_health_view(parts: DataFrame, seen: DataFrame) -> DataFrame:

@@ -78,6 +78,30 @@ def write_snapshot(spark: SparkSession, state: DataFrame, base: str, fmt: str =
     return version
 
 
+BATCH_COLUMN = "batch_id"
+
+
+def write_batch(batch: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one micro-batch's rows as the partition ``batch_id`` of an append-only log.
+
+    A replayed batch overwrites its own partition only (dynamic partition
+    overwrite), so at-least-once delivery leaves exactly one copy.
+    """
+    (
+        batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+        .write.format(fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .save(base)
+    )
+
+
+def read_log(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
+    rows = _read_versions(spark, base, fmt)
+    return None if rows is None else rows.drop(BATCH_COLUMN)
+
+
 def write_lake(positions: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Append landed positions partitioned by local date and zone label."""
     (

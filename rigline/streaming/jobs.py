@@ -59,30 +59,28 @@ def start_tyre_readings(spark: SparkSession, stream: DataFrame, target: str, che
     return _trigger(w, available_now, None).start()
 
 
-def sensor_health_batch(spark: SparkSession, batch: DataFrame, state_base: str) -> None:
-    """Merge the batch's sightings into new versions of the sensor and vehicle state snapshots."""
+def sensor_health_batch(spark: SparkSession, batch: DataFrame, state_base: str, batch_id: int) -> None:
+    """Append the batch's mergeable sensor parts and vehicle sightings to the state logs.
+
+    Each micro-batch writes only its own rows (its ``batch_id`` partition), so
+    the cost of a batch does not grow with the state; readers merge the log
+    with the same aggregates (see :func:`sensor_health_state`).
+    """
     full = broker.full_positions(batch)
-    parts, seen = tyres.sensor_parts(full), tyres.vehicle_seen(full)
-    old_parts = sinks.latest_snapshot(spark, f"{state_base}/sensors")
-    old_seen = sinks.latest_snapshot(spark, f"{state_base}/vehicles")
-    if old_parts is not None:
-        parts = tyres.merge_sensor_parts(old_parts, parts)
-    if old_seen is not None:
-        seen = tyres.merge_vehicle_seen(old_seen, seen)
-    sinks.write_snapshot(spark, parts, f"{state_base}/sensors")
-    sinks.write_snapshot(spark, seen, f"{state_base}/vehicles")
+    sinks.write_batch(tyres.sensor_parts(full), f"{state_base}/sensor_log", batch_id)
+    sinks.write_batch(tyres.vehicle_seen(full), f"{state_base}/vehicle_log", batch_id)
 
 
 def sensor_health_state(spark: SparkSession, state_base: str) -> DataFrame:
-    """The current sensor-health table from the stored snapshots."""
-    return tyres.sensor_health_view(
-        sinks.latest_snapshot(spark, f"{state_base}/sensors"), sinks.latest_snapshot(spark, f"{state_base}/vehicles")
-    )
+    """The current sensor-health table: the state logs merged by their aggregates."""
+    parts = tyres.merge_sensor_parts(sinks.read_log(spark, f"{state_base}/sensor_log"))
+    seen = tyres.merge_vehicle_seen(sinks.read_log(spark, f"{state_base}/vehicle_log"))
+    return tyres.sensor_health_view(parts, seen)
 
 
 def start_sensor_health(spark: SparkSession, stream: DataFrame, state_base: str, checkpoint: str, available_now: bool = False):
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _id: sensor_health_batch(spark, df, state_base)
+        lambda df, batch_id: sensor_health_batch(spark, df, state_base, batch_id)
     )
     return _trigger(w, available_now, None).start()
 
@@ -118,17 +116,20 @@ def start_positions(spark: SparkSession, stream: DataFrame, store: str, checkpoi
     return _trigger(w, available_now, None).start()
 
 
-def last_seen_batch(spark: SparkSession, batch: DataFrame, state_base: str) -> None:
-    """Merge the batch's heartbeats into a new version of the last-seen snapshot."""
-    hb = broker.heartbeats(batch)
-    stored = sinks.latest_snapshot(spark, state_base)
-    state = dim.heartbeat_last_seen(hb) if stored is None else dim.merge_last_seen(stored, hb)
-    sinks.write_snapshot(spark, state, state_base)
+def last_seen_batch(spark: SparkSession, batch: DataFrame, state_base: str, batch_id: int) -> None:
+    """Append the batch's newest time per device to the last-seen log (one partition per batch)."""
+    sinks.write_batch(dim.heartbeat_last_seen(broker.heartbeats(batch)), state_base, batch_id)
+
+
+def last_seen_state(spark: SparkSession, state_base: str) -> DataFrame:
+    """Newest time per device over the whole log (replays and splits change nothing)."""
+    log = sinks.read_log(spark, state_base)
+    return log.groupBy("ro_name").agg(F.max("last_seen").alias("last_seen"))
 
 
 def start_last_seen(spark: SparkSession, stream: DataFrame, state_base: str, checkpoint: str, available_now: bool = False):
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _id: last_seen_batch(spark, df, state_base)
+        lambda df, batch_id: last_seen_batch(spark, df, state_base, batch_id)
     )
     return _trigger(w, available_now, HEARTBEAT_TRIGGER).start()
 

@@ -1,7 +1,7 @@
 import os
 
 from rigline.plans import feeds
-from rigline.sources import broker, sinks
+from rigline.sources import broker
 from rigline.streaming import jobs
 from rigline.streaming.sources import broker_file_stream, run_folder
 
@@ -24,6 +24,6 @@ def test_last_seen_stream_equals_batch(spark, sf01):
     run = run_folder(spark, "last-seen-test")
     q = jobs.start_last_seen(spark, broker_file_stream(spark, sf01), f"{run}/state", f"{run}/ckpt", available_now=True)
     q.awaitTermination()
-    got = sinks.latest_snapshot(spark, f"{run}/state")
+    got = jobs.last_seen_state(spark, f"{run}/state")
     expected = feeds.last_seen_state(spark, sf01)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -83,3 +83,13 @@ def test_xml_report_round_trip(spark):
     back = spark.read.format("xml").option("rowTag", "alert").load(out)
     r = back.collect()[0]
     assert (r.alert_id, r.ROName) == (1, "A")
+
+
+def test_batch_log_replay_keeps_one_copy(spark):
+    base = os.path.join(tempfile.mkdtemp(prefix="rigline-log-"), "log")
+    b0 = spark.createDataFrame([(1, 5)], "k bigint, n bigint")
+    b1 = spark.createDataFrame([(1, 7), (2, 1)], "k bigint, n bigint")
+    sinks.write_batch(b0, base, 0)
+    sinks.write_batch(b1, base, 1)
+    sinks.write_batch(b1, base, 1)
+    assert sorted(tuple(r) for r in sinks.read_log(spark, base).collect()) == [(1, 5), (1, 7), (2, 1)]
