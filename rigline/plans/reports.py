@@ -139,8 +139,9 @@ def write_alerts_report(spark: SparkSession, base: str, out: str, partner_id: in
 
 def write_partner_reports(spark: SparkSession, base: str, out: str, gzip: bool = True) -> None:
     """Write index, monitoring and status XML documents and the intervention JSON."""
-    sinks.write_report(index_report(spark, base), f"{out}/index", "xml", "trailerIndex", "trailerIndexList", gzip)
+    sinks.write_report(index_report(spark, base), f"{out}/index", "xml", "trailerIndex", "trailerIndexList", gzip,
+                       sort_by=["EvtDateTime"])
     sinks.write_report(monitoring_report(spark, base), f"{out}/monitoring", "xml", "trailerMonitoring",
-                       "trailerMonitoringList", gzip)
+                       "trailerMonitoringList", gzip, sort_by=["EvtDateTime"])
     sinks.write_report(status_report(spark, base), f"{out}/status", "xml", "trailerStatus", "trailerStatusList", gzip)
     sinks.write_report(intervention_report(spark, base), f"{out}/intervention", "json", gzip=gzip)

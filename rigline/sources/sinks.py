@@ -128,9 +128,18 @@ def write_report(
     root_tag: str = "rows",
     gzip: bool = False,
     max_files: int = 10,
+    sort_by: list[str] | None = None,
 ) -> None:
-    """Write a nested report as XML (row and root tags) or JSON lines in at most ``max_files`` files."""
-    w = df.coalesce(max_files).write.mode("overwrite")
+    """Write a nested report as XML (row and root tags) or JSON lines in at most ``max_files`` files.
+
+    ``repartition`` (not ``coalesce``) bounds the file count, so the report
+    itself is still computed with full parallelism; ``sort_by`` orders rows
+    inside each file.
+    """
+    out = df.repartition(max_files)
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
+    w = out.write.mode("overwrite")
     if gzip:
         w = w.option("compression", "gzip")
     if fmt == "xml":
