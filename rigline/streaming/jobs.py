@@ -146,14 +146,17 @@ def start_position_facts(spark: SparkSession, stream: DataFrame, target: str, ch
     return _trigger(w, available_now, None).start()
 
 
-def brake_score_batch(spark: SparkSession, batch: DataFrame, store: str, entitlements: DataFrame, versions: DataFrame) -> None:
+def brake_score_batch(
+    spark: SparkSession, batch: DataFrame, store: str, entitlements: DataFrame, versions: DataFrame, batch_id: int = 0
+) -> None:
     """One micro-batch of the brake pipeline over stored state.
 
     New frames are decoded and appended to the event store; facts of the
     batch's positions are appended to the fact store.  Events still without
     load are re-matched against all stored facts (a frame may arrive before
     its position).  Scores are then recomputed for the vehicles touched by
-    the batch and merged into the score snapshot; consumed flags follow.
+    the batch and merged into the score snapshot; the events that open a
+    scored window are logged as consumed.
     """
     from rigline.plans.brakes import events_from_frames
 
@@ -173,12 +176,14 @@ def brake_score_batch(spark: SparkSession, batch: DataFrame, store: str, entitle
     stored_scores = sinks.latest_snapshot(spark, scores_path)
     merged = scores if stored_scores is None else brakes.merge_scores(stored_scores, scores)
     sinks.write_snapshot(spark, merged, scores_path)
+    consumed = brakes.mark_consumed(events, eligible).filter("flag_calc = 1").select("event_id", "vehicle")
+    sinks.write_batch(consumed, f"{store}/consumed", batch_id)
 
 
 def start_brake_scores(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, entitlements: DataFrame,
                        versions: DataFrame, available_now: bool = False):
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _id: brake_score_batch(spark, df, store, entitlements, versions)
+        lambda df, batch_id: brake_score_batch(spark, df, store, entitlements, versions, batch_id)
     )
     return _trigger(w, available_now, None).start()
 
