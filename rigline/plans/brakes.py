@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.operators import brakes
+from rigline.sources import broker, sinks
 from rigline.sources.tables import Tables
 
 
@@ -90,6 +91,40 @@ def frames_to_brake_scores(spark: SparkSession, base: str) -> DataFrame:
     return brakes.brake_performance(brakes.brake_features(eligible))
 
 
+def run_decode_brake_frames(spark: SparkSession, base: str, events: str, rejected: str) -> DataFrame:
+    """Append decoded events to the braking-event table and log the rejected frames."""
+    messages = Tables(spark, base).broker_messages
+    decoded = brakes.decode_brake_frames(messages).drop("broker_time")
+    frames = broker.topic(messages, broker.FRAMES_TOPIC)
+    sinks.write_table(frames.join(decoded.select("message_id"), "message_id", "left_anti"), rejected, mode="append")
+    return sinks.append_new(spark, decoded, events, ["message_id"])
+
+
+def run_enrich_brake_events(spark: SparkSession, base: str, events_snapshot: str) -> int:
+    """Fill enrichment columns of stored events whose load is still null (new snapshot version)."""
+    stored = sinks.latest_snapshot(spark, events_snapshot)
+    m = Tables(spark, base).broker_messages
+    matched = brakes.enrich_brake_events(stored.select("event_id", "unit_identifier", "session_key", "message_time"),
+                                         brakes.brake_facts(m))
+    return sinks.write_snapshot(spark, brakes.fill_unmatched(stored, matched), events_snapshot)
+
+
+def run_brake_scores(spark: SparkSession, base: str, scores_snapshot: str, events_snapshot: str) -> int:
+    """Score, replace stored scores by (vehicle, window_end_ts), flag invalidated ones and
+    write the events with consumed and invalidation flags as a new version."""
+    t = Tables(spark, base)
+    events = sinks.latest_snapshot(spark, events_snapshot)
+    if events is None:
+        events = t.brake_events
+    events = brakes.invalidate_on_load_change(events, t.vehicle_versions)
+    eligible = brakes.eligible_brake_events(events, t.entitlements, t.vehicle_versions)
+    scores = brakes.brake_performance(brakes.brake_features(eligible))
+    stored = sinks.latest_snapshot(spark, scores_snapshot)
+    merged = scores if stored is None else brakes.merge_scores(stored.drop("flag_change_load"), scores)
+    sinks.write_snapshot(spark, brakes.invalidate_scores(merged, t.vehicle_versions), scores_snapshot)
+    return sinks.write_snapshot(spark, brakes.mark_consumed(events, eligible), events_snapshot)
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns.
 
 _NEWEST_VERSION = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rigline.operators import dimensions as dim
+from rigline.sources import sinks
 from rigline.sources.tables import Tables
 
 
@@ -22,6 +23,11 @@ def customer_vehicles(spark: SparkSession, base: str) -> DataFrame:
     return dim.customer_vehicles(spark, t.customer_tree, t.equipment)
 
 
+def run_customer_vehicles(spark: SparkSession, base: str, target: str) -> None:
+    """Overwrite the warehouse customer-vehicle table."""
+    sinks.write_table(customer_vehicles(spark, base), target, mode="overwrite")
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns.
 
 NEWEST_VERSION_SQL = """

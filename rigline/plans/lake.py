@@ -92,6 +92,23 @@ def tyre_location_codes(spark: SparkSession, base: str) -> DataFrame:
     return pos.tyre_location_codes(Tables(spark, base).positions)
 
 
+def run_position_details(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Append warehouse detail rows not stored yet."""
+    rows = position_details(spark, base)
+    return sinks.append_new(spark, rows, target, rows.columns, prune_on="position_ts")
+
+
+def run_wsn_sensor_lists(spark: SparkSession, base: str, target: str) -> None:
+    """Store the three sensor lists serialised as JSON text."""
+    lists = wsn_sensor_lists(spark, base)
+    sinks.write_table(
+        lists.select("vehicle", "position_ts", "payload_ordinal",
+                     *[F.to_json(c).alias(f"{c}_json") for c in ("doors", "temperatures", "assets")]),
+        target,
+        mode="append",
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what each job returns; the tests compare the jobs with these.
 

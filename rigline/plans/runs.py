@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rigline import schemas as S
 from rigline.operators import runs
+from rigline.sources import sinks
 from rigline.sources.tables import Tables
 
 ALERT_PARTNER = 11
@@ -44,6 +45,14 @@ def report_high_water_mark(
     return out.withColumn("partner_id", F.col("partner_id").cast("bigint"))
 
 
+def run_keep_latest_runs(spark: SparkSession, ledger_snapshot: str, k: int = 30) -> int:
+    """Replace the run log by a new snapshot version holding only the kept runs."""
+    ledger = sinks.latest_snapshot(spark, ledger_snapshot)
+    if ledger is None:
+        raise ValueError(f"no run log snapshot under {ledger_snapshot}")
+    return sinks.write_snapshot(spark, runs.keep_latest_runs(ledger, k), ledger_snapshot)
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns.
 
 KEEP_LATEST_RUNS_SQL = """

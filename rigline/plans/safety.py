@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigline.operators import safety
+from rigline.sources import sinks
 from rigline.sources.tables import Tables
 
 ZONE_GROUP = ("America/Sao_Paulo",)
@@ -47,6 +48,18 @@ def late_day_infraction_rerun(
     return safety.new_only(found, stored)
 
 
+def run_daily_infractions(spark: SparkSession, base: str, target: str, counts_snapshot: str) -> DataFrame:
+    """Append infractions not stored yet, then rewrite the daily counts over old and new rows."""
+    new = sinks.append_new(spark, daily_infractions(spark, base), target, safety.INFRACTION_KEY, prune_on="position_ts")
+    sinks.write_snapshot(spark, safety.daily_counts(spark.read.parquet(target)), counts_snapshot)
+    return new
+
+
+def run_restage_late_days(spark: SparkSession, base: str, staging: str, **window) -> None:
+    """Write the zone group's staging table (replaced on every run)."""
+    sinks.write_table(restage_late_days(spark, base, **window), staging, mode="overwrite", partition_by=["local_date"])
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns.
 
 DAILY_INFRACTIONS_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rigline.operators import tyres
+from rigline.sources import sinks
 from rigline.sources import broker
 from rigline.sources.tables import Tables
 
@@ -36,6 +37,12 @@ def sensor_health(spark: SparkSession, base: str) -> DataFrame:
     return tyres.sensor_health(full)
 
 
+def run_daily_tyre_readings(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Append readings not stored yet (every column is part of the key)."""
+    readings = daily_tyre_readings(spark, base)
+    return sinks.append_new(spark, readings, target, readings.columns, prune_on="position_ts")
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns.
 
 _LOCATION = (

@@ -40,7 +40,13 @@ def append_new(
             if lo is None:
                 return batch
             stored = stored.filter(F.col(prune_on).between(F.lit(lo), F.lit(hi)))
-        new = batch.join(stored.select(*keys), keys, "left_anti")
+        stored = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+        # Null-safe equality: a null in a key column matches a stored null.
+        cond = None
+        for k in keys:
+            c = F.col(k).eqNullSafe(F.col(f"_stored_{k}"))
+            cond = c if cond is None else cond & c
+        new = batch.join(stored, cond, "left_anti")
     new.write.format(fmt).mode("append").save(target)
     return new
 

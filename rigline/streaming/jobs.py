@@ -96,13 +96,13 @@ def start_tyre_snapshots(spark: SparkSession, stream: DataFrame, out: str, check
     return _trigger(w, available_now, None).start()
 
 
-def position_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
-    """One micro-batch of the position consumer: route, count invalid messages, then
+def position_batch(spark: SparkSession, batch: DataFrame, store: str, batch_id: int = 0) -> None:
+    """One micro-batch of the position consumer: route, count and quarantine invalid messages, then
     insert facts (full and basic devices) and tyre readings, each once per key."""
     routed = broker.routed_positions(batch)
-    routed.groupBy("route").count().withColumn("batch_time", F.current_timestamp()).write.mode("append").parquet(
-        f"{store}/route_counts"
-    )
+    sinks.write_batch(routed.groupBy("route").count(), f"{store}/route_counts", batch_id)
+    invalid = routed.filter(F.col("route") == "invalid").select("message_id", "kafka_partition", "kafka_offset", "value")
+    sinks.write_batch(invalid, f"{store}/quarantine", batch_id)
     facts = all_position_facts(broker.full_positions(batch), broker.basic_positions(batch))
     sinks.append_new(spark, facts, f"{store}/facts", ["message_id"])
     readings = tyres.first_reading(tyres.stream_readings(broker.full_positions(batch))).drop("arrival")
@@ -111,7 +111,7 @@ def position_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
 
 def start_positions(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, available_now: bool = False):
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _id: position_batch(spark, df, store)
+        lambda df, batch_id: position_batch(spark, df, store, batch_id)
     )
     return _trigger(w, available_now, None).start()
 
