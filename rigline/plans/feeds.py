@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rigline.functions.time import epoch_to_ts
 from rigline.operators import dimensions as dim
+from rigline.operators.facts import all_position_facts
 from rigline.sources import broker
 from rigline.sources.tables import Tables
 
@@ -25,6 +26,12 @@ def route_position_messages(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def position_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Flat facts of every accepted position message, full and basic devices in one table."""
+    m = Tables(spark, base).broker_messages
+    return all_position_facts(broker.full_positions(m), broker.basic_positions(m))
+
+
 def heartbeat_events(spark: SparkSession, base: str) -> DataFrame:
     """Device name and event time of each heartbeat, with its UTC arrival date."""
     hb = broker.heartbeats(Tables(spark, base).broker_messages)

@@ -73,3 +73,25 @@ def test_summary_speed_rules(spark):
     )
     r = trips.trip_summary(ep).collect()[0]
     assert (r.minutes, r.km, r.speed_avg) == (60.0, 60.0, 60.0)
+
+
+def test_daily_runs_with_carried_state_equal_one_run(spark, sf01):
+    import tempfile
+
+    from rigline.plans import trips as trip_jobs
+    from rigline.sources import sinks
+
+    whole = trip_jobs.trip_episodes(spark, sf01).select("vehicle", "position_time", "stop_move", "episode", "end_cause")
+    out = tempfile.mkdtemp(prefix="rigline-daily-")
+    days = ["2024-03-04", "2024-03-05", "2024-03-06"]
+    state = odometer = None
+    for d in days:
+        trip_jobs.daily_trip_report(spark, sf01, out=f"{out}/{d}", day=d, state=state, odometer_state=odometer)
+        state = sinks.latest_snapshot(spark, f"{out}/{d}/last_position_state")
+        odometer = sinks.latest_snapshot(spark, f"{out}/{d}/odometer_state")
+    daily = None
+    for d in days:
+        part = spark.read.parquet(f"{out}/{d}/trip_episodes").select("vehicle", "position_time", "stop_move", "episode", "end_cause")
+        daily = part if daily is None else daily.unionByName(part)
+    first_days = whole.filter(F.col("position_time") < 1709769600.0)  # before 2024-03-07 UTC
+    assert daily.exceptAll(first_days).count() == 0 and first_days.exceptAll(daily).count() == 0
