@@ -45,7 +45,8 @@ def monitoring_report(spark: SparkSession, base: str, start: str = REPORT_WINDOW
 def _trip_tables(positions: DataFrame):
     episodes = materialize(trips.segment_trips(positions))
     summary = trips.trip_summary(episodes, positions)
-    tp = ts.trip_positions(episodes, positions)
+    # Five statistics read the trip positions; materialise them once.
+    tp = materialize(ts.trip_positions(episodes, positions))
     return (
         summary,
         ts.trip_brake_power_stats(tp),
