@@ -37,6 +37,7 @@ def cumulative_odometer(positions: DataFrame, state: DataFrame | None = None) ->
         epoch_to_ts(F.col("position_time")).alias("position_ts"),
         F.coalesce(F.col("odometer"), F.lit(0).cast("bigint")).alias("odometer"),
     ).withColumn("day", F.to_date("position_ts"))
+    p = p.repartition("vehicle", "day")
 
     in_day = Window.partitionBy("vehicle", "day").orderBy("position_time")
     p = p.withColumn("_prev", F.lag("odometer").over(in_day))

@@ -20,7 +20,9 @@ def sequence_numbers(df: DataFrame, key: str, order: list, bucket, name: str = "
     column); rows are numbered inside (key, bucket) and shifted by the row
     count of the key's earlier buckets.
     """
-    df = df.withColumn("_bucket", bucket)
+    # Repartition on both keys explicitly: an existing partitioning on ``key``
+    # alone would also satisfy the window and put a hot key in one task.
+    df = df.withColumn("_bucket", bucket).repartition(key, "_bucket")
     inner = Window.partitionBy(key, "_bucket").orderBy(*order)
     df = df.withColumn("_rn", F.row_number().over(inner))
     counts = df.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -39,6 +41,8 @@ def overlapping_chunks(df: DataFrame, seq: str = "seq", size: int = 4096, overla
 
     Adds ``chunk`` and ``own`` (true in the row's home chunk).  A window of
     ``overlap + 1`` rows ending at any own row lies entirely inside its chunk.
+    The result is hash-partitioned on (vehicle, chunk), so the chunks of one
+    vehicle are spread over tasks.
     """
     if overlap >= size:
         raise ValueError("overlap must be smaller than the chunk size")
@@ -52,4 +56,5 @@ def overlapping_chunks(df: DataFrame, seq: str = "seq", size: int = 4096, overla
         .withColumn("chunk", F.col("_ch.c"))
         .withColumn("own", F.col("_ch.o"))
         .drop("_ch")
+        .repartition("vehicle", "chunk")
     )

@@ -10,6 +10,9 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Windows and aggregates must be partitioned on all their keys, so a
+    # partitioning on a hot vehicle alone is never reused for (vehicle, day).
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
     "spark.ui.enabled": "false",
 }
 
