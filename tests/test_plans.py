@@ -55,3 +55,18 @@ def test_window_filters_reach_the_scan(spark, sf01, job, needle):
 def test_two_column_projection_reads_two_columns(spark, sf01):
     text = plan_text(runs.next_window_start(spark, sf01))
     assert "ReadSchema: struct<job:string,parameters:string,window_end:timestamp>" in text
+
+
+@pytest.mark.parametrize(
+    "job,keys",
+    [
+        (odometer.cumulative_odometer, ("vehicle", "day")),
+        (brakes.eligible_brake_events, ("vehicle", "_bucket")),
+        (brakes.brake_performance_scores, ("vehicle", "chunk")),
+    ],
+)
+def test_hot_vehicles_split_by_a_second_key(spark, sf01, job, keys):
+    import re
+
+    pattern = r"hashpartitioning\(" + r"#\d+L?, ".join(keys) + r"#\d+L?,"
+    assert re.search(pattern, plan_text(job(spark, sf01)))
