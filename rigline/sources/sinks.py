@@ -108,6 +108,38 @@ def read_log(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame
     return None if rows is None else rows.drop(BATCH_COLUMN)
 
 
+COMPACTED_THROUGH = "through_batch"
+
+
+def compact_log(spark: SparkSession, log_base: str, snapshot_base: str, merge, fmt: str = "parquet") -> int | None:
+    """Merge the whole log into a new snapshot version that records the last batch it covers.
+
+    ``merge`` combines any number of rows per key into one (the same
+    aggregates the stream uses), so readers can merge the snapshot with the
+    batches logged after it.
+    """
+    log = _read_versions(spark, log_base, fmt)
+    if log is None:
+        return None
+    through = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    merged = merge(log.filter(F.col(BATCH_COLUMN) <= through).drop(BATCH_COLUMN))
+    return write_snapshot(spark, merged.withColumn(COMPACTED_THROUGH, F.lit(through)), snapshot_base, fmt)
+
+
+def read_merged(spark: SparkSession, log_base: str, snapshot_base: str, merge, fmt: str = "parquet") -> DataFrame:
+    """Current state: the newest compacted snapshot merged with the batches logged after it."""
+    log = _read_versions(spark, log_base, fmt)
+    snap = latest_snapshot(spark, snapshot_base, fmt)
+    if snap is None:
+        return merge(log.drop(BATCH_COLUMN))
+    through = snap.agg(F.max(COMPACTED_THROUGH)).first()[0]
+    base = snap.drop(COMPACTED_THROUGH)
+    if log is None or through is None:
+        return merge(base)
+    newer = log.filter(F.col(BATCH_COLUMN) > through).drop(BATCH_COLUMN)
+    return merge(base.unionByName(newer))
+
+
 def write_lake(positions: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Append landed positions partitioned by local date and zone label."""
     (

@@ -72,12 +72,18 @@ def sensor_health_batch(spark: SparkSession, batch: DataFrame, state_base: str,
 
 
 def sensor_health_state(spark: SparkSession, state_base: str) -> DataFrame:
-    """The current sensor-health table: the state logs merged by their aggregates."""
-    parts = tyres.merge_sensor_parts(sinks.read_log(spark, f"{state_base}/sensor_log"))
-    seen = tyres.merge_vehicle_seen(sinks.read_log(spark, f"{state_base}/vehicle_log"))
+    """The current sensor-health table: compacted snapshots plus newer log batches, merged."""
+    parts = sinks.read_merged(spark, f"{state_base}/sensor_log", f"{state_base}/sensor_compacted", tyres.merge_sensor_parts)
+    seen = sinks.read_merged(spark, f"{state_base}/vehicle_log", f"{state_base}/vehicle_compacted", tyres.merge_vehicle_seen)
     return tyres.sensor_health_view(parts, seen)
 
 
+def compact_sensor_health(spark: SparkSession, state_base: str) -> None:
+    """Fold the sensor-health logs into snapshots so reads stay proportional to the state."""
+    sinks.compact_log(spark, f"{state_base}/sensor_log", f"{state_base}/sensor_compacted", tyres.merge_sensor_parts)
+    sinks.compact_log(spark, f"{state_base}/vehicle_log", f"{state_base}/vehicle_compacted", tyres.merge_vehicle_seen)
+
+
 def start_sensor_health(spark: SparkSession, stream: DataFrame, state_base: str, checkpoint: str, available_now: bool = False):
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, batch_id: sensor_health_batch(spark, df, state_base, batch_id)
@@ -121,10 +127,17 @@ def last_seen_batch(spark: SparkSession, batch: DataFrame, state_base: str, batc
     sinks.write_batch(dim.heartbeat_last_seen(broker.heartbeats(batch)), state_base, batch_id)
 
 
+def _merge_last_seen(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ro_name").agg(F.max("last_seen").alias("last_seen"))
+
+
 def last_seen_state(spark: SparkSession, state_base: str) -> DataFrame:
-    """Newest time per device over the whole log (replays and splits change nothing)."""
-    log = sinks.read_log(spark, state_base)
-    return log.groupBy("ro_name").agg(F.max("last_seen").alias("last_seen"))
+    """Newest time per device (replays and splits change nothing)."""
+    return sinks.read_merged(spark, state_base, f"{state_base}_compacted", _merge_last_seen)
+
+
+def compact_last_seen(spark: SparkSession, state_base: str) -> None:
+    sinks.compact_log(spark, state_base, f"{state_base}_compacted", _merge_last_seen)
 
 
 def start_last_seen(spark: SparkSession, stream: DataFrame, state_base: str, checkpoint: str, available_now: bool = False):

@@ -27,3 +27,17 @@ def test_last_seen_stream_equals_batch(spark, sf01):
     got = jobs.last_seen_state(spark, f"{run}/state")
     expected = feeds.last_seen_state(spark, sf01)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_sensor_health_compaction_keeps_the_state(spark, sf01):
+    from rigline.plans import tyres as tyre_jobs
+
+    run = run_folder(spark, "compaction-test")
+    messages = spark.read.parquet(os.path.join(sf01, "broker_messages.parquet"))
+    a, b = messages.filter("message_id % 2 = 0"), messages.filter("message_id % 2 = 1")
+    jobs.sensor_health_batch(spark, a, f"{run}/state", 0)
+    jobs.compact_sensor_health(spark, f"{run}/state")
+    jobs.sensor_health_batch(spark, b, f"{run}/state", 1)
+    got = jobs.sensor_health_state(spark, f"{run}/state")
+    expected = tyre_jobs.sensor_health(spark, sf01)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
