@@ -60,6 +60,15 @@ def run_restage_late_days(spark: SparkSession, base: str, staging: str, **window
     sinks.write_table(restage_late_days(spark, base, **window), staging, mode="overwrite", partition_by=["local_date"])
 
 
+
+def run_late_day_infraction_rerun(spark: SparkSession, base: str, target: str, counts_snapshot: str, **window) -> DataFrame:
+    """Store only infractions of restaged vehicle-days that are new, then recount the daily totals."""
+    stored = spark.read.parquet(target) if sinks.path_exists(spark, target) else None
+    new = late_day_infraction_rerun(spark, base, stored=stored, **window)
+    sinks.write_table(new, target, mode="append")
+    sinks.write_snapshot(spark, safety.daily_counts(spark.read.parquet(target)), counts_snapshot)
+    return new
+
 # Reference SQL (DuckDB dialect) stating what each job returns.
 
 DAILY_INFRACTIONS_SQL = """

@@ -63,3 +63,21 @@ def test_customer_vehicle_overwrite(spark, sf01):
     fleet.run_customer_vehicles(spark, sf01, target)
     fleet.run_customer_vehicles(spark, sf01, target)
     assert spark.read.parquet(target).count() == fleet.customer_vehicles(spark, sf01).count()
+
+
+def test_late_day_rerun_stores_only_new(spark, sf01):
+    target, counts = fresh("late"), fresh("late_counts")
+    safety.run_daily_infractions(spark, sf01, target, fresh("c0"))
+    before = spark.read.parquet(target).count()
+    added = safety.run_late_day_infraction_rerun(spark, sf01, target, counts).count()
+    assert added == 0
+    assert spark.read.parquet(target).count() == before
+
+
+def test_bi_exports_write_all_tables(spark, sf01):
+    from rigline.plans import reports
+
+    out = fresh("bi")
+    reports.write_bi_exports(spark, sf01, out)
+    for name in ("index", "index_slots", "monitoring_scalars", "monitoring_wsn", "monitoring_tyres", "monitoring_reefer", "status"):
+        spark.read.parquet(f"{out}/{name}").count()
