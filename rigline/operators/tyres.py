@@ -129,12 +129,16 @@ READING_KEY = ["vehicle", "position_ts", "device_position", "sensor_index"]
 
 
 def first_reading(readings: DataFrame) -> DataFrame:
-    """Keep the earliest-delivered reading per key (an aggregate, so partial aggregation applies)."""
+    """Keep the earliest-delivered reading per key (an aggregate, so partial aggregation applies).
+
+    Columns keep the order of ``readings``.
+    """
     cols = [c for c in readings.columns if c not in READING_KEY and c != "arrival"]
     best = F.min_by(F.struct(*cols), F.col("arrival"))
-    return readings.groupBy(*READING_KEY).agg(best.alias("r"), F.min("arrival").alias("arrival")).select(
+    picked = readings.groupBy(*READING_KEY).agg(best.alias("r"), F.min("arrival").alias("arrival")).select(
         *READING_KEY, "r.*", "arrival"
     )
+    return picked.select(*readings.columns)
 
 
 def sensor_parts(full: DataFrame) -> DataFrame:
