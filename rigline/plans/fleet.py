@@ -23,9 +23,9 @@ def customer_vehicles(spark: SparkSession, base: str) -> DataFrame:
     return dim.customer_vehicles(spark, t.customer_tree, t.equipment)
 
 
-def run_customer_vehicles(spark: SparkSession, base: str, target: str) -> None:
-    """Overwrite the warehouse customer-vehicle table."""
-    sinks.write_table(customer_vehicles(spark, base), target, mode="overwrite")
+def run_customer_vehicles(spark: SparkSession, base: str, target: str) -> int:
+    """Replace the warehouse customer-vehicle table: a new snapshot version that readers take as current."""
+    return sinks.write_snapshot(spark, customer_vehicles(spark, base), target)
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns.

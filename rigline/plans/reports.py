@@ -149,13 +149,14 @@ def write_partner_reports(spark: SparkSession, base: str, out: str, gzip: bool =
 
 def write_bi_exports(spark: SparkSession, base: str, out: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
                      product: str = BI_PRODUCT) -> None:
-    """Write the flat BI tables: index rows and asset slots, the four monitoring tables, status rows."""
+    """Write the flat BI tables (index rows and asset slots, the four monitoring tables, status rows)
+    into the new folder ``out``."""
     index_rows = bi_index(spark, base, start, end, product)
-    sinks.write_table(index_rows.drop("WSNVIDList"), f"{out}/index", mode="overwrite")
-    sinks.write_table(bi_index_slots(index_rows), f"{out}/index_slots", mode="overwrite")
+    sinks.write_table(index_rows.drop("WSNVIDList"), f"{out}/index", mode="errorifexists")
+    sinks.write_table(bi_index_slots(index_rows), f"{out}/index_slots", mode="errorifexists")
     t = Tables(spark, base)
     seen = dim.heartbeat_last_seen(broker.heartbeats(t.broker_messages))
     docs = rep.monitoring_documents(t.positions, _product_directory(t, product), seen, start, end)
     for name, table in bi_monitoring_tables(docs).items():
-        sinks.write_table(table, f"{out}/monitoring_{name}", mode="overwrite")
-    sinks.write_table(bi_status(spark, base, start, end, product), f"{out}/status", mode="overwrite")
+        sinks.write_table(table, f"{out}/monitoring_{name}", mode="errorifexists")
+    sinks.write_table(bi_status(spark, base, start, end, product), f"{out}/status", mode="errorifexists")

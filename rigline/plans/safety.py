@@ -55,9 +55,9 @@ def run_daily_infractions(spark: SparkSession, base: str, target: str, counts_sn
     return new
 
 
-def run_restage_late_days(spark: SparkSession, base: str, staging: str, **window) -> None:
-    """Write the zone group's staging table (replaced on every run)."""
-    sinks.write_table(restage_late_days(spark, base, **window), staging, mode="overwrite", partition_by=["local_date"])
+def run_restage_late_days(spark: SparkSession, base: str, staging: str, **window) -> int:
+    """Write the zone group's staging table as a new snapshot version (one per run)."""
+    return sinks.write_snapshot(spark, restage_late_days(spark, base, **window), staging)
 
 
 

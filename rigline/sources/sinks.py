@@ -90,17 +90,15 @@ BATCH_COLUMN = "batch_id"
 def write_batch(batch: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's rows as the partition ``batch_id`` of an append-only log.
 
-    A replayed batch overwrites its own partition only (dynamic partition
-    overwrite), so at-least-once delivery leaves exactly one copy.
+    A replayed batch whose partition was already committed (its ``_SUCCESS``
+    marker exists) is skipped, so at-least-once delivery leaves exactly one
+    copy and nothing is ever overwritten or deleted.
     """
-    (
-        batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .save(base)
-    )
+    spark = batch.sparkSession
+    target = f"{base.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return
+    batch.write.format(fmt).mode("append").save(target)
 
 
 def read_log(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
@@ -152,6 +150,9 @@ def write_lake(positions: DataFrame, path: str, max_records_per_file: int = 1_00
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet", partition_by=None) -> None:
+    """Append to ``path`` (``mode='errorifexists'`` for a run's own new output); never overwrites."""
+    if mode not in ("append", "errorifexists"):
+        raise ValueError("tables are appended or written fresh; replace state with write_snapshot")
     w = df.write.format(fmt).mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -172,12 +173,13 @@ def write_report(
 
     ``repartition`` (not ``coalesce``) bounds the file count, so the report
     itself is still computed with full parallelism; ``sort_by`` orders rows
-    inside each file.
+    inside each file.  ``path`` must not exist yet: an export never replaces
+    an earlier one.
     """
     out = df.repartition(max_files)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    w = out.write.mode("overwrite")
+    w = out.write.mode("errorifexists")
     if gzip:
         w = w.option("compression", "gzip")
     if fmt == "xml":

@@ -1,4 +1,7 @@
-"""Frames to scores end to end, on a broker table built here (one unit with enough brakings)."""
+"""Frames to scores end to end, on a broker table built here (one unit with enough brakings).
+
+All messages and frames in this module are made up for the test.
+"""
 
 import json
 import os

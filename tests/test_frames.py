@@ -5,6 +5,7 @@ import struct
 from rigline.operators.brakes import decode_brake_frames
 
 
+# Frames below are made up for the tests, following the documented layout.
 def frame(version=1, ptype=0xFD, cause=1, generation=110, number=6, msg_time=1591636351,
           body="00/5EDE7102-1DB4/05/+01/0F-01/009B", prefix="EBPMS="):
     head = bytes([version, ptype, cause, generation, number]) + struct.pack("<I", msg_time)
@@ -49,6 +50,7 @@ def test_negative_altitude_and_repeats(spark):
 
 
 def test_rejects_foreign_unknown_and_malformed(spark):
+    # Deliberately corrupted frames, made up for the test.
     rows = [
         message(1, frame(ptype=0xFC)),                                   # another payload type
         message(2, frame(), version="12345678"),                         # unknown firmware

@@ -60,9 +60,9 @@ def test_brake_score_job_versions_events_and_scores(spark, sf01):
 
 def test_customer_vehicle_overwrite(spark, sf01):
     target = fresh("cv")
-    fleet.run_customer_vehicles(spark, sf01, target)
-    fleet.run_customer_vehicles(spark, sf01, target)
-    assert spark.read.parquet(target).count() == fleet.customer_vehicles(spark, sf01).count()
+    assert fleet.run_customer_vehicles(spark, sf01, target) == 1
+    assert fleet.run_customer_vehicles(spark, sf01, target) == 2
+    assert sinks.latest_snapshot(spark, target).count() == fleet.customer_vehicles(spark, sf01).count()
 
 
 def test_late_day_rerun_stores_only_new(spark, sf01):
