@@ -21,7 +21,7 @@ def brute_force(rows: pd.DataFrame) -> pd.DataFrame:
             d["prev_time"], d["prev_odometer"] = prev_time, prev_odo
             res = kernels.segment_rows(d[kernels.SEGMENT_INPUT].reset_index(drop=True))
             res = res[res["carry"].isin([state, kernels.ANY_CARRY])]
-            out.append(res)
+            out.append(res.astype(object))
             state = int(res["stop_move"].iloc[-1])
             prev_time, prev_odo = d["position_time"].iloc[-1], d["odometer"].iloc[-1]
     return pd.concat(out, ignore_index=True)
