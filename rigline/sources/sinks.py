@@ -51,24 +51,54 @@ def append_new(
     return new
 
 
-def _read_versions(spark: SparkSession, base: str, fmt: str) -> DataFrame | None:
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _numbered_dirs(spark: SparkSession, base: str, column: str) -> list[tuple[int, bool]]:
+    """(number, committed) for every ``column=<n>`` folder under ``base``."""
     if not path_exists(spark, base):
+        return []
+    fs, root = _fs(spark, base)
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{column}="):
+            try:
+                n = int(name.split("=", 1)[1])
+            except ValueError:
+                continue
+            out.append((n, fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))))
+    return sorted(out)
+
+
+def _read_versions(spark: SparkSession, base: str, fmt: str, column: str = SNAPSHOT_COLUMN) -> DataFrame | None:
+    """All committed ``column=<n>`` folders under ``base`` with ``column`` as a value.
+
+    Folders of a write that failed (no ``_SUCCESS`` marker) are ignored, so a
+    lost executor or a killed job never exposes half a snapshot or batch.
+    """
+    committed = [n for n, ok in _numbered_dirs(spark, base, column) if ok]
+    if not committed:
         return None
+    paths = [f"{base.rstrip('/')}/{column}={n}" for n in committed]
     try:
-        return spark.read.format(fmt).load(base)
+        return spark.read.format(fmt).option("basePath", base).load(paths)
     except AnalysisException:
         return None
 
 
 def latest_snapshot(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
-    """Rows of the newest snapshot version under ``base``, or None when there is none."""
-    all_versions = _read_versions(spark, base, fmt)
-    if all_versions is None:
+    """Rows of the newest committed snapshot version under ``base``, or None when there is none."""
+    committed = [n for n, ok in _numbered_dirs(spark, base, SNAPSHOT_COLUMN) if ok]
+    if not committed:
         return None
-    newest = all_versions.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-    if newest is None:
+    try:
+        return spark.read.format(fmt).load(f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={committed[-1]}")
+    except AnalysisException:
         return None
-    return all_versions.filter(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN)
 
 
 def write_snapshot(spark: SparkSession, state: DataFrame, base: str, fmt: str = "parquet") -> int:
@@ -76,9 +106,8 @@ def write_snapshot(spark: SparkSession, state: DataFrame, base: str, fmt: str =
 
     Earlier versions stay untouched, so ``state`` may be derived from them.
     """
-    versions = _read_versions(spark, base, fmt)
-    current = 0 if versions is None else (versions.agg(F.max(SNAPSHOT_COLUMN)).first()[0] or 0)
-    version = int(current) + 1
+    existing = _numbered_dirs(spark, base, SNAPSHOT_COLUMN)
+    version = (existing[-1][0] if existing else 0) + 1
     target = f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={version}"
     state.write.format(fmt).mode("errorifexists").save(target)
     return version
@@ -102,7 +131,7 @@ def write_batch(batch: DataFrame, base: str, batch_id: int, fmt: str = "parquet"
 
 
 def read_log(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
-    rows = _read_versions(spark, base, fmt)
+    rows = _read_versions(spark, base, fmt, BATCH_COLUMN)
     return None if rows is None else rows.drop(BATCH_COLUMN)
 
 
@@ -116,7 +145,7 @@ def compact_log(spark: SparkSession, log_base: str, snapshot_base: str, merge, f
     aggregates the stream uses), so readers can merge the snapshot with the
     batches logged after it.
     """
-    log = _read_versions(spark, log_base, fmt)
+    log = _read_versions(spark, log_base, fmt, BATCH_COLUMN)
     if log is None:
         return None
     through = log.agg(F.max(BATCH_COLUMN)).first()[0]
@@ -126,7 +155,7 @@ def compact_log(spark: SparkSession, log_base: str, snapshot_base: str, merge, f
 
 def read_merged(spark: SparkSession, log_base: str, snapshot_base: str, merge, fmt: str = "parquet") -> DataFrame:
     """Current state: the newest compacted snapshot merged with the batches logged after it."""
-    log = _read_versions(spark, log_base, fmt)
+    log = _read_versions(spark, log_base, fmt, BATCH_COLUMN)
     snap = latest_snapshot(spark, snapshot_base, fmt)
     if snap is None:
         return merge(log.drop(BATCH_COLUMN))

@@ -93,3 +93,15 @@ def test_batch_log_replay_keeps_one_copy(spark):
     sinks.write_batch(b1, base, 1)
     sinks.write_batch(b1, base, 1)
     assert sorted(tuple(r) for r in sinks.read_log(spark, base).collect()) == [(1, 5), (1, 7), (2, 1)]
+
+
+def test_uncommitted_snapshot_is_ignored(spark):
+    base = os.path.join(tempfile.mkdtemp(prefix="rigline-snapfail-"), "s")
+    sinks.write_snapshot(spark, spark.createDataFrame([(1, 10)], "k bigint, n bigint"), base)
+    # A version folder left by a failed write (no _SUCCESS marker), made up for the test.
+    broken = os.path.join(base, "snapshot_version=2")
+    spark.createDataFrame([(9, 99)], "k bigint, n bigint").write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert [tuple(r) for r in sinks.latest_snapshot(spark, base).collect()] == [(1, 10)]
+    assert sinks.write_snapshot(spark, spark.createDataFrame([(1, 11)], "k bigint, n bigint"), base) == 3
+    assert [tuple(r) for r in sinks.latest_snapshot(spark, base).collect()] == [(1, 11)]
