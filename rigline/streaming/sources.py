@@ -31,8 +31,9 @@ def broker_kafka_stream(spark: SparkSession, servers: str, topics: list[str]) ->
         .option("startingOffsets", "earliest")
         .load()
     )
+    # Offsets repeat across topics and partitions; the id hashes all three.
     return k.select(
-        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("message_id"),
+        F.xxhash64("topic", "partition", "offset").alias("message_id"),
         "topic",
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
