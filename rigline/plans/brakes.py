@@ -55,34 +55,30 @@ def mark_consumed_events(spark: SparkSession, base: str) -> DataFrame:
     return brakes.mark_consumed(t.brake_events, eligible).select("event_id", "flag_calc")
 
 
-def events_from_frames(messages: DataFrame) -> DataFrame:
-    """Decoded and enriched frames shaped as braking-event rows (flags cleared)."""
-    decoded = brakes.decode_brake_frames(messages)
-    enriched = brakes.enrich_brake_events(decoded, brakes.brake_facts(messages))
-    return enriched.select(
-        F.col("message_id").alias("event_id"),
-        "unit_identifier",
-        "session_key",
-        "software_version",
-        "hdr_payload_cause",
-        "hdr_generation_number",
-        "message_time",
-        "brake_begin",
-        "retarder",
-        "duration",
-        "speed_average",
-        "altitude_variation",
-        "speed_begin",
-        "speed_end",
-        "brake_average",
-        "speed_variation",
-        *brakes.ENRICHED,
+EVENT_COLUMNS = [
+    "event_id", "unit_identifier", "session_key", "software_version", "hdr_payload_cause", "hdr_generation_number",
+    "message_time", "brake_begin", "retarder", "duration", "speed_average", "altitude_variation", "speed_begin",
+    "speed_end", "brake_average", "speed_variation",
+]
+
+
+def frame_events(messages: DataFrame) -> DataFrame:
+    """Decoded frames shaped as braking-event rows, before enrichment (flags cleared)."""
+    decoded = brakes.decode_brake_frames(messages).withColumnRenamed("message_id", "event_id")
+    return decoded.select(
+        *EVENT_COLUMNS,
         F.lit(0).alias("flag_change_load"),
         F.lit(0).alias("flag_calc"),
         F.col("broker_time").alias("received_at"),
     )
 
 
+def events_from_frames(messages: DataFrame) -> DataFrame:
+    """Decoded frames enriched from their position messages, as braking-event rows."""
+    enriched = brakes.enrich_brake_events(frame_events(messages), brakes.brake_facts(messages))
+    return enriched.select(*EVENT_COLUMNS, *brakes.ENRICHED, "flag_change_load", "flag_calc", "received_at")
+
+
 def frames_to_brake_scores(spark: SparkSession, base: str) -> DataFrame:
     """Frames -> decoded, enriched, invalidated events -> scores per vehicle window."""
     t = Tables(spark, base)

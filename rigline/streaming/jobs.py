@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rigline.operators import brakes, tyres
 from rigline.operators import dimensions as dim
 from rigline.operators.facts import all_position_facts, position_facts
+from rigline.plans.brakes import frame_events
 from rigline.sources import broker, sinks
 from rigline.streaming.sources import broker_file_stream, run_folder
 
@@ -171,10 +172,8 @@ def brake_score_batch(
     the batch and merged into the score snapshot; the events that open a
     scored window are logged as consumed.
     """
-    from rigline.plans.brakes import events_from_frames
-
     events_path, facts_path, scores_path = f"{store}/events", f"{store}/facts", f"{store}/scores"
-    new_events = events_from_frames(batch).drop(*brakes.ENRICHED)
+    new_events = frame_events(batch)
     sinks.append_new(spark, new_events, events_path, ["event_id"])
     sinks.append_new(spark, brakes.brake_facts(batch).select("unit_identifier", "session_key", "second", "f"),
                      facts_path, ["unit_identifier", "session_key", "second"])
