@@ -31,3 +31,29 @@ def test_monitoring_lists_only_valid_tyres(spark, sf01):
     docs = reports.monitoring_report(spark, sf01)
     bad = docs.selectExpr("explode(TPMSList) AS t").filter("t.TyreLocation IS NULL AND t.TyreSensorId IS NULL")
     assert bad.count() == 0
+
+
+def test_fleet_status_record_shape(spark, sf01):
+    import json
+
+    from pyspark.sql import functions as F
+
+    df = reports.fleet_status_export(spark, sf01)
+    assert len(df.columns) == 27
+    assert df.count() == spark.read.parquet(os.path.join(sf01, "positions.parquet")).count()
+    assert df.filter(F.col("tyres_json") == "[]").count() == 0  # empty lists are null
+    for r in df.filter("tyres_json IS NOT NULL").limit(20).collect():
+        for t in json.loads(r.tyres_json):
+            assert t["location"] is None or t["location"].startswith("0x")
+            assert t["pressure_bar"] == round(t["pressure_bar"], 2)
+
+
+def test_intervention_documents(spark, sf01):
+    docs = reports.intervention_report(spark, sf01).collect()
+    orders = spark.read.parquet(os.path.join(sf01, "work_orders.parquet"))
+    assert len(docs) == len({d.identifierIntervention for d in docs}) <= orders.count()
+    for d in docs:
+        assert d.installationComponents is None or len(d.installationComponents) > 0
+        assert d.onFieldInformation is None or len(d.onFieldInformation) > 0
+        times = [s.updateDateTime for s in d.interventionStatusList]
+        assert times == sorted(times)
