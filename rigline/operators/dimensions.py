@@ -129,9 +129,16 @@ def preferred_external_id(external_ids) -> F.Column:
     return F.coalesce(named("EMC2"), named("TYC"), F.get(external_ids, 0)["id"])
 
 
-def device_directory(equipment: DataFrame, domains=(1, 2)) -> DataFrame:
-    """A partner's installed devices with external id, plate/fleet id and device name."""
-    e = installed_equipment(equipment, domains)
+def device_directory(equipment: DataFrame, domains=(1, 2), installed_only: bool = True) -> DataFrame:
+    """A partner's devices with external id, plate/fleet id and device name.
+
+    Position reports take installed devices only; trip status and work-order
+    reports (``installed_only=False``) also cover removed or serviced ones.
+    """
+    if installed_only:
+        e = installed_equipment(equipment, domains)
+    else:
+        e = equipment if domains is None else equipment.filter(F.col("domain").isin(list(domains)))
     return e.select(
         "equipment_id",
         "vehicle",

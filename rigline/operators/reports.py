@@ -315,14 +315,14 @@ def status_documents(
 def intervention_documents(orders: DataFrame, equipment: DataFrame, start, end) -> DataFrame:
     """Work orders with a status change in (start, end], one document per order.
 
-    External ids come from the vehicle's installed equipment (all of its
-    entries, deduplicated); items are counted by (type, action) without
+    External ids come from all equipment rows of the vehicle, installed or not
+    (all of their entries, deduplicated); items are counted by (type, action) without
     cancelled ones; empty lists become null.
     """
     changed = F.exists(F.col("history"), lambda h: in_window(h["changed_at"], start, end))
     o = orders.filter(changed)
     ids = (
-        dim.installed_equipment(equipment)
+        equipment
         .select("vehicle", F.explode("external_ids").alias("x"), dim.ro_name(F.col("model"), F.col("serial")).alias("ro"))
         .groupBy("vehicle")
         .agg(

@@ -59,7 +59,8 @@ def _trip_tables(positions: DataFrame):
 
 def status_report(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
                   domains=PARTNER_DOMAINS, trip_mode: str | None = None) -> DataFrame:
-    t, directory, seen = _context(spark, base, domains)
+    t = Tables(spark, base)
+    directory = dim.device_directory(t.equipment, domains, installed_only=False)
     docs = rep.status_documents(*_trip_tables(t.positions), directory, start, end, trip_mode)
     return docs.drop("vehicle", "trip_begin_ts")
 
