@@ -48,3 +48,15 @@ def test_restart_in_small_batches_neither_loses_nor_repeats(spark, sf01):
     assert got.count() == got.dropDuplicates(tyres.READING_KEY).count()
     assert got.select(*tyres.READING_KEY).exceptAll(expected.select(*tyres.READING_KEY)).count() == 0
     assert expected.select(*tyres.READING_KEY).exceptAll(got.select(*tyres.READING_KEY)).count() == 0
+
+
+def test_tyre_snapshot_stream_publishes_every_snapshot(spark, sf01):
+    from pyspark.sql import functions as F
+
+    published = streams.stream_tyre_snapshots(spark, sf01)
+    batch = tyre_jobs.tyre_snapshot_messages(spark, sf01)
+    parsed = published.select(F.from_json("value", batch.schema).alias("m")).select("m.*")
+    keys = ["message_id", "payload_ordinal", "vehicle", "max_temperature", "min_pressure"]
+    assert parsed.select(*keys).exceptAll(batch.select(*keys)).count() == 0
+    assert batch.select(*keys).exceptAll(parsed.select(*keys)).count() == 0
+    assert published.select("key").distinct().count() == published.count()
