@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rigline.schemas import EBS_COUNTERS
-
 # Highest tyre-sensor identifier that is a real sensor; 4294967293 and above
 # are reserved "no sensor" sentinels.
 SENSOR_ID_SENTINEL = 4294967293
@@ -134,5 +132,3 @@ def counter_state(n: Column) -> Column:
     """Current on/off state of a transition counter (odd = on)."""
     return (n % 2).cast("int")
 
-
-__all__ = ["EBS_COUNTERS"]

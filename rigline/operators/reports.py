@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigline.functions import codes
-from rigline.functions.time import epoch_to_ts
 from rigline.operators import dimensions as dim
 from rigline.operators import positions as pos
 from rigline.operators.trips import TRIP_KEY
