@@ -60,3 +60,21 @@ def test_tyre_snapshot_stream_publishes_every_snapshot(spark, sf01):
     assert parsed.select(*keys).exceptAll(batch.select(*keys)).count() == 0
     assert batch.select(*keys).exceptAll(parsed.select(*keys)).count() == 0
     assert published.select("key").distinct().count() == published.count()
+
+
+def test_sensor_health_over_restarts_equals_batch(spark, sf01):
+    src = tempfile.mkdtemp(prefix="rigline-src-")
+    messages = spark.read.parquet(os.path.join(sf01, "broker_messages.parquet"))
+    run = tempfile.mkdtemp(prefix="rigline-run-")
+    state, ckpt = os.path.join(run, "state"), os.path.join(run, "ckpt")
+    for i, part in enumerate(messages.randomSplit([1.0, 1.0, 1.0], seed=11)):
+        staged = os.path.join(src, f"part{i}")
+        part.write.parquet(staged)
+        for f in os.listdir(staged):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(staged, f), os.path.join(src, f"broker_messages_{i}_{f}"))
+        q = jobs.start_sensor_health(spark, broker_file_stream(spark, src, max_files_per_trigger=1), state, ckpt, available_now=True)
+        q.awaitTermination()
+        if i == 1:
+            jobs.compact_sensor_health(spark, state)
+    same(jobs.sensor_health_state(spark, state), tyre_jobs.sensor_health(spark, sf01))
