@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from rigline.session import broadcast_if_small
+
 MISSING_ZONE = "without-gmt"
 
 # Entitlement features.
@@ -39,14 +41,14 @@ def live_zones(zones: DataFrame) -> DataFrame:
 def with_zone(df: DataFrame, zones: DataFrame, spark: SparkSession) -> DataFrame:
     """Adds ``zone`` (as stored, or 'without-gmt') and ``tz`` (a valid id, UTC if none)."""
     valid = region_zone_ids(spark)
-    z = live_zones(zones).join(valid, F.col("zone") == F.col("zone_id"), "left")
+    z = live_zones(zones).join(broadcast_if_small(valid), F.col("zone") == F.col("zone_id"), "left")
     z = z.select(
         "vehicle",
         F.when(F.col("zone_id").isNotNull(), F.col("zone")).otherwise(F.lit(MISSING_ZONE)).alias("zone"),
         F.coalesce(F.col("zone_id"), F.lit("UTC")).alias("tz"),
     )
     return (
-        df.join(z, "vehicle", "left")
+        df.join(broadcast_if_small(z), "vehicle", "left")
         .withColumn("zone", F.coalesce(F.col("zone"), F.lit(MISSING_ZONE)))
         .withColumn("tz", F.coalesce(F.col("tz"), F.lit("UTC")))
     )
@@ -88,7 +90,7 @@ def entitled_vehicles(entitlements: DataFrame, versions: DataFrame) -> DataFrame
 def holders(entitlements: DataFrame, feature: str, prefix: bool = False) -> DataFrame:
     """Distinct vehicles holding a feature, by exact name or by prefix."""
     cond = F.col("feature").startswith(feature) if prefix else F.col("feature") == F.lit(feature)
-    return entitlements.filter(cond).select("vehicle").distinct()
+    return broadcast_if_small(entitlements.filter(cond).select("vehicle").distinct())
 
 
 def speed_limits(policies: DataFrame) -> DataFrame:
@@ -221,5 +223,5 @@ def exclude_covered(positions: DataFrame, equipment: DataFrame, last_seen: DataF
     devices = installed_equipment(equipment, domains).select(
         "vehicle", ro_name(F.col("model"), F.col("serial")).alias("ro_name")
     )
-    tagged = positions.join(devices, "vehicle").join(last_seen, "ro_name", "left")
+    tagged = positions.join(broadcast_if_small(devices), "vehicle").join(broadcast_if_small(last_seen), "ro_name", "left")
     return tagged.filter(F.col("last_seen").isNull() | (F.col("position_ts") > F.col("last_seen"))).drop("last_seen")

@@ -59,3 +59,26 @@ def materialize(df):
         checkpoint_dir(spark)
         return df.checkpoint(eager=True)
     return df
+
+
+# Largest estimated size of a side that is broadcast explicitly.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df) -> int:
+    """The optimizer's size estimate of ``df`` (no job is run; unknown sizes are very large)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 1 << 62
+
+
+def broadcast_if_small(df, limit: int = BROADCAST_LIMIT_BYTES):
+    """Mark ``df`` for broadcast only when its estimated size is under ``limit``.
+
+    Larger or unknown sides are left to the regular (adaptive, skew-aware)
+    join, so a dimension that grows with the fleet never overloads executors.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
