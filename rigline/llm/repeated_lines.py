@@ -1,0 +1,93 @@
+"""Removal of passages that repeat across documents, by hashing normalised lines.
+
+Every line is normalised (letters and digits only, lower case) and hashed.  Of
+equal lines anywhere in the corpus the earliest one stays, by doc_id and place.
+Later ones are removed where they stand in a passage of repeated lines that is
+long enough; single short lines that texts share by chance are left alone.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rigline.llm.shared import id_or_null, plain_id, stored
+
+WORD = re.compile(r"[^\W_]+")
+LINES = "doc_id long, line int, digest binary"
+
+
+def line_digests(text: str) -> list[tuple[int, bytes]]:
+    """Number and digest of each line that has a word."""
+    words = (WORD.findall(line.lower()) for line in text.split("\n"))
+    return [(i, xxhash.xxh3_128_digest(" ".join(w))) for i, w in enumerate(words) if w]
+
+
+def cut_repeats(text: str, repeated: set[int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` without its passages of repeated lines, and their (start, end) places in it.
+
+    A passage is a run of repeated lines, wordless ones between them included,
+    of at least ``min_words`` words.
+    """
+    spans, kept = [], []
+    start, end, n, position, copied = 0, 0, 0, 0, 0
+    lines = text.split("\n")
+    for i, line in enumerate([*lines, ""]):
+        words = len(WORD.findall(line)) if i < len(lines) else 1
+        if i < len(lines) and i in repeated:
+            start = start if n else position
+            end, n = position + len(line) + 1, n + words
+        elif words:
+            if n and n >= min_words:
+                kept.append(text[copied:start])
+                copied = min(end, len(text))
+                spans.append((start, copied))
+            n = 0
+        position += len(line) + 1
+    return "".join([*kept, text[copied:]]), spans
+
+
+def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Cut repeated passages of ``min_words`` words or more out of ``docs`` (doc_id, text).
+
+    Returns per document doc_id, text as it remains and removed, the list of
+    (start, end) places of the cut passages in the original text, in code
+    points.  Null texts stay null; a null doc_id comes before all others.  Rows
+    that repeat a doc_id are told apart by nothing, so the same lines go from each.
+    """
+    texts = docs.select(plain_id("doc_id"), "text")
+
+    def digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in frames:
+            out = [(d, *line) for d, text in zip(rows.doc_id, rows.text, strict=True) for line in line_digests(text)]
+            yield pd.DataFrame(out, columns=["doc_id", "line", "digest"])
+
+    lines = stored(texts.filter("text is not null").mapInPandas(digest, LINES), "line-digests")
+    place = F.struct("doc_id", "line")
+    repeated = stored(
+        lines.groupBy("digest").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).filter("earliest < latest"),
+        "repeated-lines",
+    )
+    later = (
+        lines.join(repeated.select("digest", "earliest"), "digest")
+        .filter(place > F.col("earliest"))
+        .groupBy("doc_id")
+        .agg(F.collect_set("line").alias("later"))
+    )
+
+    @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
+    def cut(text: pd.Series, later: pd.Series) -> pd.DataFrame:
+        out = [
+            (t, []) if t is None or lines is None else cut_repeats(t, set(lines.tolist()), min_words)
+            for t, lines in zip(text, later, strict=True)
+        ]
+        return pd.DataFrame(
+            {"text": [t for t, _ in out], "removed": [[{"start": a, "end": b} for a, b in spans] for _, spans in out]}
+        )
+
+    return texts.join(later, "doc_id", "left").select(id_or_null("doc_id"), cut("text", "later").alias("cut")).select("doc_id", "cut.*")
