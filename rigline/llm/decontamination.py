@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigline.llm.shared import stored, window_hashes
+from rigline.llm.shared import stored, with_window_hashes
 
 # Units that may follow a number.
 UNITS = (
@@ -29,26 +29,25 @@ def raw_words(text: Column) -> Column:
     return F.array_remove(F.split(named, r"(?:[^\p{L}0-9^.,]|[.,](?![0-9])|(?<![0-9])[.,])+"), "")
 
 
-def template(words: Column) -> Column:
-    """Typed placeholders for numbers, names and units, other words in lower case."""
-    kinds = F.transform(
-        words,
-        lambda w: F.when(F.substring(w, 1, 1).between("0", "9"), F.lit(NUMBER)).when(w.startswith("^"), F.lit(NAME)).otherwise(F.lower(w)),
-    )
-    before = F.concat(F.array(F.lit("")), kinds)
-    units = F.array(*[F.lit(u) for u in UNITS.split()])
-    return F.filter(
-        F.zip_with(kinds, before, lambda w, b: F.when((b == NUMBER) & F.array_contains(units, w), F.lit(UNIT)).otherwise(w)),
-        lambda w: w.isNotNull(),
-    )
-
-
 def _templates(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(key, raw_words(F.col("text")).alias("words")).select(key, "words", template(F.col("words")).alias("template"))
+    """Add ``words``, their ``template`` (placeholders for numbers, names and units, others in lower case) and its ``windows``."""
+    kind = lambda w: F.when(F.substring(w, 1, 1).between("0", "9"), NUMBER).when(w.startswith("^"), NAME).otherwise(F.lower(w))
+    unit = lambda w, before: F.when((before == NUMBER) & w.isin(UNITS.split()), UNIT).otherwise(w)
+    rows = (
+        rows.select(key, raw_words(F.col("text")).alias("words"))
+        .withColumn("template", F.transform("words", kind))
+        .withColumn("template", F.zip_with("template", F.concat(F.array(F.lit("")), F.slice("template", F.lit(1), F.greatest(F.size("template") - 1, F.lit(0)))), unit))
+    )
+    return with_window_hashes(rows, "template", "windows")
 
 
 def _windows(rows: DataFrame, key: str) -> DataFrame:
-    return _templates(rows, key).select(key, F.posexplode(window_hashes(F.col("template"), 3)).alias("place", "window"))
+    """One row per window: the columns of ``_templates``, ``place`` and ``window``.
+
+    The outer form of the generator keeps Spark from adding a filter on the
+    array's size, for which it would compute the hashes again.
+    """
+    return _templates(rows, key).select("*", F.posexplode_outer("windows").alias("place", "window")).filter("window is not null")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -59,7 +58,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     document, at least ``min_share``) and changed (values that differ).  Items
     of fewer than 8 words and null texts match nothing; repeated rows count once.
     """
-    items = stored(_windows(benchmark.dropDuplicates(["item_id"]), "item_id"), "benchmark-windows")
+    items = stored(_windows(benchmark.dropDuplicates(["item_id"]), "item_id").select("item_id", "place", "window"), "benchmark-windows")
     totals = items.groupBy("item_id").agg(F.count("*").alias("windows"))
     known = items.select("window", "item_id", "place")
     found = (
@@ -93,8 +92,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
 
 def _slots(rows: DataFrame, key: str) -> DataFrame:
     """Values behind the placeholders of each window: ``nth`` word of ``window`` and its lower-case ``value``."""
-    hashed = _templates(rows, key).select("*", F.posexplode(window_hashes(F.col("template"), 3)).alias("place", "window"))
-    parts = hashed.select(
+    parts = _windows(rows, key).select(
         key,
         "window",
         F.posexplode(

@@ -76,13 +76,14 @@ def numbered_within(df: DataFrame, group: list[str], order: list[str], name: str
     )
 
 
-def window_hashes(words: Column, power: int) -> Column:
-    """64-bit hashes of all windows of ``2 ** power`` consecutive words; empty for shorter texts.
+def with_window_hashes(rows: DataFrame, words: str, name: str, power: int = 3) -> DataFrame:
+    """Add ``name``: 64-bit hashes of all windows of ``2 ** power`` consecutive ``words``; empty for shorter texts.
 
-    Hashes of neighbouring windows are combined pairwise, doubling their length each time.
+    Hashes of neighbouring windows are combined pairwise, doubling their
+    length each time.  Every step is a column of its own: an expression that
+    holds another one twice would also compute it twice.
     """
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    rows = rows.withColumn(name, F.transform(words, lambda w: F.xxhash64(w)))
     for step in range(power):
-        rest = F.slice(hashes, F.lit(1 + 2**step), F.greatest(F.size(hashes), F.lit(0)))
-        hashes = F.zip_with(hashes, rest, lambda a, b: F.when(b.isNotNull() & a.isNotNull(), F.xxhash64(a, b)))
-    return F.array_compact(hashes)
+        rows = rows.withColumn(name, F.zip_with(name, F.slice(name, 1 + 2**step, 1 << 30), lambda a, b: F.xxhash64(a, b)))
+    return rows.withColumn(name, F.slice(name, F.lit(1), F.greatest(F.size(name) - (2**power - 1), F.lit(0))))

@@ -8,24 +8,27 @@ one bad page.  Documents of a host that mostly fails are rejected as well.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigline.llm.shared import stored, window_hashes
+from rigline.llm.shared import stored, with_window_hashes
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
 
-def repeat_words(hashes: Column) -> Column:
-    """Words that lie in 8-word windows found twice or more, from the hashes of all windows in order."""
-    placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    rest = F.slice(placed, F.lit(2), F.greatest(F.size(hashes), F.lit(0)))
-    twins = F.flatten(F.zip_with(placed, rest, lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array())))
-    starts = F.array_sort(F.array_distinct(twins))
-    following = F.slice(starts, F.lit(2), F.greatest(F.size(hashes), F.lit(0)))
-    steps = F.zip_with(starts, following, lambda a, b: F.least(F.lit(8), F.coalesce(b - a, F.lit(8))))
-    return F.aggregate(steps, F.lit(0), lambda total, n: total + n)
+def with_repeat_words(rows: DataFrame, windows: str, name: str) -> DataFrame:
+    """Add ``name``: how many words lie in 8-word windows found twice or more, from the hashes of all ``windows``.
+
+    Equal hashes are neighbours once sorted.  Only texts with a repeated window are sorted.
+    """
+    repeated = F.size(F.array_distinct(windows)) < F.size(windows)
+    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    rows = rows.withColumn(name, F.when(repeated, placed))
+    twins = F.zip_with(name, F.slice(name, 2, 1 << 30), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array()))
+    rows = rows.withColumn(name, F.array_sort(F.array_distinct(F.flatten(twins))))
+    steps = F.zip_with(name, F.slice(name, 2, 1 << 30), lambda a, b: F.least(F.lit(8), F.coalesce(b - a, F.lit(8))))
+    return rows.withColumn(name, F.coalesce(F.aggregate(steps, F.lit(0), lambda total, n: total + n), F.lit(0)).cast("long"))
 
 
 def text_features(docs: DataFrame) -> DataFrame:
@@ -35,30 +38,24 @@ def text_features(docs: DataFrame) -> DataFrame:
     with a word that equal an earlier line; n_repeat_words.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_replace(line, SPACE, "") != "")
-    return (
-        docs.select("doc_id", "source", text.alias("text"))
-        .select(
-            "doc_id",
-            "source",
-            F.array_remove(F.split("text", SPACE), "").alias("words"),
-            F.length(F.regexp_replace("text", SPACE, "")).alias("word_chars"),
-            (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).alias("n_symbols"),
-            lines.alias("lines"),
-        )
-        .select("*", window_hashes(F.col("words"), 3).alias("windows"))
-        .select(
-            "doc_id",
-            "source",
-            F.size("words").cast("long").alias("n_words"),
-            F.col("word_chars").cast("long"),
-            F.col("n_symbols").cast("long"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0)
-            .otherwise(repeat_words(F.col("windows")))
-            .cast("long")
-            .alias("n_repeat_words"),
-        )
+    lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(F.translate(line, "\t\n\x0b\x0c\r", "     "))) > 0)
+    rows = docs.select("doc_id", "source", text.alias("text")).select(
+        "doc_id",
+        "source",
+        F.array_remove(F.split("text", SPACE), "").alias("words"),
+        F.length(F.regexp_replace("text", SPACE, "")).cast("long").alias("word_chars"),
+        (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        lines.alias("lines"),
+    )
+    rows = with_repeat_words(with_window_hashes(rows, "words", "windows"), "windows", "n_repeat_words")
+    return rows.select(
+        "doc_id",
+        "source",
+        F.size("words").cast("long").alias("n_words"),
+        "word_chars",
+        "n_symbols",
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        "n_repeat_words",
     )
 
 
