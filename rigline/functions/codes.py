@@ -114,7 +114,7 @@ def firmware_release(version: Column) -> Column:
     The version in lower-case hex (at least two digits) with its last two
     digits written '/Y.Z'; null for non-integers and values <= 0.
     """
-    v = F.when(version.rlike("^[0-9]{1,18}$"), version.cast("bigint"))
+    v = F.when(version.rlike("^[0-9]+$"), F.regexp_replace(version, "^0+(?=.)", "").try_cast("bigint"))
     h = lower_hex(v)
     parts = "^(.*)(.)(.)$"
     text = F.concat(

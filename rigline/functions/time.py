@@ -15,9 +15,10 @@ def iso_instant(text: Column) -> Column:
     """ISO-8601 text as an instant: 'Z' or a numeric offset is honoured, none means UTC.
 
     Relies on the session time zone being UTC (see ``rigline.session``);
-    unreadable text gives null instead of failing the job.
+    text without a full date and time gives null instead of failing the job or
+    standing for a time of the current day.
     """
-    return F.try_to_timestamp(text)
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
 
 
 def utc_midnight(ts: Column) -> Column:

@@ -35,7 +35,7 @@ def decode_brake_frames(messages: DataFrame) -> DataFrame:
     """Decoded braking events, one per accepted frame message (repeats kept)."""
     f = broker.topic(messages, broker.FRAMES_TOPIC).withColumn("j", F.from_json("value", broker.S.BRAKE_FRAME_JSON))
     payload = F.col("j.Payload")
-    f = f.filter(F.col("j").isNotNull() & fr.is_decodable(payload, F.col("j.SoftwareVersion")))
+    f = f.filter(F.col("j").isNotNull() & fr.is_decodable(payload, F.col("j.SoftwareVersion"), F.col("j.UnitIdentifier"), F.col("j.SessionKey")))
     body = fr.frame_body(payload)
 
     def g(i):
@@ -181,10 +181,10 @@ def brake_features(eligible: DataFrame, window: int = WINDOW, chunk: int = CHUNK
     df = eligible.withColumn("speed_begin_corr", F.col("speed_begin") * c).withColumn("speed_end_corr", F.col("speed_end") * c)
     dv = (F.col("speed_end_corr") - F.col("speed_begin_corr")) / 3.6
     df = df.withColumn("distance", F.col("speed_average") * F.col("duration") / 3.6)
-    df = df.withColumn("deceleration", dv / F.col("duration") / 9.81)
+    df = df.withColumn("deceleration", F.try_divide(dv, F.col("duration")) / 9.81)
     df = df.withColumn("slope", F.when(F.col("distance") != 0, F.col("altitude_variation") / F.col("distance")))
     df = df.withColumn("y", -F.col("deceleration") - F.col("slope"))
-    df = df.withColumn("retarder_share", F.col("retarder") / F.col("duration"))
+    df = df.withColumn("retarder_share", F.try_divide("retarder", "duration"))
     df = df.withColumn("load_t", F.col("ebs_load") / 1000)
 
     ch = overlapping_chunks(df.select("vehicle", "seq", "retarder_share"), size=chunk, overlap=window - 1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from rigline.session import broadcast_if_small
+from rigline.session import materialize
 
 MISSING_ZONE = "without-gmt"
 
@@ -41,14 +41,14 @@ def live_zones(zones: DataFrame) -> DataFrame:
 def with_zone(df: DataFrame, zones: DataFrame, spark: SparkSession) -> DataFrame:
     """Adds ``zone`` (as stored, or 'without-gmt') and ``tz`` (a valid id, UTC if none)."""
     valid = region_zone_ids(spark)
-    z = live_zones(zones).join(broadcast_if_small(valid), F.col("zone") == F.col("zone_id"), "left")
+    z = live_zones(zones).join(valid, F.col("zone") == F.col("zone_id"), "left")
     z = z.select(
         "vehicle",
         F.when(F.col("zone_id").isNotNull(), F.col("zone")).otherwise(F.lit(MISSING_ZONE)).alias("zone"),
         F.coalesce(F.col("zone_id"), F.lit("UTC")).alias("tz"),
     )
     return (
-        df.join(broadcast_if_small(z), "vehicle", "left")
+        df.join(z, "vehicle", "left")
         .withColumn("zone", F.coalesce(F.col("zone"), F.lit(MISSING_ZONE)))
         .withColumn("tz", F.coalesce(F.col("tz"), F.lit("UTC")))
     )
@@ -90,7 +90,7 @@ def entitled_vehicles(entitlements: DataFrame, versions: DataFrame) -> DataFrame
 def holders(entitlements: DataFrame, feature: str, prefix: bool = False) -> DataFrame:
     """Distinct vehicles holding a feature, by exact name or by prefix."""
     cond = F.col("feature").startswith(feature) if prefix else F.col("feature") == F.lit(feature)
-    return broadcast_if_small(entitlements.filter(cond).select("vehicle").distinct())
+    return entitlements.filter(cond).select("vehicle").distinct()
 
 
 def speed_limits(policies: DataFrame) -> DataFrame:
@@ -154,31 +154,23 @@ def device_directory(equipment: DataFrame, domains=(1, 2), installed_only: bool
 def customer_ancestors(spark: SparkSession, tree: DataFrame, extra_customers: DataFrame | None = None) -> DataFrame:
     """(customer, ancestor) pairs, each customer paired with itself and every ancestor.
 
-    Walks parent pointers with a recursive CTE; a parent missing from the tree
-    ends the chain and a repeated customer stops a cycle.
+    Pairs are joined with themselves until none is new, so each round doubles
+    the levels covered and a tree of any depth takes few rounds.  A parent
+    missing from the tree ends the chain; customers in a cycle are ancestors of
+    each other.
     """
     seeds = tree.select("customer")
     if extra_customers is not None:
         seeds = seeds.unionByName(extra_customers.select("customer"))
-    seeds = seeds.distinct()
-    edges = tree.filter(F.col("parent").isNotNull()).select("customer", "parent")
-    return spark.sql(
-        """
-        WITH RECURSIVE up(customer, ancestor, path) AS (
-          SELECT customer, customer, array(customer) FROM {seeds}
-          UNION ALL
-          SELECT u.customer, e.parent, array_append(u.path, e.parent)
-          FROM up u
-          JOIN {edges} e ON e.customer = u.ancestor
-          JOIN {known} k ON k.customer = e.parent
-          WHERE NOT array_contains(u.path, e.parent)
-        )
-        SELECT DISTINCT customer, ancestor FROM up
-        """,
-        seeds=seeds,
-        edges=edges,
-        known=tree.select("customer"),
-    )
+    known = tree.select(F.col("customer").alias("parent")).distinct()
+    parents = tree.join(known, "parent").select("customer", F.col("parent").alias("ancestor"))
+    pairs = materialize(seeds.distinct().select("customer", F.col("customer").alias("ancestor")).union(parents).distinct(), always=True)
+    found, before = pairs.count(), -1
+    while found != before:
+        higher = pairs.select(F.col("customer").alias("ancestor"), F.col("ancestor").alias("higher"))
+        pairs = materialize(pairs.join(higher, "ancestor").select("customer", F.col("higher").alias("ancestor")).distinct(), always=True)
+        found, before = pairs.count(), found
+    return pairs
 
 
 def customer_vehicles(spark: SparkSession, tree: DataFrame, equipment: DataFrame) -> DataFrame:
@@ -223,5 +215,5 @@ def exclude_covered(positions: DataFrame, equipment: DataFrame, last_seen: DataF
     devices = installed_equipment(equipment, domains).select(
         "vehicle", ro_name(F.col("model"), F.col("serial")).alias("ro_name")
     )
-    tagged = positions.join(broadcast_if_small(devices), "vehicle").join(broadcast_if_small(last_seen), "ro_name", "left")
+    tagged = positions.join(devices, "vehicle").join(last_seen, "ro_name", "left")
     return tagged.filter(F.col("last_seen").isNull() | (F.col("position_ts") > F.col("last_seen"))).drop("last_seen")

@@ -32,14 +32,19 @@ def in_window(ts: Column, start, end, closed_start: bool = False) -> Column:
 
 
 def partner_positions(positions: DataFrame, directory: DataFrame, last_seen: DataFrame, start, end) -> DataFrame:
-    """Distinct positions of the partner's devices in (start, end] not yet covered by the second feed.
+    """Positions of the partner's devices in (start, end] not yet covered by the second feed, one per vehicle and time.
 
+    Of several messages for one position the first to arrive stands for it;
+    ties are settled by a hash of the whole message, so reruns agree.
     The scan filter is on ``position_time`` so it reaches the Parquet reader.
     """
     lo = F.unix_micros(F.lit(start).cast("timestamp")) / 1e6
     hi = F.unix_micros(F.lit(end).cast("timestamp")) / 1e6
-    p = positions.filter((F.col("position_time") > lo) & (F.col("position_time") <= hi)).drop("received_at").distinct()
-    p = pos.with_position_ts(p)
+    p = positions.filter((F.col("position_time") > lo) & (F.col("position_time") <= hi))
+    p = p.join(directory.select("vehicle").distinct(), "vehicle", "left_semi")
+    message = F.struct(*p.columns)
+    first = F.min_by(message, F.struct("received_at", F.xxhash64(*p.columns))).alias("m")
+    p = pos.with_position_ts(p.groupBy("vehicle", "position_time").agg(first).select("m.*").drop("received_at"))
     tagged = p.join(directory.drop("customer"), "vehicle")
     seen = last_seen.withColumnRenamed("last_seen", "_seen")
     tagged = tagged.join(seen, "ro_name", "left")
@@ -157,9 +162,12 @@ def monitoring_documents(positions: DataFrame, directory: DataFrame, last_seen:
     t = F.get(F.col("tpm"), 0)["content"]
     power = F.array(
         F.struct(F.lit("MAIN").alias("PowerType"), d["content"]["vehicle_voltage"].alias("Voltage"),
-                 F.when(d["content"]["power_source"], 1).otherwise(0).alias("Active")),
+                 F.when(d["content"]["power_source"], 1).otherwise(0).alias("Active"),
+                 F.lit(None).cast("int").alias("ChargePercent"), F.lit(None).cast("int").alias("ChargeState")),
         F.struct(F.lit("BATTERY").alias("PowerType"), d["content"]["battery_voltage"].alias("Voltage"),
-                 codes.battery_percent(d["content"]["battery_charge_level"], "monitoring").alias("Active")),
+                 F.when(~d["content"]["power_source"], 1).otherwise(0).alias("Active"),
+                 codes.battery_percent(d["content"]["battery_charge_level"], "monitoring").cast("int").alias("ChargePercent"),
+                 d["content"]["battery_charge_state"].cast("int").alias("ChargeState")),
     )
     docs = p.select(
         "position_ts",

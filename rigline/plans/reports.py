@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigline.functions import codes
+from rigline.operators import bi_tables as bi
 from rigline.operators import dimensions as dim
 from rigline.operators import odometer as odo
 from rigline.operators import reports as rep
@@ -62,7 +64,15 @@ def status_report(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0],
     t = Tables(spark, base)
     directory = dim.device_directory(t.equipment, domains, installed_only=False)
     docs = rep.status_documents(*_trip_tables(t.positions), directory, start, end, trip_mode)
-    return docs.drop("vehicle", "trip_begin_ts")
+    return _uncovered(docs, t).drop("vehicle", "trip_begin_ts")
+
+
+def _uncovered(trips: DataFrame, t: Tables) -> DataFrame:
+    """Trips that begin after their device's last heartbeat on the second feed, with the firmware's release text."""
+    seen = dim.heartbeat_last_seen(broker.heartbeats(t.broker_messages)).withColumnRenamed("ro_name", "ROName")
+    fresh = F.col("last_seen").isNull() | (F.col("trip_begin_ts") > F.col("last_seen"))
+    release = codes.firmware_release(F.col("RORelease").cast("string"))
+    return trips.join(seen, "ROName", "left").filter(fresh).select(*trips.columns).withColumn("RORelease", release)
 
 
 def intervention_report(spark: SparkSession, base: str, start: str = INTERVENTION_WINDOW[0],
@@ -90,44 +100,26 @@ def bi_index(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end:
     return docs
 
 
-def bi_index_slots(index_rows: DataFrame) -> DataFrame:
-    """Distinct (device, time, slot) rows of the index export's asset slots."""
-    return index_rows.select("ROName", "EvtDateTime", F.explode_outer("WSNVIDList").alias("s")).select(
-        "ROName", "EvtDateTime", "s.*"
-    ).distinct()
-
-
 def bi_monitoring(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
                   product: str = BI_PRODUCT) -> DataFrame:
     """Scalar table of the monitoring export for devices of a product."""
     t = Tables(spark, base)
     seen = dim.heartbeat_last_seen(broker.heartbeats(t.broker_messages))
     docs = rep.monitoring_documents(t.positions, _product_directory(t, product), seen, start, end)
-    return bi_monitoring_tables(docs)["scalars"]
-
-
-def bi_monitoring_tables(docs: DataFrame) -> dict[str, DataFrame]:
-    """The four flat tables of the monitoring export: scalars, wireless sensors, tyres, reefer."""
-    key = ["ROName", "EvtDateTime"]
     nested = {"TPMSList", "WSNVIDList", "WSNTesList", "WSNDosList", "ReeferCompartmentList", "PowerSourceList",
               "ReeferDigitalInputsList", "ReeferToNextMaintenanceList"}
-    scalars = docs.select(*[c for c in docs.columns if c not in nested], "GNSS.*", "EBS.*", "TPMSRcu.*").drop(
-        "GNSS", "EBS", "TPMSRcu"
-    ).distinct()
-    wsn = docs.select(*key, F.explode_outer("WSNVIDList").alias("v")).select(*key, "v.*").distinct()
-    tyres = docs.select(*key, F.explode("TPMSList").alias("t")).select(*key, "t.*").distinct()
-    reefer = docs.select(*key, F.explode("ReeferCompartmentList").alias("c")).select(*key, "c.*").distinct()
-    return {"scalars": scalars, "wsn": wsn, "tyres": tyres, "reefer": reefer}
+    scalars = docs.select(*[c for c in docs.columns if c not in nested], "GNSS.*", "EBS.*", "TPMSRcu.*")
+    return scalars.drop("GNSS", "EBS", "TPMSRcu").distinct()
 
 
 def bi_status(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
               product: str = BI_PRODUCT) -> DataFrame:
-    """Status export as flat trip rows (window closed at both ends) for devices of a product."""
+    """Status export as one row per trip (window closed at both ends) for devices of a product, with its tyre, probe and asset statistics."""
     t = Tables(spark, base)
     summary, brake_power, elevation, tyre_stats, temps, assets = _trip_tables(t.positions)
     docs = rep.status_documents(summary, brake_power, elevation, tyre_stats, temps, assets,
                                 _product_directory(t, product), start, end, closed_start=True)
-    return docs.drop("TPMSStatusList", "TPMSRcuList", "WSNTesStatusList", "WSNVIDStatusList")
+    return _uncovered(docs, t)
 
 
 def write_alerts_report(spark: SparkSession, base: str, out: str, partner_id: int = 11,
@@ -150,14 +142,46 @@ def write_partner_reports(spark: SparkSession, base: str, out: str, gzip: bool =
 
 def write_bi_exports(spark: SparkSession, base: str, out: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
                      product: str = BI_PRODUCT) -> None:
-    """Write the flat BI tables (index rows and asset slots, the four monitoring tables, status rows)
+    """Write the BI tables (index rows and asset slots, the four monitoring tables, status rows)
     into the new folder ``out``."""
-    index_rows = bi_index(spark, base, start, end, product)
-    sinks.write_table(index_rows.drop("WSNVIDList"), f"{out}/index", mode="errorifexists")
-    sinks.write_table(bi_index_slots(index_rows), f"{out}/index_slots", mode="errorifexists")
+    tables = {
+        "index": bi_index(spark, base, start, end, product).drop("WSNVIDList"),
+        "index_slots": bi_index_slots(spark, base, product),
+        "monitoring": bi_monitoring(spark, base, start, end, product),
+        "monitoring_tyres": bi_monitoring_tyres(spark, base, product),
+        "monitoring_sensors": bi_monitoring_sensors(spark, base, product),
+        "monitoring_reefer": bi_monitoring_reefer(spark, base, product),
+        "status": bi_status(spark, base, start, end, product),
+    }
+    for name, table in tables.items():
+        sinks.write_table(table, f"{out}/{name}", mode="errorifexists")
+
+
+def _product_positions(spark: SparkSession, base: str, product: str) -> DataFrame:
     t = Tables(spark, base)
-    seen = dim.heartbeat_last_seen(broker.heartbeats(t.broker_messages))
-    docs = rep.monitoring_documents(t.positions, _product_directory(t, product), seen, start, end)
-    for name, table in bi_monitoring_tables(docs).items():
-        sinks.write_table(table, f"{out}/monitoring_{name}", mode="errorifexists")
-    sinks.write_table(bi_status(spark, base, start, end, product), f"{out}/status", mode="errorifexists")
+    return bi.product_positions(t.positions, t.equipment, product)
+
+
+def bi_index_slots(spark: SparkSession, base: str, product: str = BI_PRODUCT) -> DataFrame:
+    """Coupled-asset slots of the BI index export."""
+    return bi.asset_slots(_product_positions(spark, base, product))
+
+
+def bi_monitoring_tyres(spark: SparkSession, base: str, product: str = BI_PRODUCT) -> DataFrame:
+    """Valid tyre readings of the BI monitoring export."""
+    return bi.tyre_readings(_product_positions(spark, base, product))
+
+
+def bi_monitoring_sensors(spark: SparkSession, base: str, product: str = BI_PRODUCT) -> DataFrame:
+    """Wireless sensors of the BI monitoring export."""
+    return bi.wireless_sensors(_product_positions(spark, base, product))
+
+
+def bi_monitoring_reefer(spark: SparkSession, base: str, product: str = BI_PRODUCT) -> DataFrame:
+    """Refrigeration units of the BI monitoring export."""
+    return bi.refrigeration(_product_positions(spark, base, product))
+
+
+def power_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Main supply and battery of every position."""
+    return bi.power_sources(Tables(spark, base).positions)

@@ -13,7 +13,7 @@ from rigline.streaming import jobs
 def stream_tyre_readings(spark: SparkSession, base: str) -> DataFrame:
     """The tyre-reading stream over the whole broker table; result read back from its target."""
     out = jobs.run_to_completion(spark, "tyre-readings", jobs.start_tyre_readings, base)
-    return spark.read.parquet(out)
+    return jobs.tyre_readings(spark, out)
 
 
 def stream_position_facts(spark: SparkSession, base: str) -> DataFrame:

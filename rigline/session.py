@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -9,6 +11,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Dimension sides are broadcast when their measured size allows it.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Windows and aggregates must be partitioned on all their keys, so a
     # partitioning on a hot vehicle alone is never reused for (vehicle, day).
@@ -48,37 +52,17 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
-def materialize(df):
+def materialize(df, always: bool = False):
     """Cut lineage of a result read several times: a reliable checkpoint in the shared folder.
 
     Without a configured checkpoint folder the DataFrame is returned as is
-    (and recomputed by each reader).
+    (and recomputed by each reader), unless ``always`` is set: a local session
+    then uses a temporary folder.
     """
     spark = df.sparkSession
+    if always and spark.sparkContext.master.startswith("local["):
+        checkpoint_dir(spark, tempfile.mkdtemp(prefix="rigline-"))
     if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         checkpoint_dir(spark)
         return df.checkpoint(eager=True)
     return df
-
-
-# Largest estimated size of a side that is broadcast explicitly.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df) -> int:
-    """The optimizer's size estimate of ``df`` (no job is run; unknown sizes are very large)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
-
-
-def broadcast_if_small(df, limit: int = BROADCAST_LIMIT_BYTES):
-    """Mark ``df`` for broadcast only when its estimated size is under ``limit``.
-
-    Larger or unknown sides are left to the regular (adaptive, skew-aware)
-    join, so a dimension that grows with the fleet never overloads executors.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if estimated_bytes(df) <= limit else df

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from rigline import schemas as S
 from rigline.sources import broker
 
-# Partition padding around a time window: local dates can differ from UTC by a
-# day, and late arrivals are looked for up to five days back.
-EVENT_PAD_DAYS = (1, 1)
-ARRIVAL_PAD_DAYS = (5, 1)
+# Partition padding around a window of event times: local dates can differ from UTC by a day.
+EVENT_PAD_DAYS = 1
 
 
 def read_positions_json(spark: SparkSession, paths) -> DataFrame:
@@ -43,19 +41,18 @@ def stream_positions_json(spark: SparkSession, folder: str) -> DataFrame:
 def scan_window(lake: DataFrame, start, end, by: str = "event", include_start: bool = False) -> DataFrame:
     """Lake rows in the window (start, end] by event time or arrival time.
 
-    Adds a padded ``local_date`` bound so the scan prunes partitions before
-    the exact time filter runs.
+    Windows of event time add a padded ``local_date`` bound, so that the scan
+    prunes partitions.  Messages can arrive any number of days late, so windows
+    of arrival time filter on that column alone.
     """
     lo = F.lit(start).cast("timestamp")
     hi = F.lit(end).cast("timestamp")
     if by == "event":
-        pad, col = EVENT_PAD_DAYS, F.col("position_ts")
+        col = F.col("position_ts")
+        date = F.col("local_date")
+        lake = lake.filter(date.between(F.date_sub(F.to_date(lo), EVENT_PAD_DAYS), F.date_add(F.to_date(hi), EVENT_PAD_DAYS)))
     elif by == "arrival":
-        pad, col = ARRIVAL_PAD_DAYS, F.col("received_at")
+        col = F.col("received_at")
     else:
         raise ValueError(f"unknown window basis {by!r}")
-    bounds = (F.col("local_date") >= F.date_sub(F.to_date(lo), pad[0])) & (
-        F.col("local_date") <= F.date_add(F.to_date(hi), pad[1])
-    )
-    exact = ((col >= lo) if include_start else (col > lo)) & (col <= hi)
-    return lake.filter(bounds & exact)
+    return lake.filter(((col >= lo) if include_start else (col > lo)) & (col <= hi))

@@ -7,7 +7,6 @@ read, so a failed or repeated run leaves a readable state behind.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +83,7 @@ def _read_versions(spark: SparkSession, base: str, fmt: str, column: str = SNAPS
     if not committed:
         return None
     paths = [f"{base.rstrip('/')}/{column}={n}" for n in committed]
-    try:
-        return spark.read.format(fmt).option("basePath", base).load(paths)
-    except AnalysisException:
-        return None
+    return spark.read.format(fmt).option("basePath", base).load(paths)
 
 
 def latest_snapshot(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
@@ -95,10 +91,7 @@ def latest_snapshot(spark: SparkSession, base: str, fmt: str = "parquet") -> Dat
     committed = [n for n, ok in _numbered_dirs(spark, base, SNAPSHOT_COLUMN) if ok]
     if not committed:
         return None
-    try:
-        return spark.read.format(fmt).load(f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={committed[-1]}")
-    except AnalysisException:
-        return None
+    return spark.read.format(fmt).load(f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={committed[-1]}")
 
 
 def write_snapshot(spark: SparkSession, state: DataFrame, base: str, fmt: str = "parquet") -> int:
@@ -168,9 +161,9 @@ def read_merged(spark: SparkSession, log_base: str, snapshot_base: str, merge, f
 
 
 def write_lake(positions: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
-    """Append landed positions partitioned by local date and zone label."""
+    """Append landed positions partitioned by local date and zone label; a busy date and zone is split over tasks."""
     (
-        positions.repartition("local_date", "zone_label")
+        positions.hint("rebalance", "local_date", "zone_label")
         .write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("local_date", "zone_label")

@@ -47,15 +47,19 @@ def start_heartbeats(spark: SparkSession, stream: DataFrame, out: str, checkpoin
     return _trigger(w, available_now, HEARTBEAT_TRIGGER).start()
 
 
-def tyre_reading_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Insert the batch's first delivery of each reading key unless the key is stored already."""
-    readings = tyres.first_reading(tyres.stream_readings(broker.full_positions(batch))).drop("arrival")
-    sinks.append_new(spark, readings, target, tyres.READING_KEY)
+def tyre_reading_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: int = 0) -> None:
+    """Log the batch's first delivery of each reading key with its arrival; a batch that runs again adds nothing."""
+    sinks.write_batch(tyres.first_reading(tyres.stream_readings(broker.full_positions(batch))), target, batch_id)
+
+
+def tyre_readings(spark: SparkSession, target: str) -> DataFrame:
+    """The earliest delivery of each reading key over all batches, in whatever order their files came."""
+    return tyres.first_reading(sinks.read_log(spark, target)).drop("arrival")
 
 
 def start_tyre_readings(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, available_now: bool = False):
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _id: tyre_reading_batch(spark, df, target)
+        lambda df, batch_id: tyre_reading_batch(spark, df, target, batch_id)
     )
     return _trigger(w, available_now, None).start()
 

@@ -79,5 +79,5 @@ def test_bi_exports_write_all_tables(spark, sf01):
 
     out = fresh("bi")
     reports.write_bi_exports(spark, sf01, out)
-    for name in ("index", "index_slots", "monitoring_scalars", "monitoring_wsn", "monitoring_tyres", "monitoring_reefer", "status"):
-        spark.read.parquet(f"{out}/{name}").count()
+    for name in ("index", "index_slots", "monitoring", "monitoring_tyres", "monitoring_sensors", "monitoring_reefer", "status"):
+        assert spark.read.parquet(f"{out}/{name}").count() > 0, name

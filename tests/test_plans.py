@@ -70,14 +70,3 @@ def test_hot_vehicles_split_by_a_second_key(spark, sf01, job, keys):
 
     pattern = r"hashpartitioning\(" + r"#\d+L?, ".join(keys) + r"#\d+L?,"
     assert re.search(pattern, plan_text(job(spark, sf01)))
-
-
-def test_small_dimensions_are_broadcast_by_size(spark, sf01):
-    import os
-
-    from rigline.session import broadcast_if_small, estimated_bytes
-
-    ent = spark.read.parquet(os.path.join(sf01, "entitlements.parquet"))
-    assert estimated_bytes(ent) < 1 << 20
-    assert "broadcast" in plan_text(spark.range(10).join(broadcast_if_small(ent.selectExpr("vehicle AS id")), "id")).lower()
-    assert broadcast_if_small(ent, limit=1) is ent

@@ -22,6 +22,29 @@ def test_alert_export_high_water_mark(spark, sf01):
     assert mark.high_water_mark is not None
 
 
+def test_covered_trips_are_left_out(spark):
+    """Made-up trips of one device on either side of its last heartbeat, and one of a device without any."""
+    from types import SimpleNamespace
+
+    trips = spark.sql(
+        "SELECT * FROM VALUES ('RO1', timestamp'2024-03-05 10:00:00', 16843010), ('RO1', timestamp'2024-03-05 12:00:00', 16843010),"
+        " ('RO2', timestamp'2024-03-05 10:00:00', null) AS t(ROName, trip_begin_ts, RORelease)"
+    )
+    beat = '{"ROName": "RO1", "EvtDateTime": "2024-03-05T10:00:00Z"}'
+    messages = spark.createDataFrame(
+        [(1, "device-heartbeats", 0, 1, None, beat)],
+        "message_id long, topic string, kafka_partition int, kafka_offset long, message_key string, value string",
+    ).selectExpr("*", "timestamp'2024-03-05 10:00:01' AS broker_time")
+    rows = reports._uncovered(trips, SimpleNamespace(broker_messages=messages)).collect()
+    assert sorted((r.ROName, r.trip_begin_ts.hour, r.RORelease) for r in rows) == [("RO1", 12, "10101/0.2"), ("RO2", 10, None)]
+
+
+def test_one_document_per_position(spark, sf01):
+    for report in (reports.index_report, reports.monitoring_report):
+        docs = report(spark, sf01)
+        assert docs.count() == docs.select("ROName", "EvtDateTime").distinct().count()
+
+
 def test_status_documents_one_per_trip(spark, sf01):
     docs = reports.status_report(spark, sf01)
     assert docs.count() == docs.select("ROName", "GPSStartDateTime").distinct().count()

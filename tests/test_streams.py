@@ -43,11 +43,11 @@ def test_restart_in_small_batches_neither_loses_nor_repeats(spark, sf01):
         stream = broker_file_stream(spark, src, max_files_per_trigger=1)
         q = jobs.start_tyre_readings(spark, stream, target, ckpt, available_now=True)
         q.awaitTermination()
-    got = spark.read.parquet(target)
+    got = jobs.tyre_readings(spark, target)
     expected = tyres.first_reading(tyres.stream_readings(broker.full_positions(messages))).drop("arrival")
     assert got.count() == got.dropDuplicates(tyres.READING_KEY).count()
-    assert got.select(*tyres.READING_KEY).exceptAll(expected.select(*tyres.READING_KEY)).count() == 0
-    assert expected.select(*tyres.READING_KEY).exceptAll(got.select(*tyres.READING_KEY)).count() == 0
+    assert got.exceptAll(expected).count() == 0
+    assert expected.exceptAll(got).count() == 0
 
 
 def test_tyre_snapshot_stream_publishes_every_snapshot(spark, sf01):
