@@ -51,6 +51,7 @@ class Encoder:
             and settings["model"]["type"] == "BPE"
         )
         self.known: dict[str, bytes] = {}
+        self.numbers = [pack("<I", i) for i in range(max(settings["model"]["vocab"].values()) + 1)] if self.by_word else []
         self.marks = {m: self._ids(m).tobytes() for m in ("", ".", ",")}
         # Byte-level vocabularies write the 68 bytes that don't print as the characters from U+0100 on.
         printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -62,15 +63,17 @@ class Encoder:
 
     def _learn(self, units: list[str]) -> None:
         """Encode new words: plain ones by the model alone, which is quicker, the others in full."""
-        split, letters, known, marks = self.tokenizer.model.tokenize, self.letters, self.known, self.marks
+        split, match, numbers = self.tokenizer.model.tokenize, PLAIN_WORD.fullmatch, self.numbers
+        letters, known, marks, blank = self.letters, self.known, self.marks, self.letters[32]
         rest = []
         for unit in units:
-            if plain := PLAIN_WORD.fullmatch(unit):
+            if plain := match(unit):
                 word, mark = plain.groups()
                 if not mark or word not in known:
-                    ids = [t.id for t in split(word.encode().decode("latin-1").translate(letters))]
-                    known[word] = pack(f"<{len(ids)}I", *ids)
-                known[unit] = known[word] + marks[mark]
+                    shown = blank + word[1:] if word.isascii() else word.encode().decode("latin-1").translate(letters)
+                    known[word] = b"".join([numbers[t.id] for t in split(shown)])
+                if mark:
+                    known[unit] = known[word] + marks[mark]
             else:
                 rest.append(unit)
         for unit, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
