@@ -36,6 +36,22 @@ def latest_arrival(positions: DataFrame, keys=KEY, tiebreak=None) -> DataFrame:
     return _pick(positions, keys, F.max_by, False, order)
 
 
+def copy_order():
+    """Which copy of a position counts among those that arrived last: the one with the greatest readings, nulls lowest."""
+    d = F.col("diag")
+    return F.struct(
+        "odometer",
+        d["header"]["payload_cause"],
+        d["content"]["vehicle_motion"],
+        d["content"]["power_source"],
+        d["content"]["gnss_distance"],
+        d["content"]["can_activity"],
+        "latitude",
+        "longitude",
+        "customer",
+    )
+
+
 def has_payload(name: str):
     """0 when the payload list is non-empty, 1 otherwise (for tie-breaking)."""
     return F.when(F.size(F.col(name)) > 0, F.lit(0)).otherwise(F.lit(1))
@@ -181,33 +197,32 @@ def first_active_slot_id(vid):
 
 
 def coupled_truck(positions: DataFrame, entitlements: DataFrame) -> DataFrame:
-    """Truck coupled to each position from the first wsn payload's asset slots."""
+    """Truck coupled to each position from the first wsn payload's asset slots.
+
+    Copies with different slots give the greatest truck id, then the greatest slot ids.
+    """
     slot0 = dim.holders(entitlements, dim.TRUCK_SLOT0_FEATURE).withColumn("slot0", F.lit(True))
     p = positions.select("vehicle", "position_time", "received_at", F.get(F.col("wsn"), 0).alias("w"))
-    p = p.dropDuplicates(["vehicle", "position_time", "received_at"])
     p = p.join(slot0, "vehicle", "left")
     vid = F.col("w.content.vid")
     zero = F.get(F.filter(vid, lambda x: (x["index"] == 0) & active_slot(x)), 0)["id"]
     truck = F.when(F.col("slot0").isNotNull(), F.coalesce(zero, F.lit(0).cast("bigint"))).otherwise(first_active_slot_id(vid))
     ids = F.coalesce(F.transform(_by_index(vid), lambda x: x["id"]), F.array().cast("array<bigint>"))
-    return p.select(
-        "vehicle",
-        epoch_to_ts(F.col("position_time")).alias("position_ts"),
-        "received_at",
-        truck.cast("bigint").alias("truck_id"),
-        ids.alias("slot_ids"),
-    )
+    slots = F.struct(truck.cast("bigint").alias("truck_id"), ids.alias("slot_ids"))
+    best = p.groupBy("vehicle", "position_time", "received_at").agg(F.max(slots).alias("s"))
+    return best.select("vehicle", epoch_to_ts(F.col("position_time")).alias("position_ts"), "received_at", "s.*")
 
 
 def backfill_firmware(positions: DataFrame) -> DataFrame:
-    """Per vehicle the software version of its latest position with a real (>0) one."""
+    """Per vehicle the software version of its latest position with a real (>0) one; the greater number on a tie."""
     sv = F.col("software_version")
-    real = sv.rlike("^[0-9]+$") & (F.regexp_replace(sv, "^0+", "") != "")
+    digits = F.regexp_replace(sv, "^0+", "")
+    real = sv.rlike("^[0-9]+$") & (digits != "")
     vehicles = positions.select("vehicle").distinct()
     latest = (
         positions.filter(real)
         .groupBy("vehicle")
-        .agg(F.max_by(sv, F.struct("position_time", "received_at")).alias("firmware"))
+        .agg(F.max_by(sv, F.struct("position_time", "received_at", F.length(digits), digits, sv)).alias("firmware"))
     )
     return vehicles.join(latest, "vehicle", "left")
 

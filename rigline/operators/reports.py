@@ -228,6 +228,13 @@ def monitoring_documents(positions: DataFrame, directory: DataFrame, last_seen:
     return docs.sortWithinPartitions("position_ts").drop("position_ts")
 
 
+def uncovered_trips(device_trips: DataFrame, last_seen: DataFrame, name: str = "ro_name") -> DataFrame:
+    """Trips that begin after their device's last time on the second feed; a device never seen there keeps all."""
+    seen = last_seen.select(F.col("ro_name").alias(name), "last_seen")
+    fresh = F.col("last_seen").isNull() | (F.col("trip_begin_ts") > F.col("last_seen"))
+    return device_trips.join(seen, name, "left").filter(fresh).select(*device_trips.columns)
+
+
 def status_documents(
     summary: DataFrame,
     brake_power: DataFrame,

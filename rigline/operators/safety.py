@@ -20,15 +20,18 @@ INFRACTION_KEY = ["vehicle", "position_ts", "infraction_type"]
 def infractions(positions: DataFrame, entitlements: DataFrame, policies: DataFrame) -> DataFrame:
     """One row per (position, infraction type) for safety-entitled vehicles with a live limit.
 
-    Uses the earliest-received copy of each position and the vehicle's least
-    live speed limit.  Types are emitted by a single explode over the
+    Uses the earliest-received copy of each position (on a tie the one with
+    braking data, then the lowest values) and the vehicle's least live speed
+    limit.  Types are emitted by a single explode over the
     conditions, so a position is read once whatever the number of types.
     """
     safe = dim.holders(entitlements, dim.SAFETY_FEATURE)
     limits = dim.least_speed_limit(policies)
     p = positions.select("vehicle", "customer", "position_time", "received_at", "speed", "ebs", "wsn")
     p = p.join(safe, "vehicle", "left_semi").join(limits, "vehicle")
-    p = first_arrival(p, prefer=F.struct(has_payload("ebs"), F.col("ebs")))
+    truck_id = first_active_slot_id(F.get(F.col("wsn"), 0)["content"]["vid"])
+    p = p.withColumn("truck_id", truck_id).drop("wsn")
+    p = first_arrival(p, prefer=F.struct(has_payload("ebs"), F.get(F.col("ebs"), 0), "speed", "truck_id", "customer"))
     e = F.get(F.col("ebs"), 0)["content"]
     types = F.filter(
         F.array(
@@ -48,7 +51,7 @@ def infractions(positions: DataFrame, entitlements: DataFrame, policies: DataFra
         F.col("infraction_type").cast("int").alias("infraction_type"),
         "speed",
         "speed_limit",
-        first_active_slot_id(F.get(F.col("wsn"), 0)["content"]["vid"]).alias("truck_id"),
+        "truck_id",
         F.when(lateral, e["lateral_acc_min"]).otherwise(F.lit(0.0)).alias("lateral_min"),
         F.when(lateral, e["lateral_acc_max"]).otherwise(F.lit(0.0)).alias("lateral_max"),
         F.to_date(position_ts).alias("utc_date"),
@@ -84,6 +87,13 @@ def restage_late_days(
     ).distinct()
 
 
+def staged_positions(positions: DataFrame, staged: DataFrame, start, end, lookback_days: int = 5) -> DataFrame:
+    """All columns of the restaged rows; the arrival bounds reach the scan."""
+    back = F.lit(start).cast("timestamp") - F.make_interval(days=F.lit(lookback_days))
+    arrived = positions.filter((F.col("received_at") > back) & (F.col("received_at") <= F.lit(end).cast("timestamp")))
+    return arrived.join(staged, ["vehicle", "position_time", "received_at"], "left_semi")
+
+
 def new_only(candidates: DataFrame, stored: DataFrame | None, key=INFRACTION_KEY) -> DataFrame:
     """Rows of ``candidates`` whose key is not yet stored."""
     if stored is None:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rigline.functions import codes, kernels
 from rigline.functions.time import epoch_to_ts
 from rigline.operators import odometer as odo
-from rigline.operators.positions import latest_arrival
+from rigline.operators.positions import backfill_firmware, copy_order, latest_arrival
 from rigline.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[kernels.__name__])
@@ -57,10 +57,9 @@ def trip_input(positions: DataFrame, per_position_odometer: DataFrame) -> DataFr
         F.when(d["content"]["power_source"], F.lit(1)).otherwise(F.lit(0)).alias("power_source"),
         d["content"]["can_activity"].alias("can_activity"),
         d["content"]["gnss_distance"].alias("gnss_distance"),
+        copy_order().alias("_order"),
     )
-    # Copies tied on arrival time can differ; the struct of their values breaks the tie deterministically.
-    content = F.struct(*[c for c in slim.columns if c not in ("vehicle", "position_time", "received_at")])
-    p = latest_arrival(slim, tiebreak=content).withColumn("position_ts", epoch_to_ts(F.col("position_time")))
+    p = latest_arrival(slim, tiebreak=F.col("_order")).withColumn("position_ts", epoch_to_ts(F.col("position_time")))
     p = p.select(
         "vehicle", "customer", "position_time", "position_ts", "cause", "motion", "power_source", "can_activity",
         "gnss_distance", "latitude", "longitude",
@@ -166,7 +165,8 @@ def trip_summary(episodes: DataFrame, positions: DataFrame | None = None) -> Dat
     """Per trip: bounds, coordinates, mode, end cause, GNSS range, minutes, km and speed.
 
     ``reported_begin`` is midnight for a trip carried in from the previous day
-    (episode 1), the real start otherwise.
+    (episode 1), the real start otherwise.  With ``positions`` each trip also
+    names the newest firmware version that its vehicle reported.
     """
     moving = episodes.filter(F.col("stop_move") == 1)
     agg = moving.groupBy(*TRIP_KEY).agg(
@@ -195,11 +195,8 @@ def trip_summary(episodes: DataFrame, positions: DataFrame | None = None) -> Dat
         "reported_begin_ts", F.when(F.col("episode") == 1, F.col("day").cast("timestamp")).otherwise(F.col("trip_begin_ts"))
     )
     if positions is not None:
-        fw = positions.select("vehicle", epoch_to_ts(F.col("position_time")).alias("position_ts"), "software_version")
-        firm = moving.select("vehicle", "position_ts", *TRIP_KEY[1:]).join(fw, ["vehicle", "position_ts"]).groupBy(*TRIP_KEY).agg(
-            F.max(F.coalesce("software_version", F.lit("0"))).alias("software_version")
-        )
-        out = out.join(firm, TRIP_KEY, "left")
+        firmware = backfill_firmware(positions).withColumnRenamed("firmware", "software_version")
+        out = out.join(firmware, "vehicle", "left")
     return out.drop("day")
 
 

@@ -60,11 +60,28 @@ def tyre_daily(spark: SparkSession, readings: DataFrame, zones: DataFrame) -> Da
     """Per local date, vehicle and customer: least non-zero pressure, greatest non-zero temperature, km."""
     r = dim.with_zone(readings, zones, spark)
     r = r.withColumn("local_date", F.to_date(F.from_utc_timestamp(F.col("position_ts"), F.col("tz"))))
-    return r.groupBy("local_date", "vehicle", "customer").agg(
+    return r.groupBy("local_date", "vehicle", "customer").agg(*_day_measures())
+
+
+def _day_measures() -> list:
+    return [
         F.coalesce(F.min(F.nullif(F.col("pressure"), F.lit(0))), F.lit(0).cast("bigint")).alias("min_pressure"),
         F.coalesce(F.max(F.nullif(F.col("temperature"), F.lit(0.0))), F.lit(0.0)).alias("max_temperature"),
         ((F.max("odometer") - F.min("odometer")) / 10.0).alias("km"),
-    )
+    ]
+
+
+def late_readings(readings: DataFrame, zones: DataFrame, start, end) -> DataFrame:
+    """Readings of restaged rows with their local date; ``is_new`` marks those that arrived in (start, end]."""
+    r = readings.join(dim.live_zones(zones), "vehicle")
+    arrived = (F.col("received_at") > F.lit(start).cast("timestamp")) & (F.col("received_at") <= F.lit(end).cast("timestamp"))
+    local_date = F.to_date(F.from_utc_timestamp(F.col("position_ts"), F.col("zone")))
+    return r.select("*", local_date.alias("local_date"), arrived.alias("is_new")).select("local_date", *readings.columns, "is_new")
+
+
+def late_day_summary(late: DataFrame) -> DataFrame:
+    """Daily summary over old and new readings of restaged days, with the number of new ones."""
+    return late.groupBy("local_date", "vehicle", "customer").agg(*_day_measures(), F.count_if("is_new").alias("new_readings"))
 
 
 def tyre_snapshots(full: DataFrame) -> DataFrame:

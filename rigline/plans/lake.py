@@ -128,7 +128,8 @@ FROM (SELECT DISTINCT vehicle FROM positions) v
 LEFT JOIN (
   SELECT vehicle, software_version AS firmware FROM positions
   WHERE regexp_full_match(software_version, '[0-9]+') AND TRY_CAST(software_version AS HUGEINT) > 0
-  QUALIFY row_number() OVER (PARTITION BY vehicle ORDER BY position_time DESC, received_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY vehicle ORDER BY position_time DESC, received_at DESC,
+    CAST(software_version AS HUGEINT) DESC) = 1
 ) f USING (vehicle)
 """
 
@@ -252,8 +253,7 @@ FROM (SELECT vehicle, position_time, unnest(wsn) AS w, generate_subscripts(wsn,
 
 COUPLED_TRUCK_SQL = f"""
 WITH p AS (
-  SELECT DISTINCT ON (vehicle, position_time, received_at) vehicle, position_time, received_at, wsn[1].content.vid AS vid
-  FROM positions
+  SELECT vehicle, position_time, received_at, wsn[1].content.vid AS vid FROM positions
 )
 SELECT vehicle, {POSITION_TS_SQL} AS position_ts, received_at,
   CASE WHEN vehicle IN (SELECT vehicle FROM entitlements WHERE feature = 'TRUCK_TAG_SLOT0')
@@ -261,4 +261,5 @@ SELECT vehicle, {POSITION_TS_SQL} AS position_ts, received_at,
        ELSE coalesce(list_filter(list_sort(vid), lambda v: v.status = 'active' AND v.id <> 0)[1].id, 0) END AS truck_id,
   coalesce(list_transform(list_sort(vid), lambda v: v.id), CAST([] AS BIGINT[])) AS slot_ids
 FROM p
+QUALIFY row_number() OVER (PARTITION BY vehicle, position_time, received_at ORDER BY truck_id DESC, slot_ids DESC) = 1
 """

@@ -44,8 +44,14 @@ def monitoring_report(spark: SparkSession, base: str, start: str = REPORT_WINDOW
     return rep.monitoring_documents(t.positions, directory, seen, start, end)
 
 
-def _trip_tables(positions: DataFrame):
-    episodes = materialize(trips.segment_trips(positions))
+def _trip_tables(positions: DataFrame, devices: DataFrame, start: str, end: str, closed_start: bool = False):
+    """Summary and statistics of the devices' trips that begin in the window.
+
+    Payloads are read and stored only for the positions of those trips.
+    """
+    positions = positions.join(devices.select("vehicle"), "vehicle", "left_semi")
+    begins = rep.in_window(F.col("trip_begin_ts"), start, end, closed_start)
+    episodes = materialize(trips.segment_trips(positions).filter(begins))
     summary = trips.trip_summary(episodes, positions)
     # Five statistics read the trip positions; materialise them once.
     tp = materialize(ts.trip_positions(episodes, positions))
@@ -63,16 +69,34 @@ def status_report(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0],
                   domains=PARTNER_DOMAINS, trip_mode: str | None = None) -> DataFrame:
     t = Tables(spark, base)
     directory = dim.device_directory(t.equipment, domains, installed_only=False)
-    docs = rep.status_documents(*_trip_tables(t.positions), directory, start, end, trip_mode)
+    docs = rep.status_documents(*_trip_tables(t.positions, directory, start, end), directory, start, end, trip_mode)
     return _uncovered(docs, t).drop("vehicle", "trip_begin_ts")
 
 
 def _uncovered(trips: DataFrame, t: Tables) -> DataFrame:
     """Trips that begin after their device's last heartbeat on the second feed, with the firmware's release text."""
-    seen = dim.heartbeat_last_seen(broker.heartbeats(t.broker_messages)).withColumnRenamed("ro_name", "ROName")
-    fresh = F.col("last_seen").isNull() | (F.col("trip_begin_ts") > F.col("last_seen"))
+    seen = dim.heartbeat_last_seen(broker.heartbeats(t.broker_messages))
     release = codes.firmware_release(F.col("RORelease").cast("string"))
-    return trips.join(seen, "ROName", "left").filter(fresh).select(*trips.columns).withColumn("RORelease", release)
+    return rep.uncovered_trips(trips, seen, "ROName").withColumn("RORelease", release)
+
+
+def uncovered_trips(spark: SparkSession, base: str, domains=PARTNER_DOMAINS) -> DataFrame:
+    """Trips of a partner's devices that the second feed has not covered, with device identity and firmware release."""
+    t = Tables(spark, base)
+    devices = dim.device_directory(t.equipment, domains, installed_only=False).drop("customer")
+    positions = t.positions.join(devices.select("vehicle"), "vehicle", "left_semi")
+    summary = trips.trip_summary(trips.segment_trips(positions), positions)
+    seen = dim.heartbeat_last_seen(broker.heartbeats(t.broker_messages))
+    return rep.uncovered_trips(summary.join(devices, "vehicle"), seen).select(
+        "equipment_id",
+        "vehicle",
+        F.col("trip_begin_ts").alias("trip_begin"),
+        F.col("trip_end_ts").alias("trip_end"),
+        "ro_name",
+        "external_id",
+        "vid",
+        codes.firmware_release(F.col("software_version")).alias("release"),
+    )
 
 
 def intervention_report(spark: SparkSession, base: str, start: str = INTERVENTION_WINDOW[0],
@@ -116,9 +140,9 @@ def bi_status(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end
               product: str = BI_PRODUCT) -> DataFrame:
     """Status export as one row per trip (window closed at both ends) for devices of a product, with its tyre, probe and asset statistics."""
     t = Tables(spark, base)
-    summary, brake_power, elevation, tyre_stats, temps, assets = _trip_tables(t.positions)
-    docs = rep.status_documents(summary, brake_power, elevation, tyre_stats, temps, assets,
-                                _product_directory(t, product), start, end, closed_start=True)
+    directory = _product_directory(t, product)
+    docs = rep.status_documents(*_trip_tables(t.positions, directory, start, end, closed_start=True), directory, start, end,
+                                closed_start=True)
     return _uncovered(docs, t)
 
 

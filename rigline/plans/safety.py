@@ -41,8 +41,7 @@ def late_day_infraction_rerun(
     """
     t = Tables(spark, base)
     staged = safety.restage_late_days(spark, t.positions, t.vehicle_zones, zone_group, start, end, lookback_days)
-    keys = staged.select("vehicle", "position_time", "received_at").distinct()
-    rows = t.positions.join(keys, ["vehicle", "position_time", "received_at"], "left_semi")
+    rows = safety.staged_positions(t.positions, staged, start, end, lookback_days)
     found = safety.infractions(rows, t.entitlements, t.speed_policies)
     return safety.new_only(found, stored)
 
@@ -75,11 +74,14 @@ WITH lim AS (
   SELECT vehicle, min(speed_limit) AS speed_limit FROM speed_policies
   WHERE deleted_at IS NULL AND restriction_type = 1 AND speed_limit IS NOT NULL GROUP BY vehicle
 ), p AS (
-  SELECT p.*, lim.speed_limit FROM positions p JOIN lim USING (vehicle)
+  SELECT p.*, lim.speed_limit,
+    coalesce(list_filter(list_sort(wsn[1].content.vid), lambda v: v.status = 'active' AND v.id <> 0)[1].id, 0) AS truck_id
+  FROM positions p JOIN lim USING (vehicle)
   WHERE p.vehicle IN (SELECT vehicle FROM entitlements WHERE feature = 'SAFETY_INDICATORS')
   QUALIFY row_number() OVER (
     PARTITION BY p.vehicle, p.position_time
-    ORDER BY p.received_at, CASE WHEN len(p.ebs) > 0 THEN 0 ELSE 1 END, p.ebs NULLS FIRST) = 1
+    ORDER BY p.received_at, CASE WHEN len(p.ebs) > 0 THEN 0 ELSE 1 END, p.ebs[1] NULLS FIRST, speed NULLS FIRST,
+      truck_id, customer NULLS FIRST) = 1
 ), x AS (
   SELECT *, ebs[1].content AS e, make_timestamp(CAST(trunc(position_time * 1000000) AS BIGINT)) AS ts,
     unnest(list_filter([
@@ -88,8 +90,7 @@ WITH lim AS (
       CASE WHEN speed > speed_limit THEN 3 END], lambda v: v IS NOT NULL)) AS infraction_type
   FROM p
 )
-SELECT vehicle, customer, ts AS position_ts, infraction_type, speed, speed_limit,
-  coalesce(list_filter(list_sort(wsn[1].content.vid), lambda v: v.status = 'active' AND v.id <> 0)[1].id, 0) AS truck_id,
+SELECT vehicle, customer, ts AS position_ts, infraction_type, speed, speed_limit, truck_id,
   CASE WHEN infraction_type = 1 THEN e.lateral_acc_min ELSE 0 END AS lateral_min,
   CASE WHEN infraction_type = 1 THEN e.lateral_acc_max ELSE 0 END AS lateral_max,
   CAST(ts AS DATE) AS utc_date

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigline.operators import tyres
-from rigline.sources import sinks
-from rigline.sources import broker
+from rigline.operators import safety, tyres
+from rigline.plans.safety import RESTAGE_LATE_DAYS_SQL, RESTAGE_WINDOW, ZONE_GROUP
+from rigline.session import materialize
+from rigline.sources import broker, sinks
 from rigline.sources.tables import Tables
 
 
@@ -21,6 +22,22 @@ def tyre_daily(spark: SparkSession, base: str) -> DataFrame:
     return tyres.tyre_daily(spark, readings, t.vehicle_zones)
 
 
+def _late_days(spark: SparkSession, base: str, zone_group, start: str, end: str, lookback_days: int):
+    """Restaged rows of the zone group and the tyre readings in them."""
+    t = Tables(spark, base)
+    staged = safety.restage_late_days(spark, t.positions, t.vehicle_zones, zone_group, start, end, lookback_days)
+    rows = safety.staged_positions(t.positions, staged, start, end, lookback_days)
+    return staged, tyres.late_readings(tyres.tyre_readings(rows, t.entitlements), t.vehicle_zones, start, end)
+
+
+def late_day_tyre_rerun(
+    spark: SparkSession, base: str, zone_group=ZONE_GROUP, start: str = RESTAGE_WINDOW[0], end: str = RESTAGE_WINDOW[1],
+    lookback_days: int = 5,
+) -> DataFrame:
+    """Daily tyre summary of the vehicle-days that received late data in (start, end]."""
+    return tyres.late_day_summary(_late_days(spark, base, zone_group, start, end, lookback_days)[1])
+
+
 def stream_tyre_readings(spark: SparkSession, base: str) -> DataFrame:
     """Batch form of the tyre-reading stream: first delivery per reading key."""
     full = broker.full_positions(Tables(spark, base).broker_messages)
@@ -43,6 +60,26 @@ def run_daily_tyre_readings(spark: SparkSession, base: str, target: str) -> Data
     return sinks.append_new(spark, readings, target, readings.columns, prune_on="position_ts")
 
 
+def run_late_day_tyre_rerun(
+    spark: SparkSession, base: str, readings: str, summary_snapshot: str, zone_group=ZONE_GROUP,
+    start: str = RESTAGE_WINDOW[0], end: str = RESTAGE_WINDOW[1], lookback_days: int = 5,
+) -> int:
+    """Append the new readings of late days to ``readings`` and replace the summary rows of those days.
+
+    A window that runs twice leaves the readings and the newest summary as they were.
+    """
+    staged, late = _late_days(spark, base, zone_group, start, end, lookback_days)
+    late = materialize(late)
+    new = late.filter("is_new").drop("local_date", "is_new")
+    sinks.append_new(spark, new, readings, new.columns, prune_on="position_ts")
+    summary = tyres.late_day_summary(late)
+    stored = sinks.latest_snapshot(spark, summary_snapshot)
+    if stored is not None:
+        touched = staged.select("local_date", "vehicle").distinct()
+        summary = stored.join(touched, ["local_date", "vehicle"], "left_anti").unionByName(summary)
+    return sinks.write_snapshot(spark, summary, summary_snapshot)
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns.
 
 _LOCATION = (
@@ -83,6 +120,24 @@ FROM r LEFT JOIN z USING (vehicle)
 GROUP BY ALL
 """
 
+LATE_DAY_TYRE_RERUN_SQL = f"""
+WITH live AS (
+  SELECT vehicle, zone FROM vehicle_zones WHERE deleted_at IS NULL
+  QUALIFY row_number() OVER (PARTITION BY vehicle ORDER BY assigned_at DESC, assignment_id DESC) = 1
+), r AS (
+  SELECT r.*, CAST(timezone('America/Sao_Paulo', r.position_ts AT TIME ZONE 'UTC') AS DATE) AS local_date
+  FROM ({DAILY_TYRE_READINGS_SQL}) r
+  WHERE r.vehicle IN (SELECT vehicle FROM live WHERE zone = 'America/Sao_Paulo')
+), staged AS ({RESTAGE_LATE_DAYS_SQL})
+SELECT r.local_date, r.vehicle, r.customer,
+  coalesce(min(nullif(pressure, 0)), 0) AS min_pressure,
+  coalesce(max(nullif(temperature, 0)), 0) AS max_temperature,
+  (max(odometer) - min(odometer)) / 10.0 AS km,
+  count(*) FILTER (WHERE r.received_at > TIMESTAMPTZ '2024-03-10 00:00:00+00') AS new_readings
+FROM r WHERE (r.vehicle, r.local_date, r.received_at) IN (SELECT (vehicle, local_date, received_at) FROM staged)
+GROUP BY ALL
+"""
+
 _FULL_SQL = """
 WITH m AS (
   SELECT message_id, broker_time,

@@ -33,6 +33,19 @@ def test_tyre_and_detail_appends_are_idempotent(spark, sf01):
     assert spark.read.parquet(t2).count() == lake.position_details(spark, sf01).count()
 
 
+def test_late_day_tyre_rerun_changes_nothing_the_second_time(spark, sf01):
+    readings, summary = fresh("late-readings"), fresh("late-summary")
+    states = []
+    for _ in range(2):
+        tyres.run_late_day_tyre_rerun(spark, sf01, readings, summary)
+        states.append((spark.read.parquet(readings).count(), sinks.latest_snapshot(spark, summary)))
+    (n1, first), (n2, second) = states
+    expected = tyres.late_day_tyre_rerun(spark, sf01)
+    assert n1 == n2 == expected.agg({"new_readings": "sum"}).first()[0] > 0
+    for state in (first, second):
+        assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
+
+
 def test_frame_decoding_job_logs_rejects(spark, sf01):
     events, rejected = fresh("events"), fresh("rejected")
     brakes.run_decode_brake_frames(spark, sf01, events, rejected)

@@ -39,6 +39,21 @@ def test_covered_trips_are_left_out(spark):
     assert sorted((r.ROName, r.trip_begin_ts.hour, r.RORelease) for r in rows) == [("RO1", 12, "10101/0.2"), ("RO2", 10, None)]
 
 
+def test_uncovered_trips_are_the_devices_trips_after_their_last_heartbeat(spark, sf01):
+    from rigline.plans import feeds, trips
+
+    every = trips.trip_summary(spark, sf01).collect()
+    seen = {r.ro_name: r.last_seen for r in feeds.last_seen_state(spark, sf01).collect()}
+    rows = spark.read.parquet(os.path.join(sf01, "equipment.parquet")).filter("domain IN (1, 2)").collect()
+    want = set()
+    for e in rows:
+        name = f"LDL_CRCU{2 if 'tcu' in e.model.lower() else 1}_{e.serial}"
+        want |= {(e.equipment_id, t.trip_begin_ts, t.trip_end_ts, name) for t in every
+                 if t.vehicle == e.vehicle and (name not in seen or t.trip_begin_ts > seen[name])}
+    got = [(r.equipment_id, r.trip_begin, r.trip_end, r.ro_name) for r in reports.uncovered_trips(spark, sf01).collect()]
+    assert len(got) == len(want) > 0 and set(got) == want
+
+
 def test_one_document_per_position(spark, sf01):
     for report in (reports.index_report, reports.monitoring_report):
         docs = report(spark, sf01)
