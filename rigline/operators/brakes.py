@@ -98,7 +98,13 @@ def brake_facts(messages: DataFrame) -> DataFrame:
             ).alias("diff_towing_towed_pct"),
         ).alias("_fact"),
     )
-    return facts.groupBy("unit_identifier", "session_key", "second").agg(F.max_by("_fact", "_order").alias("f"))
+    return latest_facts(facts.withColumnsRenamed({"_fact": "f", "_order": "delivered"}))
+
+
+def latest_facts(facts: DataFrame) -> DataFrame:
+    """The latest-delivered fact of each match key."""
+    newest = [F.max_by("f", "delivered").alias("f"), F.max("delivered").alias("delivered")]
+    return facts.groupBy("unit_identifier", "session_key", "second").agg(*newest)
 
 
 ENRICHED = ["vehicle", "customer", "abs_active_towing_counter", "abs_active_towed_counter", "ebs_load", "diff_towing_towed_pct"]

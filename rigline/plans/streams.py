@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rigline.functions import kernels
-from rigline.sources import sinks
 from rigline.sources.tables import Tables
 from rigline.streaming import jobs
 
@@ -41,7 +40,5 @@ def stream_brake_scores(spark: SparkSession, base: str) -> DataFrame:
     out = jobs.run_to_completion(
         spark, "brake-scores", jobs.start_brake_scores, base, entitlements=t.entitlements, versions=t.vehicle_versions
     )
-    scores = sinks.latest_snapshot(spark, f"{out}/scores")
-    if scores is None:
-        return spark.createDataFrame([], kernels.SCORE_SCHEMA)
-    return scores
+    scores = jobs.brake_scores(spark, out, t.vehicle_versions)
+    return spark.createDataFrame([], f"{kernels.SCORE_SCHEMA}, flag_change_load int") if scores is None else scores

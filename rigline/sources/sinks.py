@@ -56,42 +56,36 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _numbered_dirs(spark: SparkSession, base: str, column: str) -> list[tuple[int, bool]]:
-    """(number, committed) for every ``column=<n>`` folder under ``base``."""
+def _numbers(spark: SparkSession, base: str, column: str) -> list[int]:
+    """Numbers of the ``column=<n>`` folders under ``base``, in order (one listing, whatever their count)."""
     if not path_exists(spark, base):
         return []
     fs, root = _fs(spark, base)
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{column}="):
-            try:
-                n = int(name.split("=", 1)[1])
-            except ValueError:
-                continue
-            out.append((n, fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))))
-    return sorted(out)
-
-
-def _read_versions(spark: SparkSession, base: str, fmt: str, column: str = SNAPSHOT_COLUMN) -> DataFrame | None:
-    """All committed ``column=<n>`` folders under ``base`` with ``column`` as a value.
-
-    Folders of a write that failed (no ``_SUCCESS`` marker) are ignored, so a
-    lost executor or a killed job never exposes half a snapshot or batch.
-    """
-    committed = [n for n, ok in _numbered_dirs(spark, base, column) if ok]
-    if not committed:
-        return None
-    paths = [f"{base.rstrip('/')}/{column}={n}" for n in committed]
-    return spark.read.format(fmt).option("basePath", base).load(paths)
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    values = [n.split("=", 1)[1] for n in names if n.startswith(f"{column}=")]
+    return sorted(int(v) for v in values if v.isdigit())
+
+
+def _folder(base: str, column: str, n: int) -> str:
+    return f"{base.rstrip('/')}/{column}={n}"
+
+
+def _is_committed(spark: SparkSession, base: str, column: str, n: int) -> bool:
+    """Whether the folder's write finished; a lost executor or a killed job never exposes half of one."""
+    return path_exists(spark, f"{_folder(base, column, n)}/_SUCCESS")
+
+
+def _newest(spark: SparkSession, base: str, column: str, before: int | None = None) -> int | None:
+    for n in reversed(_numbers(spark, base, column)):
+        if (before is None or n < before) and _is_committed(spark, base, column, n):
+            return n
+    return None
 
 
 def latest_snapshot(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
     """Rows of the newest committed snapshot version under ``base``, or None when there is none."""
-    committed = [n for n, ok in _numbered_dirs(spark, base, SNAPSHOT_COLUMN) if ok]
-    if not committed:
-        return None
-    return spark.read.format(fmt).load(f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={committed[-1]}")
+    n = _newest(spark, base, SNAPSHOT_COLUMN)
+    return None if n is None else spark.read.format(fmt).load(_folder(base, SNAPSHOT_COLUMN, n))
 
 
 def write_snapshot(spark: SparkSession, state: DataFrame, base: str, fmt: str = "parquet") -> int:
@@ -99,10 +93,8 @@ def write_snapshot(spark: SparkSession, state: DataFrame, base: str, fmt: str =
 
     Earlier versions stay untouched, so ``state`` may be derived from them.
     """
-    existing = _numbered_dirs(spark, base, SNAPSHOT_COLUMN)
-    version = (existing[-1][0] if existing else 0) + 1
-    target = f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={version}"
-    state.write.format(fmt).mode("errorifexists").save(target)
+    version = max(_numbers(spark, base, SNAPSHOT_COLUMN), default=0) + 1
+    state.write.format(fmt).mode("errorifexists").save(_folder(base, SNAPSHOT_COLUMN, version))
     return version
 
 
@@ -123,41 +115,58 @@ def write_batch(batch: DataFrame, base: str, batch_id: int, fmt: str = "parquet"
     batch.write.format(fmt).mode("append").save(target)
 
 
+def read_batches(spark: SparkSession, base: str, after: int = -1, fmt: str = "parquet") -> DataFrame | None:
+    """Committed batches of a log with their ``batch_id``, from the first one after ``after``; None if there are none."""
+    found = [n for n in _numbers(spark, base, BATCH_COLUMN) if n > after and _is_committed(spark, base, BATCH_COLUMN, n)]
+    if not found:
+        return None
+    return spark.read.format(fmt).option("basePath", base).load([_folder(base, BATCH_COLUMN, n) for n in found])
+
+
 def read_log(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
-    rows = _read_versions(spark, base, fmt, BATCH_COLUMN)
+    rows = read_batches(spark, base, fmt=fmt)
     return None if rows is None else rows.drop(BATCH_COLUMN)
 
 
+def state_before(spark: SparkSession, base: str, batch_id: int, fmt: str = "parquet") -> DataFrame | None:
+    """What the newest batch before ``batch_id`` wrote: a batch that runs again starts from the same state."""
+    n = _newest(spark, base, BATCH_COLUMN, before=batch_id)
+    return None if n is None else spark.read.format(fmt).load(_folder(base, BATCH_COLUMN, n))
+
+
 COMPACTED_THROUGH = "through_batch"
 
 
+def _snapshot_and_newer(spark: SparkSession, log_base: str, snapshot_base: str, fmt: str):
+    """The newest compacted snapshot, the last batch in it, and the batches logged after that one."""
+    snap = latest_snapshot(spark, snapshot_base, fmt)
+    through = None if snap is None else snap.agg(F.max(COMPACTED_THROUGH)).first()[0]
+    through = -1 if through is None else through
+    return None if snap is None else snap.drop(COMPACTED_THROUGH), read_batches(spark, log_base, through, fmt)
+
+
 def compact_log(spark: SparkSession, log_base: str, snapshot_base: str, merge, fmt: str = "parquet") -> int | None:
-    """Merge the whole log into a new snapshot version that records the last batch it covers.
+    """Merge the newest snapshot with the batches logged after it into a new version; None if there are none.
 
     ``merge`` combines any number of rows per key into one (the same
-    aggregates the stream uses), so readers can merge the snapshot with the
-    batches logged after it.
+    aggregates the stream uses).  Batches that a snapshot covers are not read again.
     """
-    log = _read_versions(spark, log_base, fmt, BATCH_COLUMN)
-    if log is None:
+    through = _newest(spark, log_base, BATCH_COLUMN)
+    snap, newer = _snapshot_and_newer(spark, log_base, snapshot_base, fmt)
+    if through is None or newer is None:
         return None
-    through = log.agg(F.max(BATCH_COLUMN)).first()[0]
-    merged = merge(log.filter(F.col(BATCH_COLUMN) <= through).drop(BATCH_COLUMN))
+    newer = newer.filter(F.col(BATCH_COLUMN) <= through).drop(BATCH_COLUMN)
+    merged = merge(newer if snap is None else snap.unionByName(newer))
     return write_snapshot(spark, merged.withColumn(COMPACTED_THROUGH, F.lit(through)), snapshot_base, fmt)
 
 
 def read_merged(spark: SparkSession, log_base: str, snapshot_base: str, merge, fmt: str = "parquet") -> DataFrame:
     """Current state: the newest compacted snapshot merged with the batches logged after it."""
-    log = _read_versions(spark, log_base, fmt, BATCH_COLUMN)
-    snap = latest_snapshot(spark, snapshot_base, fmt)
-    if snap is None:
-        return merge(log.drop(BATCH_COLUMN))
-    through = snap.agg(F.max(COMPACTED_THROUGH)).first()[0]
-    base = snap.drop(COMPACTED_THROUGH)
-    if log is None or through is None:
-        return merge(base)
-    newer = log.filter(F.col(BATCH_COLUMN) > through).drop(BATCH_COLUMN)
-    return merge(base.unionByName(newer))
+    snap, newer = _snapshot_and_newer(spark, log_base, snapshot_base, fmt)
+    if newer is None:
+        return merge(snap)
+    newer = newer.drop(BATCH_COLUMN)
+    return merge(newer if snap is None else snap.unionByName(newer))
 
 
 def write_lake(positions: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:

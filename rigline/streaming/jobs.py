@@ -8,13 +8,14 @@ replayed batch or on the whole table at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigline.operators import brakes, tyres
 from rigline.operators import dimensions as dim
 from rigline.operators.facts import all_position_facts, position_facts
 from rigline.plans.brakes import frame_events
+from rigline.session import materialize
 from rigline.sources import broker, sinks
 from rigline.streaming.sources import broker_file_stream, run_folder
 
@@ -167,33 +168,43 @@ def start_position_facts(spark: SparkSession, stream: DataFrame, target: str, ch
 def brake_score_batch(
     spark: SparkSession, batch: DataFrame, store: str, entitlements: DataFrame, versions: DataFrame, batch_id: int = 0
 ) -> None:
-    """One micro-batch of the brake pipeline over stored state.
-
-    New frames are decoded and appended to the event store; facts of the
-    batch's positions are appended to the fact store.  Events still without
-    load are re-matched against all stored facts (a frame may arrive before
-    its position).  Scores are then recomputed for the vehicles touched by
-    the batch and merged into the score snapshot; the events that open a
-    scored window are logged as consumed.
+    """One micro-batch of the brake pipeline: match frames with positions, score full windows, mark events consumed.
+
+    Frames and positions may arrive in any order: a new frame is looked up in
+    the stored facts of its day, a waiting one in the facts of this batch.
+    Between batches only open events are kept: frames without a position yet,
+    and the eligible events that have not opened a window (at most 199 for each
+    entitled vehicle), so a batch costs the same however long the history is.
+    An event that arrives after later ones were scored joins the open ones.
     """
-    events_path, facts_path, scores_path = f"{store}/events", f"{store}/facts", f"{store}/scores"
-    new_events = frame_events(batch)
-    sinks.append_new(spark, new_events, events_path, ["event_id"])
-    sinks.append_new(spark, brakes.brake_facts(batch).select("unit_identifier", "session_key", "second", "f"),
-                     facts_path, ["unit_identifier", "session_key", "second"])
-    stored_events = spark.read.parquet(events_path)
-    facts = spark.read.parquet(facts_path)
-    enriched = brakes.enrich_brake_events(stored_events, facts)
-    events = brakes.invalidate_on_load_change(enriched, versions)
-    touched = enriched.join(new_events.select("event_id"), "event_id", "left_semi").select("vehicle").distinct()
-    events = events.join(touched, "vehicle", "left_semi")
-    eligible = brakes.eligible_brake_events(events, entitlements, versions)
-    scores = brakes.brake_performance(brakes.brake_features(eligible))
-    stored_scores = sinks.latest_snapshot(spark, scores_path)
-    merged = scores if stored_scores is None else brakes.merge_scores(stored_scores, scores)
-    sinks.write_snapshot(spark, merged, scores_path)
-    consumed = brakes.mark_consumed(events, eligible).filter("flag_calc = 1").select("event_id", "vehicle")
-    sinks.write_batch(consumed, f"{store}/consumed", batch_id)
+    facts = materialize(brakes.brake_facts(batch).withColumn("day", F.to_date(F.timestamp_seconds("second"))))
+    sinks.write_table(facts, f"{store}/facts", partition_by=["day"])
+    frames = materialize(frame_events(batch))
+    days = [r.day for r in frames.select(F.to_date("message_time").alias("day")).distinct().collect()]
+    stored_facts = spark.read.schema(facts.schema).parquet(f"{store}/facts").filter(F.col("day").isin(days))
+    events = brakes.enrich_brake_events(frames, brakes.latest_facts(stored_facts))
+    kept = sinks.state_before(spark, f"{store}/open", batch_id)
+    if kept is not None:
+        waiting = kept.filter("ebs_load IS NULL").drop(*brakes.ENRICHED)
+        events = events.unionByName(brakes.enrich_brake_events(waiting, facts)).unionByName(kept.filter("ebs_load IS NOT NULL"))
+    events = materialize(brakes.invalidate_on_load_change(events, versions))
+    eligible = materialize(brakes.eligible_brake_events(events, entitlements, versions))
+    sinks.write_batch(brakes.brake_performance(brakes.brake_features(eligible)), f"{store}/scores", batch_id)
+    marked = brakes.mark_consumed(eligible.select(events.columns), eligible)
+    sinks.write_batch(marked.filter("flag_calc = 1").select("event_id", "vehicle"), f"{store}/consumed", batch_id)
+    still_open = events.filter("ebs_load IS NULL").unionByName(marked.filter("flag_calc = 0"))
+    sinks.write_batch(still_open, f"{store}/open", batch_id)
+
+
+def brake_scores(spark: SparkSession, store: str, versions: DataFrame) -> DataFrame | None:
+    """Scores of all batches, the newest for each vehicle and window end; ``flag_change_load`` marks
+    those that a later change of the vehicle's load settings made invalid.  None before the first batch."""
+    log = sinks.read_batches(spark, f"{store}/scores")
+    if log is None:
+        return None
+    newest = F.max(sinks.BATCH_COLUMN).over(Window.partitionBy("vehicle", "window_end_ts"))
+    scores = log.withColumn("_newest", newest).filter(F.col(sinks.BATCH_COLUMN) == F.col("_newest"))
+    return brakes.invalidate_scores(scores.drop("_newest", sinks.BATCH_COLUMN), versions)
 
 
 def start_brake_scores(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, entitlements: DataFrame,

@@ -13,6 +13,8 @@ from datetime import datetime, timedelta, timezone
 
 from rigline.plans import brakes as brake_jobs
 from rigline.plans import streams
+from rigline.sources import sinks
+from rigline.streaming import jobs
 
 UNIT, SESSION, VEHICLE, CUSTOMER = 0x8321564D, 0x65E51792, 4242, 77
 START = datetime(2024, 3, 5, tzinfo=timezone.utc)
@@ -77,3 +79,31 @@ def test_frames_to_scores_batch_and_stream_agree(spark):
     got = {r.newest_event_id: r.bpv for r in stream.collect()}
     for r in rows:
         assert abs(got[r.newest_event_id] - r.bpv) < 1e-9
+
+
+def test_scores_do_not_depend_on_how_messages_are_split_into_batches(spark):
+    """Frames first, positions first and mixed batches give the batch job's scores; a replayed batch adds nothing."""
+    folder = build_folder(spark, n=206)
+    messages, entitlements, versions = [
+        spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("broker_messages", "entitlements", "vehicle_versions")
+    ]
+    want = {r.newest_event_id: round(r.bpv, 9) for r in brake_jobs.frames_to_brake_scores(spark, folder).collect()}
+    assert len(want) == 7
+    splits = {
+        "frames first": ["topic = 'brake-frames'", "topic = 'positions'"],
+        "positions first": ["topic = 'positions'", "topic = 'brake-frames'"],
+        "mixed": ["message_id <= 403", "message_id > 403"],
+    }
+    for name, parts in splits.items():
+        store = os.path.join(tempfile.mkdtemp(prefix="rigline-brakes-"), "store")
+        for i, part in enumerate([*parts, parts[-1]]):
+            jobs.brake_score_batch(spark, messages.filter(part), store, entitlements, versions, min(i, 1))
+        got = jobs.brake_scores(spark, store, versions).collect()
+        assert {r.newest_event_id: round(r.bpv, 9) for r in got} == want and len(got) == 7, name
+        consumed = sinks.read_log(spark, f"{store}/consumed")
+        assert consumed.count() == consumed.distinct().count() == 7
+        assert sinks.state_before(spark, f"{store}/open", 2).count() == 199
+    changed = versions.selectExpr("2L AS version_id", "vehicle", "2 AS version", "timestamp'2025-01-01' AS valid_from",
+                                  "20000D AS max_load_kg", "low_load").unionByName(versions)
+    assert {r.flag_change_load for r in got} == {0}
+    assert {r.flag_change_load for r in jobs.brake_scores(spark, store, changed).collect()} == {1}

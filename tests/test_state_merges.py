@@ -105,3 +105,21 @@ def test_uncommitted_snapshot_is_ignored(spark):
     assert [tuple(r) for r in sinks.latest_snapshot(spark, base).collect()] == [(1, 10)]
     assert sinks.write_snapshot(spark, spark.createDataFrame([(1, 11)], "k bigint, n bigint"), base) == 3
     assert [tuple(r) for r in sinks.latest_snapshot(spark, base).collect()] == [(1, 11)]
+
+
+def test_compaction_reads_only_batches_after_the_last_one(spark):
+    base = os.path.join(tempfile.mkdtemp(prefix="rigline-log-"), "log")
+    files = []
+
+    def merge(rows):
+        files.append(rows.inputFiles())
+        return rows.groupBy("k").agg({"v": "max"}).withColumnRenamed("max(v)", "v")
+
+    for batch_id in (0, 1, 2):
+        sinks.write_batch(spark.createDataFrame([(1, batch_id), (batch_id, 5)], "k int, v int"), base, batch_id)
+        if batch_id < 2:
+            assert sinks.compact_log(spark, base, f"{base}_compacted", merge) == batch_id + 1
+    assert not [f for f in files[1] if "batch_id=0" in f] and [f for f in files[1] if "batch_id=1" in f]
+    state = {r.k: r.v for r in sinks.read_merged(spark, base, f"{base}_compacted", merge).collect()}
+    assert state == {0: 5, 1: 5, 2: 5}
+    assert not [f for f in files[-1] if "batch_id=0" in f or "batch_id=1" in f]
