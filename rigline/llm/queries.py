@@ -13,7 +13,7 @@ from rigline.llm.decontamination import find_leaks
 from rigline.llm.html_text import extract_text
 from rigline.llm.near_duplicates import near_duplicate_groups
 from rigline.llm.packing import assign_sequences, cut_documents
-from rigline.llm.repeated_lines import remove_repeats
+from rigline.llm.repeated_passages import remove_repeats
 from rigline.llm.shards import assign_shards
 from rigline.llm.shared import stored, work_folder
 from rigline.llm.source_quality import judge_documents

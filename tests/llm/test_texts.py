@@ -1,5 +1,6 @@
-"""Line dedup, quality rules and decontamination against plain Python versions."""
+"""Passage dedup, quality rules and decontamination against plain Python versions."""
 
+import random
 import re
 from collections import Counter
 
@@ -9,56 +10,79 @@ from tests.llm.odd_rows import WORDS, no_documents, odd_documents
 
 from rigline.llm import queries
 from rigline.llm.decontamination import find_leaks
-from rigline.llm.repeated_lines import remove_repeats
+from rigline.llm.repeated_passages import remove_repeats
 from rigline.llm.source_quality import host_rates, judge_documents
 
 SPACE = " \t\n\v\f\r"
+WORD = re.compile(r"[^\W_]+")
 
 
-def without_repeats(texts, min_words=50):
-    """Cut texts of (doc_id, text) pairs in order of doc_id, line by line."""
-    seen, out = set(), {}
+def repeated_words(texts, min_words=50):
+    """Per document of (doc_id, text) pairs, the words in windows of ``min_words`` that occur earlier, without overlap."""
+    seen, out = {}, {}
     for doc_id, text in sorted(texts):
-        lines = (text or "").split("\n")
-        keys = [" ".join(re.findall(r"[^\W_]+", line.lower())) for line in lines]
-        marks = []
-        for key in keys:
-            marks.append(None if not key else key in seen)
-            seen.add(key)
-        drop, i = set(), 0
-        while i < len(lines):
-            run = []
-            while i < len(lines) and marks[i] is not False:
-                run.append(i)
-                i += 1
-            marked = [j for j in run if marks[j]]
-            if marked and sum(len(keys[j].split()) for j in marked) >= min_words:
-                drop |= set(range(marked[0], marked[-1] + 1))
-            i += 1
-        ended = len(lines) - 1 in drop
-        kept = "\n".join(line for j, line in enumerate(lines) if j not in drop)
-        out[doc_id] = None if text is None else kept + "\n" * (ended and len(drop) < len(lines))
+        words = WORD.findall((text or "").lower())
+        windows = [" ".join(words[i : i + min_words]) for i in range(len(words) - min_words + 1)]
+        found = set()
+        for i, window in enumerate(windows):
+            source, place = seen.setdefault(window, (doc_id, i))
+            if source != doc_id or i >= place + min_words:
+                found |= set(range(i, i + min_words))
+        out[doc_id] = words, found
     return out
 
 
-def test_repeated_passages(spark, sf01):
-    texts = [tuple(r) for r in spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()]
-    found = queries.remove_repeated_passages(spark, sf01).collect()
-    originals = dict(texts)
-    assert {r.doc_id: r.text for r in found} == without_repeats(texts)
-    assert any(r.removed for r in found)
+def check_places(found, originals):
     for r in found:
         parts, position = [], 0
         for start, end in r.removed:
             parts.append(originals[r.doc_id][position:start])
             position = end
-        assert "".join([*parts, originals[r.doc_id][position:]]) == r.text
+        if r.text is not None:
+            assert "".join([*parts, originals[r.doc_id][position:]]) == r.text
+
+
+def test_repeated_passages(spark, sf01):
+    originals = {r.doc_id: r.text for r in spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()}
+    found = queries.remove_repeated_passages(spark, sf01).collect()
+    check_places(found, originals)
+    passages, stretches = repeated_words(originals.items()), repeated_words(originals.items(), 16)
+    differing = 0
+    for r in found:
+        words_before = lambda place, text=originals[r.doc_id]: len(WORD.findall(text[:place].lower()))
+        cut = {i for start, end in r.removed for i in range(words_before(start), words_before(end))}
+        repeated = passages[r.doc_id][1]
+        differing += cut != repeated
+        # Passages put together from several earlier ones go too, and up to 15 words may stay at their ends.
+        assert cut <= stretches[r.doc_id][1]
+        assert len(repeated - cut) <= 15 * len(r.removed)
+    assert any(repeats for _, repeats in passages.values())
+    assert differing <= 0.01 * len(found)
+
+
+def test_passages_inside_longer_lines(spark):
+    choice = random.Random(5)
+    text = lambda n: " ".join(choice.choice(WORDS) for _ in range(n))
+    passages = [text(n) for n in (50, 51, 64, 200)]
+    short = text(49)
+    texts = {}
+    for i in range(60):
+        parts = [text(choice.randrange(1, 40)), passages[i % 4].title(), text(choice.randrange(1, 40)), f"from{i}", short]
+        texts[i] = ", ".join(parts) + f".\nto{i} " + text(5)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in remove_repeats(docs).collect()}
+    check_places(found.values(), texts)
+    for i, r in found.items():
+        assert len(r.removed) == (i >= 4)
+        assert short in r.text
+        assert (passages[i % 4].title() in r.text) == (i < 4)
 
 
 def test_repeats_of_odd_rows(spark):
     found = {(r.doc_id, r.text) for r in remove_repeats(odd_documents(spark)).collect()}
-    assert (7, "first\n" + " ".join(WORDS[100:170]) + "\nlast") in found
+    assert (7, "first\nlast") in found
     assert (8, "other\nend") in found
+    assert (6, " ".join(WORDS[90:]) + " ") in found
     assert (2, "") in found
     assert {(3, None), (4, ""), (5, " \n\t "), (None, "three short words")} <= found
     assert remove_repeats(no_documents(spark)).count() == 0
