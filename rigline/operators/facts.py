@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from rigline.functions import codes
 from rigline.operators.brakes import speed_difference_pct
+from rigline.schemas import EBS_COUNTERS
 
 TEMPERATURE_SLOTS = 4
 ASSET_SLOTS = 3
-FACT_COUNTERS = [
-    "abs_active_towing", "abs_active_towed", "vdc_active_towing", "vdc_active_towed", "rop_system", "yc_system",
-    "service_brake", "amber_warning_signal", "red_warning_signal",
-]
+TPM_SETTINGS = ["nominal_pressure", "low_pressure_warning_thr", "low_pressure_alert_thr", "high_temperature_thr"]
 
 
 def position_facts(full: DataFrame) -> DataFrame:
@@ -67,6 +65,11 @@ def position_facts(full: DataFrame) -> DataFrame:
         codes.lookup(codes.CAUSE_LABELS, d["header"]["payload_cause"]).alias("cause_label"),
         d["content"]["vehicle_motion"].alias("motion"),
         codes.lookup(codes.MOTION_LABELS, d["content"]["vehicle_motion"]).alias("motion_label"),
+        d["header"]["session_number"].alias("session_number"),
+        d["header"]["owner_id"].alias("owner_id"),
+        d["content"]["threshold_motion"].alias("threshold_motion"),
+        d["content"]["threshold_unmotion"].alias("threshold_unmotion"),
+        d["content"]["threshold_hdop"].alias("threshold_hdop"),
         d["content"]["power_source"].alias("power_source"),
         d["content"]["can_activity"].alias("can_activity"),
         supply.alias("supply_voltage"),
@@ -85,12 +88,13 @@ def position_facts(full: DataFrame) -> DataFrame:
         F.coalesce(e["wheel_based_speed_towed_mean"], F.lit(0.0)).alias("speed_towed_mean"),
         F.coalesce(speed_difference_pct(e["wheel_based_speed_towing_mean"], e["wheel_based_speed_towed_mean"]), F.lit(0.0))
         .alias("speed_difference_pct"),
-        *[F.coalesce(e[f"{c}_counter"], F.lit(0)).alias(f"{c}_counter") for c in FACT_COUNTERS],
+        *[F.coalesce(e[f"{c}_counter"], F.lit(0)).alias(f"{c}_counter") for c in EBS_COUNTERS],
         e["vhdr_vehicle_distance"].alias("ebs_distance"),
         *temps,
         *assets,
         t["device_serial"].alias("tpm_serial"),
         t["device_position"].alias("tpm_position"),
+        *[F.nullif(t[c], F.lit(0)).alias(f"tpm_{c}") for c in TPM_SETTINGS],
         F.size(F.coalesce(valid, F.array())).alias("valid_tyres"),
         F.array_min(F.transform(valid, lambda s: F.nullif(s["pressure"], F.lit(0)))).alias("min_pressure"),
         F.array_max(F.transform(valid, lambda s: F.nullif(s["temperature"], F.lit(0.0)))).alias("max_tyre_temperature"),
