@@ -10,8 +10,8 @@
    dealt out as pairs of blocks, so that a task holds two blocks at most.
 4. Connected components of the confirmed links are the groups.
 
-With 40 bands of 8 values, a pair at a similarity of 0.85 is no candidate in 3
-of a million cases, and most such documents have more than one way to their group.
+With 55 bands of 7 values, a pair at a similarity of 0.8 is no candidate in 3 of
+a million cases, and most such documents have more than one way to their group.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from rigline.llm.components import connected_components
 from rigline.llm.shared import id_or_null, plain_id, stored
 
 WIDTH = 5
-BANDS, ROWS = 40, 8
+BANDS, ROWS = 55, 7
 SKETCH_BITS = 1024
 # Six standard deviations of the sketch's estimate.
 DOUBT = 0.15

@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from pyspark.sql import functions as F
-from tests.llm.odd_rows import no_documents, odd_documents
+from tests.llm.odd_rows import WORDS, no_documents, odd_documents
 
 
 def test_stages_keep_clean_documents(spark, sf01):
@@ -25,3 +25,10 @@ def test_stages_take_odd_and_no_rows(spark, sf001):
             assert kept.columns == docs.columns
             kept = kept.checkpoint()
         corpus_pipeline.pack_sequences(spark, kept, sf001).count()
+
+
+def test_near_copies_go_from_a_similarity_of_80_percent(spark, sf001):
+    # Of 100 shingles each, the second text shares 90 (0.82 of the union) and the third 85 (0.74).
+    texts = [WORDS[:104], WORDS[:94] + WORDS[200:210], WORDS[15:104] + WORDS[300:315]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()} == {0, 2}
