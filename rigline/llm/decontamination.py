@@ -5,6 +5,10 @@ other values keeps its template.  Windows of the templates are joined by hash.
 For documents that share enough of an item's windows, the values behind the
 placeholders are compared: in a re-parameterised question each value of the
 benchmark stands for one value of the document throughout.
+
+A capital letter at the start of a sentence may begin a name or any other word.
+Documents get a placeholder there; items get two templates, one with and one
+without it, so that copies in lower case are found too.
 """
 
 from __future__ import annotations
@@ -23,18 +27,28 @@ NUMBER, NAME, UNIT = "0number", "0name", "0unit"
 WINDOW = 8
 
 
-def raw_words(text: Column) -> Column:
-    """Words of letters and digits; decimals stay whole, and a mark ``^`` starts names inside a sentence."""
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{Ll}0-9],? )(?=\p{Lu}\p{Ll})", "^")
+def raw_words(text: Column, starts: str | None = None) -> Column:
+    """Words of letters and digits; decimals stay whole, and a mark ``^`` stands before names.
+
+    All capitalised words count as names.  For words that start a sentence,
+    ``starts`` can say otherwise: ``name`` marks them all, ``word`` none.
+    """
+    text = F.coalesce(text, F.lit(""))
+    if starts == "word":
+        named = F.regexp_replace(text, r"(?<=[\p{Ll}0-9],? )(?=\p{Lu}\p{Ll})", "^")
+    else:
+        named = F.regexp_replace(text, r"(?<![\p{L}0-9^])(?=\p{Lu}\p{Ll})", "^")
+    if starts == "name":
+        named = F.regexp_replace(named, r"(^|[.!?:\n][^\p{L}0-9^]*)(?=\p{Ll}{2})", "$1^")
     return F.array_remove(F.split(named, r"(?:[^\p{L}0-9^.,]|[.,](?![0-9])|(?<![0-9])[.,])+"), "")
 
 
-def _templates(rows: DataFrame, key: str) -> DataFrame:
+def _templates(rows: DataFrame, key: str, starts: str | None = None) -> DataFrame:
     """Add ``words``, their ``template`` (placeholders for numbers, names and units, others in lower case) and its ``windows``."""
     kind = lambda w: F.when(F.substring(w, 1, 1).between("0", "9"), NUMBER).when(w.startswith("^"), NAME).otherwise(F.lower(w))
     unit = lambda w, before: F.when((before == NUMBER) & w.isin(UNITS.split()), UNIT).otherwise(w)
     rows = (
-        rows.select(key, raw_words(F.col("text")).alias("words"))
+        rows.select(key, raw_words(F.col("text"), starts).alias("words"))
         .withColumn("template", F.transform("words", kind))
         .withColumn("template", F.zip_with("template", F.concat(F.array(F.lit("")), F.slice("template", F.lit(1), F.greatest(F.size("template") - 1, F.lit(0)))), unit))
     )
@@ -42,12 +56,27 @@ def _templates(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """One row per window: the columns of ``_templates``, ``place`` and ``window``.
+    """One row per window: its hash ``window``.
 
     The outer form of the generator keeps Spark from adding a filter on the
     array's size, for which it would compute the hashes again.
     """
-    return _templates(rows, key).select("*", F.posexplode_outer("windows").alias("place", "window")).filter("window is not null")
+    return _templates(rows, key).select(key, F.explode_outer("windows").alias("window")).filter("window is not null")
+
+
+def _with_values(rows: DataFrame, key: str, starts: str | None = None) -> DataFrame:
+    """One row per window: ``window``, ``place`` and ``values``, the lower-case words behind its placeholders.
+
+    Values are cut out before the windows become rows, which so never hold all words of a text.
+    """
+
+    def values(place: Column) -> Column:
+        words, template = (F.slice(c, place + 1, F.lit(WINDOW)) for c in ("words", "template"))
+        slots = F.filter(F.arrays_zip(words.alias("w"), template.alias("t")), lambda p: p["t"].isin(NUMBER, NAME, UNIT))
+        return F.transform(slots, lambda p: F.lower(F.ltrim(p["w"], F.lit("^"))))
+
+    parts = F.transform("windows", lambda h, i: F.struct(h.alias("window"), i.alias("place"), values(i).alias("values")))
+    return _templates(rows, key, starts).select(key, F.explode_outer(parts).alias("part")).filter("part is not null").select(key, "part.*")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -55,16 +84,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Returns
     doc_id, item_id, share (of the item's 8-word template windows found in the
-    document, at least ``min_share``) and changed (values that differ).  Items
-    of fewer than 8 words and null texts match nothing; repeated rows count once.
+    document, at least ``min_share``) and changed (values of the item that only
+    occur changed).  Items of fewer than 8 words and null texts match nothing;
+    repeated rows count once.
     """
-    items = stored(_windows(benchmark.dropDuplicates(["item_id"]), "item_id").select("item_id", "place", "window"), "benchmark-windows")
-    totals = items.groupBy("item_id").agg(F.count("*").alias("windows"))
-    known = items.select("window", "item_id", "place")
+    benchmark = benchmark.dropDuplicates(["item_id"])
+    both = [_with_values(benchmark, "item_id", starts) for starts in ("name", "word")]
+    items = stored(both[0].union(both[1]).distinct(), "benchmark-windows")
+    totals = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
     found = (
         _windows(docs, "doc_id")
-        .select("doc_id", "window")
-        .join(known, "window")
+        .join(items.select("window", "item_id", "place"), "window")
         .groupBy("doc_id", "item_id", "place")
         .agg(F.lit(1).alias("one"))
         .groupBy("doc_id", "item_id")
@@ -73,32 +103,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         .withColumn("share", F.col("found") / F.col("windows"))
         .filter(F.col("share") >= min_share)
     )
-    candidates = stored(found.select("doc_id", "item_id", "share"), "leak-candidates")
-    slots = candidates.join(_slots(docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id"), "doc_id").join(
-        _slots(benchmark.dropDuplicates(["item_id"]), "item_id").withColumnRenamed("value", "item_value"), ["item_id", "window", "nth"]
+    candidates = stored(found.select("doc_id", "item_id", "share", "windows"), "leak-candidates")
+    suspects = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
+    matches = stored(
+        _with_values(suspects, "doc_id")
+        .join(items.select("item_id", "window", F.col("place").alias("item_place"), F.col("values").alias("item_values")), "window")
+        .join(candidates.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
+        .select("doc_id", "item_id", "place", "item_place", "values", "item_values"),
+        "leak-matches",
     )
-    values = slots.groupBy("doc_id", "item_id", "item_value").agg(
-        F.countDistinct("value").alias("values"), F.max((F.col("value") != F.col("item_value")).cast("int")).alias("other")
+    occurrences = matches.groupBy("doc_id", "item_id").agg(
+        F.collect_set("item_place").alias("places"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item_values").alias("own"), F.col("values").alias("other"))))).alias("pairs"),
     )
-    judged = values.groupBy("doc_id", "item_id").agg(
-        F.sum("other").alias("changed"), F.avg((F.col("values") == 1).cast("int")).alias("consistent")
+    own = F.transform("pairs", lambda p: p["own"])
+    changed = F.array_distinct(F.transform(F.filter("pairs", lambda p: p["own"] != p["other"]), lambda p: p["own"]))
+    occurrences = occurrences.withColumn("own", own).withColumn("changed", changed)
+    # A value that met one other value only adds one pair.
+    steady = F.filter(F.array_distinct("own"), lambda v: F.size(F.array_remove("own", v)) == F.size("own") - 1)
+    judged = (
+        occurrences.filter(2 * F.size(steady) >= F.size(F.array_distinct("own")))
+        .withColumn("same", F.array_except("own", "changed"))
+        .groupBy("doc_id", "item_id")
+        .agg(*[F.array_distinct(F.flatten(F.collect_set(c))).alias(c) for c in ("places", "changed", "same")])
     )
     return (
-        candidates.join(judged, ["doc_id", "item_id"], "left")
-        .filter(F.coalesce("consistent", F.lit(1.0)) >= 0.5)
-        .select("doc_id", "item_id", "share", F.coalesce("changed", F.lit(0)).alias("changed"))
-    )
-
-
-def _slots(rows: DataFrame, key: str) -> DataFrame:
-    """Values behind the placeholders of each window: ``nth`` word of ``window`` and its lower-case ``value``."""
-    parts = _windows(rows, key).select(
-        key,
-        "window",
-        F.posexplode(
-            F.arrays_zip(
-                F.slice("words", F.col("place") + 1, F.lit(WINDOW)).alias("w"), F.slice("template", F.col("place") + 1, F.lit(WINDOW)).alias("t")
-            )
-        ).alias("nth", "part"),
+        candidates.join(judged, ["doc_id", "item_id"])
+        .filter(F.size("places") >= min_share * F.col("windows"))
+        .select("doc_id", "item_id", "share", F.size(F.array_except("changed", "same")).cast("long").alias("changed"))
     )
-    return parts.filter(F.col("part.t").isin(NUMBER, NAME, UNIT)).select(key, "window", "nth", F.lower("part.w").alias("value")).distinct()

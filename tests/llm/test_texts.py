@@ -157,3 +157,12 @@ def test_changed_questions_are_found(spark):
     assert find_leaks(odd_documents(spark), benchmark).count() == 0
     assert find_leaks(no_documents(spark), benchmark).count() == 0
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_questions_whose_sentences_start_with_names(spark):
+    question = "{a} has 12 red pens and 7 blue ones. {b} takes 3 of them home. {c} finds 5 more at school. How many are there now?"
+    item = question.format(a="Mia", b="Tom", c="Ben")
+    benchmark = spark.createDataFrame([(1, item), (2, "is there a river that flows through both old towns")], "item_id long, text string")
+    texts = {1: question.format(a="Zoe", b="Max", c="Eva"), 2: item.lower(), 3: item, 4: "Is there a river that flows through both old towns?"}
+    found = find_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(1, 1, 3), (2, 1, 0), (3, 1, 0), (4, 2, 0)}
