@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders, so that a question with
 other values keeps its template.  Windows of the templates are joined by hash.
 For documents that share enough of an item's windows, the values behind the
 placeholders are compared: in a re-parameterised question each value of the
-benchmark stands for one value of the document throughout.
+benchmark stands for one value throughout.  A document can hold a question
+several times with other values, so each occurrence is judged by itself.
 
 A capital letter at the start of a sentence may begin a name or any other word.
 Documents get a placeholder there; items get two templates, one with and one
@@ -112,7 +113,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         .select("doc_id", "item_id", "place", "item_place", "values", "item_values"),
         "leak-matches",
     )
-    occurrences = matches.groupBy("doc_id", "item_id").agg(
+    # Inside an occurrence the document's places are the item's, shifted by the same number of words.
+    occurrences = matches.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item_values").alias("own"), F.col("values").alias("other"))))).alias("pairs"),
     )

@@ -166,3 +166,12 @@ def test_questions_whose_sentences_start_with_names(spark):
     texts = {1: question.format(a="Zoe", b="Max", c="Eva"), 2: item.lower(), 3: item, 4: "Is there a river that flows through both old towns?"}
     found = find_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), benchmark)
     assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(1, 1, 3), (2, 1, 0), (3, 1, 0), (4, 2, 0)}
+
+
+def test_each_occurrence_of_a_question_is_judged_by_itself(spark):
+    question = "A shop sells {} boxes of tea on the first day and then {} boxes of tea on each of the other days"
+    benchmark = spark.createDataFrame([(1, question.format(12, 30))], "item_id long, text string")
+    sheet = [question.format(i, i + 5) for i in range(40, 60)]
+    texts = {1: ". ".join([*sheet, question.format(12, 30)]), 2: ". ".join(sheet)}
+    found = find_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.changed) for r in found.collect()} == {(1, 0), (2, 2)}
