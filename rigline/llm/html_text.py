@@ -3,11 +3,11 @@
 The standard library's parser streams a page as events.  These become blocks,
 the lines of the method: the text between two tags that start or end a block.
 Blocks in parts that are never article text (menus, forms, adverts, comments
-and the like, known by their tags or names) are left out.  The ratio of text
-to tags is smoothed over neighbouring blocks with a Gaussian and split in two
-clusters.  The blocks of the upper one select the content region: the
-innermost part of the page with nearly all of their text.  All blocks of that
-region belong to the article, short ones too.
+and the like, known by their tags or names) are left out.  The ratio of text to tags is smoothed over neighbouring blocks with a
+Gaussian and split in two clusters.  The blocks of the upper one tell where the
+article is.  It reaches as far as the article or main element around them, or
+else the smallest part of the page that holds them all and nearly all text
+outside links.  All blocks in there belong to it, short ones too.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,11 +29,13 @@ BLOCKS = REGIONS | set(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot caption tr th pre blockquote figure figcaption address"
     " header footer nav aside form fieldset details summary hr".split()
 )
+# Elements whose own text is running text, not a heading, list or control.
+PROSE = REGIONS | {"p", "blockquote", "pre"}
 # Tags, roles and parts of class or id names that mark what is not article text.
 NEVER = set(
-    "head title script style noscript template svg math iframe object canvas nav footer aside form button select textarea dialog menu".split()
+    "head title script style noscript template svg math iframe object canvas nav footer aside button select textarea dialog menu".split()
 )
-ROLES = set("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
+ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
 NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar navigation breadcrumb"
     " breadcrumbs footer masthead cookie cookies consent gdpr notice notices popup modal overlay newsletter subscribe signup login"
@@ -44,42 +47,70 @@ CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # where a page breaks off
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Block(NamedTuple):
+    text: str
+    tags: int
+    link_size: int  # characters inside links
+    holder: str  # innermost element around it that starts a block
+    regions: tuple[int, ...]
+    part: int  # innermost of the page's parts
+
+
+class Part(NamedTuple):
+    """A main or article element, or one that may have to be left out."""
+
+    tag: str
+    parent: int
+    doubtful: bool
+
+
 class PageBlocks(HTMLParser):
-    """Collects the blocks of a page: text, number of tags and the regions they lie in."""
+    """Collects the blocks of a page, and the parts and regions they lie in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, and whether its content is left out
+        self.open: list[tuple[str, bool, int]] = []  # tag, whether its content is left out, and its part
         self.regions: list[tuple[int, int]] = [(0, 0)]  # number, and how many elements were open
-        self.region_count = 1
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.region_tags = [""]
+        self.found_parts = [Part("", -1, False)]
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
+        self.links = self.link_size = 0
         self.tags = 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append((text, self.tags, tuple(n for n, _ in self.regions)))
+            holder = next((t for t, _, _ in reversed(self.open) if t in BLOCKS), "body")
+            part = self.open[-1][2] if self.open else 0
+            self.blocks.append(Block(text, self.tags, min(self.link_size, len(text)), holder, tuple(n for n, _ in self.regions), part))
             self.tags = 0
         self.parts = []
+        self.link_size = 0
 
     def left_out(self) -> bool:
         return bool(self.open) and self.open[-1][1]
 
-    def unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        given = {k: v or "" for k, v in attrs}
+    def unwanted(self, tag: str, given: dict[str, str]) -> bool:
         if tag in NEVER or "hidden" in given or given.get("role", "").lower() in ROLES:
             return True
-        if tag == "header":
-            return not any(t in ("article", "main") for t, _ in self.open)
-        if tag in ("html", "body", "main"):
+        return tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
+
+    def doubtful(self, tag: str, given: dict[str, str]) -> bool:
+        """Whether the element is a form or has a name that marks what is not article text."""
+        if tag == "form" or given.get("role", "").lower() == "form":
+            return True
+        if tag in ("html", "body", "main") or not ("class" in given or "id" in given):
             return False
-        names = NAME_PART.findall(f"{given.get('class', '')} {given.get('id', '')}")
+        # The page builder Elementor calls every part of a page a widget.
+        names = NAME_PART.findall(f"{given.get('class', '')} {given.get('id', '')}".replace("elementor-widget", ""))
         return any(n.lower() in NAMES for n in names)
 
     def close_to(self, index: int) -> None:
         del self.open[index:]
         while self.regions[-1][1] > index:
             self.regions.pop()
+        if self.links:
+            self.links = sum(t == "a" for t, _, _ in self.open)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -95,10 +126,18 @@ class PageBlocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        self.open.append((tag, self.left_out() or self.unwanted(tag, attrs)))
+        given = {k: v or "" for k, v in attrs}
+        left_out, part = self.left_out() or self.unwanted(tag, given), self.open[-1][2] if self.open else 0
+        if not left_out and ((doubtful := self.doubtful(tag, given)) or tag in ("article", "main")):
+            if tag not in BLOCKS:
+                self.end_block()
+            self.found_parts.append(Part(tag, part, doubtful))
+            part = len(self.found_parts) - 1
+        self.open.append((tag, left_out, part))
+        self.links += tag == "a"
         if tag in REGIONS:
-            self.regions.append((self.region_count, len(self.open)))
-            self.region_count += 1
+            self.regions.append((len(self.region_tags), len(self.open)))
+            self.region_tags.append(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -111,6 +150,8 @@ class PageBlocks(HTMLParser):
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                if tag not in BLOCKS and self.open[i][2] != (self.open[i - 1][2] if i else 0):
+                    self.end_block()
                 self.close_to(i)
                 break
             if tag not in BLOCKS and self.open[i][0] in BLOCKS:
@@ -119,6 +160,17 @@ class PageBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.left_out():
             self.parts.append(data)
+            if self.links:
+                self.link_size += len(data)
+
+
+def parts_left_out(page: PageBlocks) -> set[int]:
+    """The doubtful parts and all parts inside them."""
+    out: set[int] = set()
+    for number, part in enumerate(page.found_parts):
+        if part.doubtful or part.parent in out:
+            out.add(number)
+    return out
 
 
 def content_blocks(ratios: np.ndarray, spread: float = 1.0) -> np.ndarray:
@@ -136,22 +188,41 @@ def content_blocks(ratios: np.ndarray, spread: float = 1.0) -> np.ndarray:
         threshold = following
 
 
+def article_region(page: PageBlocks, blocks: list[Block], share: float) -> int:
+    """The region that the article fills."""
+    sizes = np.array([len(b.text) for b in blocks], dtype=float)
+    chosen = content_blocks(sizes / np.array([max(1, b.tags) for b in blocks]))
+    upper: dict[int, float] = defaultdict(float)
+    plain: dict[int, float] = defaultdict(float)
+    for block, size in zip(blocks, sizes * chosen, strict=True):
+        for region in block.regions:
+            upper[region] += size
+            plain[region] += len(block.text) - block.link_size
+    core = max(r for r, size in upper.items() if size >= share * upper[0])
+    path = next(b.regions for b in blocks if core in b.regions)
+    path = path[: path.index(core) + 1]
+    article, main = (next((r for r in path if page.region_tags[r] == tag), None) for tag in ("article", "main"))
+    if article is None and main is None:
+        return max(r for r, size in upper.items() if size >= upper[0] and plain[r] >= share * plain[0])
+    if article is None or main is None:
+        return main if article is None else article
+    # The headline can stand before the article element.
+    titles = [b.regions for b in blocks if b.holder == "h1" and main in b.regions]
+    return main if titles and not any(article in regions for regions in titles) else article
+
+
 def main_text(html: str, region_share: float = 0.9) -> str:
     """The article text of a page: its blocks in order, joined by one space; empty if there is none."""
     page = PageBlocks()
     page.feed(CUT_TAG.sub("", html))
     page.close()
     page.end_block()
-    if not page.blocks:
+    out = parts_left_out(page)
+    blocks = [b for b in page.blocks if b.part not in out]
+    if not blocks:
         return ""
-    sizes = np.array([len(text) for text, _, _ in page.blocks], dtype=float)
-    chosen = content_blocks(sizes / np.array([max(1, tags) for _, tags, _ in page.blocks]))
-    held: dict[int, float] = defaultdict(float)
-    for (_, _, regions), size in zip(page.blocks, sizes * chosen, strict=True):
-        for region in regions:
-            held[region] += size
-    region = max(r for r, size in held.items() if size >= region_share * held[0])
-    return " ".join(text for text, _, regions in page.blocks if region in regions)
+    region = article_region(page, blocks, region_share)
+    return " ".join(b.text for b in blocks if region in b.regions)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

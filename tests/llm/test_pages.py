@@ -50,6 +50,24 @@ def test_pages_without_markup_for_the_article():
     assert main_text("<p>cut off <b") == "cut off"
 
 
+LONG = "This paragraph of the article is long enough to be read by anyone who came for it. " * 6
+
+
+def test_headlines_and_short_sections_belong_to_the_article():
+    body = f"<div class=entry-content><p>{LONG}</p><p>{LONG}</p></div>"
+    closing = "<section><h2>In short</h2><ul><li>one</li><li>two</li></ul></section>"
+    expected = " ".join(f"Title {LONG} {LONG} In short one two".split())
+    for page in (
+        f"<article><h1>Title</h1>{body}{closing}</article>",
+        f"<main><h1>Title</h1><article>{body}{closing}</article></main>",
+        f"<div><a href=/>Home</a></div><main><h1>Title</h1>{body}{closing}</main><div>Imprint</div>",
+    ):
+        assert main_text(page) == expected
+    points = [f"point {i}" for i in range(100)]
+    page = f"<div><div><p>{LONG}</p></div><div><ul><li>{'<li>'.join(points)}</ul></div></div>"
+    assert main_text(page) == " ".join([*LONG.split(), *points])
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, 1, "x"), (None, "u", "", 1, "x"), (2, "u", "<p>" + "long " * 100_000, 1, "x")], PAGES)
     found = {r.page_id: r.text for r in extract_text(pages).collect()}
