@@ -3,7 +3,9 @@
 The standard library's parser streams a page as events.  These become blocks,
 the lines of the method: the text between two tags that start or end a block.
 Blocks in parts that are never article text (menus, forms, adverts, comments
-and the like, known by their tags or names) are left out.  The ratio of text to tags is smoothed over neighbouring blocks with a
+and the like, known by their tags or names) are left out.  Names can mislead,
+and a form can span a page: parts known by these alone stay if they hold the
+article.  The ratio of text to tags is smoothed over neighbouring blocks with a
 Gaussian and split in two clusters.  The blocks of the upper one tell where the
 article is.  It reaches as far as the article or main element around them, or
 else the smallest part of the page that holds them all and nearly all text
@@ -31,6 +33,7 @@ BLOCKS = REGIONS | set(
 )
 # Elements whose own text is running text, not a heading, list or control.
 PROSE = REGIONS | {"p", "blockquote", "pre"}
+IN_HEAD = set("head title style script noscript template meta link base".split())
 # Tags, roles and parts of class or id names that mark what is not article text.
 NEVER = set(
     "head title script style noscript template svg math iframe object canvas nav footer aside button select textarea dialog menu".split()
@@ -105,6 +108,12 @@ class PageBlocks(HTMLParser):
         names = NAME_PART.findall(f"{given.get('class', '')} {given.get('id', '')}".replace("elementor-widget", ""))
         return any(n.lower() in NAMES for n in names)
 
+    def close_head(self) -> None:
+        for i, (tag, _, _) in enumerate(self.open):
+            if tag == "head":
+                self.close_to(i)
+                break
+
     def close_to(self, index: int) -> None:
         del self.open[index:]
         while self.regions[-1][1] > index:
@@ -114,6 +123,8 @@ class PageBlocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag == "body" or (self.open and self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.close_head()
         if tag in BLOCKS:
             self.end_block()
             ends = ENDS.get(tag, set()) | {"p"}
@@ -158,6 +169,8 @@ class PageBlocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.close_head()
         if not self.left_out():
             self.parts.append(data)
             if self.links:
@@ -165,10 +178,42 @@ class PageBlocks(HTMLParser):
 
 
 def parts_left_out(page: PageBlocks) -> set[int]:
-    """The doubtful parts and all parts inside them."""
-    out: set[int] = set()
-    for number, part in enumerate(page.found_parts):
-        if part.doubtful or part.parent in out:
+    """The doubtful parts that don't hold the article, and all parts inside them.
+
+    A part holds it if the main element, the longest article or most of the
+    running text around it is inside.  Later and inner parts are judged first;
+    the text of those left out no longer counts for the others.
+    """
+    parts = page.found_parts
+    if not any(p.doubtful for p in parts):
+        return set()
+
+    def around(number: int) -> Iterator[int]:
+        while number >= 0:
+            yield number
+            number = parts[number].parent
+
+    prose = [0] * len(parts)
+    for block in page.blocks:
+        if block.holder in PROSE:
+            for n in around(block.part):
+                prose[n] += len(block.text) - block.link_size
+    mains = [n for n, p in enumerate(parts) if p.tag == "main"]
+    articles = [n for n, p in enumerate(parts) if p.tag == "article" and not p.doubtful]
+    articles = [n for n in articles if not mains or any(parts[m].tag == "main" for m in around(n))]
+    needed = {m for n in [*mains, *sorted(articles, key=lambda n: -prose[n])[:1]] for m in around(n)}
+    out = set()
+    for number in range(len(parts) - 1, 0, -1):
+        if not parts[number].doubtful or number in needed:
+            continue
+        scope = next(n for n in around(parts[number].parent) if parts[n].tag in ("", "main", "article"))
+        if 2 * prose[number] <= prose[scope]:
+            out.add(number)
+            own = prose[number]
+            for n in around(number):
+                prose[n] -= own
+    for number, part in enumerate(parts):
+        if part.parent in out:
             out.add(number)
     return out
 

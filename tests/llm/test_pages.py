@@ -68,6 +68,27 @@ def test_headlines_and_short_sections_belong_to_the_article():
     assert main_text(page) == " ".join([*LONG.split(), *points])
 
 
+def test_names_and_forms_around_the_article_leave_it_in():
+    expected = " ".join(f"Title {LONG}".split())
+    article = f"<h1>Title</h1><p>{LONG}</p>"
+    aside = "<div class=sidebar><p>Buy our new book today.</p></div>"
+    comments = f"<div id=comments>{f'<div class=comment><p>{LONG[:200]}</p></div>' * 9}</div>"
+    for page in (
+        f"<div class=content-sidebar-wrap><main>{article}</main>{aside}</div>",
+        f"<div class=content-sidebar-wrap><article>{article}</article>{aside}</div>{comments}",
+        f"<div class=elementor-widget-container>{article}</div>{aside}",
+        f"<form action=/page><div>{article}</div>{aside}<input></form>",
+        f"<article class='post category-promotion'>{article}</article>{comments}",
+    ):
+        assert main_text(f"<html><body>{page}</body></html>") == expected
+
+
+def test_head_without_an_end_tag():
+    for start in ("<body>", "", "<div>"):
+        assert main_text(f"<html><head><title>T</title><meta charset=utf-8>{start}<p>{LONG}</p>") == LONG.strip()
+    assert main_text(f"<head><title>T</title>{LONG}") == LONG.strip()
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, 1, "x"), (None, "u", "", 1, "x"), (2, "u", "<p>" + "long " * 100_000, 1, "x")], PAGES)
     found = {r.page_id: r.text for r in extract_text(pages).collect()}
