@@ -32,10 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that earlier ones hold."""
-    cut = remove_repeats(docs).filter(F.size("removed") > 0).select("doc_id", F.col("text").alias("cut_text")).dropDuplicates(["doc_id"])
-    text = F.coalesce("cut_text", "text")
-    changed = {"text": text, "n_chars": F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.length(text))}
-    return docs.join(cut, "doc_id", "left").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    n_chars = F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars")).alias("n_chars")
+    return remove_repeats(docs).select(*[n_chars if c == "n_chars" else c for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from rigline.sources.tables import read_table
 
 def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the passages that earlier documents hold, and the places of the cuts."""
-    return remove_repeats(read_table(spark, base, "documents"))
+    return remove_repeats(read_table(spark, base, "documents").select("doc_id", "text"))
 
 
 def token_totals_by_source(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:

@@ -103,80 +103,99 @@ def cut_passages(text: str, runs: list[dict], min_words: int) -> tuple[str, list
     return "".join([*kept, text[copied:]]), removed
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """doc_id, text, ``version`` and the other columns as a struct ``others``.
+
+    ``version`` is a hash of the text where several texts have the same doc_id, or none, and 0 elsewhere.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = docs.select(plain_id("doc_id"), "text", F.xxhash64("text").alias("version"), F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    shared = rows.groupBy("doc_id").agg(F.min("version").alias("least"), F.max("version").alias("most")).filter("least != most")
+    shared = stored(shared.select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    return rows.join(shared, "doc_id", "left").select(
+        "doc_id", "text", F.when(F.col("shared"), F.col("version")).otherwise(F.lit(0)).alias("version"), "others"
+    )
+
+
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut passages of ``min_words`` words or more (at least 46) that occur earlier out of ``docs`` (doc_id, text).
 
     A passage may be put together from several earlier ones; where its end
     also stands in a shorter passage, up to 15 words of it can stay.
 
-    Returns per document doc_id, text as it remains and removed, the list of
-    (start, end) places of the cut passages in the original text, in code
-    points.  Null texts stay null; a null doc_id comes before all others.  Rows
-    that repeat a doc_id are told apart by nothing, so the same passages go from each.
+    Returns the columns of ``docs``, with the text as it remains, and removed,
+    the list of (start, end) places of the cut passages in the original text, in
+    code points.  Null texts stay null; a null doc_id comes before all others.
+    Different texts with one doc_id, or none, are documents of their own.  Rows that
+    repeat both are told apart by nothing, so the same passages go from each.
     """
-    texts = docs.select(plain_id("doc_id"), "text")
+    rows = _told_apart(docs)
+    texts = rows.drop("others")
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
             parts = []
-            for doc_id, text in zip(rows.doc_id, rows.text, strict=True):
+            for doc_id, version, text in zip(rows.doc_id, rows.version, rows.text, strict=True):
                 words = place_words(text)[0]
                 if len(words) >= min_words:
                     places, hashes = chosen_stretches(words)
-                    parts.append(pd.DataFrame({"doc_id": doc_id, "place": places, "stretch": hashes}))
+                    parts.append(pd.DataFrame({"doc_id": doc_id, "version": version, "place": places, "stretch": hashes}))
             if parts:
                 yield pd.concat(parts)
 
-    stretches = stored(texts.filter("text is not null").mapInPandas(describe, "doc_id long, place int, stretch long"), "stretches")
-    spot = F.struct("doc_id", "place")
+    stretches = stored(texts.filter("text is not null").mapInPandas(describe, "doc_id long, version long, place int, stretch long"), "stretches")
+    spot = F.struct("doc_id", "version", "place")
     repeated = stored(
         stretches.groupBy("stretch").agg(F.min(spot).alias("earliest"), F.max(spot).alias("latest")).filter("earliest < latest"),
         "repeated-stretches",
     )
-    by_place = Window.partitionBy("doc_id").orderBy("place")
-    at = F.struct("place", F.col("earliest.doc_id").alias("source"), F.col("earliest.place").alias("at"))
+    by_place = Window.partitionBy("doc_id", "version").orderBy("place")
+    at = F.struct("place", F.col("earliest.doc_id").alias("source"), F.col("earliest.version").alias("source_version"), F.col("earliest.place").alias("at"))
+    elsewhere = (F.col("doc_id") != F.col("earliest.doc_id")) | (F.col("version") != F.col("earliest.version"))
     runs = stored(
         stretches.join(repeated.select("stretch", "earliest"), "stretch")
-        .filter((F.col("doc_id") > F.col("earliest.doc_id")) | (F.col("place") >= F.col("earliest.place") + min_words))
+        .filter(elsewhere | (F.col("place") >= F.col("earliest.place") + min_words))
         .withColumn("starts", (F.col("place") - F.lag("place", 1, -SPAN - 1).over(by_place) > SPAN).cast("int"))
         .withColumn("run", F.sum("starts").over(by_place))
-        .groupBy("doc_id", "run")
+        .groupBy("doc_id", "version", "run")
         .agg(F.min(at).alias("first"), F.max(at).alias("last"))
         # The ends can add 15 words each.
         .filter(F.col("last.place") - F.col("first.place") + 3 * SPAN - 2 >= min_words),
         "repeated-runs",
     )
-    ends = runs.select("first.source", "first.at").union(runs.select("last.source", "last.at")).groupBy("source").agg(F.collect_set("at").alias("places"))
+    source = ["source", "source_version"]
+    ends = runs.select("first.*").union(runs.select("last.*")).groupBy(*source).agg(F.collect_set("at").alias("places"))
 
     def surround(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
             out = []
-            for source, text, places in zip(rows.source, rows.text, rows.places, strict=True):
+            for source, version, text, places in zip(rows.source, rows.source_version, rows.text, rows.places, strict=True):
                 words = place_words(text)[0]
-                out += [(source, at, *words_around(words, at)) for at in places]
-            yield pd.DataFrame(out, columns=["source", "at", "before", "after"])
+                out += [(source, version, at, *words_around(words, at)) for at in places]
+            yield pd.DataFrame(out, columns=["source", "source_version", "at", "before", "after"])
 
     around = stored(
         texts.filter("text is not null")
-        .withColumnRenamed("doc_id", "source")
-        .join(ends, "source")
-        .mapInPandas(surround, "source long, at int, before binary, after binary")
-        .groupBy("source", "at")
+        .withColumnsRenamed({"doc_id": "source", "version": "source_version"})
+        .join(ends, source)
+        .mapInPandas(surround, "source long, source_version long, at int, before binary, after binary")
+        .groupBy(*source, "at")
         .agg(F.min("before").alias("before"), F.min("after").alias("after")),
         "words-around",
     )
-    side = lambda end, words: around.select(F.struct("source", "at").alias(f"{end}_spot"), words)
+    side = lambda end, words: around.select(F.struct(*source, "at").alias(f"{end}_spot"), words)
     passages = (
         runs.select(
             "doc_id",
+            "version",
             F.col("first.place").alias("first"),
             F.col("last.place").alias("last"),
-            F.struct("first.source", "first.at").alias("first_spot"),
-            F.struct("last.source", "last.at").alias("last_spot"),
+            F.struct("first.source", "first.source_version", "first.at").alias("first_spot"),
+            F.struct("last.source", "last.source_version", "last.at").alias("last_spot"),
         )
         .join(side("first", "before"), "first_spot")
         .join(side("last", "after"), "last_spot")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "version")
         .agg(F.collect_list(F.struct("first", "last", "before", "after")).alias("runs"))
     )
 
@@ -187,8 +206,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     # Texts without such a run stay out of Python.
     found = F.col("runs").isNotNull()
+    values = {"doc_id": id_or_null("doc_id"), "text": F.when(found, F.col("cut.text")).otherwise(F.col("text")).alias("text")}
     return (
-        texts.join(passages, "doc_id", "left")
+        rows.join(passages, ["doc_id", "version"], "left")
         .withColumn("cut", cut(F.when(found, F.col("text")), "runs"))
-        .select(id_or_null("doc_id"), F.when(found, F.col("cut.text")).otherwise(F.col("text")).alias("text"), "cut.removed")
+        .select(*[values[c] if c in values else F.col("others")[c].alias(c) for c in docs.columns], "cut.removed")
     )

@@ -175,3 +175,16 @@ def test_each_occurrence_of_a_question_is_judged_by_itself(spark):
     texts = {1: ". ".join([*sheet, question.format(12, 30)]), 2: ". ".join(sheet)}
     found = find_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), benchmark)
     assert {(r.doc_id, r.changed) for r in found.collect()} == {(1, 0), (2, 2)}
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    passage, clean = " ".join(WORDS[:60]), " ".join(WORDS[100:200])
+    long, short = f"{clean} {passage} {' '.join(WORDS[200:260])}", f"{passage} end"
+    for doc_id in (None, 7):
+        docs = spark.createDataFrame([(doc_id, long, "a"), (doc_id, short, "b")], "doc_id long, text string, source string")
+        found = {r.source: r for r in remove_repeats(docs).collect()}
+        assert {r.doc_id for r in found.values()} == {doc_id}
+        # The passage stays in one of them, and all other words stay.
+        assert sorted(len(r.removed) for r in found.values()) == [0, 1]
+        assert found["a"].text in (long, long.replace(f"{passage} ", ""))
+        assert found["b"].text in (short, "end")
