@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from rigline.llm.decontamination import find_leaks
 from rigline.llm.html_text import extract_text
+from rigline.llm.merkle import build_manifest, prove, row_digest
 from rigline.llm.near_duplicates import near_duplicate_groups
 from rigline.llm.packing import assign_sequences, cut_documents
+from rigline.llm.personal_data import KINDS, find_personal_data, written
 from rigline.llm.repeated_passages import remove_repeats
 from rigline.llm.shards import assign_shards
 from rigline.llm.shared import stored, work_folder
 from rigline.llm.source_quality import judge_documents
+from rigline.llm.token_alignment import alignment_counts
 from rigline.llm.token_records import read_token_records, write_token_records
 from rigline.llm.token_rollups import commit_batch, token_deltas, token_totals
 from rigline.llm.tokens import tokenizer_file
@@ -95,3 +98,38 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Write every page to web archives, read them back and list the records."""
     files = write_archives(read_table(spark, base, "pages"), work_folder(spark, "web-archives"))
     return read_archives(spark, files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def tokenizer_alignment(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """How the byte-level and the piece tokenizer in ``folder`` align on every document."""
+    paths = (tokenizer_file(name, folder) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment_counts(read_table(spark, base, "documents"), *paths)
+
+
+def document_proofs(spark: SparkSession, base: str) -> DataFrame:
+    """Merkle manifest of all documents, and a check that finds those whose length was changed afterwards.
+
+    The change is made up here, for about a seventh of the documents, to show
+    that their folded roots differ.
+    """
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, 1).otherwise(0)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang")]
+    docs = read_table(spark, base, "documents").select(
+        "doc_id",
+        "lang",
+        row_digest(*fields, F.col("n_chars"), F.col("text")).alias("leaf"),
+        row_digest(*fields, F.col("n_chars") + changed, F.col("text")).alias("claimed"),
+    )
+    manifest = build_manifest(docs, "lang", "doc_id")
+    return prove(manifest, manifest.leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the values' places, and all spans."""
+    found = find_personal_data(read_table(spark, base, "documents"))
+    kinds = F.col("values.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS[:-1])]
+    return found.select("doc_id", *counts, F.sha2(written("values"), 256).alias("base_sha256"), written("spans").alias("spans"))
