@@ -10,8 +10,8 @@ after it is blanked out.  How much it tells is estimated from the corpus:
 
 and the word is taken out everywhere if PMI reaches ``DISCLOSED`` of IC.  The
 probabilities count occurrences in all texts.  Copies of one text say nothing
-new, so a word must also stand in ``SUPPORT`` different surroundings with the
-value.
+new, also if a few words differ, so a word must have met the value in
+surroundings that are as varied as ``SUPPORT`` unlike ones.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ WORD = re.compile(r"[^\W_]{2,}")
 NOT_DIGITS = re.compile("[^0-9]+")
 
 FOUND = (
-    "doc_id long, text_key long, n_words long, start array<int>, kind array<int>, end array<int>, "
-    "near_value array<string>, near_word array<string>, around array<long>"
+    "doc_id long, text_key long, start array<int>, kind array<int>, end array<int>, "
+    "near_value array<string>, near_word array<string>, around array<long>, sketch array<long>"
 )
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
@@ -100,32 +100,34 @@ def find_values(text: str) -> list[Span]:
     return sorted((start, kind, end) for kind, find in enumerate(FINDERS) for start, end in find(text))
 
 
-def free_words(text: str, values: list[Span]) -> list[tuple[int, str]]:
-    """Start and lower-case form of each word outside ``values``."""
-    words = [(m.start(), m[0].lower()) for m in WORD.finditer(text)]
-    if not values:
-        return words
-    starts, free, done = [s for s, _ in words], [], 0
+def hidden(text: str, values: list[Span]) -> str:
+    """``text`` with blanks in place of ``values``."""
+    parts, done = [], 0
     for start, _, end in values:
-        free += words[done : max(done, bisect_left(starts, start))]
-        done = max(done, bisect_left(starts, end))
-    return free + words[done:]
+        parts += [text[done:start], " " * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
-def near_values(text: str, values: list[Span], words: list[tuple[int, str]]) -> Iterator[tuple[str, str, int]]:
-    """Value, word and a digest of the surroundings, for every different word near each value and once without a word."""
+def near_values(text: str, values: list[Span]) -> Iterator[tuple[str, str, int, int]]:
+    """For every different word near each value, and once without a word: value, word, digest and sketch of the surroundings.
+
+    The sketch is the least hash of their words, which similar surroundings mostly share.
+    """
+    words = [(m.start(), m[0].lower()) for m in WORD.finditer(hidden(text, values))]
     starts = [s for s, _ in words]
     for start, kind, end in values:
         shown = text[start:end].lower() if kind < 2 else NOT_DIGITS.sub("", text[start:end])
         first = bisect_left(starts, start)
         near = [w for _, w in words[max(0, first - NEAR) : first + NEAR]]
         around = zlib.crc32(" ".join(near).encode())
+        sketch = min((zlib.crc32(w.encode()) for w in near), default=0)
         for word in {"", *near}:
-            yield f"{KINDS[kind]}:{shown}", word, around
+            yield f"{KINDS[kind]}:{shown}", word, around, sketch
 
 
 def _values(texts: DataFrame) -> DataFrame:
-    """Values of each text, its number of other words, and the words near its values."""
+    """Values of each text and the words near them."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -133,10 +135,8 @@ def _values(texts: DataFrame) -> DataFrame:
                 part, rows = frame.iloc[first : first + 500], []
                 for doc_id, key, text in zip(part.doc_id, part.text_key, part.text, strict=True):
                     values = find_values(text)
-                    words = free_words(text, values)
-                    starts, kinds, ends = (list(x) for x in zip(*values, strict=True)) if values else ([], [], [])
-                    near = list(near_values(text, values, words)) if values else []
-                    rows.append((doc_id, key, len(words), starts, kinds, ends, *([n[i] for n in near] for i in range(3))))
+                    near = list(near_values(text, values)) if values else []
+                    rows.append((doc_id, key, *([v[i] for v in values] for i in range(3)), *([n[i] for n in near] for i in range(4))))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in FOUND.split(", ")])
 
     return stored(texts.mapInPandas(find, FOUND), "personal-values")
@@ -158,14 +158,14 @@ def in_filter(word: str, bits: np.ndarray) -> bool:
 
 
 def _word_counts(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """Occurrences outside values of all words that pass the filter, per task."""
+    """Occurrences outside values of all words that pass the filter, and of any word as an empty one, several rows for each."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             counts: Counter[str] = Counter()
             for text in frame.text:
-                counts.update([w for _, w in free_words(text, find_values(text))])
-            kept = [(w, n) for w, n in counts.items() if in_filter(w, wanted)]
+                counts.update(WORD.findall(hidden(text, find_values(text))))
+            kept = [("", counts.total()), *((w, n) for w, n in ((w.lower(), n) for w, n in counts.items()) if in_filter(w, wanted))]
             yield pd.DataFrame(kept, columns=["word", "n"])
 
     return texts.mapInPandas(count, "word string, n long")
@@ -173,14 +173,17 @@ def _word_counts(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
 
 def revealing_words(texts: DataFrame, found: DataFrame) -> DataFrame:
     """``word`` and the share of a value's information that it tells, for words that tell too much."""
-    near = found.select(F.explode(F.arrays_zip("near_value", "near_word", "around")).alias("n")).select("n.*")
-    near = near.groupBy("near_value", "near_word", "around").agg(F.count("*").alias("n"))
-    near = near.groupBy("near_value", "near_word").agg(F.sum("n").alias("together"), F.count("*").alias("support"))
+    near = found.select(F.explode(F.arrays_zip("near_value", "near_word", "around", "sketch")).alias("n")).select("n.*")
+    near = near.groupBy("near_value", "near_word", "sketch", "around").agg(F.count("*").alias("n"))
+    near = near.groupBy("near_value", "near_word", "sketch").agg(F.sum("n").alias("n"), F.count("*").alias("alike"))
+    # As many unlike surroundings of equal weight would meet by chance as often as these do.
+    variety = F.pow(F.sum("alike"), 2) / F.sum(F.col("alike") * F.col("alike"))
+    near = near.groupBy("near_value", "near_word").agg(F.sum("n").alias("together"), variety.alias("support"))
     near = stored(near.filter((F.col("support") >= SUPPORT) | (F.col("near_word") == "")), "words-near-values")
     values = near.filter("near_word = ''").select("near_value", F.col("together").alias("n_value"))
     pairs = near.filter("near_word != ''").select("near_value", F.col("near_word").alias("word"), "together")
-    counts = _word_counts(texts, word_filter(pairs.select("word"))).groupBy("word").agg(F.sum("n").alias("n_word"))
-    n_words = found.agg(F.sum("n_words")).first()[0] or 0
+    counts = stored(_word_counts(texts, word_filter(pairs.select("word"))).groupBy("word").agg(F.sum("n").alias("n_word")), "word-counts")
+    n_words = counts.filter("word = ''").agg(F.sum("n_word")).first()[0] or 0
     information = F.log2(F.greatest(F.lit(n_words), F.col("n_value") + 1) / F.col("n_value"))
     told = 1 + F.log2(F.least(F.col("together") / F.col("n_word"), F.lit(1.0))) / information
     shares = pairs.join(counts, "word").join(values, "near_value").select("word", told.alias("told"))
@@ -195,14 +198,15 @@ def _places(texts: DataFrame, words: DataFrame) -> DataFrame:
         for frame in frames:
             rows = []
             for doc_id, key, text in zip(frame.doc_id, frame.text_key, frame.text, strict=True):
-                all_words = free_words(text, find_values(text))
-                passing = {w for w in {w for _, w in all_words} if in_filter(w, wanted)}
-                rows += [(doc_id, key, w, s) for s, w in all_words if w in passing]
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "word", "start"])
-
-    places = texts.dropDuplicates(["doc_id", "text_key"]).mapInPandas(find, "doc_id long, text_key long, word string, start int")
-    span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), (F.col("start") + F.length("word")).alias("end"))
-    return places.join(words.select("word"), "word").groupBy("doc_id", "text_key").agg(F.collect_list(span).alias("terms"))
+                passing = {w for w in set(WORD.findall(text)) if in_filter(w.lower(), wanted)}
+                if passing:
+                    words = WORD.finditer(hidden(text, find_values(text)))
+                    rows += [(doc_id, key, m[0].lower(), m.start(), m.end()) for m in words if m[0] in passing]
+            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "word", "start", "end"])
+
+    places = texts.mapInPandas(find, "doc_id long, text_key long, word string, start int, end int")
+    span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
+    return places.join(words.select("word"), "word").groupBy("doc_id", "text_key").agg(F.collect_set(span).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
