@@ -168,6 +168,18 @@ def test_questions_whose_sentences_start_with_names(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(1, 1, 3), (2, 1, 0), (3, 1, 0), (4, 2, 0)}
 
 
+def test_copies_in_any_letter_case(spark):
+    item = "While Anna and Boris walk from Paris to the lake, Clara buys 12 apples and gives Boris 5 of them. How many stay with Clara?"
+    benchmark = spark.createDataFrame([(1, item), (2, "Name the longest river in Asia"), (3, "who was it")], "item_id long, text string")
+    prose = " ".join(WORDS[:50])
+    texts = [item, item.lower(), item.upper(), item.title(), f"{prose} {item.title()} {prose}", f"{prose} {item.upper()} {prose}", prose]
+    rows = [*enumerate(texts), (None, item), (None, prose), (20, "name the LONGEST river in asia?"), (21, "Name the longest river in Africa"), (22, "Who was it")]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    want = {(i, 1, 0) for i in (*range(6), None)} | {(20, 2, 0), (22, 3, 0)}
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == want
+    assert len(found) == len(want)
+
+
 def test_each_occurrence_of_a_question_is_judged_by_itself(spark):
     question = "A shop sells {} boxes of tea on the first day and then {} boxes of tea on each of the other days"
     benchmark = spark.createDataFrame([(1, question.format(12, 30))], "item_id long, text string")
