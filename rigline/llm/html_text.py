@@ -99,10 +99,13 @@ class PageBlocks(HTMLParser):
         return tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
 
     def doubtful(self, tag: str, given: dict[str, str]) -> bool:
-        """Whether the element is a form or has a name that marks what is not article text."""
+        """Whether the element is a form or has a name that marks what is not article text.
+
+        Elements inside a line are part of its sentence, whatever they are called.
+        """
         if tag == "form" or given.get("role", "").lower() == "form":
             return True
-        if tag in ("html", "body", "main") or not ("class" in given or "id" in given):
+        if tag not in BLOCKS or tag in ("html", "body", "main") or not ("class" in given or "id" in given):
             return False
         # The page builder Elementor calls every part of a page a widget.
         names = NAME_PART.findall(f"{given.get('class', '')} {given.get('id', '')}".replace("elementor-widget", ""))
@@ -168,6 +171,11 @@ class PageBlocks(HTMLParser):
             if tag not in BLOCKS and self.open[i][0] in BLOCKS:
                 break
 
+    def close(self) -> None:
+        if self.rawdata.startswith("<!--"):  # a comment that never ends
+            self.rawdata = ""
+        super().close()
+
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
             self.close_head()
@@ -233,8 +241,8 @@ def content_blocks(ratios: np.ndarray, spread: float = 1.0) -> np.ndarray:
         threshold = following
 
 
-def article_region(page: PageBlocks, blocks: list[Block], share: float) -> int:
-    """The region that the article fills."""
+def article_regions(page: PageBlocks, blocks: list[Block], share: float) -> set[int]:
+    """The region that the article fills, or those of several articles of similar length."""
     sizes = np.array([len(b.text) for b in blocks], dtype=float)
     chosen = content_blocks(sizes / np.array([max(1, b.tags) for b in blocks]))
     upper: dict[int, float] = defaultdict(float)
@@ -248,12 +256,16 @@ def article_region(page: PageBlocks, blocks: list[Block], share: float) -> int:
     path = path[: path.index(core) + 1]
     article, main = (next((r for r in path if page.region_tags[r] == tag), None) for tag in ("article", "main"))
     if article is None and main is None:
-        return max(r for r, size in upper.items() if size >= upper[0] and plain[r] >= share * plain[0])
-    if article is None or main is None:
-        return main if article is None else article
+        return {max(r for r, size in upper.items() if size >= upper[0] and plain[r] >= share * plain[0])}
+    if article is None:
+        return {main}
     # The headline can stand before the article element.
     titles = [b.regions for b in blocks if b.holder == "h1" and main in b.regions]
-    return main if titles and not any(article in regions for regions in titles) else article
+    if titles and not any(article in regions for regions in titles):
+        return {main}
+    # The clusters may have picked one of several articles only.
+    outermost = {next((r for r in b.regions if page.region_tags[r] == "article"), article) for b in blocks}
+    return {r for r in outermost if 2 * plain[r] >= plain[article] and (main is None or any({main, r} <= set(b.regions) for b in blocks))}
 
 
 def main_text(html: str, region_share: float = 0.9) -> str:
@@ -266,8 +278,8 @@ def main_text(html: str, region_share: float = 0.9) -> str:
     blocks = [b for b in page.blocks if b.part not in out]
     if not blocks:
         return ""
-    region = article_region(page, blocks, region_share)
-    return " ".join(b.text for b in blocks if region in b.regions)
+    regions = article_regions(page, blocks, region_share)
+    return " ".join(b.text for b in blocks if not regions.isdisjoint(b.regions))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -83,6 +83,24 @@ def test_names_and_forms_around_the_article_leave_it_in():
         assert main_text(f"<html><body>{page}</body></html>") == expected
 
 
+def test_names_of_elements_inside_a_line_mean_nothing():
+    page = "<p>The <a class=related>minister</a> went to <span id=notice>Rome</span> today.</p>"
+    assert main_text(page) == "The minister went to Rome today."
+
+
+@pytest.mark.parametrize("container", ["<body>{}</body>", "<body><nav><a>Home</a></nav><main>{}</main></body>"])
+def test_several_articles_are_all_kept(container):
+    articles = [f"<article><h2>Title {i}</h2><p>{f'Sentence {i} of the text. ' * 12}</p></article>" for i in range(4)]
+    for n in (1, 2, 3, 4):
+        text = main_text(container.format("".join(articles[:n])))
+        assert text == " ".join(f"Title {i} {f'Sentence {i} of the text. ' * 12}".strip() for i in range(n))
+
+
+def test_comment_that_never_ends():
+    assert main_text("<p>First part.</p><p>Second.</p><!-- never closed <p>x</p>") == "First part. Second."
+    assert main_text('<p>First.</p><script>a = "<!--"</script><p>Second.</p>') == "First. Second."
+
+
 def test_head_without_an_end_tag():
     for start in ("<body>", "", "<div>"):
         assert main_text(f"<html><head><title>T</title><meta charset=utf-8>{start}<p>{LONG}</p>") == LONG.strip()
