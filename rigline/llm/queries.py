@@ -65,7 +65,7 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Rule counts and verdict of every document, with the verdict on its source."""
-    return judge_documents(read_table(spark, base, "documents")).drop("source")
+    return judge_documents(read_table(spark, base, "documents")).drop("source", "text_key")
 
 
 def packed_pieces(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:

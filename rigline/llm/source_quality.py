@@ -35,13 +35,15 @@ def text_features(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, source and the counts that the rules use; a null text has no words.
 
     n_words; word_chars, the characters in words; n_symbols; n_dup_lines, lines
-    with a word that equal an earlier line; n_repeat_words.
+    with a word that equal an earlier line; n_repeat_words.  text_key, the text's
+    hash, tells documents with one id, or none, apart.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(F.translate(line, "\t\n\x0b\x0c\r", "     "))) > 0)
     rows = docs.select("doc_id", "source", text.alias("text")).select(
         "doc_id",
         "source",
+        F.xxhash64("text").alias("text_key"),
         F.array_remove(F.split("text", SPACE), "").alias("words"),
         F.length(F.regexp_replace("text", SPACE, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -56,19 +58,26 @@ def text_features(docs: DataFrame) -> DataFrame:
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
+        "text_key",
     )
 
 
-def host_rates(judged: DataFrame) -> DataFrame:
-    """Per source: documents, failures and the failure rate under a beta prior fitted to all sources by moments."""
+def host_rates(judged: DataFrame, most_weight: float = 20.0) -> DataFrame:
+    """Per source: documents, failures and the failure rate under a beta prior fitted to all sources by moments.
+
+    Rates of sources with few documents differ by chance alone, so only what
+    they differ beyond that tells how far sources really do.  The prior weighs
+    as much as 1 to ``most_weight`` documents.
+    """
     hosts = stored(
         judged.groupBy("source").agg(F.count("*").alias("documents"), F.sum(F.col("base_failed").cast("long")).alias("failures")),
         "host-failures",
     )
     rate = F.col("failures") / F.col("documents")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    # One document's weight at least; hosts that are all alike lend their rate much weight.
-    weight = max(1.0, mean * (1 - mean) / max(spread, 1e-6) - 1) if mean is not None else 1.0
+    mean, spread, few = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("documents"))).first()
+    chance = (mean or 0.0) * (1 - (mean or 0.0))  # of one document
+    real = spread - chance * few if mean is not None else 0.0
+    weight = min(most_weight, max(1.0, chance * (1 - few) / real - 1)) if real > 0 else most_weight
     return hosts.withColumn("rate", (F.col("failures") + weight * (mean or 0.0)) / (F.col("documents") + weight))
 
 

@@ -32,3 +32,11 @@ def test_near_copies_go_from_a_similarity_of_80_percent(spark, sf001):
     texts = [WORDS[:104], WORDS[:94] + WORDS[200:210], WORDS[15:104] + WORDS[300:315]]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()} == {0, 2}
+
+
+def test_texts_without_an_id_are_filtered_too(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").filter("length(text) > 100").first().text
+    good = " ".join(WORDS[:60])
+    docs = spark.createDataFrame([(None, "two words", "a"), (None, good, "a"), (None, item, "a")], "doc_id long, text string, source string")
+    assert {r.text for r in corpus_pipeline.drop_low_quality(spark, docs, sf001).collect()} == {good, item}
+    assert {r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()} == {"two words", good}

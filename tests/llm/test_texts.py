@@ -129,6 +129,14 @@ def test_hosts_that_mostly_fail_lose_their_documents(spark):
     assert judge_documents(no_documents(spark)).count() == 0
 
 
+def test_one_bad_page_among_many_small_hosts(spark):
+    good, bad = " ".join(WORDS[:40]), "too short"
+    rows = [(i, bad if i % 20 == 0 else good, f"host{i}") for i in range(2000)]
+    rows += [(5000, good, "small"), (5001, bad, "small"), (5002, bad, "small")]
+    found = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert found.filter("kept != (not base_failed)").count() == 0
+
+
 def test_benchmark_leaks(spark, sf01):
     words = lambda text: re.findall(r"[^\W_]+", (text or "").lower())
     grams = lambda w: {tuple(w[i : i + 8]) for i in range(len(w) - 7)}
