@@ -213,18 +213,22 @@ def coupled_truck(positions: DataFrame, entitlements: DataFrame) -> DataFrame:
     return best.select("vehicle", epoch_to_ts(F.col("position_time")).alias("position_ts"), "received_at", "s.*")
 
 
-def backfill_firmware(positions: DataFrame) -> DataFrame:
-    """Per vehicle the software version of its latest position with a real (>0) one; the greater number on a tie."""
+def newest_firmware(positions: DataFrame) -> DataFrame:
+    """Per vehicle its newest position with a real (>0) software version, as a struct that orders by time.
+
+    The greater number wins a tie.  Rows of several runs merge by the greatest struct.
+    """
     sv = F.col("software_version")
     digits = F.regexp_replace(sv, "^0+", "")
     real = sv.rlike("^[0-9]+$") & (digits != "")
+    order = F.struct("position_time", "received_at", F.length(digits).alias("length"), digits.alias("digits"), sv.alias("firmware"))
+    return positions.filter(real).groupBy("vehicle").agg(F.max(order).alias("newest"))
+
+
+def backfill_firmware(positions: DataFrame) -> DataFrame:
+    """Per vehicle the software version of its latest position with a real one."""
     vehicles = positions.select("vehicle").distinct()
-    latest = (
-        positions.filter(real)
-        .groupBy("vehicle")
-        .agg(F.max_by(sv, F.struct("position_time", "received_at", F.length(digits), digits, sv)).alias("firmware"))
-    )
-    return vehicles.join(latest, "vehicle", "left")
+    return vehicles.join(newest_firmware(positions).select("vehicle", "newest.firmware"), "vehicle", "left")
 
 
 def retain_recent(positions: DataFrame, as_of, days: int = 20) -> DataFrame:

@@ -51,9 +51,11 @@ def partner_positions(positions: DataFrame, directory: DataFrame, last_seen: Dat
     return tagged.filter(F.col("_seen").isNull() | (F.col("position_ts") > F.col("_seen"))).drop("_seen")
 
 
-def firmware_by_vehicle(positions: DataFrame) -> DataFrame:
-    fw = pos.backfill_firmware(positions)
-    return fw.select("vehicle", codes.firmware_release(F.col("firmware")).alias("RORelease"))
+def firmware_by_vehicle(positions: DataFrame, directory: DataFrame, firmware: DataFrame | None = None) -> DataFrame:
+    """Release text of the ``firmware`` (vehicle, firmware), by default the newest that the partner's vehicles reported."""
+    if firmware is None:
+        firmware = pos.backfill_firmware(positions.join(directory.select("vehicle"), "vehicle", "left_semi"))
+    return firmware.select("vehicle", codes.firmware_release(F.col("firmware")).alias("RORelease"))
 
 
 def vid_list(wsn: Column) -> Column:
@@ -71,12 +73,13 @@ def vid_list(wsn: Column) -> Column:
 
 
 def index_documents(
-    positions: DataFrame, directory: DataFrame, odometer_state: DataFrame, last_seen: DataFrame, start, end
+    positions: DataFrame, directory: DataFrame, odometer_state: DataFrame, last_seen: DataFrame, start, end,
+    firmware: DataFrame | None = None,
 ) -> DataFrame:
     """One index document per distinct position of the partner's devices in the window."""
     p = partner_positions(positions, directory, last_seen, start, end)
     p = p.join(odometer_state.select("vehicle", (F.col("total") * 100).alias("VDist")), "vehicle", "left")
-    p = p.join(firmware_by_vehicle(positions), "vehicle", "left")
+    p = p.join(firmware_by_vehicle(positions, directory, firmware), "vehicle", "left")
     docs = p.select(
         "vehicle",
         "position_ts",
@@ -151,10 +154,12 @@ def reefer_compartments(reefer: Column) -> Column:
     )
 
 
-def monitoring_documents(positions: DataFrame, directory: DataFrame, last_seen: DataFrame, start, end) -> DataFrame:
+def monitoring_documents(
+    positions: DataFrame, directory: DataFrame, last_seen: DataFrame, start, end, firmware: DataFrame | None = None
+) -> DataFrame:
     """One monitoring document per distinct position of the partner's devices (first payload of each kind)."""
     p = partner_positions(positions, directory, last_seen, start, end)
-    p = p.join(firmware_by_vehicle(positions), "vehicle", "left")
+    p = p.join(firmware_by_vehicle(positions, directory, firmware), "vehicle", "left")
     d = F.col("diag")
     e = F.get(F.col("ebs"), 0)["content"]
     w = F.get(F.col("wsn"), 0)["content"]
@@ -163,11 +168,13 @@ def monitoring_documents(positions: DataFrame, directory: DataFrame, last_seen:
     power = F.array(
         F.struct(F.lit("MAIN").alias("PowerType"), d["content"]["vehicle_voltage"].alias("Voltage"),
                  F.when(d["content"]["power_source"], 1).otherwise(0).alias("Active"),
-                 F.lit(None).cast("int").alias("ChargePercent"), F.lit(None).cast("int").alias("ChargeState")),
+                 F.lit(None).cast("int").alias("ChargePercent"), F.lit(None).cast("int").alias("ChargeState"),
+                 F.lit(None).cast("double").alias("Temperature")),
         F.struct(F.lit("BATTERY").alias("PowerType"), d["content"]["battery_voltage"].alias("Voltage"),
                  F.when(~d["content"]["power_source"], 1).otherwise(0).alias("Active"),
                  codes.battery_percent(d["content"]["battery_charge_level"], "monitoring").cast("int").alias("ChargePercent"),
-                 d["content"]["battery_charge_state"].cast("int").alias("ChargeState")),
+                 d["content"]["battery_charge_state"].cast("int").alias("ChargeState"),
+                 F.when(d["content"]["battery_temperature"] > -50, d["content"]["battery_temperature"]).cast("double").alias("Temperature")),
     )
     docs = p.select(
         "position_ts",

@@ -41,9 +41,8 @@ _KERNEL_SCHEMA = (
 )
 
 
-def trip_input(positions: DataFrame, per_position_odometer: DataFrame) -> DataFrame:
-    """Latest-received copy of each position with the diag fields the rules read and
-    the cumulative odometer; adds the previous day's last time and odometer."""
+def position_rows(positions: DataFrame) -> DataFrame:
+    """Latest-received copy of each position with its UTC day, odometer reading and the diag fields that the rules read."""
     d = F.col("diag")
     slim = positions.select(
         "vehicle",
@@ -52,6 +51,7 @@ def trip_input(positions: DataFrame, per_position_odometer: DataFrame) -> DataFr
         "received_at",
         "latitude",
         "longitude",
+        F.coalesce("odometer", F.lit(0).cast("bigint")).alias("reading"),
         d["header"]["payload_cause"].alias("cause"),
         d["content"]["vehicle_motion"].alias("motion"),
         F.when(d["content"]["power_source"], F.lit(1)).otherwise(F.lit(0)).alias("power_source"),
@@ -60,10 +60,15 @@ def trip_input(positions: DataFrame, per_position_odometer: DataFrame) -> DataFr
         copy_order().alias("_order"),
     )
     p = latest_arrival(slim, tiebreak=F.col("_order")).withColumn("position_ts", epoch_to_ts(F.col("position_time")))
-    p = p.select(
-        "vehicle", "customer", "position_time", "position_ts", "cause", "motion", "power_source", "can_activity",
+    return p.select(
+        "vehicle", "customer", "position_time", "position_ts", "reading", "cause", "motion", "power_source", "can_activity",
         "gnss_distance", "latitude", "longitude",
     ).withColumn("day", F.to_date("position_ts"))
+
+
+def trip_input(positions: DataFrame, per_position_odometer: DataFrame) -> DataFrame:
+    """The rows of each vehicle-day with the cumulative odometer, and the previous day's last time and odometer."""
+    p = position_rows(positions).drop("reading")
     p = p.join(per_position_odometer.select("vehicle", "position_ts", F.col("total").alias("odometer")), ["vehicle", "position_ts"])
     days = p.groupBy("vehicle", "day").agg(
         F.max("position_time").alias("_last_time"), F.max_by("odometer", "position_time").alias("_last_odo")
@@ -120,16 +125,28 @@ def segment_trips(positions: DataFrame, per_position_odometer: DataFrame | None
         rows = rows.join(s, "vehicle", "left").withColumn("prev_time", F.coalesce("prev_time", "_st")).withColumn(
             "prev_odometer", F.coalesce("prev_odometer", "_so")
         ).drop("_st", "_so")
+    labelled = label_days(rows)
+    chosen = _chosen_carries(labelled, state)
+    return as_episodes(labelled.join(chosen, ["vehicle", "day", "carry"], "left_semi"))
+
+
+def label_days(rows: DataFrame, more: list[str] | None = None) -> DataFrame:
+    """Both carry variants of every vehicle-day, with the columns ``more`` of the input.
+
+    They are read twice (to resolve the carry chain, then to keep the chosen
+    variant); checkpointing runs the kernel once.
+    """
     kernel_in = (
-        rows.select(*kernels.SEGMENT_INPUT)
+        rows.select(*kernels.SEGMENT_INPUT, *(more or []))
         .repartition("vehicle", "day")
         .sortWithinPartitions("vehicle", "day", "position_time")
     )
-    # Both carry variants are read twice (to resolve the carry chain, then to
-    # keep the chosen variant); checkpointing runs the kernel once.
-    labelled = materialize(kernel_in.mapInPandas(kernels.segment_partition, _KERNEL_SCHEMA))
-    chosen = _chosen_carries(labelled, state)
-    out = labelled.join(chosen, ["vehicle", "day", "carry"], "left_semi")
+    types = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in more or [])
+    return materialize(kernel_in.mapInPandas(kernels.segment_partition, _KERNEL_SCHEMA + types))
+
+
+def as_episodes(out: DataFrame, more: list[str] | None = None) -> DataFrame:
+    """Labelled positions with times as timestamps and the trip's mode by name."""
     mode = codes.lookup(codes.TRIP_MODES, F.col("trip_motion"), "UNDEFINED")
     return out.select(
         "vehicle",
@@ -158,15 +175,17 @@ def segment_trips(positions: DataFrame, per_position_odometer: DataFrame | None
         "trip_power_source",
         "km",
         "is_last",
+        *(more or []),
     )
 
 
-def trip_summary(episodes: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+def trip_summary(episodes: DataFrame, positions: DataFrame | None = None, firmware: DataFrame | None = None) -> DataFrame:
     """Per trip: bounds, coordinates, mode, end cause, GNSS range, minutes, km and speed.
 
     ``reported_begin`` is midnight for a trip carried in from the previous day
     (episode 1), the real start otherwise.  With ``positions`` each trip also
-    names the newest firmware version that its vehicle reported.
+    names the newest firmware version that its vehicle reported, which can also
+    be given as ``firmware`` (vehicle, firmware).
     """
     moving = episodes.filter(F.col("stop_move") == 1)
     agg = moving.groupBy(*TRIP_KEY).agg(
@@ -194,9 +213,10 @@ def trip_summary(episodes: DataFrame, positions: DataFrame | None = None) -> Dat
     out = out.withColumn(
         "reported_begin_ts", F.when(F.col("episode") == 1, F.col("day").cast("timestamp")).otherwise(F.col("trip_begin_ts"))
     )
-    if positions is not None:
-        firmware = backfill_firmware(positions).withColumnRenamed("firmware", "software_version")
-        out = out.join(firmware, "vehicle", "left")
+    if firmware is None and positions is not None:
+        firmware = backfill_firmware(positions)
+    if firmware is not None:
+        out = out.join(firmware.withColumnRenamed("firmware", "software_version"), "vehicle", "left")
     return out.drop("day")
 
 

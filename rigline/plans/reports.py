@@ -13,6 +13,7 @@ from rigline.operators import reports as rep
 from rigline.operators import runs as run_ops
 from rigline.operators import trip_stats as ts
 from rigline.operators import trips
+from rigline.operators.report_state import ReportState
 from rigline.plans.runs import partner_alerts
 from rigline.session import materialize
 from rigline.sources import broker, sinks
@@ -32,27 +33,46 @@ def _context(spark: SparkSession, base: str, domains):
 
 
 def index_report(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
-                 domains=PARTNER_DOMAINS) -> DataFrame:
+                 domains=PARTNER_DOMAINS, state: ReportState | None = None) -> DataFrame:
+    """Index documents of a partner's devices; with ``state`` only the window's positions are read."""
     t, directory, seen = _context(spark, base, domains)
-    state = odo.odometer_state(odo.cumulative_odometer(t.positions))
-    return rep.index_documents(t.positions, directory, state, seen, start, end)
+    return rep.index_documents(t.positions, directory, _odometers(t.positions, state), seen, start, end, _firmware(state))
 
 
 def monitoring_report(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
-                      domains=PARTNER_DOMAINS) -> DataFrame:
+                      domains=PARTNER_DOMAINS, state: ReportState | None = None) -> DataFrame:
+    """Monitoring documents of a partner's devices; with ``state`` only the window's positions are read."""
     t, directory, seen = _context(spark, base, domains)
-    return rep.monitoring_documents(t.positions, directory, seen, start, end)
+    return rep.monitoring_documents(t.positions, directory, seen, start, end, _firmware(state))
 
 
-def _trip_tables(positions: DataFrame, devices: DataFrame, start: str, end: str, closed_start: bool = False):
+def _odometers(positions: DataFrame, state: ReportState | None) -> DataFrame:
+    return state.odometers() if state else odo.odometer_state(odo.cumulative_odometer(positions))
+
+
+def _firmware(state: ReportState | None) -> DataFrame | None:
+    return state.firmware() if state else None
+
+
+def _trip_tables(positions: DataFrame, devices: DataFrame, start: str, end: str, closed_start: bool = False,
+                 state: ReportState | None = None):
     """Summary and statistics of the devices' trips that begin in the window.
 
-    Payloads are read and stored only for the positions of those trips.
+    Payloads are read and stored only for the positions of those trips.  With
+    ``state`` the trips are those stored for the window's days, and no other
+    positions are read.
     """
     positions = positions.join(devices.select("vehicle"), "vehicle", "left_semi")
     begins = rep.in_window(F.col("trip_begin_ts"), start, end, closed_start)
-    episodes = materialize(trips.segment_trips(positions).filter(begins))
-    summary = trips.trip_summary(episodes, positions)
+    if state is None:
+        episodes = trips.segment_trips(positions)
+    else:
+        first, last = F.to_date(F.lit(start)), F.to_date(F.lit(end))  # a trip lies within one day
+        episodes = state.trips.read(first, last).join(devices.select("vehicle"), "vehicle", "left_semi")
+        low, high = (F.unix_timestamp(d.cast("timestamp")) for d in (first, F.date_add(last, 1)))
+        positions = positions.filter((F.col("position_time") >= low) & (F.col("position_time") < high))
+    episodes = materialize(episodes.filter(begins))
+    summary = trips.trip_summary(episodes, positions, _firmware(state))
     # Five statistics read the trip positions; materialise them once.
     tp = materialize(ts.trip_positions(episodes, positions))
     return (
@@ -66,10 +86,11 @@ def _trip_tables(positions: DataFrame, devices: DataFrame, start: str, end: str,
 
 
 def status_report(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
-                  domains=PARTNER_DOMAINS, trip_mode: str | None = None) -> DataFrame:
+                  domains=PARTNER_DOMAINS, trip_mode: str | None = None, state: ReportState | None = None) -> DataFrame:
+    """Status documents of a partner's devices; with ``state`` only the window's days are read."""
     t = Tables(spark, base)
     directory = dim.device_directory(t.equipment, domains, installed_only=False)
-    docs = rep.status_documents(*_trip_tables(t.positions, directory, start, end), directory, start, end, trip_mode)
+    docs = rep.status_documents(*_trip_tables(t.positions, directory, start, end, state=state), directory, start, end, trip_mode)
     return _uncovered(docs, t).drop("vehicle", "trip_begin_ts")
 
 
@@ -115,12 +136,11 @@ def _product_directory(t: Tables, product: str) -> DataFrame:
 
 
 def bi_index(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
-             product: str = BI_PRODUCT) -> DataFrame:
+             product: str = BI_PRODUCT, state: ReportState | None = None) -> DataFrame:
     """Index export as flat rows for devices of a product (slot list kept as a column)."""
     t = Tables(spark, base)
     seen = dim.heartbeat_last_seen(broker.heartbeats(t.broker_messages))
-    state = odo.odometer_state(odo.cumulative_odometer(t.positions))
-    docs = rep.index_documents(t.positions, _product_directory(t, product), state, seen, start, end)
+    docs = rep.index_documents(t.positions, _product_directory(t, product), _odometers(t.positions, state), seen, start, end, _firmware(state))
     return docs
 
 

@@ -52,16 +52,27 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder of ``spark.checkpoint.dir``; a local session without that setting gets a temporary one.
+
+    A cluster without it is refused, since its machines share no local disk.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
+    return checkpoint_dir(spark, None if configured else tempfile.mkdtemp(prefix="rigline-")).rstrip("/")
+
+
 def materialize(df, always: bool = False):
     """Cut lineage of a result read several times: a reliable checkpoint in the shared folder.
 
     Without a configured checkpoint folder the DataFrame is returned as is
-    (and recomputed by each reader), unless ``always`` is set: a local session
-    then uses a temporary folder.
+    (and recomputed by each reader), unless ``always`` is set: it then needs
+    a shared folder.
     """
     spark = df.sparkSession
-    if always and spark.sparkContext.master.startswith("local["):
-        checkpoint_dir(spark, tempfile.mkdtemp(prefix="rigline-"))
+    if always:
+        shared_folder(spark)
     if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         checkpoint_dir(spark)
         return df.checkpoint(eager=True)

@@ -1,48 +1,111 @@
-"""Trip segmentation on Spark: cross-day carry, order independence and brute-force agreement."""
+"""Trip segmentation on Spark against a plain walk over each vehicle's positions."""
 
 import os
+from datetime import datetime, timedelta
+from itertools import groupby
 
-import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from rigline.functions import kernels
-from rigline.operators import odometer as odo
 from rigline.operators import trips
-
-
-def brute_force(rows: pd.DataFrame) -> pd.DataFrame:
-    """Walk each vehicle's days in order, carrying the last stop/move state sequentially."""
+from rigline.plans import trips as jobs
+
+def lowest_null(*values):
+    return tuple((v is not None, v if v is not None else 0) for v in values)
+
+
+def kept_copies(messages):
+    """Of the copies of each position the one received last, then the one with the greatest values."""
+    best = {}
+    for m in messages:
+        h, c = (m.diag.header, m.diag.content) if m.diag else (None, None)
+        row = {
+            "vehicle": m.vehicle, "t": m.position_time, "reading": m.odometer or 0, "cause": h and h.payload_cause,
+            "motion": c and c.vehicle_motion, "power": bool(c and c.power_source), "can": c and c.can_activity, "gnss": c and c.gnss_distance,
+        }
+        order = (m.received_at, *lowest_null(m.odometer, h and h.payload_cause, c and c.vehicle_motion, c and c.power_source, c and c.gnss_distance, c and c.can_activity, m.latitude, m.longitude))
+        key = (m.vehicle, m.position_time)
+        if key not in best or order > best[key][0]:
+            best[key] = (order, row)
+    return [row for _, row in sorted(best.values(), key=lambda x: (x[1]["vehicle"], x[1]["t"]))]
+
+
+def why_it_ends(row, after, start, unmotion):
+    """The first reason for which a trip ends at ``row``, or None; ``after`` is the day's next row."""
+    limit = 2700 if start["power"] else 900
+    if row["cause"] != 4 and unmotion is not None and row["t"] - unmotion >= 300:
+        return kernels.END_UNMOTION
+    if after and row["gnss"] and after["gnss"] is not None and row["gnss"] > max(0, after["gnss"]):
+        return kernels.END_GNSS
+    if after and after["t"] - row["t"] >= limit:
+        return kernels.END_LACK
+    if not after:
+        return kernels.END_LOSS
+    if row["motion"] == 4 and start["motion"] in (3, 5):
+        return kernels.END_MODE
+    if row["cause"] == 11:
+        return kernels.END_SAFETY
+    both, at_start = ((r["power"], r["can"] == 2) for r in (row, start))
+    if {both, at_start} == {(True, True), (False, False)}:
+        return kernels.END_POWER
+    return None
+
+
+def walk(rows):
+    """(vehicle, time, stop_move, episode, trip begin, trip end, end cause, km) of every position."""
     out = []
-    for _, v in rows.sort_values(["vehicle", "position_time"]).groupby("vehicle"):
-        state = 0
-        prev_time = prev_odo = None
-        for _, d in v.groupby("day", sort=True):
-            d = d.copy()
-            d["prev_time"], d["prev_odometer"] = prev_time, prev_odo
-            res = kernels.segment_rows(d[kernels.SEGMENT_INPUT].reset_index(drop=True))
-            res = res[res["carry"].isin([state, kernels.ANY_CARRY])]
-            out.append(res.astype(object))
-            state = int(res["stop_move"].iloc[-1])
-            prev_time, prev_odo = d["position_time"].iloc[-1], d["odometer"].iloc[-1]
-    return pd.concat(out, ignore_index=True)
-
-
-def test_segmentation_matches_sequential_walk(spark, sf01):
-    positions = spark.read.parquet(os.path.join(sf01, "positions.parquet"))
-    per_position = odo.cumulative_odometer(positions)
-    rows = trips.trip_input(positions, per_position).select(*kernels.SEGMENT_INPUT).toPandas()
-    expected = brute_force(rows)
-    got = trips.segment_trips(positions, per_position).select(
-        "vehicle", "position_time", "stop_move", "episode", "end_cause", "km"
-    ).toPandas()
-    key = ["vehicle", "position_time"]
-    e = expected[key + ["stop_move", "episode", "end_cause", "km"]].sort_values(key).reset_index(drop=True)
-    g = got.sort_values(key).reset_index(drop=True)
-    e["stop_move"] = e["stop_move"].astype(int)
-    g["stop_move"] = g["stop_move"].astype(int)
-    e["episode"] = e["episode"].astype(int)
-    g["episode"] = g["episode"].astype(int)
-    pd.testing.assert_frame_equal(e, g, check_dtype=False)
+    for vehicle, own in groupby(rows, key=lambda r: r["vehicle"]):
+        previous = None  # last row of the day before, and whether it was moving
+        for _, day in groupby(own, key=lambda r: int(r["t"] // 86400)):
+            day = list(day)
+            episode, trip, unmotion = 1, None, None
+            labels = []
+            for i, row in enumerate(day):
+                after = day[i + 1] if i + 1 < len(day) else None
+                gain = lambda a, b: b["reading"] - a["reading"] if b["reading"] >= a["reading"] else b["reading"]
+                km = gain(row, after) / 10 if after else 0.0
+                cause = row["cause"]
+                if i == 0 and previous and previous[1] and row["t"] - previous[0]["t"] < (2700 if row["power"] else 900):
+                    cause = 4
+                    km += gain(previous[0], row) / 10
+                if trip is None and cause == 4:
+                    trip, unmotion = {"start": row}, None
+                    episode += i > 0
+                moving = trip is not None
+                label = {"row": row, "moving": moving, "episode": episode, "trip": trip, "km": km}
+                labels.append(label)
+                if moving:
+                    if cause == 4:
+                        unmotion = None
+                    ends = why_it_ends(row | {"cause": cause}, after, trip["start"], unmotion)
+                    if cause == 5 and unmotion is None:
+                        unmotion = row["t"]
+                    if ends:
+                        trip |= {"end": row["t"], "why": ends}
+                        trip = None
+                        episode += 1
+            previous = (day[-1], labels[-1]["moving"])
+            for x in labels:
+                trip = x["trip"] or {"start": {"t": None}, "end": None, "why": None}
+                out.append((vehicle, x["row"]["t"], int(x["moving"]), x["episode"], trip["start"]["t"], trip["end"], trip["why"], round(x["km"], 1)))
+    return out
+
+
+def moment(seconds):
+    return None if seconds is None else datetime(1970, 1, 1) + timedelta(microseconds=int(seconds * 1_000_000))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_episodes_equal_a_plain_walk(spark, sf01, folder):
+    base = sf01.replace("sf0.01", folder)
+    messages = spark.read.parquet(f"{base}/positions.parquet").collect()
+    want = [(v, moment(t), s, e, moment(b), moment(end), why, km) for v, t, s, e, b, end, why, km in walk(kept_copies(messages))]
+    found = jobs.trip_episodes(spark, base)
+    assert found.columns == ["vehicle", "position_ts", "stop_move", "episode", "trip_begin", "trip_end", "trip_mode", "end_cause", "km"]
+    rows = [tuple(r) for r in found.drop("trip_mode").collect()]
+    assert sorted(rows, key=repr) == sorted(want, key=repr)
+    assert found.filter("(trip_mode IS NULL) != (stop_move = 0)").count() == 0
 
 
 def test_segmentation_ignores_input_order_and_partitioning(spark, sf01):
@@ -81,7 +144,8 @@ def test_daily_runs_with_carried_state_equal_one_run(spark, sf01):
     from rigline.plans import trips as trip_jobs
     from rigline.sources import sinks
 
-    whole = trip_jobs.trip_episodes(spark, sf01).select("vehicle", "position_time", "stop_move", "episode", "end_cause")
+    positions = spark.read.parquet(os.path.join(sf01, "positions.parquet"))
+    whole = trips.segment_trips(positions).select("vehicle", "position_time", "stop_move", "episode", "end_cause")
     out = tempfile.mkdtemp(prefix="rigline-daily-")
     days = ["2024-03-04", "2024-03-05", "2024-03-06"]
     state = odometer = None
