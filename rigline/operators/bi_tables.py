@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rigline.functions import codes
 from rigline.functions.time import epoch_to_ts
+from rigline.operators import dimensions as dim
 
 
 def product_positions(positions: DataFrame, equipment: DataFrame, product: str) -> DataFrame:
@@ -115,3 +116,101 @@ def power_sources(positions: DataFrame) -> DataFrame:
     )
     rows = positions.filter(F.col("diag").isNotNull()).select("vehicle", epoch_to_ts(F.col("position_time")).alias("position_ts"), F.explode(both).alias("s"))
     return rows.select("vehicle", "position_ts", "s.*").distinct()
+
+
+def product_devices(equipment: DataFrame, last_seen: DataFrame, product: str) -> DataFrame:
+    """Installed devices of all vehicles that have, or had, a device of ``product``, with their last time on the second feed."""
+    vehicles = equipment.filter(F.col("product") == product).select("vehicle").distinct()
+    return dim.device_directory(equipment, None).join(vehicles, "vehicle", "left_semi").join(last_seen, "ro_name", "left")
+
+
+def device_positions(positions: DataFrame, devices: DataFrame, firmware: DataFrame) -> DataFrame:
+    """Distinct positions of ``devices`` that the second feed has not covered: identity, place, active power source, diagnostics."""
+    h, c = F.col("diag.header"), F.col("diag.content")
+    on_battery = F.coalesce(~c["power_source"], F.lit(False))
+    known = lambda value: F.when(F.col("diag").isNotNull(), value)
+    flag = lambda condition: F.when(condition, 1).otherwise(0)
+    rows = positions.withColumn("position_ts", epoch_to_ts(F.col("position_time"))).join(devices.drop("customer"), "vehicle")
+    rows = rows.filter(F.col("last_seen").isNull() | (F.col("position_ts") > F.col("last_seen")))
+    return (
+        rows.join(firmware, "vehicle", "left")
+        .select(
+            "equipment_id",
+            "vehicle",
+            "position_ts",
+            "ro_name",
+            "vid",
+            codes.firmware_release(F.col("firmware")).alias("release"),
+            "latitude",
+            "longitude",
+            "odometer",
+            h["payload_cause"].alias("cause"),
+            c["gnss_altitude"].alias("altitude"),
+            c["gnss_heading"].alias("heading"),
+            c["gnss_hdop"].alias("hdop"),
+            c["device_temperature"].alias("device_temperature"),
+            c["vehicle_motion"].alias("transport_mode"),
+            known(flag(~c["vehicle_motion"].eqNullSafe(1))).alias("in_motion"),
+            known(flag(c["can_activity"] == 2)).alias("can_connected"),
+            flag(on_battery).alias("on_battery"),
+            F.when(on_battery, c["battery_voltage"]).otherwise(c["vehicle_voltage"]).alias("voltage"),
+            F.when(on_battery, c["battery_charge_level"] * 20).cast("int").alias("charge_percent"),
+            F.when(on_battery, c["battery_charge_state"]).cast("int").alias("charge_state"),
+            F.when(on_battery, c["battery_temperature"]).alias("battery_temperature"),
+        )
+        .distinct()
+    )
+
+
+def trip_messages(episodes: DataFrame, positions: DataFrame, devices: DataFrame) -> DataFrame:
+    """All copies of the positions of trips that the second feed has not covered for at least one device of the vehicle."""
+    seen = devices.groupBy("vehicle").agg(F.min(F.coalesce("last_seen", F.lit("1900-01-01").cast("timestamp"))).alias("seen"))
+    moving = episodes.filter("stop_move = 1").select("vehicle", "position_ts", F.col("trip_begin_ts").alias("trip_begin"))
+    moving = moving.join(seen, "vehicle").filter(F.col("trip_begin") > F.col("seen")).drop("seen")
+    rows = positions.select("vehicle", epoch_to_ts(F.col("position_time")).alias("position_ts"), "received_at", "tpm", "wsn")
+    return rows.join(moving, ["vehicle", "position_ts"])
+
+
+def _first(value: Column, name: str) -> Column:
+    """The earliest non-null value; of several at the same time the greatest."""
+    order = F.struct("position_ts", "received_at", (-value).alias("less"), value.alias("value"))
+    return F.min(F.when(value.isNotNull(), order))["value"].alias(name)
+
+
+def _last(value: Column, name: str) -> Column:
+    return F.max(F.when(value.isNotNull(), F.struct("position_ts", "received_at", value.alias("value"))))["value"].alias(name)
+
+
+def trip_tyres(messages: DataFrame) -> DataFrame:
+    """Per trip and valid tyre sensor the first, last, lowest and highest pressure and temperature."""
+    when = ["vehicle", "trip_begin", "position_ts", "received_at"]
+    receivers = messages.select(*when, F.explode("tpm.content").alias("c")).filter("c.device_serial IS NOT NULL")
+    readings = receivers.select(*when, "c.device_serial", "c.device_position", F.explode("c.sensors").alias("s")).filter(codes.valid_sensor(F.col("s")))
+    key = ["vehicle", "trip_begin", F.col("device_serial").alias("receiver_id"), "device_position", F.col("s.identifier").alias("sensor_id"), F.col("s.index").alias("sensor_index")]
+    values = [
+        f(F.col(f"s.{v}"), f"{n}_{v}") for v in ("pressure", "temperature")
+        for n, f in (("first", _first), ("last", _last), ("min", lambda c, name: F.min(c).alias(name)), ("max", lambda c, name: F.max(c).alias(name)))
+    ]
+    return readings.groupBy(*key).agg(*values)
+
+
+def trip_sensors(messages: DataFrame) -> DataFrame:
+    """Per trip the temperature probes with their first, lowest and highest value, and the coupled assets with their last state."""
+    when = ["vehicle", "trip_begin", "position_ts", "received_at"]
+    entries = lambda name: messages.select(*when, F.explode("wsn.content").alias("c")).select(*when, F.explode(f"c.{name}").alias("e"))
+    t, none = F.col("e.temperature"), F.lit(None)
+    trip = ["vehicle", "trip_begin"]
+    probes = entries("tes").filter(t > 0).groupBy(*trip, F.col("e.index").alias("sensor_index")).agg(
+        _first(t, "first_temperature"), F.min(t).alias("min_temperature"), F.max(t).alias("max_temperature")
+    )
+    assets = entries("vid").filter("e.id > 0").groupBy(*trip, F.col("e.index").alias("sensor_index"), F.col("e.id").alias("asset_id")).agg(
+        _last(F.col("e.tag"), "last_tag"), _last(F.col("e.battery_status"), "last_battery_status")
+    )
+    temperatures = ["first_temperature", "min_temperature", "max_temperature"]
+    probes = probes.select(
+        *trip, F.lit("TEMPERATURE").alias("kind"), "sensor_index", F.lit(0).cast("long").alias("asset_id"), *temperatures,
+        none.cast("string").alias("last_tag"), none.cast("int").alias("last_battery_status"),
+    )
+    return probes.union(
+        assets.select(*trip, F.lit("ASSET"), "sensor_index", "asset_id", *[none.cast("double") for _ in temperatures], "last_tag", "last_battery_status")
+    )

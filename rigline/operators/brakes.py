@@ -229,6 +229,35 @@ def mark_consumed(events: DataFrame, eligible: DataFrame, window: int = WINDOW)
     return j.withColumn("flag_calc", F.when(consumed, F.lit(1)).otherwise(F.lit(0))).drop("_open")
 
 
+LOAD_CHANGE, CONSUMED = "LOAD_CHANGE", "CONSUMED"
+
+
+def flag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(event_id, flag, vehicle) for each flag that is set in ``after`` and wasn't in ``before``."""
+    old = before.select("event_id", F.col("flag_change_load").alias("_load"), F.col("flag_calc").alias("_calc"))
+    newly = lambda now, was: (F.col(now) == 1) & ~F.col(was).eqNullSafe(1)
+    flags = F.array(
+        F.when(newly("flag_change_load", "_load"), LOAD_CHANGE),
+        F.when(newly("flag_calc", "_calc"), CONSUMED),
+    )
+    changed = after.select("event_id", "vehicle", "flag_change_load", "flag_calc").join(old, "event_id")
+    return changed.select("event_id", F.explode(F.array_compact(flags)).alias("flag"), "vehicle")
+
+
+def with_flags(events: DataFrame, log: DataFrame | None) -> DataFrame:
+    """Stored events with the flags that a log of ``flag_changes`` sets; entries that repeat count once."""
+    if log is None:
+        return events
+    has = lambda flag: F.max(F.when(F.col("flag") == flag, 1))
+    flags = log.groupBy("event_id").agg(has(LOAD_CHANGE).alias("_load"), has(CONSUMED).alias("_calc"))
+    return (
+        events.join(flags, "event_id", "left")
+        .withColumn("flag_change_load", F.coalesce("_load", "flag_change_load"))
+        .withColumn("flag_calc", F.coalesce("_calc", "flag_calc"))
+        .drop("_load", "_calc")
+    )
+
+
 def merge_scores(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Replace stored scores by (vehicle, window_end_ts) with the new ones."""
     kept = stored.join(new.select("vehicle", "window_end_ts"), ["vehicle", "window_end_ts"], "left_anti")

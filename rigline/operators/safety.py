@@ -94,6 +94,26 @@ def staged_positions(positions: DataFrame, staged: DataFrame, start, end, lookba
     return arrived.join(staged, ["vehicle", "position_time", "received_at"], "left_semi")
 
 
+def customer_safety(infr: DataFrame, monitored: DataFrame, customer_vehicles: DataFrame, driven: DataFrame, tree: DataFrame) -> DataFrame:
+    """Infractions and distance of the ``monitored`` vehicles of each customer and its descendants.
+
+    ``driven`` has the distance of each vehicle in 100 m.  Vehicles are summed
+    up before they are paired with their customers and those above them.
+    """
+    count = lambda kind, name: F.count(F.when(F.col("infraction_type") == kind, 1)).alias(name)
+    kinds = {"lateral": LATERAL, "harsh_braking": HARSH_BRAKING, "speeding": SPEEDING}
+    counts = infr.groupBy("vehicle").agg(*[count(kind, name) for name, kind in kinds.items()])
+    vehicles = driven.join(monitored, "vehicle", "left_semi").join(counts, "vehicle", "left")
+    totals = customer_vehicles.join(vehicles, "vehicle").groupBy("customer").agg(
+        F.count("*").alias("vehicles"), (F.sum("driven") / 10).alias("km"), *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in kinds]
+    )
+    every = sum((F.col(n) for n in kinds), F.lit(0))
+    rate = F.when(F.col("km") != 0, every * 1000 / F.col("km"))
+    return totals.join(tree.select("customer", "name"), "customer", "left").select(
+        "customer", "name", "vehicles", "km", *kinds, rate.alias("per_1000_km")
+    )
+
+
 def new_only(candidates: DataFrame, stored: DataFrame | None, key=INFRACTION_KEY) -> DataFrame:
     """Rows of ``candidates`` whose key is not yet stored."""
     if stored is None:

@@ -105,20 +105,32 @@ def run_enrich_brake_events(spark: SparkSession, base: str, events_snapshot: str
     return sinks.write_snapshot(spark, brakes.fill_unmatched(stored, matched), events_snapshot)
 
 
-def run_brake_scores(spark: SparkSession, base: str, scores_snapshot: str, events_snapshot: str) -> int:
-    """Score, replace stored scores by (vehicle, window_end_ts), flag invalidated ones and
-    write the events with consumed and invalidation flags as a new version."""
+def brake_flag_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Flags that one scoring run sets on the stored events: invalidated by a load change, or consumed by a window."""
     t = Tables(spark, base)
-    events = sinks.latest_snapshot(spark, events_snapshot)
-    if events is None:
-        events = t.brake_events
-    events = brakes.invalidate_on_load_change(events, t.vehicle_versions)
-    eligible = brakes.eligible_brake_events(events, t.entitlements, t.vehicle_versions)
+    checked = brakes.invalidate_on_load_change(t.brake_events, t.vehicle_versions)
+    eligible = brakes.eligible_brake_events(checked, t.entitlements, t.vehicle_versions)
+    return brakes.flag_changes(t.brake_events, brakes.mark_consumed(checked, eligible))
+
+
+def run_brake_scores(spark: SparkSession, base: str, scores_snapshot: str, flag_log: str, events_snapshot: str | None = None) -> int:
+    """Score, replace stored scores by (vehicle, window_end_ts), flag invalidated ones and log the events' new flags.
+
+    Events are those of ``events_snapshot``, if given, under the flags logged so
+    far.  Their rows stay as they are; each run adds one batch to the log.
+    """
+    t = Tables(spark, base)
+    stored = sinks.latest_snapshot(spark, events_snapshot) if events_snapshot else None
+    events = brakes.with_flags(t.brake_events if stored is None else stored, sinks.read_log(spark, flag_log))
+    checked = brakes.invalidate_on_load_change(events, t.vehicle_versions)
+    eligible = brakes.eligible_brake_events(checked, t.entitlements, t.vehicle_versions)
     scores = brakes.brake_performance(brakes.brake_features(eligible))
-    stored = sinks.latest_snapshot(spark, scores_snapshot)
-    merged = scores if stored is None else brakes.merge_scores(stored.drop("flag_change_load"), scores)
-    sinks.write_snapshot(spark, brakes.invalidate_scores(merged, t.vehicle_versions), scores_snapshot)
-    return sinks.write_snapshot(spark, brakes.mark_consumed(events, eligible), events_snapshot)
+    known = sinks.latest_snapshot(spark, scores_snapshot)
+    merged = scores if known is None else brakes.merge_scores(known.drop("flag_change_load"), scores)
+    version = sinks.write_snapshot(spark, brakes.invalidate_scores(merged, t.vehicle_versions), scores_snapshot)
+    # The scores come first: a run that fails before it logs the flags scores the same events again.
+    sinks.write_batch(brakes.flag_changes(events, brakes.mark_consumed(checked, eligible)), flag_log, version)
+    return version
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns.
@@ -185,6 +197,16 @@ SELECT e.event_id,
 FROM brake_events e LEFT JOIN ch USING (vehicle)
 """
 
+_CHECKED = _ELIGIBLE.replace("FROM brake_events e", f"""FROM (
+  SELECT b.* REPLACE (c.flag_change_load AS flag_change_load) FROM brake_events b JOIN ({INVALIDATE_ON_LOAD_CHANGE_SQL}) c USING (event_id)) e""")
+
+BRAKE_FLAG_CHANGES_SQL = f"""
+SELECT b.event_id, 'LOAD_CHANGE' AS flag, b.vehicle FROM brake_events b JOIN ({INVALIDATE_ON_LOAD_CHANGE_SQL}) c USING (event_id)
+WHERE c.flag_change_load = 1 AND b.flag_change_load IS DISTINCT FROM 1
+UNION ALL
+SELECT event_id, 'CONSUMED', vehicle FROM ({_CHECKED}) QUALIFY seq <= (max(seq) OVER (PARTITION BY vehicle)) - 199
+"""
+
 DECODE_BRAKE_FRAMES_SQL = """
 WITH f AS (
   SELECT message_id, json_extract_string(value, '$.Payload') AS payload,

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigline.operators import arrivals, couplings
+from rigline.operators import odometer as odo
 from rigline.operators import positions as pos
+from rigline.plans.odometer import CUMULATIVE_ODOMETER_SQL
 from rigline.sources import sinks
 from rigline.schemas import EBS_COUNTERS
 from rigline.sources.tables import Tables
@@ -21,10 +24,24 @@ def load_position_lake(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def run_load_position_lake(spark: SparkSession, base: str, lake_path: str) -> None:
-    """Land all input columns plus the derived time and zone columns in the lake."""
+def run_load_position_lake(spark: SparkSession, base: str, lake_path: str, log_path: str | None = None) -> None:
+    """Land all input columns plus the derived time and zone columns in the lake.
+
+    With ``log_path`` the vehicle-days that these messages belong to are logged by arrival date.
+    """
     t = Tables(spark, base)
-    sinks.write_lake(pos.land_positions(spark, t.positions, t.vehicle_zones), lake_path)
+    landed = pos.land_positions(spark, t.positions, t.vehicle_zones)
+    sinks.write_lake(landed, lake_path)
+    if log_path is not None:
+        sinks.write_table(arrivals.arrival_log(landed), log_path, partition_by=["arrival_date"])
+
+
+def arrival_log(spark: SparkSession, base: str) -> DataFrame:
+    """Which vehicle-days each arrival date touched, with the number of messages and the times of arrival."""
+    t = Tables(spark, base)
+    slim = t.positions.select("vehicle", "position_time", "received_at", "diag", "ebs", "tpm", "wsn", "reefer")
+    log = arrivals.arrival_log(pos.land_positions(spark, slim, t.vehicle_zones))
+    return log.select("arrival_date", "vehicle", "local_date", "zone_label", "messages", "first_received", "last_received")
 
 
 def run_first_arrival_positions(spark: SparkSession, base: str, target: str) -> DataFrame:
@@ -68,6 +85,12 @@ def coupled_truck(spark: SparkSession, base: str) -> DataFrame:
     return pos.coupled_truck(t.positions, t.entitlements)
 
 
+def coupling_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Which truck pulled which trailer, from when to when and how far."""
+    positions = Tables(spark, base).positions
+    return couplings.coupling_periods(coupled_truck(spark, base), odo.cumulative_odometer(positions))
+
+
 def backfill_firmware(spark: SparkSession, base: str) -> DataFrame:
     return pos.backfill_firmware(Tables(spark, base).positions)
 
@@ -221,6 +244,12 @@ SELECT p.vehicle, p.position_time, p.received_at, {POSITION_TS_SQL} AS position_
 FROM positions p LEFT JOIN z USING (vehicle)
 """
 
+ARRIVAL_LOG_SQL = f"""
+SELECT CAST(received_at AS DATE) AS arrival_date, vehicle, local_date, zone_label, count(*) AS messages,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM ({LOAD_POSITION_LAKE_SQL}) GROUP BY ALL
+"""
+
 POSITION_DETAILS_SQL = f"""
 SELECT DISTINCT vehicle, {POSITION_TS_SQL} AS position_ts, speed, ignition, battery_ext, latitude, longitude, odometer,
   hour_meter,
@@ -263,3 +292,18 @@ SELECT vehicle, {POSITION_TS_SQL} AS position_ts, received_at,
 FROM p
 QUALIFY row_number() OVER (PARTITION BY vehicle, position_time, received_at ORDER BY truck_id DESC, slot_ids DESC) = 1
 """
+
+COUPLING_PERIODS_SQL = f"""
+WITH c AS (
+  SELECT vehicle, position_ts, truck_id FROM ({COUPLED_TRUCK_SQL}) WHERE len(slot_ids) > 0
+  QUALIFY row_number() OVER (PARTITION BY vehicle, position_ts ORDER BY received_at DESC) = 1
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle ORDER BY position_ts)
+    - row_number() OVER (PARTITION BY vehicle, truck_id ORDER BY position_ts) AS run, max(position_ts) OVER (PARTITION BY vehicle) AS last
+  FROM c
+)
+SELECT vehicle, min(position_ts) AS begin_ts, truck_id, max(position_ts) AS end_ts, count(*) AS positions,
+  (arg_max(total, position_ts) - arg_min(total, position_ts)) / 10.0 AS km, max(position_ts) = any_value(last) AS is_open
+FROM r JOIN ({CUMULATIVE_ODOMETER_SQL}) o USING (vehicle, position_ts)
+WHERE truck_id <> 0 GROUP BY vehicle, truck_id, run
+"""

@@ -9,11 +9,14 @@ from rigline.functions import codes
 from rigline.operators import bi_tables as bi
 from rigline.operators import dimensions as dim
 from rigline.operators import odometer as odo
+from rigline.operators import positions as pos
 from rigline.operators import reports as rep
 from rigline.operators import runs as run_ops
 from rigline.operators import trip_stats as ts
 from rigline.operators import trips
 from rigline.operators.report_state import ReportState
+from rigline.plans.feeds import DEVICES_SQL, LAST_SEEN_STATE_SQL
+from rigline.plans.lake import BACKFILL_FIRMWARE_SQL, FIRMWARE_RELEASE_SQL, POSITION_TS_SQL
 from rigline.plans.runs import partner_alerts
 from rigline.session import materialize
 from rigline.sources import broker, sinks
@@ -137,11 +140,11 @@ def _product_directory(t: Tables, product: str) -> DataFrame:
 
 def bi_index(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
              product: str = BI_PRODUCT, state: ReportState | None = None) -> DataFrame:
-    """Index export as flat rows for devices of a product (slot list kept as a column)."""
+    """Index export as flat rows for devices of a product; ``bi_index_slots`` has their coupled assets."""
     t = Tables(spark, base)
     seen = dim.heartbeat_last_seen(broker.heartbeats(t.broker_messages))
     docs = rep.index_documents(t.positions, _product_directory(t, product), _odometers(t.positions, state), seen, start, end, _firmware(state))
-    return docs
+    return docs.drop("WSNVIDList").distinct()
 
 
 def bi_monitoring(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
@@ -152,18 +155,24 @@ def bi_monitoring(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0],
     docs = rep.monitoring_documents(t.positions, _product_directory(t, product), seen, start, end)
     nested = {"TPMSList", "WSNVIDList", "WSNTesList", "WSNDosList", "ReeferCompartmentList", "PowerSourceList",
               "ReeferDigitalInputsList", "ReeferToNextMaintenanceList"}
-    scalars = docs.select(*[c for c in docs.columns if c not in nested], "GNSS.*", "EBS.*", "TPMSRcu.*")
+    main, battery = (F.get("PowerSourceList", i) for i in (0, 1))
+    power = [main["Active"].alias("PowerSource"), main["Voltage"].alias("MainVoltage")]
+    power += [battery[c].alias(f"Battery{c}") for c in ("Voltage", "ChargePercent", "ChargeState", "Temperature")]
+    scalars = docs.select(*[c for c in docs.columns if c not in nested], *power, "GNSS.*", "EBS.*", "TPMSRcu.*")
     return scalars.drop("GNSS", "EBS", "TPMSRcu").distinct()
 
 
 def bi_status(spark: SparkSession, base: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
               product: str = BI_PRODUCT) -> DataFrame:
-    """Status export as one row per trip (window closed at both ends) for devices of a product, with its tyre, probe and asset statistics."""
+    """Status export as one row per trip (window closed at both ends) for devices of a product.
+
+    ``bi_status_tyres`` and ``bi_status_sensors`` have the statistics of its sensors.
+    """
     t = Tables(spark, base)
     directory = _product_directory(t, product)
     docs = rep.status_documents(*_trip_tables(t.positions, directory, start, end, closed_start=True), directory, start, end,
                                 closed_start=True)
-    return _uncovered(docs, t)
+    return _uncovered(docs.drop("TPMSStatusList", "TPMSRcuList", "WSNTesStatusList", "WSNVIDStatusList"), t)
 
 
 def write_alerts_report(spark: SparkSession, base: str, out: str, partner_id: int = 11,
@@ -186,16 +195,19 @@ def write_partner_reports(spark: SparkSession, base: str, out: str, gzip: bool =
 
 def write_bi_exports(spark: SparkSession, base: str, out: str, start: str = REPORT_WINDOW[0], end: str = REPORT_WINDOW[1],
                      product: str = BI_PRODUCT) -> None:
-    """Write the BI tables (index rows and asset slots, the four monitoring tables, status rows)
+    """Write the BI tables (index, monitoring and status rows, and the tables of their lists)
     into the new folder ``out``."""
     tables = {
-        "index": bi_index(spark, base, start, end, product).drop("WSNVIDList"),
+        "index": bi_index(spark, base, start, end, product),
         "index_slots": bi_index_slots(spark, base, product),
         "monitoring": bi_monitoring(spark, base, start, end, product),
+        "monitoring_positions": bi_monitoring_positions(spark, base, product),
         "monitoring_tyres": bi_monitoring_tyres(spark, base, product),
         "monitoring_sensors": bi_monitoring_sensors(spark, base, product),
         "monitoring_reefer": bi_monitoring_reefer(spark, base, product),
         "status": bi_status(spark, base, start, end, product),
+        "status_tyres": bi_status_tyres(spark, base, product),
+        "status_sensors": bi_status_sensors(spark, base, product),
     }
     for name, table in tables.items():
         sinks.write_table(table, f"{out}/{name}", mode="errorifexists")
@@ -206,6 +218,35 @@ def _product_positions(spark: SparkSession, base: str, product: str) -> DataFram
     return bi.product_positions(t.positions, t.equipment, product)
 
 
+def _product_devices(t: Tables, product: str) -> DataFrame:
+    return bi.product_devices(t.equipment, dim.heartbeat_last_seen(broker.heartbeats(t.broker_messages)), product)
+
+
+def bi_monitoring_positions(spark: SparkSession, base: str, product: str = BI_PRODUCT) -> DataFrame:
+    """Identity, place, active power source and diagnostics of every position of the BI monitoring export."""
+    t = Tables(spark, base)
+    devices = _product_devices(t, product)
+    positions = t.positions.join(devices.select("vehicle"), "vehicle", "left_semi")
+    return bi.device_positions(positions, devices, pos.backfill_firmware(positions))
+
+
+def _trip_messages(spark: SparkSession, base: str, product: str) -> DataFrame:
+    t = Tables(spark, base)
+    devices = _product_devices(t, product)
+    positions = t.positions.join(devices.select("vehicle"), "vehicle", "left_semi")
+    return bi.trip_messages(trips.segment_trips(positions), positions, devices)
+
+
+def bi_status_tyres(spark: SparkSession, base: str, product: str = BI_PRODUCT) -> DataFrame:
+    """Tyre sensors of every trip of the BI status export."""
+    return bi.trip_tyres(_trip_messages(spark, base, product))
+
+
+def bi_status_sensors(spark: SparkSession, base: str, product: str = BI_PRODUCT) -> DataFrame:
+    """Temperature probes and coupled assets of every trip of the BI status export."""
+    return bi.trip_sensors(materialize(_trip_messages(spark, base, product)))
+
+
 def bi_index_slots(spark: SparkSession, base: str, product: str = BI_PRODUCT) -> DataFrame:
     """Coupled-asset slots of the BI index export."""
     return bi.asset_slots(_product_positions(spark, base, product))
@@ -229,3 +270,28 @@ def bi_monitoring_reefer(spark: SparkSession, base: str, product: str = BI_PRODU
 def power_sources(spark: SparkSession, base: str) -> DataFrame:
     """Main supply and battery of every position."""
     return bi.power_sources(Tables(spark, base).positions)
+
+
+# Reference SQL (DuckDB dialect).
+
+_BI_DEVICES = f"""
+SELECT d.*, s.last_seen::TIMESTAMP AS last_seen FROM ({DEVICES_SQL}) d LEFT JOIN ({LAST_SEEN_STATE_SQL}) s USING (ro_name)
+WHERE d.vehicle IN (SELECT vehicle FROM equipment WHERE product = '{BI_PRODUCT}')
+"""
+
+BI_MONITORING_POSITIONS_SQL = f"""
+WITH f AS (SELECT b.vehicle, r.release FROM ({BACKFILL_FIRMWARE_SQL}) b LEFT JOIN ({FIRMWARE_RELEASE_SQL}) r ON r.software_version = b.firmware),
+p AS (SELECT *, {POSITION_TS_SQL} AS position_ts, diag.content AS c, diag.content.power_source = false AS battery FROM positions)
+SELECT DISTINCT d.equipment_id, p.vehicle, p.position_ts, d.ro_name, d.vid, f.release, p.latitude, p.longitude, p.odometer,
+  p.diag.header.payload_cause AS cause, c.gnss_altitude AS altitude, c.gnss_heading AS heading, c.gnss_hdop AS hdop,
+  c.device_temperature AS device_temperature, c.vehicle_motion AS transport_mode,
+  CASE WHEN diag IS NOT NULL THEN CASE WHEN c.vehicle_motion = 1 THEN 0 ELSE 1 END END AS in_motion,
+  CASE WHEN diag IS NOT NULL THEN CASE WHEN c.can_activity = 2 THEN 1 ELSE 0 END END AS can_connected,
+  CASE WHEN battery THEN 1 ELSE 0 END AS on_battery,
+  CASE WHEN battery THEN c.battery_voltage ELSE c.vehicle_voltage END AS voltage,
+  CASE WHEN battery THEN c.battery_charge_level * 20 END AS charge_percent,
+  CASE WHEN battery THEN c.battery_charge_state END AS charge_state,
+  CASE WHEN battery THEN c.battery_temperature END AS battery_temperature
+FROM p JOIN ({_BI_DEVICES}) d USING (vehicle) LEFT JOIN f USING (vehicle)
+WHERE d.last_seen IS NULL OR p.position_ts > d.last_seen
+"""

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rigline.operators import dimensions as dim
+from rigline.operators import odometer as odo
 from rigline.operators import safety
+from rigline.plans.fleet import CUSTOMER_VEHICLES_SQL
+from rigline.plans.odometer import CUMULATIVE_ODOMETER_SQL
 from rigline.sources import sinks
 from rigline.sources.tables import Tables
 
@@ -17,6 +22,17 @@ def daily_infractions(spark: SparkSession, base: str) -> DataFrame:
     return safety.infractions(t.positions, t.entitlements, t.speed_policies)
 
 
+def customer_safety_report(spark: SparkSession, base: str) -> DataFrame:
+    """Infractions per 1000 km of each customer's monitored vehicles, those of its descendants included."""
+    t = Tables(spark, base)
+    totals = odo.cumulative_odometer(t.positions).groupBy("vehicle").agg(
+        (F.max_by("total", "position_ts") - F.min_by("total", "position_ts")).alias("driven")
+    )
+    monitored = dim.holders(t.entitlements, dim.SAFETY_FEATURE).join(dim.least_speed_limit(t.speed_policies), "vehicle")
+    owned = dim.customer_vehicles(spark, t.customer_tree, t.equipment)
+    return safety.customer_safety(daily_infractions(spark, base), monitored, owned, totals, t.customer_tree)
+
+
 def infraction_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return safety.daily_counts(safety.infractions(t.positions, t.entitlements, t.speed_policies))
@@ -118,3 +134,23 @@ WITH live AS (
 SELECT DISTINCT * FROM p
 WHERE (vehicle, local_date) IN (SELECT (vehicle, local_date) FROM p WHERE is_new)
 """
+
+CUSTOMER_SAFETY_REPORT_SQL = f"""
+WITH driven AS (
+  SELECT vehicle, max(total) - min(total) AS driven FROM ({CUMULATIVE_ODOMETER_SQL})
+  WHERE vehicle IN (SELECT vehicle FROM entitlements WHERE feature = 'SAFETY_INDICATORS') AND vehicle IN (
+    SELECT vehicle FROM speed_policies WHERE deleted_at IS NULL AND restriction_type = 1 AND speed_limit IS NOT NULL)
+  GROUP BY vehicle
+), found AS (
+  SELECT vehicle, count(*) FILTER (infraction_type = 1) AS "lateral", count(*) FILTER (infraction_type = 2) AS harsh_braking,
+    count(*) FILTER (infraction_type = 3) AS speeding
+  FROM ({DAILY_INFRACTIONS_SQL}) GROUP BY vehicle
+), sums AS (
+  SELECT c.customer, count(*) AS vehicles, sum(driven) / 10.0 AS km, CAST(coalesce(sum(found."lateral"), 0) AS BIGINT) AS "lateral",
+    CAST(coalesce(sum(harsh_braking), 0) AS BIGINT) AS harsh_braking, CAST(coalesce(sum(speeding), 0) AS BIGINT) AS speeding
+  FROM ({CUSTOMER_VEHICLES_SQL}) c JOIN driven USING (vehicle) LEFT JOIN found USING (vehicle) GROUP BY c.customer
+)
+SELECT s.customer, t.name, s.vehicles, s.km, s."lateral", s.harsh_braking, s.speeding,
+  CASE WHEN km <> 0 THEN (s."lateral" + s.harsh_braking + s.speeding) * 1000 / km END AS per_1000_km
+FROM sums s LEFT JOIN customer_tree t USING (customer)
+"""

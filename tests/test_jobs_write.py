@@ -66,9 +66,11 @@ def test_brake_score_job_versions_events_and_scores(spark, sf01):
     s = sinks.latest_snapshot(spark, scores)
     assert s.count() == expected_scores.count()
     assert s.filter("flag_change_load = 1").count() == 0
-    flags = sinks.latest_snapshot(spark, events).select("event_id", "flag_calc")
-    expected = ops.mark_consumed(checked, eligible).select("event_id", "flag_calc")
+    log = sinks.read_log(spark, events)
+    flags = ops.with_flags(t.brake_events, log).select("event_id", "flag_calc", "flag_change_load")
+    expected = ops.mark_consumed(checked, eligible).select("event_id", "flag_calc", "flag_change_load")
     assert flags.exceptAll(expected).count() == 0 and expected.exceptAll(flags).count() == 0
+    assert 0 < log.count() < t.brake_events.count()
 
 
 def test_customer_vehicle_overwrite(spark, sf01):

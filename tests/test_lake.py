@@ -42,3 +42,24 @@ def test_first_arrival_job_is_idempotent(spark, sf01):
     stored = spark.read.parquet(target)
     assert stored.count() == stored.select("vehicle", "position_time").distinct().count()
     assert stored.count() == lake_jobs.first_arrival_positions(spark, sf01).count()
+
+
+def test_late_days_are_found_through_the_log(spark, sf01):
+    from rigline.operators import arrivals, safety
+
+    folder = tempfile.mkdtemp(prefix="rigline-log-")
+    lake_jobs.run_load_position_lake(spark, sf01, f"{folder}/lake", f"{folder}/log")
+    landed, log = spark.read.parquet(f"{folder}/lake"), spark.read.parquet(f"{folder}/log")
+    zone = log.filter("zone_label != 'without-gmt'").first().zone_label
+    window = ("2024-03-11 06:00:00", "2024-03-12 06:00:00")
+    rows = arrivals.late_day_positions(landed, log, *window, [zone])
+    positions, zones = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("positions", "vehicle_zones"))
+    restaged = safety.restage_late_days(spark, positions, zones, [zone.replace("-", "/")], *window, lookback_days=60)
+    known = rows.filter(F.col("received_at") <= window[1]).select(*restaged.columns).distinct()
+    assert known.count() == restaged.count() > 0
+    assert known.exceptAll(restaged).count() == 0
+    days = {r.local_date for r in rows.select("local_date").distinct().collect()}
+    assert 0 < len(days) < landed.select("local_date").distinct().count()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "/lake" in line]
+    assert scans and all("PartitionFilters: [local_date" in line for line in scans), scans

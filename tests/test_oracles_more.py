@@ -1,12 +1,17 @@
 import pytest
 
-from rigline.plans import brakes, lake, tyres
+from rigline.plans import brakes, lake, reports, safety, tyres
 from tests.compare import assert_same, duck
 
 CASES = [
     (lake.position_details, lake.POSITION_DETAILS_SQL),
     (lake.wsn_sensor_lists, lake.WSN_SENSOR_LISTS_SQL),
     (lake.coupled_truck, lake.COUPLED_TRUCK_SQL),
+    (lake.arrival_log, lake.ARRIVAL_LOG_SQL),
+    (lake.coupling_periods, lake.COUPLING_PERIODS_SQL),
+    (safety.customer_safety_report, safety.CUSTOMER_SAFETY_REPORT_SQL),
+    (reports.bi_monitoring_positions, reports.BI_MONITORING_POSITIONS_SQL),
+    (brakes.brake_flag_changes, brakes.BRAKE_FLAG_CHANGES_SQL),
     (tyres.sensor_health, tyres.SENSOR_HEALTH_SQL),
     (brakes.decode_brake_frames, brakes.DECODE_BRAKE_FRAMES_SQL),
     (brakes.enrich_brake_events, brakes.ENRICH_BRAKE_EVENTS_SQL),
