@@ -80,9 +80,15 @@ def events_from_frames(messages: DataFrame) -> DataFrame:
 
 
 def frames_to_brake_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Frames -> decoded, enriched, invalidated events -> scores per vehicle window."""
+    """Frames -> decoded, enriched, invalidated events -> scores per vehicle window.
+
+    Vehicles that brake most can have a table of messages of their own, ``brake_messages``.
+    """
     t = Tables(spark, base)
-    events = brakes.invalidate_on_load_change(events_from_frames(t.broker_messages), t.vehicle_versions)
+    messages = t.broker_messages
+    if sinks.path_exists(spark, f"{base}/brake_messages.parquet"):
+        messages = messages.unionByName(t.brake_messages)
+    events = brakes.invalidate_on_load_change(events_from_frames(messages), t.vehicle_versions)
     eligible = brakes.eligible_brake_events(events, t.entitlements, t.vehicle_versions)
     return brakes.brake_performance(brakes.brake_features(eligible))
 

@@ -17,7 +17,7 @@ def stream_tyre_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_position_facts(spark: SparkSession, base: str) -> DataFrame:
     out = jobs.run_to_completion(spark, "position-facts", jobs.start_position_facts, base)
-    return spark.read.parquet(out)
+    return jobs.stored_facts(spark, out)
 
 
 def stream_sensor_health(spark: SparkSession, base: str) -> DataFrame:
@@ -37,8 +37,7 @@ def stream_tyre_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_brake_scores(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    out = jobs.run_to_completion(
-        spark, "brake-scores", jobs.start_brake_scores, base, entitlements=t.entitlements, versions=t.vehicle_versions
-    )
+    dimensions = lambda: (Tables(spark, base).entitlements, Tables(spark, base).vehicle_versions)
+    out = jobs.run_to_completion(spark, "brake-scores", jobs.start_brake_scores, base, "br*_messages*.parquet", dimensions=dimensions)
     scores = jobs.brake_scores(spark, out, t.vehicle_versions)
     return spark.createDataFrame([], f"{kernels.SCORE_SCHEMA}, flag_change_load int") if scores is None else scores

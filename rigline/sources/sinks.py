@@ -7,6 +7,8 @@ read, so a failed or repeated run leaves a readable state behind.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,16 +77,14 @@ def _is_committed(spark: SparkSession, base: str, column: str, n: int) -> bool:
     return path_exists(spark, f"{_folder(base, column, n)}/_SUCCESS")
 
 
-def _newest(spark: SparkSession, base: str, column: str, before: int | None = None) -> int | None:
-    for n in reversed(_numbers(spark, base, column)):
-        if (before is None or n < before) and _is_committed(spark, base, column, n):
-            return n
-    return None
+def _newest(spark: SparkSession, base: str) -> int | None:
+    """The newest committed snapshot version."""
+    return next((n for n in reversed(_numbers(spark, base, SNAPSHOT_COLUMN)) if _is_committed(spark, base, SNAPSHOT_COLUMN, n)), None)
 
 
 def latest_snapshot(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
     """Rows of the newest committed snapshot version under ``base``, or None when there is none."""
-    n = _newest(spark, base, SNAPSHOT_COLUMN)
+    n = _newest(spark, base)
     return None if n is None else spark.read.format(fmt).load(_folder(base, SNAPSHOT_COLUMN, n))
 
 
@@ -98,29 +98,39 @@ def write_snapshot(spark: SparkSession, state: DataFrame, base: str, fmt: str =
     return version
 
 
-BATCH_COLUMN = "batch_id"
+BATCH_COLUMN, WRITE_COLUMN = "batch_id", "write"
+
+
+def _committed_write(spark: SparkSession, base: str, n: int) -> str | None:
+    """The finished write of a batch: each attempt has a folder of its own, and the first finished one by name counts."""
+    folder = _folder(base, BATCH_COLUMN, n)
+    if not path_exists(spark, folder):
+        return None
+    fs, root = _fs(spark, folder)
+    writes = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
+    return next((f"{folder}/{w}" for w in writes if path_exists(spark, f"{folder}/{w}/_SUCCESS")), None)
 
 
 def write_batch(batch: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's rows as the partition ``batch_id`` of an append-only log.
 
-    A replayed batch whose partition was already committed (its ``_SUCCESS``
-    marker exists) is skipped, so at-least-once delivery leaves exactly one
-    copy and nothing is ever overwritten or deleted.
+    A batch that was committed before is skipped, and what a failed attempt
+    left behind never counts, so at-least-once delivery leaves exactly one copy
+    and nothing is ever overwritten or deleted.  Read such a log with
+    ``read_log`` or ``read_batches``.
     """
-    spark = batch.sparkSession
-    target = f"{base.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        return
-    batch.write.format(fmt).mode("append").save(target)
+    if _committed_write(batch.sparkSession, base, int(batch_id)) is None:
+        target = f"{_folder(base, BATCH_COLUMN, int(batch_id))}/{WRITE_COLUMN}=w{uuid.uuid4().hex}"
+        batch.write.format(fmt).mode("errorifexists").save(target)
 
 
 def read_batches(spark: SparkSession, base: str, after: int = -1, fmt: str = "parquet") -> DataFrame | None:
     """Committed batches of a log with their ``batch_id``, from the first one after ``after``; None if there are none."""
-    found = [n for n in _numbers(spark, base, BATCH_COLUMN) if n > after and _is_committed(spark, base, BATCH_COLUMN, n)]
+    writes = [_committed_write(spark, base, n) for n in _numbers(spark, base, BATCH_COLUMN) if n > after]
+    found = [w for w in writes if w]
     if not found:
         return None
-    return spark.read.format(fmt).option("basePath", base).load([_folder(base, BATCH_COLUMN, n) for n in found])
+    return spark.read.format(fmt).option("basePath", base).load(found).drop(WRITE_COLUMN)
 
 
 def read_log(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
@@ -128,12 +138,6 @@ def read_log(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame
     return None if rows is None else rows.drop(BATCH_COLUMN)
 
 
-def state_before(spark: SparkSession, base: str, batch_id: int, fmt: str = "parquet") -> DataFrame | None:
-    """What the newest batch before ``batch_id`` wrote: a batch that runs again starts from the same state."""
-    n = _newest(spark, base, BATCH_COLUMN, before=batch_id)
-    return None if n is None else spark.read.format(fmt).load(_folder(base, BATCH_COLUMN, n))
-
-
 COMPACTED_THROUGH = "through_batch"
 
 
@@ -151,7 +155,7 @@ def compact_log(spark: SparkSession, log_base: str, snapshot_base: str, merge, f
     ``merge`` combines any number of rows per key into one (the same
     aggregates the stream uses).  Batches that a snapshot covers are not read again.
     """
-    through = _newest(spark, log_base, BATCH_COLUMN)
+    through = next((n for n in reversed(_numbers(spark, log_base, BATCH_COLUMN)) if _committed_write(spark, log_base, n)), None)
     snap, newer = _snapshot_and_newer(spark, log_base, snapshot_base, fmt)
     if through is None or newer is None:
         return None

@@ -8,6 +8,9 @@ replayed batch or on the whole table at once.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from rigline.operators.facts import all_position_facts, position_facts
 from rigline.plans.brakes import frame_events
 from rigline.session import materialize
 from rigline.sources import broker, sinks
+from rigline.sources.day_table import DayTable
 from rigline.streaming.sources import broker_file_stream, run_folder
 
 HEARTBEAT_TRIGGER = "10 seconds"
@@ -110,15 +114,19 @@ def start_tyre_snapshots(spark: SparkSession, stream: DataFrame, out: str, check
 
 def position_batch(spark: SparkSession, batch: DataFrame, store: str, batch_id: int = 0) -> None:
     """One micro-batch of the position consumer: route, count and quarantine invalid messages, then
-    insert facts (full and basic devices) and tyre readings, each once per key."""
+    log facts (full and basic devices) and tyre readings.  Nothing stored is read."""
     routed = broker.routed_positions(batch)
     sinks.write_batch(routed.groupBy("route").count(), f"{store}/route_counts", batch_id)
     invalid = routed.filter(F.col("route") == "invalid").select("message_id", "kafka_partition", "kafka_offset", "value")
     sinks.write_batch(invalid, f"{store}/quarantine", batch_id)
     facts = all_position_facts(broker.full_positions(batch), broker.basic_positions(batch))
-    sinks.append_new(spark, facts, f"{store}/facts", ["message_id"])
-    readings = tyres.first_reading(tyres.stream_readings(broker.full_positions(batch))).drop("arrival")
-    sinks.append_new(spark, readings, f"{store}/tyre_readings", tyres.READING_KEY, prune_on="position_ts")
+    sinks.write_batch(facts, f"{store}/facts", batch_id)
+    tyre_reading_batch(spark, batch, f"{store}/tyre_readings", batch_id)
+
+
+def stored_facts(spark: SparkSession, target: str) -> DataFrame:
+    """The logged position facts, once for each message."""
+    return sinks.read_log(spark, target).dropDuplicates(["message_id"])
 
 
 def start_positions(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, available_now: bool = False):
@@ -153,72 +161,122 @@ def start_last_seen(spark: SparkSession, stream: DataFrame, state_base: str, che
     return _trigger(w, available_now, HEARTBEAT_TRIGGER).start()
 
 
-def position_fact_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    facts = position_facts(broker.full_positions(batch))
-    sinks.append_new(spark, facts, target, ["message_id"])
+def position_fact_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: int = 0) -> None:
+    sinks.write_batch(position_facts(broker.full_positions(batch)), target, batch_id)
 
 
 def start_position_facts(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, available_now: bool = False):
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _id: position_fact_batch(spark, df, target)
+        lambda df, batch_id: position_fact_batch(spark, df, target, batch_id)
     )
     return _trigger(w, available_now, None).start()
 
 
+def _with_late_pieces(spark: SparkSession, batch: DataFrame, store: str) -> DataFrame:
+    """Braking events that this batch completes or changes: new frames, and stored ones whose position came now.
+
+    Frames and position facts are kept by day; only the batch's days are read.
+    """
+    new = {
+        "facts": brakes.brake_facts(batch).withColumn("day", F.to_date(F.timestamp_seconds("second"))),
+        "frames": frame_events(batch).withColumn("day", F.to_date("message_time")),
+    }
+    new = {name: materialize(rows, always=True) for name, rows in new.items()}
+    days = [r.day for r in new["facts"].select("day").union(new["frames"].select("day")).distinct().collect()]
+    for name, rows in new.items():
+        sinks.write_table(rows, f"{store}/{name}", partition_by=["day"])
+    kept = {name: spark.read.schema(rows.schema).parquet(f"{store}/{name}").filter(F.col("day").isin(days)) for name, rows in new.items()}
+    keys = ["unit_identifier", "session_key", "second"]
+    frames = kept["frames"].dropDuplicates(["event_id"]).withColumn("second", F.unix_seconds("message_time"))
+    touched = frames.join(new["facts"].select(*keys), keys, "left_semi").unionByName(
+        frames.join(new["frames"].select("event_id"), "event_id", "left_semi")
+    )
+    events = touched.dropDuplicates(["event_id"]).drop("second")
+    return brakes.enrich_brake_events(events, brakes.latest_facts(kept["facts"])).filter("vehicle IS NOT NULL")
+
+
+def _days_in_reach(counts: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
+    """The vehicle-days that hold the ``reach`` events before and after those of ``touched`` days."""
+    rows = counts.join(touched.groupBy("vehicle").agg(F.min("day").alias("first"), F.max("day").alias("last")), "vehicle")
+    by_day = Window.partitionBy("vehicle").orderBy("day")  # one row per day
+    between = lambda low, high: F.coalesce(F.sum("events").over(by_day.rowsBetween(low, high)), F.lit(0))
+    rows = rows.withColumn("through", between(Window.unboundedPreceding, 0)).withColumn("before", F.col("through") - F.col("events"))
+    ends = rows.groupBy("vehicle").agg(
+        F.max(F.when(F.col("day") < F.col("first"), F.col("through"))).alias("below"),
+        F.max(F.when(F.col("day") <= F.col("last"), F.col("through"))).alias("above"),
+    )
+    rows = rows.join(ends, "vehicle")
+    near = (F.col("through") > F.coalesce("below", F.lit(0)) - reach) & (F.col("before") < F.col("above") + reach)
+    return rows.filter(near).select("vehicle", "day")
+
+
 def brake_score_batch(
     spark: SparkSession, batch: DataFrame, store: str, entitlements: DataFrame, versions: DataFrame, batch_id: int = 0
 ) -> None:
-    """One micro-batch of the brake pipeline: match frames with positions, score full windows, mark events consumed.
-
-    Frames and positions may arrive in any order: a new frame is looked up in
-    the stored facts of its day, a waiting one in the facts of this batch.
-    Between batches only open events are kept: frames without a position yet,
-    and the eligible events that have not opened a window (at most 199 for each
-    entitled vehicle), so a batch costs the same however long the history is.
-    An event that arrives after later ones were scored joins the open ones.
+    """One micro-batch of the brake pipeline: match frames with positions and score the windows that they change.
+
+    Messages may arrive in any order.  Eligible events are kept by vehicle and
+    day; a new one changes only the windows that hold it, so as many events
+    before and after it as a window has are read, and those windows scored anew.
     """
-    facts = materialize(brakes.brake_facts(batch).withColumn("day", F.to_date(F.timestamp_seconds("second"))))
-    sinks.write_table(facts, f"{store}/facts", partition_by=["day"])
-    frames = materialize(frame_events(batch))
-    days = [r.day for r in frames.select(F.to_date("message_time").alias("day")).distinct().collect()]
-    stored_facts = spark.read.schema(facts.schema).parquet(f"{store}/facts").filter(F.col("day").isin(days))
-    events = brakes.enrich_brake_events(frames, brakes.latest_facts(stored_facts))
-    kept = sinks.state_before(spark, f"{store}/open", batch_id)
-    if kept is not None:
-        waiting = kept.filter("ebs_load IS NULL").drop(*brakes.ENRICHED)
-        events = events.unionByName(brakes.enrich_brake_events(waiting, facts)).unionByName(kept.filter("ebs_load IS NOT NULL"))
-    events = materialize(brakes.invalidate_on_load_change(events, versions))
-    eligible = materialize(brakes.eligible_brake_events(events, entitlements, versions))
-    sinks.write_batch(brakes.brake_performance(brakes.brake_features(eligible)), f"{store}/scores", batch_id)
-    marked = brakes.mark_consumed(eligible.select(events.columns), eligible)
-    sinks.write_batch(marked.filter("flag_calc = 1").select("event_id", "vehicle"), f"{store}/consumed", batch_id)
-    still_open = events.filter("ebs_load IS NULL").unionByName(marked.filter("flag_calc = 0"))
-    sinks.write_batch(still_open, f"{store}/open", batch_id)
+    eligible_now = brakes.eligible_brake_events(_with_late_pieces(spark, batch, store), entitlements, versions)
+    new = materialize(eligible_now.drop("seq", "max_load_kg").withColumn("day", F.to_date("message_time")), always=True)
+    events, counts = (DayTable(spark, _table_name(store, name), f"{store}/{name}") for name in ("events", "event_counts"))
+    first, last = new.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return
+    touched = materialize(new.select("vehicle", "day").distinct())
+    merged = new
+    if events.exists():
+        old = events.read(first, last).join(touched, ["vehicle", "day"], "left_semi").join(new.select("event_id"), "event_id", "left_anti")
+        merged = materialize(new.unionByName(old))
+    events.write(merged)
+    counts.write(merged.groupBy("vehicle", "day").agg(F.count("*").alias("events")))
+    near = materialize(_days_in_reach(counts.read(), touched, brakes.WINDOW - 1))
+    first, last = near.agg(F.min("day"), F.max("day")).first()
+    around = events.read(first, last).join(near, ["vehicle", "day"], "left_semi").drop("day")
+    scores = brakes.brake_performance(brakes.brake_features(materialize(brakes.eligible_brake_events(around, entitlements, versions))))
+    # Windows that end before the first new event are as they were, or lack their oldest events here.
+    since = new.groupBy("vehicle").agg(F.min("message_time").alias("since"))
+    scores = scores.join(since, "vehicle").filter(F.col("window_end_ts") >= F.col("since")).drop("since")
+    sinks.write_batch(scores, f"{store}/scores", batch_id)
+
+
+def _table_name(store: str, name: str) -> str:
+    return f"{name}_{zlib.crc32(store.encode()):08x}"
 
 
 def brake_scores(spark: SparkSession, store: str, versions: DataFrame) -> DataFrame | None:
-    """Scores of all batches, the newest for each vehicle and window end; ``flag_change_load`` marks
-    those that a later change of the vehicle's load settings made invalid.  None before the first batch."""
+    """Scores of all batches, the newest of each window.
+
+    ``flag_change_load`` marks those that a later change of the vehicle's load
+    settings made invalid; windows that began before such a change and ended
+    after it are withdrawn.  None before the first score.
+    """
     log = sinks.read_batches(spark, f"{store}/scores")
     if log is None:
         return None
-    newest = F.max(sinks.BATCH_COLUMN).over(Window.partitionBy("vehicle", "window_end_ts"))
-    scores = log.withColumn("_newest", newest).filter(F.col(sinks.BATCH_COLUMN) == F.col("_newest"))
-    return brakes.invalidate_scores(scores.drop("_newest", sinks.BATCH_COLUMN), versions)
+    newest = F.max(sinks.BATCH_COLUMN).over(Window.partitionBy("vehicle", "newest_event_id"))
+    scores = log.withColumn("_newest", newest).filter(F.col(sinks.BATCH_COLUMN) == F.col("_newest")).drop("_newest", sinks.BATCH_COLUMN)
+    changes = brakes.load_changes(versions)
+    across = (F.col("window_start_ts") <= F.col("change_from")) & (F.col("window_end_ts") > F.col("change_from"))
+    scores = scores.join(changes, "vehicle", "left").filter(~F.coalesce(across, F.lit(False))).drop("change_from")
+    return brakes.invalidate_scores(scores, versions)
 
 
-def start_brake_scores(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, entitlements: DataFrame,
-                       versions: DataFrame, available_now: bool = False):
+def start_brake_scores(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str,
+                       dimensions: Callable[[], tuple[DataFrame, DataFrame]], available_now: bool = False):
+    """Score brake performance as messages come; ``dimensions`` returns the current entitlements and vehicle versions for each batch."""
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: brake_score_batch(spark, df, store, entitlements, versions, batch_id)
+        lambda df, batch_id: brake_score_batch(spark, df, store, *dimensions(), batch_id)
     )
     return _trigger(w, available_now, None).start()
 
 
-def run_to_completion(spark: SparkSession, name: str, start, folder: str, **kwargs) -> str:
+def run_to_completion(spark: SparkSession, name: str, start, folder: str, file_glob: str = "broker_messages*.parquet", **kwargs) -> str:
     """Run a streaming job over everything available in ``folder``; returns the run's output location."""
     run = run_folder(spark, name)
-    stream = broker_file_stream(spark, folder)
+    stream = broker_file_stream(spark, folder, file_glob)
     query = start(spark, stream, f"{run}/out", f"{run}/checkpoint", available_now=True, **kwargs)
     query.awaitTermination()
     return f"{run}/out"

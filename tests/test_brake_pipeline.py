@@ -13,7 +13,6 @@ from datetime import datetime, timedelta, timezone
 
 from rigline.plans import brakes as brake_jobs
 from rigline.plans import streams
-from rigline.sources import sinks
 from rigline.streaming import jobs
 
 UNIT, SESSION, VEHICLE, CUSTOMER = 0x8321564D, 0x65E51792, 4242, 77
@@ -93,6 +92,8 @@ def test_scores_do_not_depend_on_how_messages_are_split_into_batches(spark):
         "frames first": ["topic = 'brake-frames'", "topic = 'positions'"],
         "positions first": ["topic = 'positions'", "topic = 'brake-frames'"],
         "mixed": ["message_id <= 403", "message_id > 403"],
+        "newest first": ["message_id % 206 >= 150", "message_id % 206 < 150"],
+        "gaps filled later": ["message_id % 206 % 7 != 3", "message_id % 206 % 7 = 3"],
     }
     for name, parts in splits.items():
         store = os.path.join(tempfile.mkdtemp(prefix="rigline-brakes-"), "store")
@@ -100,10 +101,16 @@ def test_scores_do_not_depend_on_how_messages_are_split_into_batches(spark):
             jobs.brake_score_batch(spark, messages.filter(part), store, entitlements, versions, min(i, 1))
         got = jobs.brake_scores(spark, store, versions).collect()
         assert {r.newest_event_id: round(r.bpv, 9) for r in got} == want and len(got) == 7, name
-        consumed = sinks.read_log(spark, f"{store}/consumed")
-        assert consumed.count() == consumed.distinct().count() == 7
-        assert sinks.state_before(spark, f"{store}/open", 2).count() == 199
     changed = versions.selectExpr("2L AS version_id", "vehicle", "2 AS version", "timestamp'2025-01-01' AS valid_from",
                                   "20000D AS max_load_kg", "low_load").unionByName(versions)
     assert {r.flag_change_load for r in got} == {0}
     assert {r.flag_change_load for r in jobs.brake_scores(spark, store, changed).collect()} == {1}
+
+
+def test_scores_of_the_busiest_vehicles(spark, sf01):
+    """All messages at once, as a stream and as a batch."""
+    columns = ["vehicle", "window_start_ts", "window_end_ts", "newest_event_id"]
+    batch = brake_jobs.frames_to_brake_scores(spark, sf01)
+    found = {tuple(r): r for r in batch.select(*columns).collect()}
+    assert found
+    assert {tuple(r) for r in streams.stream_brake_scores(spark, sf01).filter("flag_change_load = 0").select(*columns).collect()} == set(found)
