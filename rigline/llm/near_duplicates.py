@@ -133,11 +133,11 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in frames:
         out = []
-        for doc_id, text in zip(rows.doc_id, rows.text, strict=True):
+        for doc_id, text_key, text in zip(rows.doc_id, rows.text_key, rows.text, strict=True):
             found = shingles(text)
             key = [int(mix(found + np.uint64(i)).sum(dtype=np.uint64).view(np.int64)) for i in (1, 2)] if len(found) else [None, None]
-            out.append((doc_id, len(found), *key, band_keys(samples(found)) if len(found) else None))
-        frame = pd.DataFrame(out, columns=["doc_id", "n_shingles", "key_a", "key_b", "bands"])
+            out.append((doc_id, text_key, len(found), *key, band_keys(samples(found)) if len(found) else None))
+        frame = pd.DataFrame(out, columns=["doc_id", "text_key", "n_shingles", "key_a", "key_b", "bands"])
         yield frame.astype({"key_a": "Int64", "key_b": "Int64"})
 
 
@@ -145,37 +145,49 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose shingle sets share ``percent`` of their union or more.
 
     Returns doc_id, n_shingles, component_id (smallest doc_id reachable over
-    links) and kept (the document is that one).  Texts that are null or have
-    no words are linked with nothing.  Rows that repeat a doc_id return as
-    often, with the same group; other columns are ignored.
+    links), kept (the document has that id), text_key (64-bit hash of the text)
+    and component_text (text_key of the one document that stands for the group).
+    Texts that are null or have no words are linked with nothing.  Different
+    texts with one doc_id, or none, are documents of their own; a missing id
+    comes before all others.  Rows that repeat both return as often, with the
+    same group; other columns are ignored.
     """
-    texts = docs.select(plain_id("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(plain_id("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     described = stored(
-        texts.mapInPandas(_describe, "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>"), "shingle-samples"
+        texts.mapInPandas(_describe, "doc_id long, text_key long, n_shingles long, key_a long, key_b long, bands array<long>"),
+        "shingle-samples",
     )
     keys = ["key_a", "key_b"]
     classes = stored(
         described.filter("n_shingles > 0")
         .groupBy(*keys)
-        .agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")),
+        .agg(
+            F.min("doc_id").alias("first"),
+            F.min_by("text_key", "doc_id").alias("first_text"),
+            F.first("bands").alias("bands"),
+            F.first("n_shingles").alias("n"),
+            F.count("*").alias("copies"),
+        ),
         "shingle-classes",
     )
-    banded = classes.select("first", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.min("first").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n"), "bands")
+    # Classes go by the hash of their shingle set, since several can begin with the same doc_id.
+    banded = classes.select(F.col("key_a").alias("node"), F.explode("bands").alias("band"))
+    shared = stored(banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n"), "bands")
     families = connected_components(
-        banded.join(shared, "band").filter("first != hub").select(F.col("first").alias("a"), F.col("hub").alias("b"))
+        banded.join(shared, "band").filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     )
     members = stored(
-        families.join(classes.select(F.col("first").alias("node"), "n"), "node").select("node", F.col("component").alias("family"), "n"),
+        families.join(classes.select(F.col("key_a").alias("node"), "first", "first_text", "n"), "node").withColumnRenamed("component", "family"),
         "families",
     )
     blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     dealt = (
         members.join(blocks, "family")
-        .select("node", "family", "blocks", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("node", "first", "first_text", "family", "blocks", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .filter("own != other or blocks = 1")
-        .select("node", "family", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
+        .select("node", "first", "first_text", "family", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
     )
 
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
@@ -184,23 +196,31 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         return pd.DataFrame({"a": nodes, "b": nodes[linked_groups([shingles(t) for t in rows.text], percent)]})
 
     links = (
-        dealt.join(texts.withColumnRenamed("doc_id", "node"), "node")
+        dealt.join(texts.withColumnsRenamed({"doc_id": "first", "text_key": "first_text"}), ["first", "first_text"])
+        .select("node", "family", "left", "right", "text")
         .groupBy("family", "left", "right")
         .applyInPandas(confirm, "a long, b long")
         .filter("a != b")
     )
-    groups = connected_components(links)
+    linked = stored(connected_components(links).join(classes.select(F.col("key_a").alias("node"), "first", "first_text"), "node"), "linked-classes")
+    heads = linked.groupBy("component").agg(F.min("first").alias("head"), F.min_by("first_text", "first").alias("head_text"))
+    groups = linked.join(heads, "component").select("node", "head", "head_text")
     placed = stored(
-        classes.join(groups, classes["first"] == groups["node"], "left")
+        classes.join(groups, classes["key_a"] == groups["node"], "left")
         .filter("node is not null or copies > 1")
-        .select(*keys, F.coalesce("component", "first").alias("component")),
+        .select(*keys, F.coalesce("head", "first").alias("head"), F.coalesce("head_text", "first_text").alias("head_text")),
         "near-duplicate-groups",
     )
     return (
         described.drop("bands")
         .join(placed, keys, "left")
-        .withColumn("component_id", F.coalesce("component", "doc_id"))
+        .withColumn("component_id", F.coalesce("head", "doc_id"))
         .select(
-            id_or_null("doc_id"), "n_shingles", id_or_null("component_id"), (F.col("doc_id") == F.col("component_id")).alias("kept")
+            id_or_null("doc_id"),
+            "n_shingles",
+            id_or_null("component_id"),
+            (F.col("doc_id") == F.col("component_id")).alias("kept"),
+            "text_key",
+            F.coalesce("head_text", "text_key").alias("component_text"),
         )
     )

@@ -32,15 +32,11 @@ def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     return remove_repeats(read_table(spark, base, "documents").select("doc_id", "text"))
 
 
-def token_totals_by_source(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
-    """Token totals after two batches: all documents arrive, then those labelled toxic are taken down."""
+def token_totals_by_source(spark: SparkSession, batches: list[DataFrame], tokenizer: str | None = None) -> DataFrame:
+    """Token totals by source and language after ``batches`` of changes (source, lang, text, sign), committed one by one."""
     tokenizer, store = tokenizer or tokenizer_file(), work_folder(spark, "token-totals")
-    docs = read_table(spark, base, "documents")
-    toxic = read_table(spark, base, "labels").filter("toxic = 1").select("doc_id").distinct()
-    for batch, changes in enumerate(
-        [docs.withColumn("sign", F.lit(1)), docs.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1))]
-    ):
-        commit_batch(token_deltas(changes, tokenizer, "byte_bpe_50k"), store, batch)
+    for number, changes in enumerate(batches):
+        commit_batch(token_deltas(changes, tokenizer, "byte_bpe_50k"), store, number)
     return token_totals(spark, store)
 
 
@@ -91,7 +87,7 @@ def document_shards(spark: SparkSession, base: str, shards: int = 40) -> DataFra
 
 def document_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    return near_duplicate_groups(read_table(spark, base, "documents"))
+    return near_duplicate_groups(read_table(spark, base, "documents")).drop("text_key", "component_text")
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -106,21 +102,16 @@ def tokenizer_alignment(spark: SparkSession, base: str, folder: str | None = Non
     return alignment_counts(read_table(spark, base, "documents"), *paths)
 
 
-def document_proofs(spark: SparkSession, base: str) -> DataFrame:
-    """Merkle manifest of all documents, and a check that finds those whose length was changed afterwards.
-
-    The change is made up here, for about a seventh of the documents, to show
-    that their folded roots differ.
-    """
-    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, 1).otherwise(0)
+def document_proofs(docs: DataFrame) -> DataFrame:
+    """Merkle manifest of ``docs``, and a check that finds documents whose length isn't the one in ``claimed_chars``."""
     fields = [F.col(c) for c in ("doc_id", "source", "lang")]
-    docs = read_table(spark, base, "documents").select(
+    digests = docs.select(
         "doc_id",
         "lang",
         row_digest(*fields, F.col("n_chars"), F.col("text")).alias("leaf"),
-        row_digest(*fields, F.col("n_chars") + changed, F.col("text")).alias("claimed"),
+        row_digest(*fields, F.col("claimed_chars"), F.col("text")).alias("claimed"),
     )
-    manifest = build_manifest(docs, "lang", "doc_id")
+    manifest = build_manifest(digests, "lang", "doc_id")
     return prove(manifest, manifest.leaves).select(
         "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigline.llm.near_duplicates import BASE, mix
-from rigline.llm.shared import id_or_null, plain_id, stored
+from rigline.llm.shared import free_name, id_or_null, plain_id, stored
 
 SPAN = 16
 # Letters and digits, and all parts of characters beyond ASCII.
@@ -125,7 +125,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Returns the columns of ``docs``, with the text as it remains, and removed,
     the list of (start, end) places of the cut passages in the original text, in
-    code points.  Null texts stay null; a null doc_id comes before all others.
+    code points.  If ``docs`` has a column of that name, the last one is called
+    removed_.  Null texts stay null; a null doc_id comes before all others.
     Different texts with one doc_id, or none, are documents of their own.  Rows that
     repeat both are told apart by nothing, so the same passages go from each.
     """
@@ -210,5 +211,5 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return (
         rows.join(passages, ["doc_id", "version"], "left")
         .withColumn("cut", cut(F.when(found, F.col("text")), "runs"))
-        .select(*[values[c] if c in values else F.col("others")[c].alias(c) for c in docs.columns], "cut.removed")
+        .select(*[values[c] if c in values else F.col("others")[c].alias(c) for c in docs.columns], F.col("cut.removed").alias(free_name(docs, "removed")))
     )

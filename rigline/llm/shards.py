@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigline.llm.shared import numbered_within
+from rigline.llm.shared import free_name, numbered_within
 
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -39,7 +39,9 @@ def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     """Add ``shard``, ``slot`` (0, 1, ... in order of the key inside the shard) and ``grown_shard`` (with one more shard).
 
     ``rows`` is read twice.  Rows with equal keys share a shard and have slots
-    of their own; an empty table stays empty.
+    of their own; an empty table stays empty.  Columns of ``rows`` that have one
+    of these names stay, and the new one gets an underscore after it.
     """
-    placed = rows.withColumn("shard", shard_of(F.col(key), shards))
-    return numbered_within(placed, ["shard"], [key], "slot").withColumn("grown_shard", shard_of(F.col(key), shards + 1))
+    placed = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), shard_of(F.col(key), shards).alias("shard"))
+    numbered = numbered_within(placed, ["shard"], ["key"], "slot").withColumn("grown_shard", shard_of(F.col("key"), shards + 1))
+    return numbered.select("row.*", *[F.col(c).alias(free_name(rows, c)) for c in ("shard", "slot", "grown_shard")])

@@ -21,6 +21,14 @@ def id_or_null(name: str) -> Column:
     return F.when(F.col(name) != NO_ID, F.col(name)).alias(name)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores after it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, also set for ``DataFrame.checkpoint()``.
 

@@ -51,20 +51,24 @@ def expected(docs):
     return sorted(out, key=repr)
 
 
+def with_wrong_lengths(docs):
+    """About a seventh of the documents claim a length that is one too high."""
+    return docs.withColumn("claimed_chars", F.col("n_chars") + F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, 1).otherwise(0))
+
+
 def test_documents(spark, sf01):
-    docs = spark.read.parquet(f"{sf01}/documents.parquet").collect()
-    found = listed(queries.document_proofs(spark, sf01))
-    assert found == expected(docs)
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    found = listed(queries.document_proofs(with_wrong_lengths(docs)))
+    assert found == expected(docs.collect())
     assert 0 < sum(not r[-1] for r in found) < len(found) / 4
 
 
 @pytest.mark.parametrize("size", [1, 2, 255, 256, 257, 700])
-def test_sizes_of_trees(spark, tmp_path, size):
+def test_sizes_of_trees(spark, size):
     """Trees that fill a block of leaves, leave one over, or need a second pass; one language holds most rows."""
     rows = [(i, f"text {i}", "a" if i % 50 else None, "s", None if i % 5 else i) for i in range(size)] + [(-1, None, "é", None, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
-    assert listed(queries.document_proofs(spark, str(tmp_path))) == expected(docs.collect())
+    assert listed(queries.document_proofs(with_wrong_lengths(docs))) == expected(docs.collect())
 
 
 def with_leaves(docs):

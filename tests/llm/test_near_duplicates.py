@@ -65,7 +65,7 @@ def test_large_family(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
     texts = near_copies(random.Random(1), 300)
     found = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"))
-    assert listed(found) == sorted(groups_by_all_pairs(texts), key=repr)
+    assert [r[:4] for r in listed(found)] == sorted(groups_by_all_pairs(texts), key=repr)
 
 
 def test_odd_rows(spark):
@@ -77,6 +77,29 @@ def test_odd_rows(spark):
     assert near_duplicate_groups(no_documents(spark)).count() == 0
 
 
+def test_texts_that_share_an_id_are_linked_by_themselves(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(200)) for x in "abc")
+    rows = [(1, a), (5, a + " end"), (5, b), (7, b + " end"), (None, c), (None, c + " end"), (None, "four words of text"), (5, b)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert listed(found, "doc_id", "component_id", "kept") == sorted(
+        [(1, 1, True), (5, 1, False), (5, 5, True), (5, 5, True), (7, 5, False), *[(None, None, True)] * 3], key=repr
+    )
+    assert found.filter("text_key = component_text").count() == 5
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_texts_around_the_threshold(spark, percent):
+    rng = random.Random(percent)
+    texts = []
+    for i in range(600):
+        words = [f"w{i // 2}x{j}" for j in range(150)]
+        for _ in range(rng.randrange(2, 6) * (i % 2)):
+            words[rng.randrange(150)] = "new"
+        texts.append((i, " ".join(words)))
+    found = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), percent)
+    assert [r[:4] for r in listed(found)] == sorted(groups_by_all_pairs(texts, percent), key=repr)
+
+
 def test_shingles_are_those_of_the_words():
     assert len(shingles("a b c d e f")) == 2
     assert len(shingles(" A  b\tc\n")) == 1

@@ -188,6 +188,10 @@ def test_shards_of_odd_rows(spark):
     assert len({(r.shard, r.slot) for r in rows}) == len(rows)
     assert len({r.shard for r in rows if r.doc_id == 2}) == 1
     assert assign_shards(no_documents(spark), "doc_id", 3).count() == 0
+    taken = spark.createDataFrame([(1, "x", 5)], "doc_id long, shard string, slot_bucket int")
+    assert assign_shards(taken, "doc_id", 1).first().asDict() == {
+        "doc_id": 1, "shard": "x", "slot_bucket": 5, "shard_": 0, "slot": 0, "grown_shard": assign_shards(taken, "doc_id", 2).first().shard_
+    }
     ids = spark.range(5000).withColumnRenamed("id", "doc_id")
     sizes = [r["count"] for r in assign_shards(ids, "doc_id", 10).groupBy("shard").agg(F.count("*").alias("count")).collect()]
     assert min(sizes) > 400

@@ -189,10 +189,18 @@ def test_totals_of_nothing(spark):
 
 
 def test_token_totals_by_source(spark, sf001, encode):
-    toxic = {r.doc_id for r in spark.read.parquet(f"{sf001}/labels.parquet").filter("toxic = 1").collect()}
-    expected = Counter()
-    for r in spark.read.parquet(f"{sf001}/documents.parquet").collect():
-        if r.doc_id not in toxic:
-            expected[r.source, r.lang] += len(encode(r.text))
-    found = {(r.source, r.lang): r.tokens for r in queries.token_totals_by_source(spark, sf001).collect()}
-    assert found == dict(expected)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    short = docs.withColumn("text", F.substring("text", 1, 40))
+    sign = lambda rows, n: rows.withColumn("sign", F.lit(n))
+    odd = F.col("doc_id") % 2 == 1
+    # All arrive shortened, odd ones are revised to the whole text, every tenth one leaves.
+    tenth = F.col("doc_id") % 10 == 0
+    batches = [sign(short, 1), sign(short.filter(odd), -1).union(sign(docs.filter(odd), 1)), sign(short.filter(tenth), -1)]
+    expected, n = Counter(), Counter()
+    for r in docs.collect():
+        if r.doc_id % 10:
+            expected[r.source, r.lang] += len(encode(r.text if r.doc_id % 2 else r.text[:40]))
+            n[r.source, r.lang] += 1
+    found = queries.token_totals_by_source(spark, batches).collect()
+    assert {(r.source, r.lang): r.tokens for r in found} == dict(expected)
+    assert {(r.source, r.lang): r.documents for r in found} == dict(n)
