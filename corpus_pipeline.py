@@ -20,11 +20,11 @@ from rigline.llm.tokens import tokenizer_file
 from rigline.sources.tables import read_table
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but those that ``rejected`` (doc_id, text_key) names; a missing id counts as one."""
-    rejected = rejected.select(F.col("doc_id").alias("rejected_id"), "text_key").distinct()
-    same = docs["doc_id"].eqNullSafe(rejected["rejected_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == rejected["text_key"])
-    return docs.join(rejected, same, "left_anti")
+def without(docs: DataFrame, named: DataFrame, how: str = "left_anti") -> DataFrame:
+    """``docs`` but those that ``named`` (doc_id, text_key) lists, or only those with ``left_semi``; a missing id counts as one."""
+    named = named.select(F.col("doc_id").alias("named_id"), F.col("text_key").alias("named_text")).distinct()
+    same = docs["doc_id"].eqNullSafe(named["named_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == named["named_text"])
+    return docs.join(named, same, how)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +33,21 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by similarities of 0.8 or more."""
-    return docs.join(near_duplicate_groups(docs, percent=80).filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group linked by similarities of 0.8 or more, and one row of those that repeat its id and text."""
+    groups = near_duplicate_groups(docs, percent=80)
+    stays = F.col("kept") & (F.col("text_key") == F.col("component_text"))
+    rows = groups.filter(stays & (F.col("n_shingles") > 0)).groupBy("doc_id", "text_key").count()
+    repeated = stored(rows.filter("count > 1").drop("count"), "repeated-rows")
+    once = without(docs, groups.filter(~stays).select("doc_id", "text_key").union(repeated))
+    return once.union(without(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that earlier ones hold."""
-    n_chars = F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars")).alias("n_chars")
-    return remove_repeats(docs).select(*[n_chars if c == "n_chars" else c for c in docs.columns])
+    cut = remove_repeats(docs)
+    places = cut.columns[-1]
+    n_chars = F.when(F.size(places) > 0, F.length("text")).otherwise(F.col("n_chars")).alias("n_chars")
+    return cut.select(*[n_chars if c == "n_chars" else c for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

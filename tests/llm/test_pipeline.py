@@ -40,3 +40,14 @@ def test_texts_without_an_id_are_filtered_too(spark, sf001):
     docs = spark.createDataFrame([(None, "two words", "a"), (None, good, "a"), (None, item, "a")], "doc_id long, text string, source string")
     assert {r.text for r in corpus_pipeline.drop_low_quality(spark, docs, sf001).collect()} == {good, item}
     assert {r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()} == {"two words", good}
+
+
+def test_one_row_stays_of_a_group(spark, sf001):
+    text, other = " ".join(WORDS[:100]), " ".join(WORDS[200:300])
+    rows = [(1, text, 5), (1, text, 5), (1, text + " end", 6), (2, text, 7), (None, other, 8), (None, other, 8), (None, other + " end", 9), (3, None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
+    assert sorted((r.doc_id or 0, r.text is None) for r in kept) == [(0, False), (1, False), (3, True)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, sf001)
+    assert cut.columns == docs.columns
+    assert sorted(r.removed for r in cut.collect()) == sorted(r[2] for r in rows)
