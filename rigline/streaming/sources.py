@@ -15,11 +15,11 @@ BROKER_COLUMNS = "message_id bigint, topic string, kafka_partition int, kafka_of
 
 def broker_file_stream(spark: SparkSession, folder: str, file_glob: str = "broker_messages*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed broker files of ``folder`` read as a stream (declared schema, no inference)."""
-    r = spark.readStream.schema(BROKER_COLUMNS).option("pathGlobFilter", file_glob)
+    """Landed broker tables of ``folder``, each a file or a folder of files, read as a stream (declared schema, no inference)."""
+    r = spark.readStream.schema(BROKER_COLUMNS)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    return r.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def broker_kafka_stream(spark: SparkSession, servers: str, topics: list[str]) -> DataFrame:

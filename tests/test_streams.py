@@ -24,6 +24,20 @@ def test_heartbeat_stream_equals_batch(spark, sf01):
     same(streams.stream_heartbeat_events(spark, sf01), feeds.heartbeat_events(spark, sf01))
 
 
+def in_parts(spark, folder):
+    """A data folder whose broker table is a folder of several files."""
+    parts = tempfile.mkdtemp(prefix="rigline-parts-")
+    messages = spark.read.parquet(os.path.join(folder, "broker_messages.parquet"))
+    messages.repartition(3).write.parquet(os.path.join(parts, "broker_messages.parquet"))
+    return parts
+
+
+def test_heartbeat_stream_reads_a_table_of_several_files(spark, sf001):
+    got = streams.stream_heartbeat_events(spark, in_parts(spark, sf001))
+    assert got.count() > 0
+    same(got, feeds.heartbeat_events(spark, sf001))
+
+
 def test_sensor_health_stream_equals_batch(spark, sf01):
     same(streams.stream_sensor_health(spark, sf01), tyre_jobs.sensor_health(spark, sf01))
 
