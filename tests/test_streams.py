@@ -5,9 +5,11 @@ import shutil
 import tempfile
 
 from rigline.operators import tyres
+from rigline.operators.facts import position_facts
 from rigline.plans import feeds, streams
 from rigline.plans import tyres as tyre_jobs
 from rigline.sources import broker
+from rigline.sources.tables import Tables
 from rigline.streaming import jobs
 from rigline.streaming.sources import broker_file_stream
 
@@ -38,6 +40,12 @@ def test_heartbeat_stream_reads_a_table_of_several_files(spark, sf001):
     same(got, feeds.heartbeat_events(spark, sf001))
 
 
+def test_position_fact_stream_reads_a_table_of_several_files(spark, sf001):
+    got = streams.stream_position_facts(spark, in_parts(spark, sf001)).orderBy("message_id").collect()
+    assert got
+    assert got == position_facts(broker.full_positions(Tables(spark, sf001).broker_messages)).orderBy("message_id").collect()
+
+
 def test_sensor_health_stream_equals_batch(spark, sf01):
     same(streams.stream_sensor_health(spark, sf01), tyre_jobs.sensor_health(spark, sf01))
 
