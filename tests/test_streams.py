@@ -46,6 +46,12 @@ def test_position_fact_stream_reads_a_table_of_several_files(spark, sf001):
     assert got == position_facts(broker.full_positions(Tables(spark, sf001).broker_messages)).orderBy("message_id").collect()
 
 
+def test_sensor_health_stream_reads_a_table_of_several_files(spark, sf001):
+    got = streams.stream_sensor_health(spark, in_parts(spark, sf001))
+    assert got.count() > 0
+    same(got, tyre_jobs.sensor_health(spark, sf001))
+
+
 def test_sensor_health_stream_equals_batch(spark, sf01):
     same(streams.stream_sensor_health(spark, sf01), tyre_jobs.sensor_health(spark, sf01))
 
