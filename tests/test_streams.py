@@ -52,6 +52,12 @@ def test_sensor_health_stream_reads_a_table_of_several_files(spark, sf001):
     same(got, tyre_jobs.sensor_health(spark, sf001))
 
 
+def test_tyre_reading_stream_reads_a_table_of_several_files(spark, sf001):
+    got = streams.stream_tyre_readings(spark, in_parts(spark, sf001))
+    assert got.count() > 0
+    same(got, tyre_jobs.stream_tyre_readings(spark, sf001))
+
+
 def test_sensor_health_stream_equals_batch(spark, sf01):
     same(streams.stream_sensor_health(spark, sf01), tyre_jobs.sensor_health(spark, sf01))
 
