@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigline.llm.components import connected_components
-from rigline.llm.shared import id_or_null, plain_id, stored
+from rigline.llm.shared import id_or_null, maybe_among, plain_id, stored
 
 WIDTH = 5
 BANDS, ROWS = 55, 7
@@ -195,8 +195,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         nodes = rows.node.to_numpy()
         return pd.DataFrame({"a": nodes, "b": nodes[linked_groups([shingles(t) for t in rows.text], percent)]})
 
+    # Only families are compared, so few texts have to travel.
+    candidates = maybe_among(texts, F.col("text_key"), members, F.col("first_text"))
     links = (
-        dealt.join(texts.withColumnsRenamed({"doc_id": "first", "text_key": "first_text"}), ["first", "first_text"])
+        dealt.join(candidates.withColumnsRenamed({"doc_id": "first", "text_key": "first_text"}), ["first", "first_text"])
         .select("node", "family", "left", "right", "text")
         .groupBy("family", "left", "right")
         .applyInPandas(confirm, "a long, b long")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Stands for a null id inside pandas code, where a null would turn all ids of a batch into floats.
 NO_ID = -(1 << 63)
+# Bits of one value of Spark's bitmap aggregate.
+BITMAP_BITS = 32768
 
 
 def plain_id(name: str) -> Column:
@@ -58,6 +60,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def maybe_among(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column) -> DataFrame:
+    """``rows`` without most of those whose 64-bit ``key`` no row of ``wanted`` has; none that one has is lost.
+
+    For a join of long rows with few short ones: what goes here need not be
+    shuffled.  Each wanted key sets one of at least 16 bits a key, so that a row
+    too many stays in one of 16 cases, and 2 bytes a key are broadcast.
+    ``wanted`` is read twice and should be stored.
+    """
+    blocks = 1 + wanted.count() * 16 // BITMAP_BITS
+    place = lambda k: F.pmod(k, F.lit(blocks * BITMAP_BITS))
+    block, bits = free_name(rows, "bitmap_block"), free_name(rows, "bitmap_bits")
+    bitmaps = wanted.select(place(wanted_key).alias("place")).groupBy(F.floor(F.col("place") / BITMAP_BITS).alias(block))
+    bitmaps = bitmaps.agg(F.bitmap_construct_agg(F.col("place") % BITMAP_BITS).alias(bits))
+    at = place(key) % BITMAP_BITS
+    byte = F.conv(F.hex(F.substring(bits, (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.withColumn(block, F.floor(place(key) / BITMAP_BITS))
+        .join(F.broadcast(bitmaps), block)
+        .filter(F.getbit(byte, (at % 8).cast("int")) == 1)
+        .drop(block, bits)
+    )
+
+
 def numbered_within(df: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... without gaps inside each ``group``.
 

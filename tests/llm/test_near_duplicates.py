@@ -5,11 +5,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tests.llm.odd_rows import listed, no_documents, odd_documents
 
 from rigline.llm import near_duplicates, queries
 from rigline.llm.components import connected_components
 from rigline.llm.near_duplicates import near_duplicate_groups, shingles
+from rigline.llm.shared import maybe_among
 
 
 def shingle_set(text):
@@ -118,3 +120,13 @@ def test_components_of_random_links(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
     linked = {x for a, b in links if a != b for x in (a, b)}
     assert listed(found) == sorted(((x, component[x]) for x in linked), key=repr)
+
+
+def test_few_texts_travel_for_few_candidates(spark):
+    rows = spark.range(-20_000, 20_000).withColumn("key", F.xxhash64("id"))
+    wanted = rows.filter("id % 40 = 0").select("key").localCheckpoint()
+    left = maybe_among(rows, F.col("key"), wanted, F.col("key"))
+    assert left.columns == rows.columns
+    assert left.filter("id % 40 = 0").count() == 1000
+    assert left.count() < 5000
+    assert maybe_among(rows, F.col("key"), wanted.limit(0), F.col("key")).count() == 0
