@@ -77,6 +77,13 @@ def _is_committed(spark: SparkSession, base: str, column: str, n: int) -> bool:
     return path_exists(spark, f"{_folder(base, column, n)}/_SUCCESS")
 
 
+def _save_marked(rows: DataFrame, fmt: str, folder: str) -> None:
+    """Write a new folder and mark it as finished, also where the session is set to write no ``_SUCCESS`` files."""
+    rows.write.format(fmt).mode("errorifexists").save(folder)
+    fs, marker = _fs(rows.sparkSession, f"{folder}/_SUCCESS")
+    fs.createNewFile(marker)
+
+
 def _newest(spark: SparkSession, base: str) -> int | None:
     """The newest committed snapshot version."""
     return next((n for n in reversed(_numbers(spark, base, SNAPSHOT_COLUMN)) if _is_committed(spark, base, SNAPSHOT_COLUMN, n)), None)
@@ -121,7 +128,7 @@ def write_batch(batch: DataFrame, base: str, batch_id: int, fmt: str = "parquet"
     """
     if _committed_write(batch.sparkSession, base, int(batch_id)) is None:
         target = f"{_folder(base, BATCH_COLUMN, int(batch_id))}/{WRITE_COLUMN}=w{uuid.uuid4().hex}"
-        batch.write.format(fmt).mode("errorifexists").save(target)
+        _save_marked(batch, fmt, target)
 
 
 def read_batches(spark: SparkSession, base: str, after: int = -1, fmt: str = "parquet") -> DataFrame | None:

@@ -1,9 +1,12 @@
 """Streams run over the broker table equal the batch jobs; restarts from the checkpoint add nothing."""
 
+import json
 import os
 import shutil
 import tempfile
 
+import pytest
+
 from rigline.operators import tyres
 from rigline.operators.facts import position_facts
 from rigline.plans import feeds, streams
@@ -112,3 +115,30 @@ def test_sensor_health_over_restarts_equals_batch(spark, sf01):
         if i == 1:
             jobs.compact_sensor_health(spark, state)
     same(jobs.sensor_health_state(spark, state), tyre_jobs.sensor_health(spark, sf01))
+
+
+@pytest.fixture
+def no_success_files(spark):
+    """The session leaves no _SUCCESS file in the folders that it writes."""
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.fixture
+def one_message(spark):
+    """A data folder with one position message, made up for the test: vehicle 7 and its tyre sensor 21."""
+    sensor = {"index": 5, "identifier": 21, "status": "activated", "com": 2, "pressure": 800000, "temperature": 30.5, "alert_battery": False}
+    position = {"veiculo": 7, "cliente": 3, "protocolo": 83, "data_posicao": 1709633700.0, "pyaload_diag": {"header": {}, "content": {}},
+                "payload_tpm": [{"header": {}, "content": {"device_serial": 9, "device_position": 1, "sensors": [sensor]}}]}
+    rows = [(1, "positions", 0, 0, "7", json.dumps({"summaryDevice": {"jsonData": position}}))]
+    messages = spark.createDataFrame(rows, "message_id long, topic string, kafka_partition int, kafka_offset long, message_key string, value string")
+    folder = tempfile.mkdtemp(prefix="rigline-message-")
+    messages.selectExpr("*", "timestamp'2024-03-05 10:20:00' broker_time").write.parquet(os.path.join(folder, "broker_messages.parquet"))
+    return folder
+
+
+def test_position_fact_stream_without_success_files(spark, one_message, no_success_files):
+    got = streams.stream_position_facts(spark, one_message).collect()
+    assert [(r.message_id, r.vehicle, r.tpm_serial, r.valid_tyres) for r in got] == [(1, 7, 9, 1)]
