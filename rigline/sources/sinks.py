@@ -101,7 +101,7 @@ def write_snapshot(spark: SparkSession, state: DataFrame, base: str, fmt: str =
     Earlier versions stay untouched, so ``state`` may be derived from them.
     """
     version = max(_numbers(spark, base, SNAPSHOT_COLUMN), default=0) + 1
-    state.write.format(fmt).mode("errorifexists").save(_folder(base, SNAPSHOT_COLUMN, version))
+    _save_marked(state, fmt, _folder(base, SNAPSHOT_COLUMN, version))
     return version
 
 

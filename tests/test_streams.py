@@ -11,7 +11,7 @@ from rigline.operators import tyres
 from rigline.operators.facts import position_facts
 from rigline.plans import feeds, streams
 from rigline.plans import tyres as tyre_jobs
-from rigline.sources import broker
+from rigline.sources import broker, sinks
 from rigline.sources.tables import Tables
 from rigline.streaming import jobs
 from rigline.streaming.sources import broker_file_stream
@@ -142,3 +142,15 @@ def one_message(spark):
 def test_position_fact_stream_without_success_files(spark, one_message, no_success_files):
     got = streams.stream_position_facts(spark, one_message).collect()
     assert [(r.message_id, r.vehicle, r.tpm_serial, r.valid_tyres) for r in got] == [(1, 7, 9, 1)]
+
+
+def test_sensor_health_stream_without_success_files(spark, one_message, no_success_files):
+    def sensors(rows):
+        return [(r.customer, r.vehicle, r.sensor_id, r.tyre_location) for r in rows.collect()]
+
+    assert sensors(streams.stream_sensor_health(spark, one_message)) == [(3, 7, 21, "0x11")]
+    state = os.path.join(tempfile.mkdtemp(prefix="rigline-state-"), "state")
+    jobs.sensor_health_batch(spark, Tables(spark, one_message).broker_messages, state, 0)
+    jobs.compact_sensor_health(spark, state)
+    assert sinks.latest_snapshot(spark, f"{state}/sensor_compacted").count() == 1
+    assert sensors(jobs.sensor_health_state(spark, state)) == [(3, 7, 21, "0x11")]
