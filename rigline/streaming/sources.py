@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigline.session import checkpoint_dir
+from rigline.session import shared_folder
 
 BROKER_COLUMNS = "message_id bigint, topic string, kafka_partition int, kafka_offset bigint, message_key string, value string, broker_time timestamp"
 
@@ -44,6 +44,5 @@ def broker_kafka_stream(spark: SparkSession, servers: str, topics: list[str]) ->
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's outputs and checkpoints, under the shared checkpoint folder."""
-    root = checkpoint_dir(spark)
-    return os.path.join(root, "rigline-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    """A fresh folder for one run's outputs and checkpoints, under the session's shared folder."""
+    return os.path.join(shared_folder(spark), "rigline-runs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -154,3 +154,17 @@ def test_sensor_health_stream_without_success_files(spark, one_message, no_succe
     jobs.compact_sensor_health(spark, state)
     assert sinks.latest_snapshot(spark, f"{state}/sensor_compacted").count() == 1
     assert sensors(jobs.sensor_health_state(spark, state)) == [(3, 7, 21, "0x11")]
+
+
+@pytest.fixture
+def no_checkpoint_folder(spark, monkeypatch):
+    """The session names no folder for checkpoints."""
+    conf = type(spark.conf)
+    get = conf.get
+    monkeypatch.setattr(conf, "get", lambda self, key, *default: None if key == "spark.checkpoint.dir" else get(self, key, *default))
+    monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda self: None)
+
+
+def test_tyre_reading_stream_in_a_plain_local_session(spark, one_message, no_success_files, no_checkpoint_folder):
+    got = streams.stream_tyre_readings(spark, one_message).collect()
+    assert [(r.vehicle, r.device_position, r.sensor_index, r.sensor_id, r.pressure, r.temperature) for r in got] == [(7, 1, 5, 21, 800000, 30)]
